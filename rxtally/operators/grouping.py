@@ -49,3 +49,16 @@ def with_group_min(rows: DataFrame, keys: Sequence[str], value: str, name: str)
         .withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
     )
     return salted.join(least, [*keys, "salt"]).drop("salt")
+
+
+def with_group_facts(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join `facts`, which has one row per key, without bringing a key's rows into one task.
+
+    A fact is copied only to the salts that its key really has, so ordinary keys cost nothing extra.
+    `rows` is read twice, so it should be stored or cheap.
+    """
+    salted = with_salt(rows, *spread_by)
+    copies = salted.select(*keys, "salt").distinct().join(facts, list(keys))
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")

@@ -17,6 +17,11 @@ def count_compliance(verdicts: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
+def add_up_counts(counts: DataFrame, *by: Column | str) -> DataFrame:
+    """Carry the result of `count_compliance` up to coarser groups."""
+    return counts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in ("total", "compliant")))
+
+
 def with_unit_percent(counts: DataFrame) -> DataFrame:
     """Add `pct` as the unit summary prints it."""
     return counts.withColumn("pct", unit_percent(F.col("compliant"), F.col("total")))

@@ -41,3 +41,9 @@ def year_to_date(today: date) -> Span:
     """The finished days of the year so far. On 1 January that is the whole of last year."""
     yesterday = today - timedelta(1)
     return Span(yesterday.replace(month=1, day=1), yesterday)
+
+
+def month_to_date(today: date) -> Span:
+    """The finished days of the month so far. On the first that is the whole of last month."""
+    yesterday = today - timedelta(1)
+    return Span(yesterday.replace(day=1), yesterday)

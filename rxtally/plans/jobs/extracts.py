@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rxtally.operators.grouping import READ_ORDER
 from rxtally.operators.ordering import with_position
+from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.scope import in_extract_window, of_prescribing_cabinets, with_unit_seq
+from rxtally.operators.summaries import count_compliance, sum_by_division, with_score
 from rxtally.periods import extract_window
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.tables import store_by
@@ -55,3 +57,18 @@ def extract_week_prescriptions(
     stored = store_by(rows, folder, "register_extract", "department", ["position"])
     line = ("unit", "rx_number", "issued_raw", "insurance_id", "patient_raw")
     return stored.select(*READ_ORDER, "department", "position", *line)
+
+
+def week_indicator_score(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The indicator and its points for the reporting period alone, as the extracts would give them.
+
+    The other reports count whatever the feeds hold. This one leaves out earlier weeks, unlisted
+    units and rooms that are not meant for prescribing.
+    """
+    cabinets, manifest = CABINETS.read(spark, data_dir), current_manifest(spark, data_dir)
+    lines = in_extract_window(REGISTER_ROWS.read(spark, data_dir), "issued_raw", today)
+    bookings = booking_extract(BOOKING_ROWS.read(spark, data_dir), cabinets, today)
+    week = Reconciliation(bookings, with_unit_seq(lines, manifest), today)
+    return with_score(sum_by_division(count_compliance(week.verdicts, "unit")))

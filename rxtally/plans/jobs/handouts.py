@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxtally.functions.layout import fitted_width
+from rxtally.functions.layout import file_safe, fitted_width
+from rxtally.operators.frames import stack
 from rxtally.operators.grouping import READ_ORDER
 from rxtally.operators.ordering import with_position
 from rxtally.operators.reconciliation import Reconciliation
@@ -15,7 +16,7 @@ from rxtally.plans.reconciliation.reports import missing_bookings
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.versions import Versions
 from rxtally.sinks.workbooks import ROWS_PER_SHEET, WORKBOOKS, save_workbooks
-from rxtally.sources.landing import with_content
+from rxtally.sources.landing import read_landing, with_content
 from rxtally.sources.manifest import current_manifest, listed_departments
 from rxtally.sources.tables import REGISTER_ROWS
 from rxtally.sources.workbooks import SheetLayout, data_rows, decode_workbooks
@@ -56,6 +57,26 @@ def read_handouts(index: DataFrame, folder: str, layout: SheetLayout) -> DataFra
     return rows.select("department", position, *layout.columns)
 
 
+def read_merged_registers(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """Register rows from a folder of `<department>.xlsx` files and their continuations.
+
+    Only the listed departments' files and the analysed columns are decoded. Reading fails if one of
+    those departments has no readable workbook, because all its visits would go uncounted.
+    """
+    stem = F.regexp_replace("file", r"(~\d{1,9})?\.xlsx$", "")
+    part = F.regexp_extract("file", r"~(\d{1,9})\.xlsx$", 1).try_cast("long")
+    found = read_landing(spark, folder).select(
+        stem.alias("stem"), F.coalesce(part, F.lit(1)).alias("src_seq"), "content"
+    )
+    due = listed_departments(manifest).withColumn("stem", file_safe(F.col("department")))
+    files = found.join(due, "stem").drop("stem")
+    absent = due.join(found.select("stem"), "stem", "left_anti").drop("stem")
+    decoded = decode_workbooks(stack(files, absent), MERGED_REGISTER.layout.only(*ANALYSED_COLUMNS))
+    complaint = F.format_string("No readable register of %s: %s", "department", "error")
+    checked = F.when(F.isnull("error"), F.col("src_row")).otherwise(F.raise_error(complaint))
+    return data_rows(decoded.withColumn("src_row", checked))
+
+
 def text_column_widths(rows: DataFrame, form: Form) -> DataFrame:
     """Per department, the `width` that fits each of a form's text columns."""
     kinds = dict(rows.dtypes)

@@ -16,7 +16,7 @@ from rxtally.plans.jobs import forms
 from rxtally.plans.jobs.loading import load_bookings, stage_registers
 from rxtally.plans.reconciliation import reports
 from rxtally.rules import DEFAULT_RUN_DATE
-from rxtally.sinks.tables import report_dropped_rows, store
+from rxtally.sinks.tables import report_dropped_rows, store, store_by
 from rxtally.sinks.versions import Versions
 from rxtally.sinks.workbooks import save_workbooks
 from rxtally.sources.landing import restore_downloads
@@ -64,20 +64,23 @@ def run_from_landing(
     manifest_path: str,
     today: date,
     out_dir: str,
+    merged_registers: bool = False,
 ) -> DataFrame:
     """Load two landing folders, stage the register, and publish the reports from those tables.
 
-    Each stage replaces its own output, so a run that stopped anywhere is simply started again.
+    With `merged_registers` the second folder holds one ready-merged workbook per department instead
+    of the units' exports. Each stage replaces its own output, so a run that stopped anywhere is
+    simply started again.
     """
     manifest = read_manifest_file(spark, manifest_path)
-    bookings = load_bookings(spark, booking_landing, out_dir)
-    register = stage_registers(spark, register_landing, manifest, out_dir)
-    feeds = Reconciliation(
-        bookings.withColumnRenamed("file_id", "src_seq"),
-        register.withColumn("src_seq", F.struct("unit_seq", "file_id")),
-        today,
-    )
-    return publish_reports(feeds, manifest, out_dir)
+    bookings = load_bookings(spark, booking_landing, out_dir).withColumnRenamed("file_id", "src_seq")
+    if merged_registers:
+        merged = read_merged_registers(spark, register_landing, manifest)
+        register = store_by(merged, out_dir, "staged_register", "department", READ_ORDER)
+    else:
+        staged = stage_registers(spark, register_landing, manifest, out_dir)
+        register = staged.withColumn("src_seq", F.struct("unit_seq", "file_id"))
+    return publish_reports(Reconciliation(bookings, register, today), manifest, out_dir)
 
 
 def daily_reconciliation_run(

@@ -27,13 +27,13 @@ from rxtally.sources.workbooks import (
     SheetLayout,
     decode_workbooks,
     file_outcomes,
+    with_digest,
 )
 from rxtally.storage import checkpointed
 
 
 def download_verdicts(booking_files: DataFrame, register_files: DataFrame) -> DataFrame:
     """Each file's `verdict`, its number of `data_rows` and the `first_copy` of its content."""
-    # Only a digest of each file is shuffled, never its content.
     outcomes = checkpointed(
         stack(
             _inspect(booking_files, "booking", BOOKING_EXPORT),
@@ -140,5 +140,5 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inspect(files: DataFrame, feed: str, layout: SheetLayout) -> DataFrame:
-    digested = files.select("file_id", F.sha2("content", 256).alias("digest"), "content")
+    digested = with_digest(files.select("file_id", "content"))
     return file_outcomes(decode_workbooks(digested, layout)).withColumn("feed", F.lit(feed))

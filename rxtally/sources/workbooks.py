@@ -66,6 +66,11 @@ REGISTER_EXPORT = SheetLayout(
 )
 
 
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add `digest`, by which copies are found without shuffling their content."""
+    return files.withColumn("digest", F.sha2("content", 256))
+
+
 def decode_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
     """Open the `content` of every file once, keeping the files' other columns.
 
