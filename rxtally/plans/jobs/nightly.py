@@ -13,6 +13,7 @@ from rxtally.operators.prescriptions import screen_lines
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.scope import of_listed_departments
 from rxtally.plans.jobs import forms
+from rxtally.plans.jobs.handouts import read_merged_registers
 from rxtally.plans.jobs.loading import load_bookings, stage_registers
 from rxtally.plans.reconciliation import reports
 from rxtally.rules import DEFAULT_RUN_DATE

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.functions.dates import week_start
-from rxtally.operators.bookings import PATIENT_DAY, active_bookings, past_no_shows, usable_bookings
+from rxtally.operators.bookings import PATIENT_DAY, active_bookings, usable_bookings
 from rxtally.operators.frames import stack
 from rxtally.operators.prescriptions import finished, usable_lines
 from rxtally.operators.summaries import add_up_counts, with_unit_percent
 from rxtally.plans.upkeep.ledger import ComplianceLedger, as_evidence
-from rxtally.rules import DEFAULT_RUN_DATE
+from rxtally.rules import ABSENT, DEFAULT_RUN_DATE
 from rxtally.sinks.upserts import UpsertTable, newest
+from rxtally.sinks.versions import Versions
 from rxtally.sources.tables import BOOKING_CORRECTIONS, BOOKING_ROWS, REGISTER_ROWS
 from rxtally.storage import output_folder
 from rxtally.streaming.runner import run_stream
@@ -32,26 +33,31 @@ def keep_weekly_summary(
     folder: str,
     every: str | None = None,
 ) -> DataFrame:
-    """Maintain `<folder>/weekly_summary`, the unit summary of every week up to yesterday.
+    """Publish `<folder>/weekly_summary`, the unit summary of every week, after every batch.
 
     A late row can take a visit away from a unit, which a streaming aggregation cannot retract.
     Each batch therefore goes into a ledger that recounts the days it touches.
     """
     spark = booking_rows.sparkSession
     ledger = ComplianceLedger(spark, folder)
+    summary = Versions(spark, f"{folder}/weekly_summary")
 
-    def weeks() -> DataFrame:
+    def publish() -> None:
         days = finished(ledger.counts.read(), today)
-        return with_unit_percent(add_up_counts(days, "unit", week_start("day").alias("week_start")))
-
-    summary = UpsertTable(spark, f"{folder}/weekly_summary", weeks().schema, newest("week_start"))
+        weeks = add_up_counts(days, "unit", week_start("day").alias("week_start"))
+        with summary.publish() as path:
+            with_unit_percent(weeks).write.parquet(path)
 
     def apply(batch: int, evidence: DataFrame) -> None:
         ledger.merge(batch, evidence)
-        summary.upsert(batch, weeks())
+        publish()
 
+    last_published = summary.current()
     run_stream(as_evidence(booking_rows, register_rows), apply, folder, every)
-    return summary.read()
+    if summary.current() == last_published:
+        # No rows came, but days may have finished since the last run.
+        publish()
+    return spark.read.parquet(summary.current())
 
 
 def keep_attendance_alerts(
@@ -63,12 +69,14 @@ def keep_attendance_alerts(
 ) -> DataFrame:
     """Maintain `<folder>/alerts`: absent marks that meet a prescription, per cabinet and department.
 
-    An alert is stored once, and written again only if a mark with an earlier slot turns up.
+    An alert is stored once, and written again only if a mark with an earlier slot turns up. It is
+    due once its day is over; the table also holds those that are not due yet, so that a restart on
+    a later day misses none. The due ones are returned.
     """
-    marks = past_no_shows(usable_bookings(booking_rows), today).where(F.isnotnull("cabinet"))
+    marks = usable_bookings(booking_rows.where(F.col("status") == ABSENT).dropna(subset="cabinet"))
     sightings = stack(
         marks.select(*PATIENT_DAY, F.struct("cabinet", "slot_ts").alias("mark")),
-        finished(usable_lines(register_rows), today).select(*PATIENT_DAY, "department"),
+        usable_lines(register_rows).select(*PATIENT_DAY, "department"),
     )
     # The sets cannot outgrow the organisation and one day's schedule, however many rows repeat.
     days = sightings.groupBy(PATIENT_DAY).agg(
@@ -84,7 +92,7 @@ def keep_attendance_alerts(
         table.upsert(batch, _alerts(changed_days).join(stored, stored.columns, "left_anti"))
 
     run_stream(updates, apply, folder, every)
-    return table.read()
+    return finished(table.read(), today)
 
 
 def keep_worklist(
