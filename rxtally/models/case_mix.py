@@ -6,6 +6,7 @@ Newton's method, which reaches the unique optimum in a handful of passes over th
 L-BFGS stops early enough on this problem to move a rate by tenths of a percent.
 """
 
+import json
 from datetime import date
 from itertools import product
 
@@ -33,14 +34,14 @@ _TOLERANCE = 1e-6
 def adjust_for_case_mix(verdicts: DataFrame) -> DataFrame:
     """Each unit's `raw_rate`, and the `adjusted_rate` it would have on everybody's visits."""
     cells, term_count = _numbered_cells(verdicts)
-    coefficients = F.lit(_fit(cells, term_count))
+    coefficients = _array(_fit(cells, term_count))
     without_unit = sum(coefficients[F.col(term)] for term in _TERMS if term != "unit_term")
     # Seven entries per category coefficient at most.
     mix = add_up_counts(cells, without_unit.alias("log_odds")).toArrow().to_pandas()
     adjusted_rate = F.aggregate(
         F.zip_with(
-            F.lit(mix["log_odds"].to_numpy()),
-            F.lit((mix["total"] / mix["total"].sum()).to_numpy()),
+            _array(mix["log_odds"].to_numpy()),
+            _array((mix["total"] / mix["total"].sum()).to_numpy()),
             lambda log_odds, share: share * _logistic(log_odds + coefficients[F.col("unit_term")]),
         ),
         F.lit(0.0),
@@ -95,7 +96,7 @@ def _fit(cells: DataFrame, term_count: int) -> np.ndarray:
 
 def _derivatives(cells: DataFrame, coefficients: np.ndarray) -> pd.DataFrame:
     """The non-zero entries of the loss's Hessian; on the diagonal, `slope` is its gradient."""
-    values = F.lit(coefficients)
+    values = _array(coefficients)
     chance = _logistic(sum(values[F.col(term)] for term in _TERMS))
     places = (
         F.struct(F.col(row).alias("row"), F.col(column).alias("column"))
@@ -129,5 +130,10 @@ def _solve(entries: pd.DataFrame, gradient: np.ndarray) -> np.ndarray:
     return solution
 
 
+def _array(values: np.ndarray) -> Column:
+    """A constant array that reaches Spark as one literal rather than one per element."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+
+
 def _logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))

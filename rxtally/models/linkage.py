@@ -22,7 +22,7 @@ from rxtally.functions.statuses import is_active
 from rxtally.models.classifier import score, train
 from rxtally.models.name_match import NAME_FEATURES, judged_pairs, with_name_features
 from rxtally.operators.bookings import PATIENT_DAY
-from rxtally.operators.frames import stack, with_costly_columns
+from rxtally.operators.frames import broadcast_if_small, stack, with_costly_columns
 from rxtally.operators.grouping import first_rows
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.similarity import close_pairs
@@ -251,8 +251,8 @@ def _with_cabinet_odds(pairs: DataFrame) -> DataFrame:
     expected = F.col("unit_seen").cast("double") * F.col("cabinet_seen") / all_seen
     affinity = (F.coalesce("seen", F.lit(0)) + _AFFINITY_PRIOR) / (expected + _AFFINITY_PRIOR)
     return (
-        pairs.join(units, "unit", "left")
-        .join(cabinets, "cabinet", "left")
-        .join(seen, ["unit", "cabinet"], "left")
+        pairs.join(broadcast_if_small(units), "unit", "left")
+        .join(broadcast_if_small(cabinets), "cabinet", "left")
+        .join(broadcast_if_small(seen), ["unit", "cabinet"], "left")
         .withColumn("cabinet_odds", F.coalesce(F.log(affinity), F.lit(0.0)))
     )

@@ -10,12 +10,12 @@ from rxtally.models.classifier import train_and_hold_out
 from rxtally.operators.frames import with_costly_columns
 from rxtally.periods import month_to_date
 from rxtally.rules import DEFAULT_RUN_DATE
+from rxtally.session import shuffle_width
 from rxtally.sources.tables import NAME_REVIEWS
 from rxtally.storage import output_folder
 
 _PARTS = ("surname", "given_name", "patronymic")
 NAME_FEATURES = (*_PARTS, "conflicts", "unexplained_words", "pattern")
-_TYPO_EDITS = 2
 
 
 def with_name_features(pairs: DataFrame, booked: Column, registered: Column) -> DataFrame:
@@ -41,7 +41,9 @@ def with_name_features(pairs: DataFrame, booked: Column, registered: Column) ->
 
 def judged_pairs(reviews: DataFrame) -> DataFrame:
     """The clerks' pairs that have both texts, with their features."""
-    pairs = reviews.dropna(subset=["booking_text", "register_name"])
+    # Comparing names costs far more than reading them, so a few files are spread over all tasks.
+    spread = reviews.repartition(shuffle_width(reviews.sparkSession), "review_id")
+    pairs = spread.dropna(subset=["booking_text", "register_name"])
     return with_name_features(pairs, loose_name("booking_text"), loose_name("register_name"))
 
 
@@ -62,20 +64,21 @@ def name_match_model(
 
 def _agreement(word: Column, others: Column, place: int) -> Column:
     """How well the best of `others` agrees with a word that stands at `place` in its own name."""
-    distances = F.transform(others, lambda other: F.levenshtein(word, other, _TYPO_EDITS))
-    edits = F.array_min(F.array_remove(distances, -1))
-    is_initial = F.exists(
-        others, lambda other: (other == word.substr(1, 1)) | (word == other.substr(1, 1))
-    )
-    is_shuffled = F.exists(others, lambda other: _letters(other) == _letters(word))
+
+    def grade(other: Column) -> Column:
+        edits = F.levenshtein(word, other, 2)
+        return (
+            F.when((other == word.substr(1, 1)) | (word == other.substr(1, 1)), "1 initial")
+            .when(edits < 0, None)
+            .when((edits == 1) | (_letters(other) == _letters(word)), "2 typo")
+            .otherwise("3 similar")
+        )
+
+    otherwise = F.when(F.size(others) <= place, "omitted").otherwise("different")
     return (
-        F.when(word.isNull() | (word == ""), "not_given")
-        .when(edits == 0, "equal")
-        .when(is_initial, "initial")
-        .when((edits == 1) | ((edits == 2) & is_shuffled), "typo")
-        .when(edits == 2, "similar")
-        .when(F.size(others) <= place, "omitted")
-        .otherwise("different")
+        F.when(word.isNull() | (word == ""), "not given")
+        .when(F.array_contains(others, word), "equal")
+        .otherwise(F.coalesce(F.array_min(F.transform(others, grade)), otherwise))
     )
 
 

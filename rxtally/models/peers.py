@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxtally.operators.frames import broadcast_if_small
 from rxtally.operators.ordering import with_position
 from rxtally.operators.prescriptions import usable_lines
 from rxtally.sources.tables import REGISTER_ROWS
@@ -40,7 +41,7 @@ def group_doctors(lines: DataFrame, groups: int = 5, min_lines: int = 30) -> Dat
     share, mean = F.col("share"), F.col("mean")
     squared_distance = F.max("squared_norm") + F.sum(share * (share - 2 * mean))
     return (
-        shares.join(means, ["peer_group", "drug_index"])
+        shares.join(broadcast_if_small(means), ["peer_group", "drug_index"])
         .groupBy("doctor", "line_count", "peer_group")
         .agg(F.sqrt(F.greatest(squared_distance, F.lit(0.0))).alias("distance"))
     )
@@ -69,7 +70,7 @@ def _profiles(lines: DataFrame, min_lines: int) -> DataFrame:
         ),
     )
     return checkpointed(
-        counts.join(formulary, "drug")
+        counts.join(broadcast_if_small(formulary), "drug")
         .groupBy("doctor")
         .agg(F.sum("lines").alias("line_count"), F.sort_array(F.collect_list(entry)).alias("entries"))
         .where(F.col("line_count") >= min_lines)

@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 200_000
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, repeats included. A column that a part lacks is null there."""
@@ -17,6 +19,18 @@ def append_row(rows: DataFrame, **values: object) -> DataFrame:
     return stack(rows, rows.sparkSession.range(1, numPartitions=1).select(*constants))
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow lookup table now and mark it for broadcast, unless it has too many rows.
+
+    Spark cannot foresee that an aggregate of a large table is small, and would shuffle the other
+    side of a join before finding out. Beyond the limit the join is left to Spark as usual.
+    """
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns so that each is evaluated once per row.
 

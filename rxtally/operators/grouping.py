@@ -30,6 +30,15 @@ def first_rows(
     return rows.groupBy(*keys).agg(*picked, *(total.alias(name) for name, total in totals.items()))
 
 
+def first_rows_and_losses(screened: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`first_rows` of a screened feed, with a `row_count` that accounts for every input row.
+
+    Rows with a `reason` lose their keys, so they fold into one row per reason and join nothing.
+    """
+    blanked = {key: F.when(F.isnull("reason"), F.col(key)) for key in keys}
+    return first_rows(screened.withColumns(blanked), [*keys, "reason"], row_count=F.count("*"))
+
+
 def with_salt(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Add `salt`, which splits a group over all tasks and is the same when a task is retried."""
     salts = shuffle_width(rows.sparkSession) * _SALTS_PER_TASK

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from rxtally.operators.bookings import PATIENT_DAY
 
 
-def flag_compliant(visits: DataFrame, active: DataFrame) -> DataFrame:
-    """Add `compliant`, and the `cabinet` and `slot_ts` of the same day's active booking."""
-    booked = active.select(*PATIENT_DAY, F.lit(True).alias("compliant"), "cabinet", "slot_ts")
+def flag_compliant(visits: DataFrame, active: DataFrame, *details: str) -> DataFrame:
+    """Add `compliant`, and the `details` of the active booking of the same patient and day."""
+    booked = active.select(*PATIENT_DAY, F.lit(True).alias("compliant"), *details)
     return visits.join(booked, PATIENT_DAY, "left").fillna({"compliant": False})
 
 
 def without_booking(visits: DataFrame, active: DataFrame) -> DataFrame:
     """Visits of patients who have no active booking on any day."""
-    return visits.join(active.select("patient"), "patient", "left_anti")
+    return visits.join(active.select("patient").distinct(), "patient", "left_anti")
 
 
 def match_no_shows(no_shows: DataFrame, visits: DataFrame) -> DataFrame:

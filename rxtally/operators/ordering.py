@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxtally.operators.frames import broadcast_if_small
 from rxtally.storage import checkpointed
 
 
@@ -28,4 +29,4 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
         .select(*by, "slice", (through_slice - F.col("last_serial")).alias("shift"))
     )
     position = (F.col("serial") + F.col("shift")).alias("position")
-    return sliced.join(shifts, [*by, "slice"]).select(*rows.columns, position)
+    return sliced.join(broadcast_if_small(shifts), [*by, "slice"]).select(*rows.columns, position)

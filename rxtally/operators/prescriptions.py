@@ -34,7 +34,8 @@ def screen_lines(rows: DataFrame) -> DataFrame:
         .when(F.isnull("issued_raw"), "no_date")
         .when(F.isnull("day"), "bad_date")
     )
-    return parse_lines(rows).withColumn("reason", reason)
+    dated = with_costly_columns(rows, day=parse_day("issued_raw"))
+    return dated.withColumns({"patient": register_patient("patient_raw"), "reason": reason})
 
 
 def visits_of(lines: DataFrame, **totals: Column) -> DataFrame:

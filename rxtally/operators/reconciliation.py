@@ -63,4 +63,4 @@ class Reconciliation:
     @cached_property
     def verdicts(self) -> DataFrame:
         """The finished visits, each marked `compliant` or not."""
-        return flag_compliant(self.finished_visits, self.active)
+        return flag_compliant(self.finished_visits, self.active, "cabinet", "slot_ts")

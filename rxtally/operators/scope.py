@@ -1,7 +1,4 @@
-"""Limiting the feeds to the days, cabinets and units that a run covers.
-
-The manifest and the cabinet list are small, so Spark broadcasts them once it has seen their size.
-"""
+"""Limiting the feeds to the days, cabinets and units that a run covers."""
 
 from datetime import date
 
@@ -9,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.functions.dates import parse_day
+from rxtally.operators.frames import broadcast_if_small
 from rxtally.periods import extract_window
 from rxtally.sources.manifest import UNIT_KEY, listed_departments, listed_units
 
@@ -20,15 +18,18 @@ def in_extract_window(rows: DataFrame, date_text: str, today: date) -> DataFrame
 
 def of_prescribing_cabinets(rows: DataFrame, cabinets: DataFrame) -> DataFrame:
     """Rows of the rooms that are meant to issue subsidised prescriptions."""
-    prescribing = cabinets.where(F.col("prescribing")).select("cabinet")
+    prescribing = broadcast_if_small(cabinets.where(F.col("prescribing")).select("cabinet"))
     return rows.join(prescribing, "cabinet", "left_semi").select(rows.columns)
 
 
 def of_listed_departments(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """Rows of the departments in the manifest, whatever their unit."""
-    return rows.join(listed_departments(manifest), "department", "left_semi").select(rows.columns)
+    departments = broadcast_if_small(listed_departments(manifest))
+    return rows.join(departments, "department", "left_semi").select(rows.columns)
 
 
-def with_unit_seq(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+def with_unit_seq(rows: DataFrame, manifest: DataFrame, keep_unlisted: bool = False) -> DataFrame:
     """Rows of the units in the manifest, tagged with the unit's place in it."""
-    return rows.join(listed_units(manifest), UNIT_KEY).select(*rows.columns, "unit_seq")
+    units = broadcast_if_small(listed_units(manifest))
+    tagged = rows.join(units, UNIT_KEY, "left" if keep_unlisted else "inner")
+    return tagged.select(*rows.columns, "unit_seq")

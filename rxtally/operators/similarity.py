@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.operators.frames import stack
+from rxtally.operators.frames import broadcast_if_small, stack
 from rxtally.storage import checkpointed
 
 # A block with more pairs is cut again. The number affects the cost, never the result.
@@ -46,6 +46,7 @@ def close_pairs(
         crowded = checkpointed(_crowded_blocks(members, max_edits, pairs_per_block))
         if crowded.isEmpty():
             return _verified_pairs(stack(*settled, members), by, max_edits)
+        crowded = broadcast_if_small(crowded)
         settled.append(members.join(crowded, "block", "left_anti"))
         pending = checkpointed(members.join(crowded, "block", "left_semi"))
 

@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from rxtally.functions.indicator import unit_percent
 from rxtally.functions.names import loose_name
-from rxtally.operators.matching import unmatched_days
+from rxtally.operators.bookings import PATIENT_DAY
+from rxtally.operators.matching import flag_compliant, unmatched_days
 from rxtally.operators.prescriptions import finished
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.similarity import close_pairs
 from rxtally.rules import DEFAULT_RUN_DATE
+from rxtally.storage import checkpointed
 
 
 def rematch_loosely(feeds: Reconciliation) -> DataFrame:
     """Per unit, the non-compliant visits that a booking with the same loose name would recover."""
-    loose = loose_name("patient_raw")
-    booked = (
-        feeds.active.select(loose.alias("loose"), "day")
-        .distinct()
-        .withColumn("is_rematched", F.col("loose") != "")
-    )
+    text = F.col("patient_raw")
+    active = checkpointed(feeds.active.select(*PATIENT_DAY, loose_name(text).alias("loose")))
+    booked = active.select("loose", "day").distinct().withColumn("is_rematched", F.col("loose") != "")
     return (
-        feeds.verdicts.withColumn("loose", loose)
+        flag_compliant(feeds.finished_visits, active)
+        .withColumn("loose", loose_name(F.when(~F.col("compliant"), text)))
         .groupBy("loose", "day", "unit")
         .agg(F.count("*").alias("total"), F.count_if("compliant").alias("compliant"))
         .join(booked, ["loose", "day"], "left")

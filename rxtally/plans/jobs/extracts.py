@@ -41,7 +41,8 @@ def extract_week_bookings(
     """Replace `<out_dir>/booking_extract` with one export of the week per prescribing cabinet."""
     rows = booking_extract(BOOKING_ROWS.read(spark, data_dir), CABINETS.read(spark, data_dir), today)
     folder = output_folder(spark, out_dir, "extract_week_bookings")
-    return store_by(rows, folder, "booking_extract", "cabinet", READ_ORDER)
+    # A week is a sliver of the feed, so it is gathered into few files. Spark splits a busy cabinet.
+    return store_by(rows.hint("rebalance", "cabinet"), folder, "booking_extract", "cabinet", READ_ORDER)
 
 
 def extract_week_prescriptions(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxtally.functions.layout import file_safe, fitted_width
-from rxtally.operators.frames import stack
+from rxtally.operators.frames import broadcast_if_small, stack
 from rxtally.operators.grouping import READ_ORDER
 from rxtally.operators.ordering import with_position
 from rxtally.operators.reconciliation import Reconciliation
@@ -16,10 +16,10 @@ from rxtally.plans.reconciliation.reports import missing_bookings
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.versions import Versions
 from rxtally.sinks.workbooks import ROWS_PER_SHEET, WORKBOOKS, save_workbooks
-from rxtally.sources.landing import read_landing, with_content
+from rxtally.sources.landing import read_files
 from rxtally.sources.manifest import current_manifest, listed_departments
 from rxtally.sources.tables import REGISTER_ROWS
-from rxtally.sources.workbooks import SheetLayout, data_rows, decode_workbooks
+from rxtally.sources.workbooks import SheetLayout, data_rows_or_fail, decode_workbooks
 from rxtally.storage import output_folder
 
 # The columns of the merged register that the reconciliation needs.
@@ -51,9 +51,11 @@ def read_handouts(index: DataFrame, folder: str, layout: SheetLayout) -> DataFra
     # The index has one row per million lines of a department.
     rows_so_far = F.sum("row_count").over(Window.partitionBy("department").orderBy("part"))
     shift = (rows_so_far - F.col("row_count") - layout.banner_rows).alias("shift")
-    files = with_content(index.select("file", "department", shift), f"{folder}/{WORKBOOKS}")
+    written = read_files(index.sparkSession, f"{folder}/{WORKBOOKS}")
+    owners = broadcast_if_small(index.select("file", "department", shift))
+    files = written.join(owners, "file").drop("file")
     position = (F.col("src_row") + F.col("shift")).alias("position")
-    rows = data_rows(decode_workbooks(files.drop("file"), layout))
+    rows = data_rows_or_fail(decode_workbooks(files, layout), "department")
     return rows.select("department", position, *layout.columns)
 
 
@@ -65,16 +67,14 @@ def read_merged_registers(spark: SparkSession, folder: str, manifest: DataFrame)
     """
     stem = F.regexp_replace("file", r"(~\d{1,9})?\.xlsx$", "")
     part = F.regexp_extract("file", r"~(\d{1,9})\.xlsx$", 1).try_cast("long")
-    found = read_landing(spark, folder).select(
+    found = read_files(spark, folder).select(
         stem.alias("stem"), F.coalesce(part, F.lit(1)).alias("src_seq"), "content"
     )
     due = listed_departments(manifest).withColumn("stem", file_safe(F.col("department")))
-    files = found.join(due, "stem").drop("stem")
+    files = found.join(broadcast_if_small(due), "stem").drop("stem")
     absent = due.join(found.select("stem"), "stem", "left_anti").drop("stem")
     decoded = decode_workbooks(stack(files, absent), MERGED_REGISTER.layout.only(*ANALYSED_COLUMNS))
-    complaint = F.format_string("No readable register of %s: %s", "department", "error")
-    checked = F.when(F.isnull("error"), F.col("src_row")).otherwise(F.raise_error(complaint))
-    return data_rows(decoded.withColumn("src_row", checked))
+    return data_rows_or_fail(decoded, "department")
 
 
 def text_column_widths(rows: DataFrame, form: Form) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.operators.frames import stack
+from rxtally.operators.scope import with_unit_seq
 from rxtally.sinks.tables import store, store_by
 from rxtally.sources.landing import read_landing, restore_downloads
 from rxtally.sources.manifest import (
@@ -44,7 +44,7 @@ def decode_registers(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
     The file of a unit that the manifest does not list is left unopened and has no `unit_seq`.
     """
-    tagged = files.join(listed_units(manifest), UNIT_KEY, "left")
+    tagged = with_unit_seq(files, manifest, keep_unlisted=True)
     listed_only = tagged.withColumn("content", F.when(F.isnotnull("unit_seq"), F.col("content")))
     return decode_workbooks(listed_only, REGISTER_EXPORT)
 
@@ -76,7 +76,7 @@ def stage_registers(
         delivered = file_outcomes(decoded).where(F.isnull("error")).select(UNIT_KEY).distinct()
         silent = listed_units(manifest).join(delivered, UNIT_KEY, "left_anti")
         store(silent, out_dir, "units_without_workbook")
-        lines = staged_lines(decoded)
+        lines = staged_lines(decoded).repartitionByRange("department", *STAGED_ORDER)
         return store_by(lines, out_dir, "staged_register", "department", STAGED_ORDER)
 
 

@@ -1,15 +1,16 @@
 """The whole nightly run, from stored rows or from downloaded workbooks to published reports."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.operators.bookings import screen_bookings
+from rxtally.operators.bookings import PATIENT_DAY, screen_bookings
 from rxtally.operators.frames import stack
-from rxtally.operators.grouping import READ_ORDER
+from rxtally.operators.grouping import READ_ORDER, first_rows_and_losses
 from rxtally.operators.ordering import with_position
-from rxtally.operators.prescriptions import screen_lines
+from rxtally.operators.prescriptions import VISIT_KEY, screen_lines
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.scope import of_listed_departments
 from rxtally.plans.jobs import forms
@@ -35,27 +36,58 @@ from rxtally.sources.tables import (
 )
 from rxtally.storage import checkpointed, output_folder
 
-_PRINTED_COLUMNS = ("c1", "c2", "c3", "c4")
+_CELLS = ("c1", "c2", "c3", "c4")
+
+
+@dataclass(frozen=True)
+class _Draft:
+    """A report before its rows are numbered. All reports are numbered in one pass, as text."""
+
+    form: forms.Form
+    rows: DataFrame
+    order: tuple[str, ...]
+
+    def as_text(self) -> DataFrame:
+        """The rows in the shape that all reports share, with a sort key named after the report."""
+        department = F.col("department") if self.form.per_department else F.lit("")
+        cells = zip(self.form.headers, _CELLS)
+        return self.rows.select(
+            F.lit(self.form.name).alias("report"),
+            department.alias("department"),
+            F.struct(*self.order).alias(self.form.name),
+            *(F.col(name).cast("string").alias(cell) for name, cell in cells),
+        )
+
+    def from_text(self, printed: DataFrame) -> DataFrame:
+        """This report's numbered rows, with their own names and types again."""
+        kinds, cells = dict(self.rows.dtypes), zip(self.form.headers, _CELLS)
+        values = (F.col(cell).cast(kinds[name]).alias(name) for name, cell in cells)
+        own = printed.where(F.col("report") == self.form.name)
+        return own.select("department", "position", *values)
 
 
 def publish_reports(feeds: Reconciliation, manifest: DataFrame, out_dir: str) -> DataFrame:
     """Publish the four reports as a new version under `<out_dir>/reports`.
 
-    A version holds the workbooks, their index, each report as a Parquet table and the counts of
-    dropped rows. It becomes current only when all of that is written, and it never contains a file
-    of another run. Returns every printed row: `report`, `department`, `position` and `c1` to `c4`.
+    A version holds the `workbooks`, their `index`, the counts of `dropped_rows`, and the table
+    `printed_rows`, which is returned: `report`, `department`, `position` and the cells `c1` to `c4`.
+    It becomes current only when all of that is written, and never holds a file of another run.
     """
     departments = listed_departments(manifest)
-    screened = {
-        "booking": screen_bookings(feeds.booking_rows),
-        "register": screen_lines(feeds.register_rows),
-    }
     with Versions(manifest.sparkSession, f"{out_dir}/reports").publish() as folder:
-        report_dropped_rows(screened, folder)
-        tables = _store_reports(feeds, f"{folder}/tables")
-        sheets = (form.render(rows, departments, feeds.today) for form, rows in tables)
+        drafts = _draft_reports(*_reduce_feeds(feeds, folder), feeds.today)
+        lines = stack(*(draft.as_text() for draft in drafts))
+        order = [draft.form.name for draft in drafts]
+        numbered = with_position(lines, ["report", "department"], order)
+        printed = store(
+            numbered.select("report", "department", "position", *_CELLS), folder, "printed_rows"
+        )
+        sheets = (
+            draft.form.render(draft.from_text(printed), departments, feeds.today)
+            for draft in drafts
+        )
         save_workbooks(stack(*sheets), folder)
-    return stack(*(_as_printed(form, rows) for form, rows in tables))
+    return printed
 
 
 def run_from_landing(
@@ -110,28 +142,24 @@ def workbooks_to_reports_run(
     )
 
 
-def _store_reports(feeds: Reconciliation, folder: str) -> list[tuple[forms.Form, DataFrame]]:
-    """Each report as a stored table with `position`. Both feeds are reduced once for all four."""
-    shared = (*READ_ORDER, "patient", "day")
-    visits = checkpointed(feeds.visits.select(*shared, "department", "unit", "insurance_id"))
-    kept = checkpointed(feeds.kept_bookings.select(*shared, "site", "cabinet", "slot_ts", "status"))
-    missing = reports.missing_bookings(visits, kept, feeds.today)
-    unmarked = reports.unmarked_attendance(visits, kept, feeds.today)
-    units = with_position(reports.unit_compliance(visits, kept, feeds.today), [], ["unit"])
-    numbered = (
-        (forms.MISSING_BOOKING, with_position(missing, ["department"], READ_ORDER)),
-        (forms.UNMARKED_ATTENDANCE, with_position(unmarked, [], READ_ORDER)),
-        (forms.UNIT_COMPLIANCE, units),
-        (forms.DASHBOARD, reports.dashboard(units, feeds.today)),
-    )
-    return [(form, store(rows, folder, form.name)) for form, rows in numbered]
-
-
-def _as_printed(form: forms.Form, rows: DataFrame) -> DataFrame:
-    texts = F.array(*(F.col(name).cast("string") for name in form.headers))
-    return rows.select(
-        F.lit(form.name).alias("report"),
-        (F.col("department") if form.per_department else F.lit("")).alias("department"),
-        F.col("position").cast("long"),
-        *(F.get(texts, index).alias(name) for index, name in enumerate(_PRINTED_COLUMNS)),
-    )
+def _reduce_feeds(feeds: Reconciliation, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Visits and kept bookings. One scan of each feed serves all reports and the dropped rows."""
+    shared = (*READ_ORDER, *PATIENT_DAY, "reason", "row_count")
+    visits = first_rows_and_losses(screen_lines(feeds.register_rows), VISIT_KEY)
+    visits = checkpointed(visits.select(*shared, "department", "unit", "insurance_id"))
+    kept = first_rows_and_losses(screen_bookings(feeds.booking_rows), PATIENT_DAY)
+    kept = checkpointed(kept.select(*shared, "site", "cabinet", "slot_ts", "status"))
+    report_dropped_rows({"booking": kept, "register": visits}, folder)
+    return visits.where(F.isnull("reason")), kept.where(F.isnull("reason"))
+
+
+def _draft_reports(visits: DataFrame, kept: DataFrame, today: date) -> list[_Draft]:
+    units = checkpointed(reports.unit_compliance(visits, kept, today))
+    missing = reports.missing_bookings(visits, kept, today)
+    unmarked = reports.unmarked_attendance(visits, kept, today)
+    return [
+        _Draft(forms.MISSING_BOOKING, missing, READ_ORDER),
+        _Draft(forms.UNMARKED_ATTENDANCE, unmarked, READ_ORDER),
+        _Draft(forms.UNIT_COMPLIANCE, units, ("unit",)),
+        _Draft(forms.DASHBOARD, reports.dashboard(units, today), ("position",)),
+    ]

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.operators.bookings import PATIENT_DAY, screen_bookings, with_state
 from rxtally.operators.frames import stack
-from rxtally.operators.grouping import READ_ORDER, first_rows
+from rxtally.operators.grouping import READ_ORDER, first_rows_and_losses
 from rxtally.operators.prescriptions import VISIT_KEY, screen_lines
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.rules import DEFAULT_RUN_DATE
@@ -84,19 +84,12 @@ def row_funnel(spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DAT
 
 
 def _booking_days(feeds: Reconciliation) -> DataFrame:
-    screened = screen_bookings(feeds.booking_rows).withColumns(_blanked_if_dropped(PATIENT_DAY))
-    kept = first_rows(screened, [*PATIENT_DAY, "reason"], bookings=F.count("*"))
-    return with_state(kept, feeds.today)
+    kept = first_rows_and_losses(screen_bookings(feeds.booking_rows), PATIENT_DAY)
+    return with_state(kept, feeds.today).withColumnRenamed("row_count", "bookings")
 
 
 def _register_days(feeds: Reconciliation) -> DataFrame:
-    screened = screen_lines(feeds.register_rows).withColumns(_blanked_if_dropped(VISIT_KEY))
-    visits = screened.groupBy(VISIT_KEY).count()
+    visits = first_rows_and_losses(screen_lines(feeds.register_rows), VISIT_KEY)
     return visits.groupBy(PATIENT_DAY).agg(
-        F.count("*").alias("visits"), F.sum("count").alias("lines")
+        F.count("*").alias("visits"), F.sum("row_count").alias("lines")
     )
-
-
-def _blanked_if_dropped(keys: list[str]) -> dict[str, Column]:
-    """Dropped rows lose their keys: they fold into one row per task and join with nothing."""
-    return {key: F.when(F.isnull("reason"), F.col(key)) for key in keys}

@@ -25,6 +25,7 @@ from rxtally.sources.workbooks import (
     BOOKING_EXPORT,
     REGISTER_EXPORT,
     SheetLayout,
+    dealt_out,
     decode_workbooks,
     file_outcomes,
     with_digest,
@@ -140,5 +141,5 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inspect(files: DataFrame, feed: str, layout: SheetLayout) -> DataFrame:
-    digested = with_digest(files.select("file_id", "content"))
+    digested = with_digest(dealt_out(files.select("file_id", "content")))
     return file_outcomes(decode_workbooks(digested, layout)).withColumn("feed", F.lit(feed))

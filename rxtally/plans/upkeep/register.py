@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.functions.dates import parse_day, week_start
-from rxtally.operators.frames import stack
+from rxtally.operators.frames import broadcast_if_small, stack
 from rxtally.operators.grouping import READ_ORDER, first_rows, with_group_min
 from rxtally.operators.prescriptions import parse_lines
 from rxtally.operators.scope import in_extract_window
@@ -22,7 +22,13 @@ from rxtally.sinks.tables import store
 from rxtally.sinks.upserts import WeeklyTable
 from rxtally.sources.manifest import UNIT_KEY, current_manifest
 from rxtally.sources.tables import REGISTER_ROWS, REGISTER_WORKBOOKS
-from rxtally.sources.workbooks import REGISTER_EXPORT, data_rows, file_outcomes, with_digest
+from rxtally.sources.workbooks import (
+    REGISTER_EXPORT,
+    data_rows,
+    dealt_out,
+    file_outcomes,
+    with_digest,
+)
 from rxtally.storage import cached, checkpointed, output_folder
 
 _PRESCRIPTION_KEY = [*UNIT_KEY, "rx_number"]
@@ -40,11 +46,11 @@ def reload_week(
     table = WeeklyTable(archive.sparkSession, f"{out_dir}/register", archive.schema)
     table.create_if_missing(archive)
     window = extract_window(today)
-    with cached(decode_registers(with_digest(files), manifest)) as decoded:
+    with cached(decode_registers(with_digest(dealt_out(files)), manifest)) as decoded:
         store(rejected_registers(decoded), out_dir, "quarantine/register_files")
         lines = in_extract_window(_lines_of_first_copies(decoded), "issued_raw", today)
         fresh = _as_stored(lines, "fresh", "file_id")
-        refreshed = fresh.select(*UNIT_KEY, F.lit(True).alias("is_refreshed")).distinct()
+        refreshed = _units_of(fresh).withColumn("is_refreshed", F.lit(True))
         is_replaced = F.col("is_refreshed") & parse_day("issued_raw").isin(window.days())
         for week in sorted({monday_of(day) for day in window}):
             stored = table.read().where(F.col("week") == week).join(refreshed, UNIT_KEY, "left")
@@ -59,8 +65,7 @@ def changed_prescriptions(stored: DataFrame, staged: DataFrame, today: date) ->
     Units without staged lines are not compared: their download failed, nothing was annulled.
     """
     new = checkpointed(_first_per_number(staged, STAGED_ORDER, today, "new"))
-    delivered = new.select(UNIT_KEY).distinct()
-    old = _first_per_number(stored.join(delivered, UNIT_KEY), READ_ORDER, today, "old")
+    old = _first_per_number(stored.join(_units_of(new), UNIT_KEY), READ_ORDER, today, "old")
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("amended")
     values = (
         F.col(side)[name].alias(f"{side}_{name}")
@@ -96,11 +101,15 @@ def register_export_diff(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The prescriptions that differ between the stored register and tonight's export."""
-    files, manifest = REGISTER_WORKBOOKS.read(spark, data_dir), current_manifest(spark, data_dir)
-    staged = staged_lines(decode_registers(files.select("file_id", *UNIT_KEY, "content"), manifest))
+    files = REGISTER_WORKBOOKS.read(spark, data_dir).select("file_id", *UNIT_KEY, "content")
+    staged = staged_lines(decode_registers(dealt_out(files), current_manifest(spark, data_dir)))
     return changed_prescriptions(REGISTER_ROWS.read(spark, data_dir), staged, today)
 
 
+def _units_of(lines: DataFrame) -> DataFrame:
+    return broadcast_if_small(lines.select(UNIT_KEY).distinct())
+
+
 def _as_stored(lines: DataFrame, origin: str, source_id: str) -> DataFrame:
     return lines.select(
         F.lit(origin).alias("origin"),
@@ -116,7 +125,7 @@ def _as_stored(lines: DataFrame, origin: str, source_id: str) -> DataFrame:
 def _lines_of_first_copies(decoded: DataFrame) -> DataFrame:
     files = with_group_min(file_outcomes(decoded), [*UNIT_KEY, "digest"], "file_id", "first_copy")
     repeats = files.where("file_id != first_copy").select("file_id")
-    return data_rows(decoded).join(repeats, "file_id", "left_anti")
+    return data_rows(decoded).join(broadcast_if_small(repeats), "file_id", "left_anti")
 
 
 def _first_per_number(rows: DataFrame, order: tuple[str, ...], today: date, side: str) -> DataFrame:

@@ -25,25 +25,25 @@ def store_by(
 ) -> DataFrame:
     """Replace a table that has one sub-folder per `owner`, such as a department or a cabinet.
 
-    Sub-folders get a file-safe form of the name; the name itself stays in the data, unchanged.
+    Sub-folders get a file-safe form of the name; the name itself stays in the data, unchanged. Each
+    file is sorted by `order`. The rows are not shuffled, so the caller decides how many files arise.
     """
     sub_folder = f"{owner}_folder"
-    placed = clustered(rows.withColumn(sub_folder, file_safe(F.col(owner))), sub_folder, *order)
-    return store(placed, folder, table, [sub_folder]).drop(sub_folder)
+    placed = rows.withColumn(sub_folder, file_safe(F.col(owner)))
+    ordered = placed.sortWithinPartitions(sub_folder, *order)
+    return store(ordered, folder, table, [sub_folder]).drop(sub_folder)
 
 
-def clustered(rows: DataFrame, partition: str, *order: str) -> DataFrame:
-    """Gather each partition's rows into few, sorted files. Spark splits an oversized partition."""
-    return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
-
-
-def report_dropped_rows(screened: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Store and log how many rows each screened feed loses, by reason.
+def report_dropped_rows(tallies: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Store and log how many rows each feed loses, from rows with a `reason` and a `row_count`.
 
     Lost rows move the indicator, so every job that cleans a feed leaves this account behind.
     """
-    reasons = (rows.select(F.lit(feed).alias("feed"), "reason") for feed, rows in screened.items())
-    counts = stack(*reasons).dropna().groupBy("feed", "reason").agg(F.count("*").alias("row_count"))
+    parts = (
+        rows.select(F.lit(feed).alias("feed"), "reason", "row_count")
+        for feed, rows in tallies.items()
+    )
+    counts = stack(*parts).dropna().groupBy("feed", "reason").agg(F.sum("row_count").alias("row_count"))
     stored = store(counts, folder, "dropped_rows")
     if log.isEnabledFor(logging.INFO):
         # At most five reasons per feed.

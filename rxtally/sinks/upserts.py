@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rxtally.operators.frames import stack
-from rxtally.sinks.tables import clustered
 from rxtally.sinks.versions import Versions
 from rxtally.storage import child_names
 
@@ -105,7 +104,7 @@ class WeeklyTable:
         """Store the table's first contents, unless an earlier run has."""
         if self._first_load.current() is None:
             with self._first_load.publish() as folder:
-                clustered(rows, "week").write.partitionBy("week").parquet(folder)
+                rows.write.partitionBy("week").parquet(folder)
 
     def replace_week(self, week: date, rows: DataFrame) -> None:
         """Make `rows` the whole contents of the week that starts on `week`."""

@@ -9,12 +9,14 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import chain, groupby, pairwise
 from string import ascii_uppercase
+from xml.sax.saxutils import escape
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, StringType
+from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
 from rxtally.functions.dates import SERIAL_EPOCH
 from rxtally.functions.layout import fitted_width
@@ -23,7 +25,7 @@ from rxtally.session import shuffle_width
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.tables import store
 from rxtally.sinks.xlsx import DATE_STYLE, write_workbook
-from rxtally.storage import qualified
+from rxtally.storage import create_folder
 
 # A sheet has 1,048,576 rows, and the first holds the headers.
 ROWS_PER_SHEET = 1_048_575
@@ -34,6 +36,18 @@ WORKBOOKS = "workbooks"
 _WIDEST_COLUMN = 255
 _HUGE_SHEET_CHARACTERS = 250_000_000
 
+# Markup characters become entities. Characters that XML would reject or alter become `_xHHHH_`, and
+# so does the underscore of any text that looks like such an escape. Most texts need none of this.
+_ESCAPED_TEXT = r"""
+    CASE WHEN NOT $text RLIKE r'[&<>_\x00-\x1F￾￿]' THEN $text
+    ELSE array_join(transform(
+        split(regexp_replace($text, r'_(?=x\p{XDigit}{4})', '_x005F_'), ''),
+        c -> CASE WHEN c = '&' THEN '&amp;' WHEN c = '<' THEN '&lt;' WHEN c = '>' THEN '&gt;'
+                  WHEN c RLIKE r'[\x00-\x08\x0B-\x1F￾￿]'
+                      THEN format_string('_x%04X_', ascii(c))
+                  ELSE c END), '')
+    END"""
+
 
 def column_letters(index: int) -> str:
     """A for 0, Z for 25, AA for 26."""
@@ -56,8 +70,7 @@ def render_sheets(
     placed = rows.withColumns(
         {"part": F.floor(index / rows_per_sheet) + 1, "line": index % rows_per_sheet + 2}
     )
-    cells = [(F.col(name), rows.schema[name].dataType) for name in headers]
-    body = placed.select("title", "part", "line", _row(F.col("line"), cells).alias("xml"))
+    body = placed.select("title", "part", "line", _row(rows.select(*headers).schema).alias("xml"))
     return stack(_openings(stack(placed, titles.withColumn("part", F.lit(1))), headers), body)
 
 
@@ -67,10 +80,11 @@ def save_workbooks(sheets: DataFrame, folder: str) -> DataFrame:
     Returns the index: each `file` with its `title`, `part` from 1, `row_count` and column `widths`.
     """
     spark = sheets.sparkSession
-    ordered = sheets.repartition(shuffle_width(spark), "title", "part").sortWithinPartitions(
-        "title", "part", "line"
-    )
-    save = partial(_save_batches, qualified(spark, f"{folder}/{WORKBOOKS}"))
+    tasks = shuffle_width(spark)
+    # The full sheets of a long table go to consecutive tasks rather than wherever they hash to.
+    task = F.pmod(F.hash("title") + F.col("part"), F.lit(tasks)).cast("int")
+    ordered = sheets.repartitionById(tasks, task).sortWithinPartitions("title", "part", "line")
+    save = partial(_save_batches, create_folder(spark, f"{folder}/{WORKBOOKS}"))
     written = ordered.mapInArrow(save, ordered.schema)
     return store(written.select("file", "title", "part", "row_count", "widths"), folder, "index")
 
@@ -86,7 +100,11 @@ def _openings(placed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         "widths",
         lambda width, at: F.format_string(column, at + 1, F.least(width, F.lit(_WIDEST_COLUMN))),
     )
-    header_row = _row(F.lit(1), [(F.lit(header), StringType()) for header in headers.values()])
+    header_cells = "".join(
+        f'<c r="{column_letters(index)}1" t="inlineStr"><is><t>{escape(header)}</t></is></c>'
+        for index, header in enumerate(headers.values())
+    )
+    after_columns = F.lit(f'</cols><sheetData><row r="1">{header_cells}</row>')
     suffix = F.when(F.col("part") > 1, F.concat(F.lit("~"), "part"))
     row_width = F.aggregate("widths", F.lit(0), lambda total, width: total + width)
     return files.withColumns(
@@ -94,35 +112,29 @@ def _openings(placed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
             "file": F.concat_ws("", "title", suffix, F.lit(".xlsx")),
             "is_huge": F.col("row_count") * row_width > _HUGE_SHEET_CHARACTERS,
             "line": F.lit(1),
-            "xml": _xml("<cols>", F.array_join(columns, ""), "</cols><sheetData>", header_row),
+            "xml": F.concat(F.lit("<cols>"), F.array_join(columns, ""), after_columns),
         }
     )
 
 
-def _row(line: Column, values: list[tuple[Column, DataType]]) -> Column:
-    number = line.cast("string")
+def _row(columns: StructType) -> Column:
+    """A row's XML. A null makes its whole cell null, which leaves the cell out."""
     cells = (
-        _xml(f'<c r="{column_letters(index)}', number, *_cell_body(value, kind), "</c>")
-        for index, (value, kind) in enumerate(values)
+        f"""'<c r="{column_letters(index)}' || line || {_cell_body(field)} || '</c>'"""
+        for index, field in enumerate(columns)
     )
-    return F.concat_ws("", _xml('<row r="', number, '">'), *cells, F.lit("</row>"))
+    return F.expr(f"""concat_ws('', '<row r="' || line || '">', {", ".join(cells)}, '</row>')""")
 
 
-def _cell_body(value: Column, kind: DataType) -> tuple[str, Column, str]:
+def _cell_body(field: StructField) -> str:
     """Text is stored as such, so leading zeros stay and a leading `=` is no formula."""
-    if isinstance(kind, DateType):
-        return f'" s="{DATE_STYLE}"><v>', F.datediff(value, F.lit(SERIAL_EPOCH)), "</v>"
-    if isinstance(kind, NumericType):
-        return '"><v>', F.when(F.abs(value.cast("double")) < float("inf"), value), "</v>"
-    text = value.cast("string")
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-        text = F.replace(text, F.lit(character), F.lit(entity))
-    return '" t="inlineStr"><is><t xml:space="preserve">', text, "</t></is>"
-
-
-def _xml(*pieces: Column | str) -> Column:
-    """Markup and values joined; null if a value is, which leaves the cell out."""
-    return F.concat(*(F.lit(piece).cast("string") for piece in pieces))
+    value = f"`{field.name}`"
+    if isinstance(field.dataType, DateType):
+        return f"""'" s="{DATE_STYLE}"><v>' || datediff({value}, DATE '{SERIAL_EPOCH}') || '</v>'"""
+    if isinstance(field.dataType, NumericType):
+        return f"""'"><v>' || if(abs(double({value})) < double('inf'), {value}, NULL) || '</v>'"""
+    text = _ESCAPED_TEXT.replace("$text", f"string({value})")
+    return f"""'" t="inlineStr"><is><t>' || {text} || '</t></is>'"""
 
 
 def _save_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +142,7 @@ def _save_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     target = TaskFolder(folder)
     for _, pieces in groupby(_split_at_openings(batches), key=_file_of):
         first = next(pieces)
-        fragments = ("".join(piece["xml"].to_pylist()) for piece in chain([first], pieces))
+        fragments = (_joined(piece["xml"]) for piece in chain([first], pieces))
         write = partial(write_workbook, fragments, first["is_huge"][0].as_py())
         target.put(first["file"][0].as_py(), write)
         yield first.take([0])
@@ -143,5 +155,10 @@ def _split_at_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield batch[start:end]
 
 
+def _joined(texts: pa.Array) -> pa.Buffer:
+    as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+    return pc.binary_join(as_one_list, pa.scalar("", texts.type))[0].as_buffer()
+
+
 def _file_of(piece: pa.RecordBatch) -> tuple[str, int]:
     return piece["title"][0].as_py(), piece["part"][0].as_py()

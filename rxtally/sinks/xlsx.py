@@ -1,8 +1,7 @@
 """The task-side half of writing workbooks: zipping rows that Spark has already rendered."""
 
-import re
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Buffer, Iterable
 from typing import BinaryIO
 
 # The index of the cell style that shows a serial as yyyy-mm-dd.
@@ -50,11 +49,8 @@ _FIXED_PARTS = {
     ),
 }
 
-# Characters that XML would reject or alter, and text that merely looks like an escape for one.
-_NEEDS_ESCAPE = re.compile(f"[\x00-\x08\x0b-\x1f{chr(0xFFFE)}{chr(0xFFFF)}]|_(?=x[0-9A-Fa-f]{{4}})")
 
-
-def write_workbook(fragments: Iterable[str], is_huge: bool, stream: BinaryIO) -> None:
+def write_workbook(fragments: Iterable[Buffer], is_huge: bool, stream: BinaryIO) -> None:
     """Stream a sheet's XML into a workbook. The same fragments always give the same bytes.
 
     A sheet of over 2 GB needs the 64-bit zip format, which must be chosen before writing starts.
@@ -64,11 +60,7 @@ def write_workbook(fragments: Iterable[str], is_huge: bool, stream: BinaryIO) ->
             with archive.open(name, "w") as part:
                 part.write((_DECLARATION + text).encode())
         with archive.open(_SHEET, "w", force_zip64=is_huge) as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}">'.encode())
+            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}" xml:space="preserve">'.encode())
             for fragment in fragments:
-                sheet.write(_NEEDS_ESCAPE.sub(_escape, fragment).encode())
+                sheet.write(fragment)
             sheet.write(b"</sheetData></worksheet>")
-
-
-def _escape(match: re.Match) -> str:
-    return f"_x{ord(match[0]):04X}_"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rxtally.session import shuffle_width
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.tables import store
-from rxtally.storage import exists, qualified
+from rxtally.storage import create_folder, exists, qualified
 
 _FILES = "files"
 _LOG = "download_log"
@@ -27,29 +27,22 @@ _SHARDS = 32
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per download: what is known about it, and its `content`."""
     if exists(spark, f"{folder}/{_LOG}"):
-        return with_content(spark.read.parquet(f"{folder}/{_LOG}"), f"{folder}/{_FILES}")
-    return with_content(_log_from_paths(spark, folder), folder)
+        return _with_content(spark.read.parquet(f"{folder}/{_LOG}"), f"{folder}/{_FILES}")
+    return _with_content(_log_from_paths(spark, folder), folder)
 
 
-def with_content(listing: DataFrame, folder: str) -> DataFrame:
-    """Add the bytes of each listed `file` under `folder`; null if it is missing or empty.
-
-    Spark's scan skips empty files, so the listing leads the join. Its shuffle also deals files of
-    very uneven size out over all tasks, which costs little next to decoding them.
-    """
-    spark = listing.sparkSession
-    if not exists(spark, folder):
-        return listing.withColumn("content", F.lit(None).cast("binary"))
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `content` of every non-empty file below a folder, and its relative path as `file`."""
     below_folder = F.substr("path", F.lit(len(qualified(spark, folder)) + 2))
-    found = _scan(spark, folder).select(below_folder.alias("file"), "content")
-    return listing.repartition(shuffle_width(spark), "file").join(found.hint("merge"), "file", "left")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(folder).select(below_folder.alias("file"), "content")
 
 
 def restore_downloads(archive: DataFrame, folder: str) -> str:
     """Unpack archived downloads into a landing folder, so that a night's load can be run again."""
     shard = F.pmod(F.xxhash64("file_id"), F.lit(_SHARDS))
     named = archive.withColumn("file", F.format_string("%02d/%d.xlsx", shard, "file_id"))
-    target = qualified(archive.sparkSession, f"{folder}/{_FILES}")
+    target = create_folder(archive.sparkSession, f"{folder}/{_FILES}")
     store(named.mapInArrow(partial(_unpack, target), named.drop("content").schema), folder, _LOG)
     return folder
 
@@ -62,14 +55,21 @@ def _unpack(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield batch.drop_columns("content")
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def _with_content(log: DataFrame, folder: str) -> DataFrame:
+    """Add the bytes of each logged `file`; null if it is missing or empty.
+
+    Spark's scan skips empty files, so the log leads the join. Its shuffle also deals the files out
+    over all tasks, which costs little next to decoding them.
+    """
+    spark = log.sparkSession
+    found = read_files(spark, folder).hint("merge")
+    return log.repartition(shuffle_width(spark), "file").join(found, "file", "left")
 
 
 def _log_from_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Stand in for a missing log with the names that Spark lists anyway to plan its scan."""
     depth = urlsplit(qualified(spark, folder), allow_fragments=False).path.count("/") + 1
-    paths = (unquote(urlsplit(uri).path) for uri in _scan(spark, folder).inputFiles())
+    paths = (unquote(urlsplit(uri).path) for uri in read_files(spark, folder).inputFiles())
     names = sorted(path.split("/", depth)[depth] for path in paths)
     listing = spark.createDataFrame(list(enumerate(names, 1)), "file_id bigint, file string")
     owners = F.split(F.regexp_replace("file", r"(?i)\.xlsx$", ""), "/")

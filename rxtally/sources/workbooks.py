@@ -1,9 +1,12 @@
 """Turning a DataFrame of downloaded workbooks into typed rows."""
 
+from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxtally.functions.dates import serial_to_text
-from rxtally.sources.xlsx import DAMAGE, Cell, column_number, sheet_rows
+from rxtally.session import shuffle_width
+from rxtally.sources.xlsx import DAMAGE, Row, sheet_rows
 
 _ROWS_PER_BATCH = 10_000
 _DECODED = pa.schema(
@@ -66,6 +70,11 @@ REGISTER_EXPORT = SheetLayout(
 )
 
 
+def dealt_out(files: DataFrame) -> DataFrame:
+    """Spread files over all tasks. A scan's splits are sized for reading, not for decoding."""
+    return files.repartition(shuffle_width(files.sparkSession), "file_id")
+
+
 def with_digest(files: DataFrame) -> DataFrame:
     """Add `digest`, by which copies are found without shuffling their content."""
     return files.withColumn("digest", F.sha2("content", 256))
@@ -91,6 +100,13 @@ def data_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("src_row")).select(*kept, "cells.*")
 
 
+def data_rows_or_fail(decoded: DataFrame, owner: str) -> DataFrame:
+    """Like `data_rows`, but an unreadable file stops the job, naming its `owner`."""
+    complaint = F.format_string("No readable workbook of %s: %s", owner, "error")
+    checked = F.when(F.isnull("error"), F.col("src_row")).otherwise(F.raise_error(complaint))
+    return data_rows(decoded.withColumn("src_row", checked))
+
+
 def file_outcomes(decoded: DataFrame) -> DataFrame:
     """One row per file, with either its number of `data_rows` or the `error` that stopped it."""
     return decoded.where(F.isnull("src_row")).drop("src_row", "cells")
@@ -116,32 +132,41 @@ def _decode_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         carried = batch.drop_columns("content")
-        owners, records = [], []
+        names = carried.schema.names + _DECODED.names
         for index, content in enumerate(batch["content"]):
-            records += _decode_file(layout, content.as_py())
-            owners += [index] * (len(records) - len(owners))
-            if len(records) >= _ROWS_PER_BATCH or index == len(batch) - 1:
-                arrays = map(pa.array, zip(*records), _DECODED.types)
-                names = carried.schema.names + _DECODED.names
-                table = pa.table([*carried.take(owners).columns, *arrays], names)
-                yield from table.to_batches(_ROWS_PER_BATCH)
-                owners, records = [], []
-
-
-def _decode_file(layout: SheetLayout, content: bytes | None) -> list[tuple]:
-    """A file's records. The format limits a sheet to about a million rows."""
+            for records in _decode_file(layout, content.as_py()):
+                repeated = carried.take(np.full(len(records), index))
+                yield pa.record_batch([*repeated.columns, *records.columns], names)
+
+
+def _decode_file(layout: SheetLayout, content: bytes | None) -> list[pa.RecordBatch]:
+    """A file's rows and outcome, held back until its end. A sheet has at most a million rows."""
     if not content:
-        return [(None, None, None, None, "the file is empty or missing")]
-    wanted = [column_number(letters) for letters in layout.columns.values()]
-    records, last_filled, blank = [], 0, Cell()
+        return [_outcome(error="the file is empty or missing")]
     try:
-        for number, cells in sheet_rows(content):
-            if cells or layout.keep_blank_rows:
-                last_filled = max(last_filled, number)
-            texts, are_numbers = zip(*(cells.get(column, blank) for column in wanted))
-            if number > layout.banner_rows and (any(texts) or layout.keep_blank_rows):
-                records.append((number, texts, are_numbers, None, None))
+        rows = _between_banner_and_footer(layout, sheet_rows(content, layout.columns.values()))
+        batches = [_as_batch(chunk) for chunk in batched(rows, _ROWS_PER_BATCH)]
     except DAMAGE as error:
-        return [(None, None, None, None, f"{type(error).__name__}: {error}")]
-    records = [record for record in records if record[0] <= last_filled - layout.footer_rows]
-    return [*records, (None, None, None, len(records), None)]
+        return [_outcome(error=f"{type(error).__name__}: {error}")]
+    return [*batches, _outcome(data_rows=sum(map(len, batches)))]
+
+
+def _between_banner_and_footer(layout: SheetLayout, rows: Iterator[Row]) -> Iterator[Row]:
+    """A row is known to be data once a value turns up a whole footer further down."""
+    undecided: deque[Row] = deque()
+    for row in rows:
+        if row.number > layout.banner_rows and (layout.keep_blank_rows or any(row.texts)):
+            undecided.append(row)
+        if row.is_filled or layout.keep_blank_rows:
+            while undecided and undecided[0].number <= row.number - layout.footer_rows:
+                yield undecided.popleft()
+
+
+def _as_batch(rows: tuple[Row, ...]) -> pa.RecordBatch:
+    numbers, texts, are_numbers, _ = zip(*rows)
+    no_outcome = [None] * len(rows)
+    return pa.record_batch([numbers, texts, are_numbers, no_outcome, no_outcome], schema=_DECODED)
+
+
+def _outcome(**fields: int | str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([fields], _DECODED)

@@ -1,18 +1,15 @@
-"""The task-side half of reading workbooks: the cells of one file's first sheet."""
+"""The task-side half of reading workbooks: some columns of one file's first sheet."""
 
 import io
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import cache, reduce
 from typing import NamedTuple
 from xml.etree import ElementTree
 
-# Characters that XML cannot hold are stored as `_xHHHH_`.
-_ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
-
 # What a truncated download, an error page or a damaged part raises on the way through a file.
 DAMAGE = (
     zipfile.BadZipFile,
@@ -21,46 +18,57 @@ DAMAGE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
+# Characters that XML cannot hold are stored as `_xHHHH_`.
+_ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+_CHUNK_BYTES = 16_384
+
 
-class Cell(NamedTuple):
-    """A cell's stored text, and whether that text is a number."""
+class Row(NamedTuple):
+    """A sheet row: the wanted cells' stored texts, and whether any cell at all holds a value."""
 
-    text: str | None = None
-    is_number: bool = False
+    number: int
+    texts: list[str | None]
+    are_numbers: list[bool]
+    is_filled: bool
 
 
-def column_number(letters: str) -> int:
-    """1 for column A, 27 for column AA."""
+def sheet_rows(content: bytes, columns: Iterable[str]) -> Iterator[Row]:
+    """Every stored row of a workbook's first sheet, cut down to the columns with these letters."""
+    number_of = cache(_column_number)
+    slots = {number_of(letters): slot for slot, letters in enumerate(columns)}
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        namespace, sheet, strings = _locate_parts(archive)
+        shared = [_text(item, namespace) for item in _children(archive, strings, f"{namespace}sst")]
+        number = 0
+        for row in _children(archive, sheet, f"*/{namespace}sheetData"):
+            number, column, is_filled = int(row.get("r", number + 1)), 0, False
+            texts, are_numbers = [None] * len(slots), [False] * len(slots)
+            for cell in row:
+                column = number_of(cell.get("r", "").rstrip("0123456789")) or column + 1
+                slot = slots.get(column)
+                if (slot is not None or not is_filled) and (text := _value(cell, namespace, shared)):
+                    is_filled = True
+                    if slot is not None:
+                        texts[slot], are_numbers[slot] = text, cell.get("t", "n") == "n"
+            yield Row(number, texts, are_numbers, is_filled)
+
+
+def _column_number(letters: str) -> int:
     return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
-    """The number and the non-empty cells of every stored row of a workbook's first sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, strings_part = _locate_parts(archive)
-        shared = [_text(item) for item in _elements(archive, strings_part, "si")]
-        row_number = 0
-        for row in _elements(archive, sheet, "row"):
-            row_number = int(row.get("r", row_number + 1))
-            cells, column = {}, 0
-            for element in row:
-                column = column_number(element.get("r", "").rstrip("0123456789")) or column + 1
-                if (cell := _cell(element, shared)).text:
-                    cells[column] = cell
-            yield row_number, cells
-
-
-def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
-    """The names of the first sheet, in the workbook's own order, and of the shared strings."""
-    book = _links(archive, "")["officeDocument"]
-    first = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")[0]
-    link_ids = [value for name, value in first.items() if name.endswith("}id")]
-    links = _links(archive, book)
-    return links[link_ids[0]], links.get("sharedStrings")
+def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str, str | None]:
+    """The XML namespace, the first sheet in the workbook's own order, and the shared strings."""
+    name = _links(archive, "")["officeDocument"]
+    book, links = ElementTree.fromstring(archive.read(name)), _links(archive, name)
+    first = book.findall("{*}sheets/{*}sheet")[0]
+    link_ids = [value for attribute, value in first.items() if attribute.endswith("}id")]
+    return book.tag.removesuffix("workbook"), links[link_ids[0]], links.get("sharedStrings")
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -74,33 +82,32 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator:
-    """Stream the elements with a tag, freeing each after use."""
+def _children(archive: zipfile.ZipFile, part: str | None, path: str) -> Iterator:
+    """Stream the children of one element of a part, dropping each from the tree once complete."""
     if part is None:
         return
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if _tag(element) == tag:
-                yield element
-                element.clear()
-
-
-def _cell(element: ElementTree.Element, shared: list[str]) -> Cell:
-    kind = element.get("t", "n")
-    for child in element:
-        if _tag(child) == "is":
-            return Cell(_text(child))
-        if _tag(child) == "v" and child.text:
-            return Cell(shared[int(child.text)] if kind == "s" else child.text, kind == "n")
-    return Cell()
-
-
-def _text(item: ElementTree.Element) -> str:
-    """Plain text or the join of formatted runs, without pronunciation hints."""
-    visible = (node for child in item if _tag(child) != "rPh" for node in child.iter())
-    text = "".join(node.text or "" for node in visible if _tag(node) == "t")
-    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text)
-
-
-def _tag(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
+
+
+def _value(cell: ElementTree.Element, namespace: str, shared: list[str]) -> str | None:
+    if (inline := cell.find(f"{namespace}is")) is not None:
+        return _text(inline, namespace)
+    stored = cell.findtext(f"{namespace}v")
+    return shared[int(stored)] if stored and cell.get("t") == "s" else stored
+
+
+def _text(item: ElementTree.Element, namespace: str) -> str:
+    """Plain text followed by any formatted runs. Pronunciation hints are left out."""
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
+    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text

@@ -79,6 +79,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that a folder is there, and return its qualified path."""
+    filesystem, path = _locate(spark, folder)
+    filesystem.mkdirs(path)
+    return qualified(spark, folder)
+
+
 def write_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. It either exists or does not, so it can record a finished step."""
     filesystem, path = _locate(spark, location)

@@ -9,6 +9,7 @@ from rxtally.sources.tables import REGISTER_WORKBOOKS
 from rxtally.sources.workbooks import (
     REGISTER_EXPORT,
     data_rows,
+    dealt_out,
     decode_workbooks,
     file_outcomes,
     unreadable_files,
@@ -32,7 +33,7 @@ def keep_loading_registers(files: DataFrame, folder: str, every: str | None = No
     comes. Unreadable files go to `quarantine/register_files` and do not stop the stream.
     """
     spark = files.sparkSession
-    decoded = decode_workbooks(with_digest(files), REGISTER_EXPORT)
+    decoded = decode_workbooks(with_digest(dealt_out(files)), REGISTER_EXPORT)
     lines = UpsertTable(spark, f"{folder}/lines", data_rows(decoded).drop("digest").schema)
     quarantine = UpsertTable(
         spark, f"{folder}/quarantine/register_files", unreadable_files(decoded).schema

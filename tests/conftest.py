@@ -19,8 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Clocks there skip 02:00 to 03:00 on 2024-03-31, which no result may notice.
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.driver.memory": "4g",
-        # The tables are small, so quick compilation beats thorough compilation.
+        # The tables are small, so most of the time would go into compiling and recompiling code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*]", settings)

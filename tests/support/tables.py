@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtally.sources import tables
 from rxtally.sql import duckdb_sql
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 TABLES = {item.name: item for item in vars(tables).values() if isinstance(item, tables.Table)}
 LANDED = datetime(2024, 3, 28, 21)
 
@@ -106,16 +108,16 @@ class Checker:
         return self.connection.execute(statement).fetchall()
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     rows = zip(*table.to_pydict().values()) if isinstance(table, pa.Table) else map(tuple, table)
     return sorted(rows, key=lambda row: [(value is None, _coarse(value)) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Rows) -> None:
     """Equal rows in any order, repeats included; against a table, also equal names and types."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, pa.Table):
         assert table.schema.names == expected.schema.names
         assert table.schema.types == expected.schema.types

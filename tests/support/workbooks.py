@@ -27,7 +27,7 @@ REGISTER_COLUMNS = (
 )
 
 
-def workbook(rows_xml: str, shared_xml: str = "", properties: str = "") -> bytes:
+def workbook(rows_xml: str, shared_xml: str = "") -> bytes:
     """A workbook whose first sheet is not the first in the archive."""
 
     def links(*targets: tuple[str, str]) -> str:
@@ -43,7 +43,7 @@ def workbook(rows_xml: str, shared_xml: str = "", properties: str = "") -> bytes
 
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>'
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>'
         '<sheet name="Отчёт" sheetId="7" r:id="rId2"/><sheet name="Прочее" sheetId="1" r:id="rId1"/>'
         "</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": links(

@@ -1,27 +1,51 @@
 """Every query that has a SQL statement returns exactly what DuckDB makes of that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from rxtally.catalog import catalog
 from rxtally.sql import definitions
 from tests.support.tables import Checker, assert_same_rows
 
-STATED = sorted(catalog().keys() & definitions().keys())
-UNSTATED = sorted(catalog().keys() - definitions().keys())
+QUERIES = catalog()
+STATED = sorted(QUERIES.keys() & definitions().keys())
+UNSTATED = sorted(QUERIES.keys() - definitions().keys())
 
 # The rows that a query prints even without any input.
-FIXED_ROWS = {"daily_reconciliation_run": 2, "workbooks_to_reports_run": 2, "profile_feed_columns": 15}
+FIXED_ROWS = {
+    "daily_reconciliation_run": 2,
+    "workbooks_to_reports_run": 2,
+    "profile_feed_columns": 15,
+}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected tests' queries, run a few at a time because one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                lambda query, data_dir: query(spark, data_dir).toArrow(),
+                QUERIES[case["name"]],
+                request.getfixturevalue(case["tables"]),
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["hospital", "messy", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = Checker(data_dir).result(name)
+@pytest.mark.parametrize("tables", ["hospital", "messy", "empty"])
+def test_query_agrees_with_its_sql(results, request, name, tables):
+    expected = Checker(request.getfixturevalue(tables)).result(name)
     assert tables == "empty" or expected.num_rows > 0
-    assert_same_rows(catalog()[name](spark, data_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_other_queries_cope_with_empty_tables(spark, empty, name):
-    assert len(catalog()[name](spark, empty).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_other_queries_cope_without_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == FIXED_ROWS.get(name, 0)

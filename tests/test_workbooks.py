@@ -8,7 +8,7 @@ import pytest
 
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.workbooks import column_letters, render_sheets, save_workbooks
-from rxtally.sources.landing import with_content
+from rxtally.sources.landing import read_files
 from rxtally.sources.workbooks import (
     BOOKING_EXPORT,
     REGISTER_EXPORT,
@@ -110,8 +110,8 @@ def test_cells_keep_their_types(spark, out_dir):
 def test_any_text_survives_writing_and_reading(spark, out_dir):
     texts = [' <&>" ', "a\r\nb\t", "\x00\x1f", "_x0041_", "_x0041\x01", "]]>", "\N{PILL}" * 9000, None]
     rows = [("лист", position, text) for position, text in enumerate(texts, 1)]
-    index = write(spark, out_dir, "text string", rows)
-    files = with_content(index.select("file"), f"{out_dir}/workbooks").drop("file")
+    write(spark, out_dir, "text string", rows)
+    files = read_files(spark, f"{out_dir}/workbooks").drop("file")
     layout = SheetLayout({"text": "A"}, banner_rows=1, keep_blank_rows=True)
     assert_same_rows(data_rows(decode_workbooks(files, layout)), enumerate(texts, 2))
     assert read_widths(Path(out_dir, "workbooks/лист.xlsx").read_bytes()) == [255]

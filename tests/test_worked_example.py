@@ -169,5 +169,5 @@ def test_reports_from_merged_registers(spark, week, landed, out_dir, tmp_path):
     assert published(out_dir) == WORKBOOKS
 
     manifest.write_text(manifest_text([*MANIFEST, ("Восток", [])]), encoding="utf-8")
-    with pytest.raises(Exception, match="No readable register of Восток"):
+    with pytest.raises(Exception, match="No readable workbook of Восток"):
         run_from_landing(spark, *inputs, str(manifest), TODAY, out_dir, merged_registers=True)
