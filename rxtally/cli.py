@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from rxtally.catalog import catalog
 from rxtally.plans.jobs.nightly import run_from_landing
 from rxtally.session import build_session
+from rxtally.sinks.versions import Versions
+from rxtally.sinks.workbooks import write_as_workbook
 
 # How each parameter of a job is given on the command line.
 _ARGUMENTS = {
@@ -44,12 +46,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the chosen job, then save or show its result."""
     arguments = vars(build_parser().parse_args(argv))
-    job, save_to, show = (arguments.pop(name) for name in ("job", "save", "show"))
+    job, table, workbook, show = map(arguments.pop, ("job", "parquet", "xlsx", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rxtally").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
-    if save_to:
-        result.write.parquet(save_to)
+    if table:
+        result.write.parquet(table)
+    elif workbook:
+        with Versions(result.sparkSession, workbook).publish() as folder:
+            write_as_workbook(result, folder, job.__name__)
     else:
         result.show(show, truncate=False)
 
@@ -61,6 +66,8 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFram
             command.add_argument(name, **_ARGUMENTS[name])
         else:
             command.add_argument(f"--{name.replace('_', '-')}", default=default, **_ARGUMENTS[name])
-    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-    command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
+    result = command.add_mutually_exclusive_group()
+    result.add_argument("--parquet", metavar="FOLDER", help="write the result as a new table")
+    result.add_argument("--xlsx", metavar="FOLDER", help="publish the result as a workbook")
+    result.add_argument("--show", type=int, default=50, metavar="ROWS", help="print the result")
     command.set_defaults(job=job)

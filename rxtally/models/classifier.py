@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from rxtally.operators.frames import append_row
 from rxtally.sinks.tables import store
 from rxtally.sinks.versions import Versions
-from rxtally.storage import checkpointed
 
 _HASHED_FEATURES = 2**16
 _MAX_ITERATIONS = 30
@@ -52,8 +51,8 @@ def score(examples: DataFrame, model_path: str, name: str) -> DataFrame:
 
 def measure_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row on the labelled `rows`: `actual_share`, `mean_probability` and `roc_area`."""
-    steps = scored.where(F.isnotnull(label)).groupBy(F.round(probability, _ROC_DECIMALS).alias("at"))
-    counts = steps.agg(
+    labelled = scored.where(F.isnotnull(label))
+    counts = labelled.groupBy(F.round(probability, _ROC_DECIMALS).alias("at")).agg(
         F.count_if(label).cast("double").alias("yes"),
         F.count_if(~F.col(label)).cast("double").alias("no"),
         F.sum(probability).alias("expected"),
@@ -86,8 +85,8 @@ def train_and_hold_out(
     """Train on the labelled rows that are not held out, and score the held-out ones.
 
     `out_dir` receives the `model`, the `scores` made with the saved model, and their `quality`.
+    `examples` is read several times, so it should be stored or cheap.
     """
-    examples = checkpointed(examples)
     model_path = train(examples.where(~is_held_out & F.isnotnull(label)), label, features, out_dir)
     scores = store(score(examples.where(is_held_out), model_path, probability), out_dir, "scores")
     store(measure_quality(scores, label, probability), out_dir, "quality")

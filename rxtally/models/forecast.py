@@ -39,7 +39,8 @@ def forecast_demand(active: DataFrame, learning: Span, horizon_days: int) -> Dat
     recency = ordinary * F.pow(0.5, F.datediff(F.lit(learning.last), "day") / _HALF_LIFE_DAYS)
 
     def share(weight: Column) -> Column:
-        return F.try_divide(F.sum(weight * known).over(cabinet), F.sum(weight * usual).over(cabinet))
+        own, expected = F.sum(weight * known), F.sum(weight * usual)
+        return F.try_divide(own.over(cabinet), expected.over(cabinet))
 
     leaning = (F.sum(ordinary * known).over(own_weekday) + _PATTERN_PRIOR) / (
         F.sum(ordinary * usual).over(own_weekday) * share(ordinary) + _PATTERN_PRIOR

@@ -29,7 +29,8 @@ def bootstrap_rates(
     def resample(kinds: pd.DataFrame) -> pd.DataFrame:
         division = kinds["division"].iloc[0]
         ordered = kinds.sort_values(["total", "compliant"])
-        counts, patients = ordered[["compliant", "total"]].to_numpy(), ordered["patients"].to_numpy()
+        counts = ordered[["compliant", "total"]].to_numpy()
+        patients = ordered["patients"].to_numpy()
         random = np.random.default_rng([seed, zlib.crc32(division.encode())])
         size, chances = patients.sum(), patients / patients.sum()
         redrawn = np.array([random.multinomial(size, chances) @ counts for _ in range(replicates)])

@@ -12,7 +12,7 @@ from rxtally.periods import month_to_date
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.session import shuffle_width
 from rxtally.sources.tables import NAME_REVIEWS
-from rxtally.storage import output_folder
+from rxtally.storage import checkpointed, output_folder
 
 _PARTS = ("surname", "given_name", "patronymic")
 NAME_FEATURES = (*_PARTS, "conflicts", "unexplained_words", "pattern")
@@ -52,7 +52,7 @@ def name_match_model(
 ) -> DataFrame:
     """Score this month's name pairs with a model learnt from the verdicts of earlier months."""
     scores = train_and_hold_out(
-        judged_pairs(NAME_REVIEWS.read(spark, data_dir)),
+        checkpointed(judged_pairs(NAME_REVIEWS.read(spark, data_dir))),
         is_held_out=F.col("reviewed_at").cast("date") >= month_to_date(today).first,
         label="same_person",
         features=NAME_FEATURES,

@@ -63,7 +63,7 @@ def _profiles(lines: DataFrame, min_lines: int) -> DataFrame:
     formulary = with_position(counts.select("drug").distinct(), [], ["drug"])
     entry = F.struct((F.col("position") - 1).cast("int").alias("drug_index"), "lines")
     profile = F.transform(
-        "entries",
+        F.sort_array("entries"),
         lambda item: F.struct(
             item["drug_index"].alias("drug_index"),
             (item["lines"] / F.col("line_count")).alias("share"),
@@ -72,7 +72,7 @@ def _profiles(lines: DataFrame, min_lines: int) -> DataFrame:
     return checkpointed(
         counts.join(broadcast_if_small(formulary), "drug")
         .groupBy("doctor")
-        .agg(F.sum("lines").alias("line_count"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(F.sum("lines").alias("line_count"), F.collect_list(entry).alias("entries"))
         .where(F.col("line_count") >= min_lines)
         .select("doctor", "line_count", profile.alias("profile"))
     )
@@ -82,7 +82,8 @@ def _assign(profiles: DataFrame, groups: int) -> DataFrame:
     """Add `peer_group`, by k-means run until no doctor changes group."""
     if groups < 2:
         return profiles.withColumn("peer_group", F.lit(0))
-    doctors, last_drug = profiles.agg(F.count("*"), F.max(F.array_max("profile.drug_index"))).first()
+    highest_index = F.max(F.array_max("profile.drug_index"))
+    doctors, last_drug = profiles.agg(F.count("*"), highest_index).first()
     points = checkpointed(
         profiles.repartition(max(_MIN_PARTITIONS, doctors // _DOCTORS_PER_PARTITION), "doctor")
         .sortWithinPartitions("doctor")

@@ -12,17 +12,28 @@ from pyspark.sql import functions as F
 from rxtally.functions.dates import iso_weekday
 from rxtally.models.classifier import train_and_hold_out
 from rxtally.operators.bookings import PATIENT_DAY, first_bookings, usable_bookings, with_state
+from rxtally.operators.frames import broadcast_if_small
 from rxtally.operators.grouping import READ_ORDER
 from rxtally.operators.prescriptions import finished
 from rxtally.operators.reconciliation import Reconciliation
+from rxtally.operators.summaries import count_compliance
 from rxtally.periods import month_to_date
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sources.tables import BOOKING_ROWS
 from rxtally.storage import checkpointed, output_folder
 
-_HISTORY = ("earlier_yes", "earlier_no", "last_time")
-NO_SHOW_FEATURES = ("site", "cabinet", "weekday", "hour", *_HISTORY)
-BYPASS_FEATURES = ("unit", "doctor", "category", "weekday", *_HISTORY)
+# A patient needs about this many earlier days before their own record outweighs the average.
+_PRIOR_DAYS = 2
+
+# A unit's recent rate looks this far back, and starts from this many visits of either outcome.
+_RECENT_DAYS = 14
+_PRIOR_VISITS = 10
+
+# Three Cyrillic words. A name written any other way will hardly match its booking.
+_PLAIN_NAME = r"^[А-ЯЁ-]+ [А-ЯЁ]+ [А-ЯЁ]+\z"
+
+NO_SHOW_FEATURES = ("site", "cabinet", "weekday", "hour", "earlier_yes", "earlier_no")
+BYPASS_FEATURES = ("unit", "doctor", "category", "weekday", "unit_trend", "habit", "is_plain_name")
 
 
 def no_show_examples(booking_rows: DataFrame, today: date) -> DataFrame:
@@ -54,7 +65,17 @@ def bypass_examples(verdicts: DataFrame) -> DataFrame:
     )
     # Visits of one day share their verdict, so they must not see one another.
     days = visits.select(*PATIENT_DAY, "bypassed").distinct()
-    return visits.join(days.select(*PATIENT_DAY, *_history(F.col("bypassed"))), PATIENT_DAY)
+    history = days.select(*PATIENT_DAY, *_history(F.col("bypassed")))
+    recent = F.col("unit_rate")
+    # Measured against the unit, a patient's habit averages zero however long the records grow.
+    habit = F.col("earlier_yes") / recent - F.col("earlier_no") / (1 - recent)
+    features = {
+        "unit_trend": F.log(recent / (1 - recent)),
+        "habit": habit,
+        "is_plain_name": F.col("patient").rlike(_PLAIN_NAME),
+    }
+    known = visits.join(history, PATIENT_DAY).join(_recent_unit_rates(visits), ["unit", "day"])
+    return checkpointed(known.withColumns(features))
 
 
 def no_show_risk_model(
@@ -62,7 +83,7 @@ def no_show_risk_model(
 ) -> DataFrame:
     """The `risk` that each of this month's bookings ends marked absent, to aim reminders."""
     scores = train_and_hold_out(
-        no_show_examples(BOOKING_ROWS.read(spark, data_dir), today),
+        checkpointed(no_show_examples(BOOKING_ROWS.read(spark, data_dir), today)),
         is_held_out=F.col("day") >= month_to_date(today).first,
         label="no_show",
         features=NO_SHOW_FEATURES,
@@ -88,11 +109,25 @@ def bypass_risk_model(
 
 
 def _history(outcome: Column) -> list[Column]:
-    """How the patient's earlier days turned out. There is one row per patient and day."""
+    """How the patient's earlier days turned out. There is one row per patient and day.
+
+    These are smoothed shares, because counts keep growing and would drift out of the trained range.
+    """
     by_day = Window.partitionBy("patient").orderBy("day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = F.count("*").over(earlier) + _PRIOR_DAYS
     return [
-        F.log1p(F.count_if(outcome).over(earlier)).alias("earlier_yes"),
-        F.log1p(F.count_if(~outcome).over(earlier)).alias("earlier_no"),
-        F.lag(outcome).over(by_day).cast("string").alias("last_time"),
+        (F.count_if(outcome).over(earlier) / days).alias("earlier_yes"),
+        (F.count_if(~outcome).over(earlier) / days).alias("earlier_no"),
     ]
+
+
+def _recent_unit_rates(visits: DataFrame) -> DataFrame:
+    """Per unit and day, `unit_rate`: the smoothed share of bypassing visits in the weeks before."""
+    daily = count_compliance(visits.withColumn("compliant", ~F.col("bypassed")), "unit", "day")
+    before = Window.partitionBy("unit").orderBy(F.unix_date("day")).rangeBetween(-_RECENT_DAYS, -1)
+    total, compliant = (
+        F.coalesce(F.sum(count).over(before), F.lit(0)) for count in ("total", "compliant")
+    )
+    rate = (total - compliant + _PRIOR_VISITS) / (total + 2 * _PRIOR_VISITS)
+    return broadcast_if_small(daily.select("unit", "day", rate.alias("unit_rate")))

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
@@ -13,10 +13,15 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def one_row(spark: SparkSession, *constants: Column) -> DataFrame:
+    """Constant expressions selected from a single row."""
+    return spark.range(1, numPartitions=1).select(*constants)
+
+
 def append_row(rows: DataFrame, **values: object) -> DataFrame:
     """`rows` and one more row of constants."""
     constants = (F.lit(value).alias(name) for name, value in values.items())
-    return stack(rows, rows.sparkSession.range(1, numPartitions=1).select(*constants))
+    return stack(rows, one_row(rows.sparkSession, *constants))
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -9,8 +9,10 @@ from rxtally.operators.frames import broadcast_if_small
 from rxtally.storage import checkpointed
 
 
-def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `position`, which counts each group's rows from 1 in `order`, without gaps.
+def with_position(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "position"
+) -> DataFrame:
+    """Add a column that counts each group's rows from 1 in `order`, without gaps.
 
     A window would sort a whole department in one task. Here the rows are range-partitioned into
     even slices and counted locally; only the size of each slice goes through a window. The slices
@@ -28,5 +30,5 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
         .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
         .select(*by, "slice", (through_slice - F.col("last_serial")).alias("shift"))
     )
-    position = (F.col("serial") + F.col("shift")).alias("position")
+    position = (F.col("serial") + F.col("shift")).alias(name)
     return sliced.join(broadcast_if_small(shifts), [*by, "slice"]).select(*rows.columns, position)

@@ -14,7 +14,7 @@ from rxtally.sources.tables import BOOKING_ROWS, REGISTER_ROWS
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """Both feeds as they stand on `today`. A query scans only the columns that it goes on to use."""
+    """Both feeds as they stand on `today`. A query scans only the columns that it uses."""
 
     booking_rows: DataFrame
     register_rows: DataFrame

@@ -47,7 +47,7 @@ def streaks(daily: DataFrame, by: Sequence[str], holds: Column, *totals: Column)
 
 
 def with_gap(patient_days: DataFrame) -> DataFrame:
-    """Add `gap`, the days since the patient's previous row. There is one row per patient and day."""
+    """To one row per patient and day, add `gap`: the days since the patient's previous row."""
     previous = F.lag("day").over(Window.partitionBy("patient").orderBy("day"))
     return patient_days.withColumn("gap", F.datediff("day", previous))
 

@@ -20,7 +20,7 @@ def rematch_loosely(feeds: Reconciliation) -> DataFrame:
     """Per unit, the non-compliant visits that a booking with the same loose name would recover."""
     text = F.col("patient_raw")
     active = checkpointed(feeds.active.select(*PATIENT_DAY, loose_name(text).alias("loose")))
-    booked = active.select("loose", "day").distinct().withColumn("is_rematched", F.col("loose") != "")
+    booked = active.select("loose", "day", (F.col("loose") != "").alias("is_rematched")).distinct()
     return (
         flag_compliant(feeds.finished_visits, active)
         .withColumn("loose", loose_name(F.when(~F.col("compliant"), text)))

@@ -1,4 +1,4 @@
-"""The indicator cut by doctor, benefit category, weekday and drug, and a sample to check by hand."""
+"""The indicator cut by doctor, category, weekday and drug, and a sample to check by hand."""
 
 from datetime import date
 
@@ -79,18 +79,19 @@ def top_unbooked_drugs(feeds: Reconciliation, top: int = 10) -> DataFrame:
     )
     is_outside = ~F.col("compliant")
     outside_lines = F.sum(F.when(is_outside, F.col("lines")))
+    measures = {
+        "outside_lines": outside_lines,
+        "outside_share": outside_lines / F.sum("lines"),
+        "outside_quantity": F.sum(F.when(is_outside, F.col("packs"))),
+    }
     ranking = Window.partitionBy("division").orderBy(F.desc("outside_lines"), "drug")
     return (
         spellings.groupBy(division_of("unit").alias("division"), F.upper("drug").alias("drug"))
-        .agg(
-            outside_lines.alias("outside_lines"),
-            (outside_lines / F.sum("lines")).alias("outside_share"),
-            F.sum(F.when(is_outside, F.col("packs"))).alias("outside_quantity"),
-        )
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .where(F.col("outside_lines") > 0)
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= top)
-        .select("division", "position", "drug", "outside_lines", "outside_share", "outside_quantity")
+        .select("division", "position", "drug", *measures)
     )
 
 
@@ -123,8 +124,8 @@ def sample_strata(verdicts: DataFrame, size: int = 20, seed: int = 0) -> DataFra
     by_lot = Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(seed), *READ_ORDER), *READ_ORDER)
     drawn = visits.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= size)
     sizes = visits.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, stratum).select(*visits.columns, "stratum_size", weight.alias("weight"))
+    weight = (F.col("stratum_size") / F.least("stratum_size", F.lit(size))).alias("weight")
+    return drawn.join(sizes, stratum).select(*visits.columns, "stratum_size", weight)
 
 
 def doctor_ranking(spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -23,7 +23,7 @@ def failure_reasons(feeds: Reconciliation) -> DataFrame:
     """Each unit's non-compliant `visits` by `reason`, with the reason's `share` of them."""
     states = checkpointed(feeds.states.select(*PATIENT_DAY, "status", "state"))
     status, is_active = F.col("status"), F.col("state").eqNullSafe("active")
-    ever_booked = states.where(is_active).select("patient", F.lit(True).alias("is_known")).distinct()
+    ever_booked = states.groupBy("patient").agg(F.bool_or(is_active).alias("is_known"))
     reason = (
         F.when(status == ABSENT, "marked_absent")
         .when(status == CANCELLED, "cancelled")

@@ -22,7 +22,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def habitual_bypassers(feeds: Reconciliation, min_days: int = 3) -> DataFrame:
-    """Patients with at least `min_days` non-compliant days; `current_run` counts the latest ones."""
+    """Patients with at least `min_days` non-compliant days; `current_run` is their last run."""
     days = flag_compliant(first_rows(finished(feeds.lines, feeds.today), PATIENT_DAY), feeds.active)
     from_latest = Window.partitionBy("patient").orderBy(F.desc("day"))
     return (
@@ -42,7 +42,8 @@ def habitual_bypassers(feeds: Reconciliation, min_days: int = 3) -> DataFrame:
 def due_without_booking(feeds: Reconciliation, days_ahead: int = 7, min_days: int = 3) -> DataFrame:
     """Regular patients whose usual gap runs out in the coming days, and who have not booked."""
     days = first_rows(feeds.lines.where(F.col("day") <= feeds.today), PATIENT_DAY)
-    lower_median = F.get(F.sort_array(F.collect_list("gap")), ((F.count("gap") - 1) / 2).cast("int"))
+    middle = ((F.count("gap") - 1) / 2).cast("int")
+    lower_median = F.get(F.sort_array(F.collect_list("gap")), middle)
     habits = with_gap(days).groupBy("patient").agg(
         F.count("*").alias("days"),
         F.max_by("unit", "day").alias("unit"),

@@ -39,10 +39,12 @@ def extract_week_bookings(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Replace `<out_dir>/booking_extract` with one export of the week per prescribing cabinet."""
-    rows = booking_extract(BOOKING_ROWS.read(spark, data_dir), CABINETS.read(spark, data_dir), today)
+    cabinets = CABINETS.read(spark, data_dir)
+    rows = booking_extract(BOOKING_ROWS.read(spark, data_dir), cabinets, today)
     folder = output_folder(spark, out_dir, "extract_week_bookings")
     # A week is a sliver of the feed, so it is gathered into few files. Spark splits a busy cabinet.
-    return store_by(rows.hint("rebalance", "cabinet"), folder, "booking_extract", "cabinet", READ_ORDER)
+    gathered = rows.hint("rebalance", "cabinet")
+    return store_by(gathered, folder, "booking_extract", "cabinet", READ_ORDER)
 
 
 def extract_week_prescriptions(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.functions.layout import file_safe
+from rxtally.operators.frames import one_row
 from rxtally.periods import reporting_period
 from rxtally.sinks.workbooks import ROWS_PER_SHEET, column_letters, render_sheets
 from rxtally.sources.workbooks import SheetLayout
@@ -43,9 +44,10 @@ class Form:
     ) -> DataFrame:
         """Lay out rows that have a `position`. Every workbook that is due exists, even if empty."""
         title = self.dated_title(today)
-        due = departments if self.per_department else rows.sparkSession.range(1, numPartitions=1)
+        spark = rows.sparkSession
+        due = departments.select(title) if self.per_department else one_row(spark, title)
         titled = rows.select(title, "position", *self.headers)
-        return render_sheets(titled, due.select(title), self.headers, rows_per_sheet)
+        return render_sheets(titled, due, self.headers, rows_per_sheet)
 
 
 MERGED_REGISTER = Form(

@@ -52,10 +52,8 @@ def read_handouts(index: DataFrame, folder: str, layout: SheetLayout) -> DataFra
     rows_so_far = F.sum("row_count").over(Window.partitionBy("department").orderBy("part"))
     shift = (rows_so_far - F.col("row_count") - layout.banner_rows).alias("shift")
     written = read_files(index.sparkSession, f"{folder}/{WORKBOOKS}")
-    owners = broadcast_if_small(index.select("file", "department", shift))
-    files = written.join(owners, "file").drop("file")
+    rows = _decode_due(written, index.select("file", "department", shift), "file", layout)
     position = (F.col("src_row") + F.col("shift")).alias("position")
-    rows = data_rows_or_fail(decode_workbooks(files, layout), "department")
     return rows.select("department", position, *layout.columns)
 
 
@@ -71,10 +69,7 @@ def read_merged_registers(spark: SparkSession, folder: str, manifest: DataFrame)
         stem.alias("stem"), F.coalesce(part, F.lit(1)).alias("src_seq"), "content"
     )
     due = listed_departments(manifest).withColumn("stem", file_safe(F.col("department")))
-    files = found.join(broadcast_if_small(due), "stem").drop("stem")
-    absent = due.join(found.select("stem"), "stem", "left_anti").drop("stem")
-    decoded = decode_workbooks(stack(files, absent), MERGED_REGISTER.layout.only(*ANALYSED_COLUMNS))
-    return data_rows_or_fail(decoded, "department")
+    return _decode_due(found, due, "stem", MERGED_REGISTER.layout.only(*ANALYSED_COLUMNS))
 
 
 def text_column_widths(rows: DataFrame, form: Form) -> DataFrame:
@@ -127,3 +122,11 @@ def staged_workbook_round_trip(
 def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spreadsheet width that each text column of each department's register needs."""
     return text_column_widths(REGISTER_ROWS.read(spark, data_dir), MERGED_REGISTER)
+
+
+def _decode_due(found: DataFrame, due: DataFrame, key: str, layout: SheetLayout) -> DataFrame:
+    """The rows of the files that are due from a `department`; one that is not there is an error."""
+    present = found.join(broadcast_if_small(due), key)
+    absent = due.join(found.select(key), key, "left_anti")
+    decoded = decode_workbooks(stack(present, absent).drop(key), layout)
+    return data_rows_or_fail(decoded, "department")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxtally.operators.scope import with_unit_seq
 from rxtally.sinks.tables import store, store_by
-from rxtally.sources.landing import read_landing, restore_downloads
+from rxtally.sources.landing import read_landing, restored_landing
 from rxtally.sources.manifest import (
     UNIT_KEY,
     current_manifest,
@@ -20,7 +20,7 @@ from rxtally.sources.workbooks import (
     data_rows,
     decode_workbooks,
     file_outcomes,
-    unreadable_files,
+    rejected_files,
 )
 from rxtally.storage import cached, output_folder
 
@@ -31,22 +31,18 @@ STAGED_ORDER = ("unit_seq", "file_id", "src_row")
 def load_bookings(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
     """Replace `<out_dir>/bookings` with the rows of every workbook in a landing folder.
 
-    Nothing is cleaned yet. Unreadable files are listed in `quarantine/booking_files`.
+    Nothing is cleaned yet. Unreadable files are kept in `quarantine/booking_files`.
     """
     files = read_landing(spark, landing).select("file_id", "file", "content")
     with cached(decode_workbooks(files, BOOKING_EXPORT)) as decoded:
-        store(unreadable_files(decoded), out_dir, "quarantine/booking_files")
+        store(rejected_files(decoded), out_dir, "quarantine/booking_files")
         return store(data_rows(decoded).drop("file"), out_dir, "bookings")
 
 
 def decode_registers(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Decode register workbooks, tagged with their unit's `unit_seq`.
-
-    The file of a unit that the manifest does not list is left unopened and has no `unit_seq`.
-    """
+    """Decode register workbooks, tagged with their unit's `unit_seq`; refuse unlisted units'."""
     tagged = with_unit_seq(files, manifest, keep_unlisted=True)
-    listed_only = tagged.withColumn("content", F.when(F.isnotnull("unit_seq"), F.col("content")))
-    return decode_workbooks(listed_only, REGISTER_EXPORT)
+    return decode_workbooks(tagged, REGISTER_EXPORT, F.when(F.isnull("unit_seq"), "unlisted"))
 
 
 def staged_lines(decoded: DataFrame) -> DataFrame:
@@ -56,23 +52,17 @@ def staged_lines(decoded: DataFrame) -> DataFrame:
     )
 
 
-def rejected_registers(decoded: DataFrame) -> DataFrame:
-    """The files of `decode_registers` that were unlisted or unreadable, with the `reason`."""
-    reason = F.when(F.isnull("unit_seq"), "unlisted").otherwise(F.col("reason"))
-    return unreadable_files(decoded).withColumn("reason", reason).drop("unit_seq")
-
-
 def stage_registers(
     spark: SparkSession, landing: str, manifest: DataFrame, out_dir: str
 ) -> DataFrame:
     """Replace `<out_dir>/staged_register` with the listed units' lines, merged per department.
 
-    Unlisted and unreadable files are named in `quarantine/register_files`, and listed units that
+    Unlisted and unreadable files are kept in `quarantine/register_files`, and listed units that
     delivered nothing readable in `units_without_workbook`. Neither stops the job.
     """
     files = read_landing(spark, landing).select("file_id", "file", *UNIT_KEY, "content")
     with cached(decode_registers(files, manifest)) as decoded:
-        store(rejected_registers(decoded), out_dir, "quarantine/register_files")
+        store(rejected_files(decoded), out_dir, "quarantine/register_files")
         delivered = file_outcomes(decoded).where(F.isnull("error")).select(UNIT_KEY).distinct()
         silent = listed_units(manifest).join(delivered, UNIT_KEY, "left_anti")
         store(silent, out_dir, "units_without_workbook")
@@ -85,8 +75,8 @@ def ingest_booking_workbooks(
 ) -> DataFrame:
     """Land the archived cabinet workbooks as files and load them into one booking table."""
     folder = output_folder(spark, out_dir, "ingest_booking_workbooks")
-    landing = restore_downloads(BOOKING_WORKBOOKS.read(spark, data_dir), f"{folder}/landing/booking")
-    return load_bookings(spark, landing, folder)
+    with restored_landing(BOOKING_WORKBOOKS.read(spark, data_dir)) as landing:
+        return load_bookings(spark, landing, folder)
 
 
 def stage_prescription_registers(
@@ -94,9 +84,8 @@ def stage_prescription_registers(
 ) -> DataFrame:
     """Land the archived register workbooks as files and stage them per department."""
     folder = output_folder(spark, out_dir, "stage_prescription_registers")
-    archive = REGISTER_WORKBOOKS.read(spark, data_dir)
-    landing = restore_downloads(archive, f"{folder}/landing/register")
-    return stage_registers(spark, landing, current_manifest(spark, data_dir), folder)
+    with restored_landing(REGISTER_WORKBOOKS.read(spark, data_dir)) as landing:
+        return stage_registers(spark, landing, current_manifest(spark, data_dir), folder)
 
 
 def read_org_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.tables import report_dropped_rows, store, store_by
 from rxtally.sinks.versions import Versions
 from rxtally.sinks.workbooks import save_workbooks
-from rxtally.sources.landing import restore_downloads
+from rxtally.sources.landing import restored_landing
 from rxtally.sources.manifest import (
     current_manifest,
     export_manifest,
@@ -70,7 +70,7 @@ def publish_reports(feeds: Reconciliation, manifest: DataFrame, out_dir: str) ->
     """Publish the four reports as a new version under `<out_dir>/reports`.
 
     A version holds the `workbooks`, their `index`, the counts of `dropped_rows`, and the table
-    `printed_rows`, which is returned: `report`, `department`, `position` and the cells `c1` to `c4`.
+    `printed_rows`, which is returned: `report`, `department`, `position` and cells `c1` to `c4`.
     It becomes current only when all of that is written, and never holds a file of another run.
     """
     departments = listed_departments(manifest)
@@ -106,7 +106,8 @@ def run_from_landing(
     simply started again.
     """
     manifest = read_manifest_file(spark, manifest_path)
-    bookings = load_bookings(spark, booking_landing, out_dir).withColumnRenamed("file_id", "src_seq")
+    loaded = load_bookings(spark, booking_landing, out_dir)
+    bookings = loaded.withColumnRenamed("file_id", "src_seq")
     if merged_registers:
         merged = read_merged_registers(spark, register_landing, manifest)
         register = store_by(merged, out_dir, "staged_register", "department", READ_ORDER)
@@ -132,14 +133,12 @@ def workbooks_to_reports_run(
 ) -> DataFrame:
     """Land the archived downloads as files and take them all the way to the four reports."""
     folder = output_folder(spark, out_dir, "workbooks_to_reports_run")
-    return run_from_landing(
-        spark,
-        restore_downloads(BOOKING_WORKBOOKS.read(spark, data_dir), f"{folder}/landing/booking"),
-        restore_downloads(REGISTER_WORKBOOKS.read(spark, data_dir), f"{folder}/landing/register"),
-        export_manifest(spark, data_dir, folder),
-        today,
-        folder,
-    )
+    manifest_path = export_manifest(spark, data_dir, folder)
+    with (
+        restored_landing(BOOKING_WORKBOOKS.read(spark, data_dir)) as bookings,
+        restored_landing(REGISTER_WORKBOOKS.read(spark, data_dir)) as registers,
+    ):
+        return run_from_landing(spark, bookings, registers, manifest_path, today, folder)
 
 
 def _reduce_feeds(feeds: Reconciliation, folder: str) -> tuple[DataFrame, DataFrame]:

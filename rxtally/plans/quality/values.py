@@ -93,10 +93,11 @@ def dominant_values(
     candidates = stack(*(_candidates(rows, name, one_in) for name in columns))
     # Each column has at most twice `one_in` candidates.
     marked = cells.join(F.broadcast(candidates), ["column_name", "value"], "left")
-    counts = marked.groupBy("column_name", F.when(F.col("is_candidate"), F.col("value")).alias("value"))
+    candidate_or_rest = F.when(F.col("is_candidate"), F.col("value")).alias("value")
     count = F.col("count_estimate")
     return (
-        counts.agg(F.count("*").alias("count_estimate"))
+        marked.groupBy("column_name", candidate_or_rest)
+        .agg(F.count("*").alias("count_estimate"))
         .withColumn("filled", F.sum(count).over(Window.partitionBy("column_name")))
         .where(F.isnotnull("value") & (count * one_in >= F.col("filled")))
         .drop("filled")

@@ -24,7 +24,8 @@ def clean_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     rows = BOOKING_ROWS.read(spark, data_dir)
     folder = output_folder(spark, out_dir, "clean_bookings")
-    report_dropped_rows({"booking": screen_bookings(rows).withColumn("row_count", F.lit(1))}, folder)
+    screened = screen_bookings(rows).withColumn("row_count", F.lit(1))
+    report_dropped_rows({"booking": screened}, folder)
     return usable_bookings(rows).select(
         *READ_ORDER, "site", "cabinet", "patient", "slot_ts", "day", "status"
     )
@@ -47,7 +48,8 @@ def prescription_visits(
     """
     rows = REGISTER_ROWS.read(spark, data_dir)
     folder = output_folder(spark, out_dir, "prescription_visits")
-    report_dropped_rows({"register": screen_lines(rows).withColumn("row_count", F.lit(1))}, folder)
+    screened = screen_lines(rows).withColumn("row_count", F.lit(1))
+    report_dropped_rows({"register": screened}, folder)
     visits = visits_of(usable_lines(rows), line_count=F.count("*"))
     return visits.select(*_VISIT, "insurance_id", "doctor", "category_code", "line_count")
 

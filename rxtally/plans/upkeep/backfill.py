@@ -10,6 +10,7 @@ from rxtally.functions.dates import week_start
 from rxtally.functions.indicator import division_percent
 from rxtally.functions.statuses import is_valid
 from rxtally.operators.bookings import PATIENT_DAY
+from rxtally.operators.frames import one_row
 from rxtally.operators.grouping import READ_ORDER
 from rxtally.operators.prescriptions import VISIT_KEY
 from rxtally.operators.reconciliation import Reconciliation
@@ -51,8 +52,7 @@ def replay_indicator(feeds: Reconciliation, run_dates: list[date]) -> DataFrame:
         .withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
         .withColumn("compliant", kept["is_valid"])
     )
-    spark = verdicts.sparkSession
-    calendar = spark.range(1, numPartitions=1).select(F.explode(F.lit(run_dates)).alias("run_date"))
+    calendar = one_row(verdicts.sparkSession, F.explode(F.lit(run_dates)).alias("run_date"))
     yesterday = F.date_sub("run_date", 1)
     return (
         calendar.join(count_compliance(verdicts, "run_date"), "run_date", "left")

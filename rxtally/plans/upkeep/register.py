@@ -11,12 +11,7 @@ from rxtally.operators.grouping import READ_ORDER, first_rows, with_group_min
 from rxtally.operators.prescriptions import parse_lines
 from rxtally.operators.scope import in_extract_window
 from rxtally.periods import extract_window, monday_of
-from rxtally.plans.jobs.loading import (
-    STAGED_ORDER,
-    decode_registers,
-    rejected_registers,
-    staged_lines,
-)
+from rxtally.plans.jobs.loading import STAGED_ORDER, decode_registers, staged_lines
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.tables import store
 from rxtally.sinks.upserts import WeeklyTable
@@ -27,6 +22,7 @@ from rxtally.sources.workbooks import (
     data_rows,
     dealt_out,
     file_outcomes,
+    rejected_files,
     with_digest,
 )
 from rxtally.storage import cached, checkpointed, output_folder
@@ -40,14 +36,14 @@ def reload_week(
     """Replace the week so far in `<out_dir>/register`, which starts as `register_rows`.
 
     Only units with fresh lines are replaced, so a failed download deletes nothing. Files that
-    could not be used are named in `quarantine/register_files`.
+    could not be used are kept in `quarantine/register_files`.
     """
     archive = _as_stored(register_rows, "archive", "src_seq")
     table = WeeklyTable(archive.sparkSession, f"{out_dir}/register", archive.schema)
     table.create_if_missing(archive)
     window = extract_window(today)
     with cached(decode_registers(with_digest(dealt_out(files)), manifest)) as decoded:
-        store(rejected_registers(decoded), out_dir, "quarantine/register_files")
+        store(rejected_files(decoded), out_dir, "quarantine/register_files")
         lines = in_extract_window(_lines_of_first_copies(decoded), "issued_raw", today)
         fresh = _as_stored(lines, "fresh", "file_id")
         refreshed = _units_of(fresh).withColumn("is_refreshed", F.lit(True))
@@ -129,7 +125,8 @@ def _lines_of_first_copies(decoded: DataFrame) -> DataFrame:
 
 
 def _first_per_number(rows: DataFrame, order: tuple[str, ...], today: date, side: str) -> DataFrame:
-    lines = parse_lines(in_extract_window(rows.where(F.isnotnull("rx_number")), "issued_raw", today))
+    numbered = rows.where(F.isnotnull("rx_number"))
+    lines = parse_lines(in_extract_window(numbered, "issued_raw", today))
     content = F.struct("patient", "day", "drug", "quantity").alias(side)
     first = first_rows(lines.select(*_PRESCRIPTION_KEY, *order, content), _PRESCRIPTION_KEY, order)
     return first.drop(*order)

@@ -26,7 +26,7 @@ def store_by(
     """Replace a table that has one sub-folder per `owner`, such as a department or a cabinet.
 
     Sub-folders get a file-safe form of the name; the name itself stays in the data, unchanged. Each
-    file is sorted by `order`. The rows are not shuffled, so the caller decides how many files arise.
+    file is sorted by `order`. Nothing is shuffled, so the caller decides how many files arise.
     """
     sub_folder = f"{owner}_folder"
     placed = rows.withColumn(sub_folder, file_safe(F.col(owner)))
@@ -43,7 +43,8 @@ def report_dropped_rows(tallies: Mapping[str, DataFrame], folder: str) -> DataFr
         rows.select(F.lit(feed).alias("feed"), "reason", "row_count")
         for feed, rows in tallies.items()
     )
-    counts = stack(*parts).dropna().groupBy("feed", "reason").agg(F.sum("row_count").alias("row_count"))
+    dropped = stack(*parts).where(F.isnotnull("reason"))
+    counts = dropped.groupBy("feed", "reason").agg(F.sum("row_count").alias("row_count"))
     stored = store(counts, folder, "dropped_rows")
     if log.isEnabledFor(logging.INFO):
         # At most five reasons per feed.

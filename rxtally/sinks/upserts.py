@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rxtally.operators.frames import stack
+from rxtally.operators.frames import broadcast_if_small, stack
 from rxtally.sinks.versions import Versions
 from rxtally.storage import child_names
 
@@ -63,9 +63,15 @@ class UpsertTable:
         if self.merge and len(self._paths(inf)) > self.batches_per_snapshot:
             self._write(self._snapshots, batch, self.read())
 
-    def read(self, before: float = inf) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
+    def read(self, before: float = inf, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch.
+
+        With `keys`, which holds values of some key columns, only their rows are read. They are
+        picked before the merge, so a small batch does not shuffle a large table.
+        """
         rows = self._scan(self._paths(before))
+        if keys is not None:
+            rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
         return (self.merge(rows) if self.merge else rows).select(self.schema.names)
 
     def changes(self, batch: int) -> DataFrame:
@@ -78,7 +84,7 @@ class UpsertTable:
 
     def _paths(self, before: float) -> list[str]:
         base = max((number for number in self._snapshots.finished() if number < before), default=-1)
-        changes = [self._changes.path(number) for number in self.batches() if base < number < before]
+        changes = [self._changes.path(batch) for batch in self.batches() if base < batch < before]
         return changes if base < 0 else [self._snapshots.path(base), *changes]
 
     def _write(self, versions: Versions, batch: int, rows: DataFrame) -> None:

@@ -10,7 +10,7 @@ from rxtally.storage import child_names, write_marker
 
 
 class Versions:
-    """Numbered sub-folders of `root`. One counts only once the marker `v<number>.done` is beside it.
+    """Numbered sub-folders of `root`. One counts once the marker `v<number>.done` is beside it.
 
     A finished version is never changed or removed, so a reader cannot meet a mix of two runs.
     Superseded versions are left to the storage's retention policy. There is one writer at a time.

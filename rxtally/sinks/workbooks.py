@@ -5,7 +5,7 @@ streams them into a zip file. A table longer than a sheet continues in further f
 handles more than one sheet's worth of any table at a time.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain, groupby, pairwise
 from string import ascii_uppercase
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
 from rxtally.functions.dates import SERIAL_EPOCH
-from rxtally.functions.layout import fitted_width
-from rxtally.operators.frames import stack
+from rxtally.functions.layout import file_safe, fitted_width
+from rxtally.operators.frames import one_row, stack
+from rxtally.operators.ordering import with_position
 from rxtally.session import shuffle_width
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.tables import store
@@ -39,11 +40,11 @@ _HUGE_SHEET_CHARACTERS = 250_000_000
 # Markup characters become entities. Characters that XML would reject or alter become `_xHHHH_`, and
 # so does the underscore of any text that looks like such an escape. Most texts need none of this.
 _ESCAPED_TEXT = r"""
-    CASE WHEN NOT $text RLIKE r'[&<>_\x00-\x1F￾￿]' THEN $text
+    CASE WHEN NOT $text RLIKE r'[&<>_\x00-\x1F\x{FFFE}\x{FFFF}]' THEN $text
     ELSE array_join(transform(
         split(regexp_replace($text, r'_(?=x\p{XDigit}{4})', '_x005F_'), ''),
         c -> CASE WHEN c = '&' THEN '&amp;' WHEN c = '<' THEN '&lt;' WHEN c = '>' THEN '&gt;'
-                  WHEN c RLIKE r'[\x00-\x08\x0B-\x1F￾￿]'
+                  WHEN c RLIKE r'[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]'
                       THEN format_string('_x%04X_', ascii(c))
                   ELSE c END), '')
     END"""
@@ -55,6 +56,29 @@ def column_letters(index: int) -> str:
     return (column_letters(leading - 1) if leading else "") + ascii_uppercase[last]
 
 
+def write_as_workbook(
+    rows: DataFrame,
+    folder: str,
+    title: str,
+    order: Sequence[str] | None = None,
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write any table as `<title>.xlsx`; by default every column under its name, all sorted."""
+    numbered = with_position(rows, [], order or rows.columns, "position_in_workbook")
+    headers = headers or {name: name for name in rows.columns}
+    # Neutral names keep a table's own `title` or `position` apart from the layout's.
+    cells = {f"cell_{index}": name for index, name in enumerate(headers)}
+    safe_title = file_safe(F.lit(title)).alias("title")
+    table = numbered.select(
+        safe_title,
+        F.col("position_in_workbook").alias("position"),
+        *(F.col(name).alias(cell) for cell, name in cells.items()),
+    )
+    titles = one_row(rows.sparkSession, safe_title)
+    sheets = render_sheets(table, titles, {cell: headers[name] for cell, name in cells.items()})
+    return save_workbooks(sheets, folder)
+
+
 def render_sheets(
     rows: DataFrame,
     titles: DataFrame,

@@ -7,6 +7,7 @@ is. A folder filled by hand needs no log. Its files are taken in path order, and
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from rxtally.session import shuffle_width
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.tables import store
-from rxtally.storage import create_folder, exists, qualified
+from rxtally.storage import create_folder, exists, qualified, scratch_folder
 
 _FILES = "files"
 _LOG = "download_log"
@@ -38,13 +39,15 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder).select(below_folder.alias("file"), "content")
 
 
-def restore_downloads(archive: DataFrame, folder: str) -> str:
-    """Unpack archived downloads into a landing folder, so that a night's load can be run again."""
+@contextmanager
+def restored_landing(archive: DataFrame) -> Iterator[str]:
+    """Archived downloads as a temporary landing folder, so that a night's load can be run again."""
     shard = F.pmod(F.xxhash64("file_id"), F.lit(_SHARDS))
     named = archive.withColumn("file", F.format_string("%02d/%d.xlsx", shard, "file_id"))
-    target = create_folder(archive.sparkSession, f"{folder}/{_FILES}")
-    store(named.mapInArrow(partial(_unpack, target), named.drop("content").schema), folder, _LOG)
-    return folder
+    with scratch_folder(archive.sparkSession) as folder:
+        unpack = partial(_unpack, create_folder(archive.sparkSession, f"{folder}/{_FILES}"))
+        store(named.mapInArrow(unpack, named.drop("content").schema), folder, _LOG)
+        yield folder
 
 
 def _unpack(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,9 +44,16 @@ def listed_units(manifest: DataFrame) -> DataFrame:
 
 
 def _current_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    newest = F.max_by("document", "manifest_id")
-    parsed = F.from_json(newest, MANIFEST_SCHEMA, {"mode": "FAILFAST"})
-    return ORG_MANIFEST.read(spark, data_dir).agg(parsed["departments"].alias("departments"))
+    # Spark's own complaint about a malformed text may quote it, credentials included.
+    parsed = F.from_json(
+        F.max_by("document", "manifest_id"),
+        f"{MANIFEST_SCHEMA}, malformed string",
+        {"columnNameOfCorruptRecord": "malformed"},
+    )
+    departments = F.when(parsed["malformed"].isNull(), parsed["departments"]).otherwise(
+        F.raise_error("The newest manifest is not a list of departments and units")
+    )
+    return ORG_MANIFEST.read(spark, data_dir).agg(departments.alias("departments"))
 
 
 def _entries(document: DataFrame) -> DataFrame:

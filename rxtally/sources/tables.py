@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Stored types that Spark reads as a declared one without loss.
+_READABLE_AS = {"int": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column, or holds it with another type."""
@@ -35,7 +38,7 @@ class Table:
         problems = [
             f"{column} should be {kind} but is {stored.get(column, 'missing')}"
             for column, kind in declared.items()
-            if stored.get(column) != kind
+            if _READABLE_AS.get(stored.get(column), stored.get(column)) != kind
         ]
         if problems:
             raise SchemaMismatch(f"{self.name}: " + "; ".join(problems))

@@ -18,6 +18,7 @@ from rxtally.session import shuffle_width
 from rxtally.sources.xlsx import DAMAGE, Row, sheet_rows
 
 _ROWS_PER_BATCH = 10_000
+_OUTCOME = ("data_rows", "error", "content")
 _DECODED = pa.schema(
     {
         "src_row": pa.int64(),
@@ -25,6 +26,7 @@ _DECODED = pa.schema(
         "are_numbers": pa.list_(pa.bool_()),
         "data_rows": pa.int64(),
         "error": pa.string(),
+        "content": pa.binary(),
     }
 )
 
@@ -80,23 +82,26 @@ def with_digest(files: DataFrame) -> DataFrame:
     return files.withColumn("digest", F.sha2("content", 256))
 
 
-def decode_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, layout: SheetLayout, refusal: Column | None = None
+) -> DataFrame:
     """Open the `content` of every file once, keeping the files' other columns.
 
     The result mixes sheet rows with one outcome per file; `data_rows` and `file_outcomes` pull
-    them apart. A file that cannot be read to its end gives an outcome but no rows.
+    them apart. A file gives no rows if it cannot be read to its end, or if `refusal` names a reason
+    not to open it.
     """
     carried = files.drop("content").schema
     schema = StructType(carried.fields + from_arrow_schema(_DECODED).fields)
-    decoded = files.mapInArrow(partial(_decode_batches, layout), schema)
+    screened = files.withColumn("refusal", F.lit(refusal).cast("string"))
+    decoded = screened.mapInArrow(partial(_decode_batches, layout), schema)
     values = (_typed(layout, name, index).alias(name) for index, name in enumerate(layout.columns))
-    cells = F.struct(*values).alias("cells")
-    return decoded.select(*carried.names, "src_row", cells, "data_rows", "error")
+    return decoded.select(*carried.names, "src_row", F.struct(*values).alias("cells"), *_OUTCOME)
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
     """The rows between banner and footer. `src_row` is the row's number in its sheet."""
-    kept = decoded.drop("cells", "data_rows", "error").columns
+    kept = decoded.drop("cells", *_OUTCOME).columns
     return decoded.where(F.isnotnull("src_row")).select(*kept, "cells.*")
 
 
@@ -109,14 +114,13 @@ def data_rows_or_fail(decoded: DataFrame, owner: str) -> DataFrame:
 
 def file_outcomes(decoded: DataFrame) -> DataFrame:
     """One row per file, with either its number of `data_rows` or the `error` that stopped it."""
-    return decoded.where(F.isnull("src_row")).drop("src_row", "cells")
+    return decoded.where(F.isnull("src_row")).drop("src_row", "cells", "content")
 
 
-def unreadable_files(decoded: DataFrame) -> DataFrame:
-    """The files that are no readable workbook, with the `reason`."""
-    failed = file_outcomes(decoded).where(F.isnotnull("error"))
-    reason = F.concat(F.lit("unreadable: "), "error")
-    return failed.withColumn("reason", reason).drop("data_rows", "error")
+def rejected_files(decoded: DataFrame) -> DataFrame:
+    """The files that were refused or unreadable, with the `reason` and their whole `content`."""
+    failed = decoded.where(F.isnotnull("error")).drop("src_row", "cells", "data_rows")
+    return failed.withColumnRenamed("error", "reason")
 
 
 def _typed(layout: SheetLayout, name: str, index: int) -> Column:
@@ -131,23 +135,25 @@ def _decode_batches(
     layout: SheetLayout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        carried = batch.drop_columns("content")
+        carried = batch.drop_columns(["content", "refusal"])
         names = carried.schema.names + _DECODED.names
-        for index, content in enumerate(batch["content"]):
-            for records in _decode_file(layout, content.as_py()):
+        for index, (content, refusal) in enumerate(zip(batch["content"], batch["refusal"])):
+            for records in _decode_file(layout, content.as_py(), refusal.as_py()):
                 repeated = carried.take(np.full(len(records), index))
                 yield pa.record_batch([*repeated.columns, *records.columns], names)
 
 
-def _decode_file(layout: SheetLayout, content: bytes | None) -> list[pa.RecordBatch]:
+def _decode_file(
+    layout: SheetLayout, content: bytes | None, refusal: str | None
+) -> list[pa.RecordBatch]:
     """A file's rows and outcome, held back until its end. A sheet has at most a million rows."""
-    if not content:
-        return [_outcome(error="the file is empty or missing")]
+    if refusal or not content:
+        return [_outcome(error=refusal or "unreadable: empty or missing", content=content)]
     try:
         rows = _between_banner_and_footer(layout, sheet_rows(content, layout.columns.values()))
         batches = [_as_batch(chunk) for chunk in batched(rows, _ROWS_PER_BATCH)]
     except DAMAGE as error:
-        return [_outcome(error=f"{type(error).__name__}: {error}")]
+        return [_outcome(error=f"unreadable: {error!r}", content=content)]
     return [*batches, _outcome(data_rows=sum(map(len, batches)))]
 
 
@@ -164,9 +170,9 @@ def _between_banner_and_footer(layout: SheetLayout, rows: Iterator[Row]) -> Iter
 
 def _as_batch(rows: tuple[Row, ...]) -> pa.RecordBatch:
     numbers, texts, are_numbers, _ = zip(*rows)
-    no_outcome = [None] * len(rows)
-    return pa.record_batch([numbers, texts, are_numbers, no_outcome, no_outcome], schema=_DECODED)
+    no_outcome = [[None] * len(rows)] * len(_OUTCOME)
+    return pa.record_batch([numbers, texts, are_numbers, *no_outcome], schema=_DECODED)
 
 
-def _outcome(**fields: int | str) -> pa.RecordBatch:
+def _outcome(**fields: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([fields], _DECODED)

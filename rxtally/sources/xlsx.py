@@ -51,7 +51,9 @@ def sheet_rows(content: bytes, columns: Iterable[str]) -> Iterator[Row]:
             for cell in row:
                 column = number_of(cell.get("r", "").rstrip("0123456789")) or column + 1
                 slot = slots.get(column)
-                if (slot is not None or not is_filled) and (text := _value(cell, namespace, shared)):
+                if slot is None and is_filled:
+                    continue
+                if text := _value(cell, namespace, shared):
                     is_filled = True
                     if slot is not None:
                         texts[slot], are_numbers[slot] = text, cell.get("t", "n") == "n"

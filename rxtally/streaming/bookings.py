@@ -15,7 +15,7 @@ from rxtally.streaming.runner import first_arrivals, run_stream
 
 
 def keep_first_bookings(rows: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Maintain `<folder>/first_bookings`: each patient's first row of a day, and the rows `seen`."""
+    """Maintain `<folder>/first_bookings`: each patient's first row of a day, and rows `seen`."""
     bookings = usable_bookings(rows).select(*PATIENT_DAY, *READ_ORDER, "cabinet", "status")
     updates = first_bookings(bookings, seen=F.count("*"))
     table = UpsertTable(

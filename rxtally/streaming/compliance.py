@@ -67,7 +67,7 @@ def keep_attendance_alerts(
     folder: str,
     every: str | None = None,
 ) -> DataFrame:
-    """Maintain `<folder>/alerts`: absent marks that meet a prescription, per cabinet and department.
+    """Maintain `<folder>/alerts`: absent marks met by a prescription, by cabinet and department.
 
     An alert is stored once, and written again only if a mark with an earlier slot turns up. It is
     due once its day is over; the table also holds those that are not due yet, so that a restart on
@@ -88,7 +88,7 @@ def keep_attendance_alerts(
     )
 
     def apply(batch: int, changed_days: DataFrame) -> None:
-        stored = table.read(before=batch)
+        stored = table.read(before=batch, keys=changed_days.select(PATIENT_DAY))
         table.upsert(batch, _alerts(changed_days).join(stored, stored.columns, "left_anti"))
 
     run_stream(updates, apply, folder, every)
@@ -121,11 +121,12 @@ def keep_worklist(
     )
 
     def apply(batch: int, changed: DataFrame) -> None:
-        is_booking = F.isnull("department")
-        booked.upsert(batch, changed.where(is_booking))
-        opened = changed.where(~is_booking).join(booked.read(), PATIENT_DAY, "left_anti")
-        closed = items.read(before=batch).join(booked.changes(batch), PATIENT_DAY, "left_semi")
-        items.upsert(batch, stack(closed.select(_ITEM_KEY), opened))
+        marked = changed.where(F.isnull("department")).select(PATIENT_DAY)
+        prescribed = changed.where(F.isnotnull("department"))
+        booked.upsert(batch, marked)
+        covered = booked.read(keys=prescribed.select(PATIENT_DAY))
+        closed = items.read(before=batch, keys=marked).select(_ITEM_KEY)
+        items.upsert(batch, stack(closed, prescribed.join(covered, PATIENT_DAY, "left_anti")))
 
     run_stream(updates, apply, folder, every)
     return items.read()
@@ -151,7 +152,7 @@ def stream_unmarked_attendance(
     out_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Alert a cabinet once an absent mark and a prescription for that patient and day are both in."""
+    """Alert a cabinet once both an absent mark and that day's prescription have arrived."""
     feeds = BOOKING_ROWS.stream(spark, data_dir), REGISTER_ROWS.stream(spark, data_dir)
     folder = output_folder(spark, out_dir, "stream_unmarked_attendance")
     return keep_attendance_alerts(*feeds, today, folder, every)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxtally.operators.frames import broadcast_if_small
 from rxtally.sinks.upserts import UpsertTable, newest
 from rxtally.sources.manifest import UNIT_KEY
 from rxtally.sources.tables import REGISTER_WORKBOOKS
@@ -12,7 +13,7 @@ from rxtally.sources.workbooks import (
     dealt_out,
     decode_workbooks,
     file_outcomes,
-    unreadable_files,
+    rejected_files,
     with_digest,
 )
 from rxtally.storage import output_folder
@@ -36,7 +37,7 @@ def keep_loading_registers(files: DataFrame, folder: str, every: str | None = No
     decoded = decode_workbooks(with_digest(dealt_out(files)), REGISTER_EXPORT)
     lines = UpsertTable(spark, f"{folder}/lines", data_rows(decoded).drop("digest").schema)
     quarantine = UpsertTable(
-        spark, f"{folder}/quarantine/register_files", unreadable_files(decoded).schema
+        spark, f"{folder}/quarantine/register_files", rejected_files(decoded).schema
     )
     loaded = UpsertTable(spark, f"{folder}/loaded_files", _LOADED_SCHEMA, newest(*_COPY_KEY))
     account = UpsertTable(spark, f"{folder}/account", _ACCOUNT_SCHEMA, _sum_account)
@@ -45,10 +46,12 @@ def keep_loading_registers(files: DataFrame, folder: str, every: str | None = No
         outcomes = file_outcomes(records)
         readable = outcomes.where(F.isnull("error"))
         first_copies = readable.groupBy(_COPY_KEY).agg(F.min("file_id").alias("file_id"))
-        loaded.upsert(batch, first_copies.join(loaded.read(before=batch), _COPY_KEY, "left_anti"))
-        new_files = loaded.changes(batch).select("file_id", F.lit(True).alias("is_new"))
+        known = loaded.read(before=batch, keys=first_copies.select(_COPY_KEY))
+        loaded.upsert(batch, first_copies.join(known, _COPY_KEY, "left_anti"))
+        is_new = F.lit(True).alias("is_new")
+        new_files = broadcast_if_small(loaded.changes(batch).select("file_id", is_new))
         lines.upsert(batch, data_rows(records).join(new_files, "file_id", "left_semi"))
-        quarantine.upsert(batch, unreadable_files(records))
+        quarantine.upsert(batch, rejected_files(records))
         account.upsert(batch, _account_of(outcomes.join(new_files, "file_id", "left")))
 
     run_stream(decoded, apply, folder, every)

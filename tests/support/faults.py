@@ -11,7 +11,7 @@ from rxtally.sinks.versions import Versions
 
 @contextmanager
 def stopped_before_finishing(table: str) -> Iterator[None]:
-    """The block must die just after writing a version of `table`, before it is declared complete."""
+    """The block must die just after writing a version of `table`, before it counts as complete."""
     finish = Versions.finish
 
     def stop_or_finish(versions: Versions, number: int) -> None:
@@ -19,7 +19,7 @@ def stopped_before_finishing(table: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         finish(versions, number)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Versions, "finish", stop_or_finish)
         yield
 

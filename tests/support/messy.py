@@ -1,7 +1,7 @@
 """A small hospital in which nearly every row is awkward.
 
 All names, numbers and addresses are made up for the tests, and the damaged ones on purpose. The
-vocabularies are tiny, so keys collide and ties abound; one placeholder name holds a third of the rows.
+vocabularies are tiny, so keys collide and ties abound; a placeholder name fills a third of rows.
 """
 
 import random
@@ -106,7 +106,8 @@ def _name(pick: random.Random) -> str | None:
 def _dated(pick: random.Random, times: list[str]) -> tuple[str | None, datetime]:
     day = pick.choice(DAYS)
     text = day.strftime(pick.choice(DAY_FORMATS)) + pick.choice(times)
-    landed = datetime(2024, day.month % 12 or 1, day.day, 21) + timedelta(pick.choice([-1, 0, 0, 2, 9]))
+    delay = timedelta(pick.choice([-1, 0, 0, 2, 9]))
+    landed = datetime(2024, day.month % 12 or 1, day.day, 21) + delay
     return text if pick.random() < 0.94 else pick.choice(UNREADABLE), landed
 
 
@@ -168,7 +169,7 @@ def _verdict(pick: random.Random, number: int) -> dict:
 def _downloads(
     pick: random.Random, sheet: tuple[str, int, int], rows: list[dict], columns: slice
 ) -> list[dict]:
-    """Exports of some stored rows, a few amended, with repeated, broken and empty files among them."""
+    """Exports of some stored rows, a few amended, and some repeated, broken or empty files."""
     files = []
     for owner in pick.sample(UNITS, 9):
         own = [row for row in rows if row.get("unit", owner[1]) == owner[1]]

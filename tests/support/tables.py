@@ -122,7 +122,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Rows) -> None:
         assert table.schema.names == expected.schema.names
         assert table.schema.types == expected.schema.types
     got, wanted = rows_of(table), rows_of(expected)
-    differing = [(a, b) for a, b in zip(got, wanted) if len(a) != len(b) or not all(map(_same, a, b))]
+    differing = [
+        (one, other)
+        for one, other in zip(got, wanted)
+        if len(one) != len(other) or not all(map(_same, one, other))
+    ]
     assert (len(got), differing[:3]) == (len(wanted), [])
 
 

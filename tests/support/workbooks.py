@@ -44,7 +44,8 @@ def workbook(rows_xml: str, shared_xml: str = "") -> bytes:
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>'
-        '<sheet name="Отчёт" sheetId="7" r:id="rId2"/><sheet name="Прочее" sheetId="1" r:id="rId1"/>'
+        '<sheet name="Отчёт" sheetId="7" r:id="rId2"/>'
+        '<sheet name="Прочее" sheetId="1" r:id="rId1"/>'
         "</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": links(
             ("worksheet", "worksheets/sheet1.xml"),
@@ -93,7 +94,10 @@ def read_cells(content: bytes) -> dict[int, dict[str, str | float]]:
     rows: dict[int, dict[str, str | float]] = {}
     for cell in _tags(archive, sheet, "c"):
         kind, stored = cell.getAttribute("t"), _text(cell, "v")
-        value = shared[int(stored)] if kind == "s" else float(stored) if stored else _text(cell, "t")
+        if kind == "s":
+            value = shared[int(stored)]
+        else:
+            value = float(stored) if stored else _text(cell, "t")
         letter, number = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
         if value != "":
             rows.setdefault(int(number), {})[letter] = value
@@ -119,7 +123,7 @@ def read_export(sheet: tuple[str, int, int], content: bytes) -> list[tuple] | No
 
 
 def with_decoded_workbooks(checker: Checker) -> Checker:
-    """Add `booking_sheets`, `register_sheets`, `staged` and `files`, as the plain reader sees them."""
+    """Add `booking_sheets`, `register_sheets`, `staged` and `files`, by the plain reader."""
     files = []
     for feed, sheet, columns in (
         ("booking", BOOKING_SHEET, BOOKING_COLUMNS),
@@ -130,7 +134,8 @@ def with_decoded_workbooks(checker: Checker) -> Checker:
         rows = [(file_id, *row) for file_id, found in decoded.items() for row in found or []]
         table = arrow_table(f"file_id bigint, src_row bigint, {columns}", rows)
         checker.connection.register(f"{feed}_sheets", table)
-        files += [(feed, key, None if found is None else len(found)) for key, found in decoded.items()]
+        for file_id, found in decoded.items():
+            files.append((feed, file_id, None if found is None else len(found)))
     checker.connection.register(
         "files", arrow_table("feed string, file_id bigint, data_rows bigint", files)
     )
@@ -156,7 +161,7 @@ def _open(content: bytes) -> tuple[zipfile.ZipFile, str]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     link_id = _tags(archive, "xl/workbook.xml", "sheet")[0].getAttribute("r:id")
     links = _tags(archive, "xl/_rels/workbook.xml.rels", "Relationship")
-    target = next(link.getAttribute("Target") for link in links if link.getAttribute("Id") == link_id)
+    target = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}[link_id]
     return archive, "xl/" + target.removeprefix("/xl/")
 
 
@@ -165,4 +170,5 @@ def _tags(archive: zipfile.ZipFile, part: str, tag: str) -> list[minidom.Element
 
 
 def _text(element: minidom.Element, tag: str) -> str:
-    return "".join(text.data for node in element.getElementsByTagName(tag) for text in node.childNodes)
+    nodes = element.getElementsByTagName(tag)
+    return "".join(text.data for node in nodes for text in node.childNodes)

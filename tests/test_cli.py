@@ -1,10 +1,12 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 from rxtally.catalog import catalog
 from rxtally.cli import build_parser, main
-from tests.support.tables import Checker, assert_same_rows
+from tests.support.tables import Checker, assert_same_rows, rows_of
+from tests.support.workbooks import read_cells
 
 
 def test_every_job_is_listed_with_its_purpose():
@@ -17,5 +19,13 @@ def test_the_run_date_defaults_to_the_real_one():
 
 
 def test_a_result_can_be_saved(spark, messy, out_dir):
-    main(["report_unit_compliance", messy, "--today", "2024-03-28", "--save", out_dir])
+    main(["report_unit_compliance", messy, "--today", "2024-03-28", "--parquet", out_dir])
     assert_same_rows(spark.read.parquet(out_dir), Checker(messy).result("report_unit_compliance"))
+
+
+def test_any_result_can_be_a_workbook(spark, messy, out_dir):
+    name = "report_indicator_dashboard"
+    main([name, messy, "--today", "2024-03-28", "--xlsx", out_dir])
+    cells = read_cells(Path(out_dir, f"v000001/workbooks/{name}.xlsx").read_bytes())
+    expected = [("position", "division", "value"), *rows_of(Checker(messy).result(name))]
+    assert [tuple(row.values()) for row in cells.values()] == expected

@@ -70,7 +70,7 @@ def test_distinct_patients(spark, data_dir):
 def test_gap_quantiles(spark, data_dir):
     gaps = Checker(data_dir).with_results("prescription_visits").select(
         """SELECT category_code, list(gap)
-           FROM (SELECT category_code, day - lag(day) OVER (PARTITION BY patient ORDER BY day) AS gap
+           FROM (SELECT *, day - lag(day) OVER (PARTITION BY patient ORDER BY day) AS gap
                  FROM (SELECT DISTINCT ON (patient, day) * FROM prescription_visits
                        ORDER BY src_seq, src_row))
            WHERE gap IS NOT NULL AND category_code IS NOT NULL

@@ -13,7 +13,14 @@ from rxtally.plans.reconciliation.detail import clean_bookings, prescription_vis
 from rxtally.sinks.versions import Versions
 from rxtally.sources.tables import BOOKING_ROWS, SchemaMismatch
 from tests.support.faults import stopped_before_finishing
-from tests.support.tables import Checker, arrow_table, assert_same_rows, rows_of
+from tests.support.tables import (
+    Checker,
+    arrow_table,
+    assert_same_rows,
+    manifest_text,
+    rows_of,
+    write_tables,
+)
 from tests.support.workbooks import read_cells, read_widths, with_decoded_workbooks
 
 LISTED_ONLY = "department IN (SELECT department FROM read_org_manifest)"
@@ -76,7 +83,9 @@ def test_downloads_are_audited(spark, data_dir):
     assert_same_rows(audit_workbook_downloads(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("job", [extracts.extract_week_bookings, extracts.extract_week_prescriptions])
+@pytest.mark.parametrize(
+    "job", [extracts.extract_week_bookings, extracts.extract_week_prescriptions]
+)
 def test_an_extract_leaves_nothing_of_the_previous_one(spark, messy, out_dir, job):
     monday = job(spark, messy, date(2024, 3, 25), out_dir).count()
     assert monday > job(spark, messy, date(2024, 3, 24), out_dir).count() > 0
@@ -109,7 +118,8 @@ def test_run_from_workbooks(spark, data_dir, out_dir):
     checker = with_decoded_workbooks(Checker(data_dir))
     checker.replace("booking_rows", "SELECT *, file_id AS src_seq FROM booking_sheets")
     checker.replace(
-        "register_rows", "SELECT *, dense_rank() OVER (ORDER BY unit_seq, file_id) AS src_seq FROM staged"
+        "register_rows",
+        "SELECT *, dense_rank() OVER (ORDER BY unit_seq, file_id) AS src_seq FROM staged",
     )
     printed = nightly.workbooks_to_reports_run(spark, data_dir, out_dir=out_dir)
     assert_same_rows(printed, checker.result("printed_reports"))
@@ -153,12 +163,22 @@ def test_quarantine_keeps_every_row_whole(spark, messy, out_dir):
     quarantine_bad_rows(spark, messy, out_dir)
     for feed in ("booking", "register"):
         stored = spark.read.parquet(f"{out_dir}/{feed}")
-        assert_same_rows(stored.drop("reason", "outcome"), Checker(messy).select(f"FROM {feed}_rows"))
+        exported = Checker(messy).select(f"SELECT * FROM {feed}_rows")
+        assert_same_rows(stored.drop("reason", "outcome"), exported)
         assert stored.where("(outcome = 'accepted') != (reason IS NULL)").isEmpty()
 
 
 def test_a_changed_feed_layout_is_refused(spark, tmp_path):
-    changed = BOOKING_ROWS.schema.replace("site string, ", "").replace("status string", "status int")
+    without_site = BOOKING_ROWS.schema.replace("site string, ", "")
+    changed = without_site.replace("status string", "status int")
     pq.write_table(arrow_table(changed, []), BOOKING_ROWS.path(str(tmp_path)))
     with pytest.raises(SchemaMismatch, match="site should be string but is missing; status should"):
         quarantine_bad_rows(spark, str(tmp_path))
+
+
+def test_a_malformed_manifest_fails_without_showing_its_credentials(spark, tmp_path):
+    document = "[" + manifest_text([("Север", ["ОСП 1"])]) + "]"
+    data_dir = write_tables(tmp_path, org_manifest=[{"manifest_id": 1, "document": document}])
+    with pytest.raises(Exception, match="not a list of departments") as failure:
+        loading.read_org_manifest(spark, data_dir)
+    assert "password" not in str(failure.value)

@@ -17,7 +17,14 @@ from rxtally.periods import Span
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.versions import Versions
 from tests.support.brute_force import roc_area
-from tests.support.tables import Checker, assert_same_rows, frame, in_read_order, rows_of, write_tables
+from tests.support.tables import (
+    Checker,
+    assert_same_rows,
+    frame,
+    in_read_order,
+    rows_of,
+    write_tables,
+)
 
 # Per classifier: its label, its probability, the ROC area to reach, and the rows that it scores.
 CLASSIFIERS = {
@@ -32,7 +39,8 @@ CLASSIFIERS = {
         "bypassed",
         "risk",
         0.65,
-        "SELECT src_seq, src_row, unit, NOT compliant FROM visit_compliance WHERE day >= '2024-03-01'",
+        """SELECT src_seq, src_row, unit, NOT compliant FROM visit_compliance
+           WHERE day >= '2024-03-01'""",
     ),
     "name_match_model": (
         "same_person",
@@ -130,7 +138,8 @@ def test_beta_prior_is_the_most_likely_one(spark, counts):
     assert 0.01 - 1e-9 <= min(alpha, beta) and max(alpha, beta) <= 1000 + 1e-9
 
     def rivals(value: float) -> np.ndarray:
-        return np.clip([*np.geomspace(0.01, 1000, 30), value * 0.999, value, value * 1.001], 0.01, 1000)
+        far_and_near = [*np.geomspace(0.01, 1000, 30), value * 0.999, value, value * 1.001]
+        return np.clip(far_and_near, 0.01, 1000)
 
     best_rival = max(log_likelihood(counts, a, b) for a in rivals(alpha) for b in rivals(beta))
     assert log_likelihood(counts, alpha, beta) >= best_rival - 1e-8
@@ -159,8 +168,8 @@ def test_intervals_match_redrawing_patients_one_by_one(spark, data_dir):
 
 
 def test_forecast_beats_the_cabinets_means(spark, hospital):
-    checker = Checker(hospital).with_results("active_cabinet_bookings")
-    demand = checker.connection.sql("SELECT cabinet, day FROM active_cabinet_bookings").df().dropna()
+    active = Checker(hospital).result("active_cabinet_bookings")
+    demand = active.select(["cabinet", "day"]).to_pandas(date_as_object=False).dropna()
     means = demand[demand["day"].between("2024-01-01", "2024-03-13")].groupby("cabinet").size() / 73
     result = forecast.cabinet_demand_forecast(spark, hospital).toPandas()
     assert len(result) == 14 * len(means)
@@ -235,7 +244,9 @@ def made_up_town(pick: random.Random) -> tuple[dict, dict[str, str]]:
     ]
     tables = {
         "booking_rows": in_read_order("cabinet patient_raw slot_raw status", bookings),
-        "register_rows": in_read_order("department unit issued_raw insurance_id patient_raw", lines),
+        "register_rows": in_read_order(
+            "department unit issued_raw insurance_id patient_raw", lines
+        ),
         "name_reviews": [(n, *verdict, datetime(2024, 2, 1)) for n, verdict in enumerate(verdicts)],
     }
     return tables, owners

@@ -54,7 +54,7 @@ def test_positions_run_on_across_slices(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_group_is_spread_over_the_tasks(spark):
-    rows = spark.range(30_000).withColumn("key", F.when(F.expr("id % 3 = 0"), F.col("id")).otherwise(1))
+    rows = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, id, 1)"))
     least = with_group_min(rows, ["key"], "id", "least")
     facts = rows.groupBy("key").agg(F.min("id").alias("least"))
     for result in (least, with_group_facts(rows, facts, ["key"], ["id"])):
@@ -69,10 +69,12 @@ def test_runs_are_stitched_across_hours(spark):
     timelines = {"alone": [(None, None)]}
     for key, (size, stickiness) in enumerate([(900, 0.97), (900, 0.5), (60, 0.8), (3, 0), (40, 1)]):
         minutes = sorted(pick.sample(range(3000), size))
-        moments = [None][: key % 2] + [datetime(2024, 3, 30) + timedelta(minutes=m) for m in minutes]
+        opening = [None] if key % 2 else []
+        moments = opening + [datetime(2024, 3, 30) + timedelta(minutes=m) for m in minutes]
         values = [pick.choice(["a", "b", None])]
         for _ in moments[1:]:
-            values.append(values[-1] if pick.random() < stickiness else pick.choice(["a", "b", None]))
+            sticks = pick.random() < stickiness
+            values.append(values[-1] if sticks else pick.choice(["a", "b", None]))
         timelines[str(key)] = list(zip(moments, values))
 
     expected = []
@@ -97,7 +99,9 @@ def test_close_pairs_misses_nothing_however_often_blocks_are_cut(spark, max_edit
         return text
 
     stems = ["".join(pick.choices(letters, k=length)) for length in (0, 1, 2, 3, 5, 8, 13, 14)]
-    texts = {(pick.randrange(2), mutated(pick.choice(stems)), pick.random() < 0.6) for _ in range(900)}
+    texts = {
+        (pick.randrange(2), mutated(pick.choice(stems)), pick.random() < 0.6) for _ in range(900)
+    }
     expected = [
         (block, left, right, brute_force.edit_distance(left, right))
         for block, left, is_left in texts

@@ -34,7 +34,8 @@ def test_reports_stay_in_the_jvm_and_reduce_before_they_shuffle(spark, hospital,
 
 def test_the_main_report_reads_and_parses_only_what_it_needs(spark, hospital):
     plan = plan_of(report_unit_compliance(spark, hospital), "formatted")
-    scans = {frozenset(re.findall(r"(\w+):", read)) for read in re.findall("ReadSchema: (.*)", plan)}
+    schemas = re.findall("ReadSchema: (.*)", plan)
+    scans = {frozenset(re.findall(r"(\w+):", schema)) for schema in schemas}
     shared = {"src_seq", "src_row", "patient_raw"}
     assert scans == {
         frozenset(shared | {"department", "unit", "issued_raw"}),

@@ -24,7 +24,8 @@ FIXED_ROWS = {
 @pytest.fixture(scope="module")
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected tests' queries, run a few at a time because one alone leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.parent is request.node]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(

@@ -91,7 +91,8 @@ def test_an_alert_is_stored_once_however_often_its_rows_come(spark, tmp_path, ou
     for src_seq, time in enumerate(["9:00", "10:00"]):
         mark = [("101", "1 Аа Бб Вв", f"26.03.2024 {time}", "Неявка")]
         marks = in_read_order("cabinet patient_raw slot_raw status", mark, src_seq=src_seq)
-        lines = in_read_order("patient_raw issued_raw", [("Аа Бб Вв", "26.03.2024")], src_seq=src_seq)
+        line = [("Аа Бб Вв", "26.03.2024")]
+        lines = in_read_order("patient_raw issued_raw", line, src_seq=src_seq)
         add_file(tmp_path, "booking_rows", marks)
         add_file(tmp_path, "register_rows", lines)
         catalog()["stream_unmarked_attendance"](spark, str(tmp_path), out_dir=out_dir)

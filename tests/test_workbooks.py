@@ -16,7 +16,7 @@ from rxtally.sources.workbooks import (
     data_rows,
     decode_workbooks,
     file_outcomes,
-    unreadable_files,
+    rejected_files,
 )
 from tests.support.tables import assert_same_rows, frame
 from tests.support.workbooks import (
@@ -31,7 +31,8 @@ from tests.support.workbooks import (
 
 
 def decode(spark, layout, *contents: bytes):
-    return decode_workbooks(frame(spark, "file_id int, content binary", enumerate(contents)), layout)
+    files = frame(spark, "file_id int, content binary", enumerate(contents))
+    return decode_workbooks(files, layout)
 
 
 def test_every_way_to_store_a_cell_reads_alike(spark):
@@ -56,7 +57,8 @@ def test_every_way_to_store_a_cell_reads_alike(spark):
         (0, 5, "a&\r", "101", None, "45378", None),
         (0, 9, None, None, None, None, "последняя"),
     ]
-    assert_same_rows(data_rows(decode(spark, BOOKING_EXPORT, workbook("".join(rows), shared))), expected)
+    decoded = decode(spark, BOOKING_EXPORT, workbook("".join(rows), shared))
+    assert_same_rows(data_rows(decoded), expected)
 
 
 def test_only_numbers_are_quantities(spark):
@@ -78,11 +80,13 @@ def test_a_damaged_file_gives_a_reason_and_no_rows(spark):
         workbook(good_rows + "<row>"),
         workbook(good_rows + '<row><c t="s"><v>5</v></c></row>'),
     ]
-    decoded = decode(spark, BOOKING_EXPORT, whole, export(BOOKING_SHEET, []), workbook(""), *damaged)
+    readable = [whole, export(BOOKING_SHEET, []), workbook("")]
+    decoded = decode(spark, BOOKING_EXPORT, *readable, *damaged)
     counts = file_outcomes(decoded).select("file_id", "data_rows")
     assert_same_rows(counts, enumerate([3, 0, 0, *[None] * len(damaged)]))
     assert data_rows(decoded).count() == 3
-    assert unreadable_files(decoded).where("reason LIKE 'unreadable: _%'").count() == len(damaged)
+    explained = rejected_files(decoded).where("reason LIKE 'unreadable: _%'")
+    assert_same_rows(explained.select("file_id", "content"), enumerate(damaged, len(readable)))
 
 
 def write(spark, folder, schema: str, rows, titles=("лист",), **options):
@@ -108,7 +112,8 @@ def test_cells_keep_their_types(spark, out_dir):
 
 
 def test_any_text_survives_writing_and_reading(spark, out_dir):
-    texts = [' <&>" ', "a\r\nb\t", "\x00\x1f", "_x0041_", "_x0041\x01", "]]>", "\N{PILL}" * 9000, None]
+    texts = [' <&>" ', "a\r\nb\t", "\x00\x1f", "_x0041_", "_x0041\x01", "]]>", chr(0xFFFF)]
+    texts += ["&" + "\N{PILL}" * 9000, None]
     rows = [("лист", position, text) for position, text in enumerate(texts, 1)]
     write(spark, out_dir, "text string", rows)
     files = read_files(spark, f"{out_dir}/workbooks").drop("file")
@@ -123,7 +128,8 @@ def test_long_tables_continue_in_further_files(spark, out_dir):
     expected = [("длинный", 12_000), ("длинный~2", 12_000), ("длинный~3", 1), ("пустой", 0)]
     assert_same_rows(index.select("file", "row_count"), [(f"{a}.xlsx", b) for a, b in expected])
     files = {file.stem: file for file in Path(out_dir, "workbooks").iterdir()}
-    assert len(files) == 4 and all(zipfile.ZipFile(file).testzip() is None for file in files.values())
+    assert len(files) == 4
+    assert all(zipfile.ZipFile(file).testzip() is None for file in files.values())
     second = [row["A"] for row in read_cells(files["длинный~2"].read_bytes()).values()]
     assert second == ["N", *range(12_001, 24_001)]
     assert read_cells(files["пустой"].read_bytes()) == {1: {"A": "N"}}
