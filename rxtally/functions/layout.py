@@ -1,18 +1,31 @@
 """Expressions that fit data into files and sheets."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spare characters added to the longest text of a spreadsheet column.
 WIDTH_MARGIN = 5
 
-# Characters that some file system refuses, and leading ones that hide a file from Spark.
-_UNFIT = r'[\\/:*?"<>|~\x00-\x1F]|^[._]'
+# What a file name cannot hold, with the character to percent-encode: a percent sign that looks like
+# an escape, the mark of a continuation file, the two that hide a file from Spark, and those
+# that some file system refuses.
+_UNFIT = {
+    r"%(?=\p{XDigit}{2})": "%",
+    r"~(?=\p{XDigit}+\z)": "~",
+    r"^\.": ".",
+    r"^_": "_",
+    **{re.escape(character): character for character in '\\/:*?"<>|'},
+}
 
 # File systems allow 255 bytes; the rest is left for the title of a report.
 _MAX_NAME_BYTES = 150
 _SHORTENED_LENGTH = 32
 
+# Nearly all names look like this and need no further look.
+_PLAIN = r"^[А-яЁёA-Za-z0-9 -]{1,75}\z"
+
 
 def fitted_width(values: Column, header: str) -> Column:
     """Aggregate: the width that shows a column's header and its longest value."""
@@ -21,11 +34,14 @@ def fitted_width(values: Column, header: str) -> Column:
 
 
 def file_safe(name: Column) -> Column:
-    """`name` made fit for a file or folder.
+    """`name` made fit for a file or folder, such that distinct names stay apart.
 
-    A name that has to change gets `~` and a digest of the original, so distinct names stay apart.
+    A name that is empty, too long or has control characters is cut short and gets a digest.
     """
-    is_fit = ~name.rlike(_UNFIT) & F.octet_length(name).between(1, _MAX_NAME_BYTES)
-    readable = F.regexp_replace(name, _UNFIT, "-").substr(1, _SHORTENED_LENGTH)
-    digest = F.sha2(name, 256).substr(1, 16)
-    return F.when(is_fit, name).otherwise(F.concat(readable, F.lit("~"), digest))
+    encoded = name
+    for pattern, character in _UNFIT.items():
+        encoded = F.regexp_replace(encoded, pattern, f"%{ord(character):02X}")
+    is_usable = F.octet_length(encoded).between(1, _MAX_NAME_BYTES) & ~name.rlike(r"\p{Cntrl}")
+    readable = F.regexp_replace(name, r"[^\p{L}\p{N} ]", "-").substr(1, _SHORTENED_LENGTH)
+    digested = F.concat(readable, F.lit("~"), F.sha2(name, 256).substr(1, 16))
+    return F.when(name.rlike(_PLAIN), name).when(is_usable, encoded).otherwise(digested)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from rxtally.functions.names import loose_name
 from rxtally.models.classifier import train_and_hold_out
-from rxtally.operators.frames import with_costly_columns
+from rxtally.operators.frames import spread_if_narrow, with_costly_columns
 from rxtally.periods import month_to_date
 from rxtally.rules import DEFAULT_RUN_DATE
-from rxtally.session import shuffle_width
 from rxtally.sources.tables import NAME_REVIEWS
 from rxtally.storage import checkpointed, output_folder
 
@@ -41,9 +40,7 @@ def with_name_features(pairs: DataFrame, booked: Column, registered: Column) ->
 
 def judged_pairs(reviews: DataFrame) -> DataFrame:
     """The clerks' pairs that have both texts, with their features."""
-    # Comparing names costs far more than reading them, so a few files are spread over all tasks.
-    spread = reviews.repartition(shuffle_width(reviews.sparkSession), "review_id")
-    pairs = spread.dropna(subset=["booking_text", "register_name"])
+    pairs = spread_if_narrow(reviews, "review_id").dropna(subset=["booking_text", "register_name"])
     return with_name_features(pairs, loose_name("booking_text"), loose_name("register_name"))
 
 

@@ -1,13 +1,15 @@
 """Grouping doctors by what they prescribe."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxtally.operators.frames import broadcast_if_small
-from rxtally.operators.ordering import with_position
 from rxtally.operators.prescriptions import usable_lines
 from rxtally.sources.tables import REGISTER_ROWS
 from rxtally.storage import checkpointed
@@ -16,8 +18,10 @@ from rxtally.storage import checkpointed
 _DOCTORS_PER_PARTITION = 50_000
 _MIN_PARTITIONS = 8
 
-# A run can end with an empty group; it is then repeated from another start.
-_SEEDS = range(10)
+# One run often wastes a group on a single unusual doctor, so the best of several is kept. Random
+# starts rarely pick such a doctor; spread-out starts find rare profiles among many equal ones.
+_STARTS = ("random", "k-means||") * 4
+_PARALLEL_RUNS = 4
 
 
 def group_doctors(lines: DataFrame, groups: int = 5, min_lines: int = 30) -> DataFrame:
@@ -60,8 +64,10 @@ def _profiles(lines: DataFrame, min_lines: int) -> DataFrame:
             F.sum("count").alias("lines")
         )
     )
-    formulary = with_position(counts.select("drug").distinct(), [], ["drug"])
-    entry = F.struct((F.col("position") - 1).cast("int").alias("drug_index"), "lines")
+    # The formulary is the model's dimension: k-means holds one number per drug and group anyway.
+    drugs = counts.agg(F.sort_array(F.collect_set("drug")).alias("drugs"))
+    formulary = drugs.select(F.posexplode("drugs").alias("drug_index", "drug"))
+    entry = F.struct("drug_index", "lines")
     profile = F.transform(
         F.sort_array("entries"),
         lambda item: F.struct(
@@ -89,12 +95,18 @@ def _assign(profiles: DataFrame, groups: int) -> DataFrame:
         .sortWithinPartitions("doctor")
         .withColumn("features", _sparse_vector(F.col("profile"), last_drug + 1))
     )
-    for seed in _SEEDS:
-        means = KMeans(k=groups, seed=seed, initSteps=groups, tol=1e-12, maxIter=300)
+
+    def run(seed: int) -> tuple[tuple[int, float], KMeansModel]:
+        means = KMeans(k=groups, seed=seed, initMode=_STARTS[seed], tol=1e-12, maxIter=300)
         model = means.setPredictionCol("peer_group").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == groups:
-            break
-    return model.transform(points).drop("features")
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        # Rounding keeps the order in which tasks finish from deciding between equal results.
+        return (groups - used, float(f"{model.summary.trainingCost:.9g}")), model
+
+    with ThreadPoolExecutor(_PARALLEL_RUNS) as pool:
+        in_thread = inheritable_thread_target(points.sparkSession)(run)
+        _, best = min(pool.map(in_thread, range(len(_STARTS))), key=lambda result: result[0])
+    return best.transform(points).drop("features")
 
 
 def _sparse_vector(profile: Column, size: int) -> Column:

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 200_000
 
@@ -18,6 +19,12 @@ def one_row(spark: SparkSession, *constants: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*constants)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which Spark removes from any plan that uses it."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return one_row(spark, *nulls).limit(0)
+
+
 def append_row(rows: DataFrame, **values: object) -> DataFrame:
     """`rows` and one more row of constants."""
     constants = (F.lit(value).alias(name) for name, value in values.items())
@@ -36,6 +43,18 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def spread_if_narrow(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan's rows out over all cores, unless it already has more splits than cores.
+
+    Splits are sized for reading. Where each row then takes far longer to process than to read, as a
+    workbook does, a small input would otherwise keep one task busy and the cluster idle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not scan.isStreaming and scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, key)
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns so that each is evaluated once per row.
 

@@ -1,13 +1,16 @@
-WITH departments AS (
-    SELECT DISTINCT department,
-           regexp_replace(department, '[\\/:*?"<>|~\x00-\x1F]|^[._]', '-', 'g') AS readable
-    FROM read_org_manifest
-    WHERE department IS NOT NULL
+WITH characters AS (
+    SELECT department, unnest(string_split(department, '')) AS symbol,
+           generate_subscripts(string_split(department, ''), 1) AS place
+    FROM (SELECT DISTINCT department FROM read_org_manifest)
+), departments AS (
+    SELECT department,
+           string_agg(CASE WHEN contains('\/:*?"<>|', symbol) OR (place = 1 AND symbol IN ('.', '_'))
+                           THEN '%' || hex(symbol) ELSE symbol END, '' ORDER BY place) AS stem
+    FROM characters
+    GROUP BY department
 )
 SELECT department,
-       CASE WHEN readable = department AND strlen(department) BETWEEN 1 AND 150 THEN department
-            ELSE left(readable, 32) || '~' || left(sha256(department), 16)
-       END || ' - нет записи в кабинет выписки рецептов на 2024-03-28.xlsx' AS file_name,
+       stem || ' - нет записи в кабинет выписки рецептов на 2024-03-28.xlsx' AS file_name,
        count(patient) AS row_count,
        CAST(5 + greatest(length('Отделение'), max(length(unit))) AS INT) AS unit_width,
        CAST(5 + length('Дата выписки') AS INT) AS date_width,
@@ -15,4 +18,4 @@ SELECT department,
        CAST(5 + greatest(length('ФИО пациента'), max(length(patient))) AS INT) AS patient_width
 FROM departments
 LEFT JOIN report_missing_booking USING (department)
-GROUP BY department, readable
+GROUP BY department, stem

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxtally.functions.dates import parse_day, working_days
 from rxtally.functions.indicator import division_of
 from rxtally.operators.bookings import usable_bookings
-from rxtally.operators.frames import stack
+from rxtally.operators.frames import spread_if_narrow, stack
 from rxtally.operators.grouping import with_group_min
 from rxtally.operators.prescriptions import usable_lines
 from rxtally.operators.series import fill_calendar, streaks
@@ -25,7 +25,6 @@ from rxtally.sources.workbooks import (
     BOOKING_EXPORT,
     REGISTER_EXPORT,
     SheetLayout,
-    dealt_out,
     decode_workbooks,
     file_outcomes,
     with_digest,
@@ -141,5 +140,5 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inspect(files: DataFrame, feed: str, layout: SheetLayout) -> DataFrame:
-    digested = with_digest(dealt_out(files.select("file_id", "content")))
+    digested = with_digest(spread_if_narrow(files.select("file_id", "content"), "file_id"))
     return file_outcomes(decode_workbooks(digested, layout)).withColumn("feed", F.lit(feed))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.functions.dates import parse_day, week_start
-from rxtally.operators.frames import broadcast_if_small, stack
+from rxtally.operators.frames import broadcast_if_small, spread_if_narrow, stack
 from rxtally.operators.grouping import READ_ORDER, first_rows, with_group_min
 from rxtally.operators.prescriptions import parse_lines
 from rxtally.operators.scope import in_extract_window
@@ -20,7 +20,6 @@ from rxtally.sources.tables import REGISTER_ROWS, REGISTER_WORKBOOKS
 from rxtally.sources.workbooks import (
     REGISTER_EXPORT,
     data_rows,
-    dealt_out,
     file_outcomes,
     rejected_files,
     with_digest,
@@ -42,7 +41,8 @@ def reload_week(
     table = WeeklyTable(archive.sparkSession, f"{out_dir}/register", archive.schema)
     table.create_if_missing(archive)
     window = extract_window(today)
-    with cached(decode_registers(with_digest(dealt_out(files)), manifest)) as decoded:
+    digested = with_digest(spread_if_narrow(files, "file_id"))
+    with cached(decode_registers(digested, manifest)) as decoded:
         store(rejected_files(decoded), out_dir, "quarantine/register_files")
         lines = in_extract_window(_lines_of_first_copies(decoded), "issued_raw", today)
         fresh = _as_stored(lines, "fresh", "file_id")
@@ -97,9 +97,10 @@ def register_export_diff(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The prescriptions that differ between the stored register and tonight's export."""
+    manifest = current_manifest(spark, data_dir)
     files = REGISTER_WORKBOOKS.read(spark, data_dir).select("file_id", *UNIT_KEY, "content")
-    staged = staged_lines(decode_registers(dealt_out(files), current_manifest(spark, data_dir)))
-    return changed_prescriptions(REGISTER_ROWS.read(spark, data_dir), staged, today)
+    decoded = decode_registers(spread_if_narrow(files, "file_id"), manifest)
+    return changed_prescriptions(REGISTER_ROWS.read(spark, data_dir), staged_lines(decoded), today)
 
 
 def _units_of(lines: DataFrame) -> DataFrame:

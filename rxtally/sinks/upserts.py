@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rxtally.operators.frames import broadcast_if_small, stack
+from rxtally.operators.frames import broadcast_if_small, no_rows, stack
 from rxtally.sinks.versions import Versions
 from rxtally.storage import child_names
 
@@ -80,7 +80,7 @@ class UpsertTable:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField("batch", LongType())])
-        return self.spark.read.schema(stored).parquet(*paths)
+        return _read_all(self.spark, stored, paths)
 
     def _paths(self, before: float) -> list[str]:
         base = max((number for number in self._snapshots.finished() if number < before), default=-1)
@@ -124,8 +124,12 @@ class WeeklyTable:
         reloaded = {week: folder for week, folder in folders.items() if folder}
         first_load = self.spark.read.schema(self.schema).parquet(self._first_load.current())
         is_current = F.isnull("week") | ~F.col("week").isin(list(reloaded))
-        replacements = self.spark.read.schema(self.schema).parquet(*reloaded.values())
+        replacements = _read_all(self.spark, self.schema, list(reloaded.values()))
         return stack(replacements, first_load.where(is_current))
 
     def _versions_of(self, week: str) -> Versions:
         return Versions(self.spark, f"{self._reloads}/{week}")
+
+
+def _read_all(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)

@@ -2,16 +2,15 @@
 
 Spark renders the rows as XML, measures the columns and sorts each file's rows; a task then only
 streams them into a zip file. A table longer than a sheet continues in further files, so no task
-handles more than one sheet's worth of any table at a time.
+handles more than one sheet's worth of rows.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import accumulate, chain
 from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -22,7 +21,6 @@ from rxtally.functions.dates import SERIAL_EPOCH
 from rxtally.functions.layout import file_safe, fitted_width
 from rxtally.operators.frames import one_row, stack
 from rxtally.operators.ordering import with_position
-from rxtally.session import shuffle_width
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.tables import store
 from rxtally.sinks.xlsx import DATE_STYLE, write_workbook
@@ -104,11 +102,8 @@ def save_workbooks(sheets: DataFrame, folder: str) -> DataFrame:
     Returns the index: each `file` with its `title`, `part` from 1, `row_count` and column `widths`.
     """
     spark = sheets.sparkSession
-    tasks = shuffle_width(spark)
-    # The full sheets of a long table go to consecutive tasks rather than wherever they hash to.
-    task = F.pmod(F.hash("title") + F.col("part"), F.lit(tasks)).cast("int")
-    ordered = sheets.repartitionById(tasks, task).sortWithinPartitions("title", "part", "line")
-    save = partial(_save_batches, create_folder(spark, f"{folder}/{WORKBOOKS}"))
+    ordered = _one_file_per_task(sheets).sortWithinPartitions("line")
+    save = partial(_save_file, create_folder(spark, f"{folder}/{WORKBOOKS}"))
     written = ordered.mapInArrow(save, ordered.schema)
     return store(written.select("file", "title", "part", "row_count", "widths"), folder, "index")
 
@@ -161,28 +156,27 @@ def _cell_body(field: StructField) -> str:
     return f"""'" t="inlineStr"><is><t>' || {text} || '</t></is>'"""
 
 
-def _save_batches(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each file's consecutive lines, and hand back its opening line once it is in place."""
-    target = TaskFolder(folder)
-    for _, pieces in groupby(_split_at_openings(batches), key=_file_of):
-        first = next(pieces)
-        fragments = (_joined(piece["xml"]) for piece in chain([first], pieces))
-        write = partial(write_workbook, fragments, first["is_huge"][0].as_py())
-        target.put(first["file"][0].as_py(), write)
-        yield first.take([0])
+def _one_file_per_task(sheets: DataFrame) -> DataFrame:
+    # One row per report and department, however many files each of them fills.
+    parts = dict(sheets.where(F.isnotnull("file")).groupBy("title").count().collect())
+    if not parts:
+        return sheets
+    files_before = list(accumulate(parts.values(), initial=0))
+    first_task = F.map_from_arrays(F.lit(list(parts)), F.lit(files_before[:-1]))[F.col("title")]
+    return sheets.repartitionById(files_before[-1], (first_task + F.col("part") - 1).cast("int"))
 
 
-def _split_at_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        openings = np.flatnonzero(batch["line"].to_numpy() == 1)
-        for start, end in pairwise(sorted({0, *openings, len(batch)})):
-            yield batch[start:end]
+def _save_file(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a task's lines as one workbook, and hand back its opening line once it is in place."""
+    first = next(batches, None)
+    if first is None:
+        return
+    fragments = (_joined(batch["xml"]) for batch in chain([first], batches))
+    write = partial(write_workbook, fragments, first["is_huge"][0].as_py())
+    TaskFolder(folder).put(first["file"][0].as_py(), write)
+    yield first.take([0])
 
 
 def _joined(texts: pa.Array) -> pa.Buffer:
     as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts)
     return pc.binary_join(as_one_list, pa.scalar("", texts.type))[0].as_buffer()
-
-
-def _file_of(piece: pa.RecordBatch) -> tuple[str, int]:
-    return piece["title"][0].as_py(), piece["part"][0].as_py()

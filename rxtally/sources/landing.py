@@ -61,12 +61,15 @@ def _unpack(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _with_content(log: DataFrame, folder: str) -> DataFrame:
     """Add the bytes of each logged `file`; null if it is missing or empty.
 
-    Spark's scan skips empty files, so the log leads the join. Its shuffle also deals the files out
-    over all tasks, which costs little next to decoding them.
+    Spark's scan skips empty files, so the log leads the join. Shuffling the compressed files costs
+    little next to decoding them.
     """
     spark = log.sparkSession
-    found = read_files(spark, folder).hint("merge")
-    return log.repartition(shuffle_width(spark), "file").join(found, "file", "left")
+    found = read_files(spark, folder)
+    tasks = max(1, min(found.rdd.getNumPartitions(), shuffle_width(spark)))
+    return log.repartition(tasks, "file").join(
+        found.repartition(tasks, "file").hint("merge"), "file", "left"
+    )
 
 
 def _log_from_paths(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxtally.functions.dates import serial_to_text
-from rxtally.session import shuffle_width
 from rxtally.sources.xlsx import DAMAGE, Row, sheet_rows
 
 _ROWS_PER_BATCH = 10_000
@@ -72,11 +71,6 @@ REGISTER_EXPORT = SheetLayout(
 )
 
 
-def dealt_out(files: DataFrame) -> DataFrame:
-    """Spread files over all tasks. A scan's splits are sized for reading, not for decoding."""
-    return files.repartition(shuffle_width(files.sparkSession), "file_id")
-
-
 def with_digest(files: DataFrame) -> DataFrame:
     """Add `digest`, by which copies are found without shuffling their content."""
     return files.withColumn("digest", F.sha2("content", 256))

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.operators.frames import broadcast_if_small
+from rxtally.operators.frames import broadcast_if_small, spread_if_narrow
 from rxtally.sinks.upserts import UpsertTable, newest
 from rxtally.sources.manifest import UNIT_KEY
 from rxtally.sources.tables import REGISTER_WORKBOOKS
 from rxtally.sources.workbooks import (
     REGISTER_EXPORT,
     data_rows,
-    dealt_out,
     decode_workbooks,
     file_outcomes,
     rejected_files,
@@ -34,7 +33,7 @@ def keep_loading_registers(files: DataFrame, folder: str, every: str | None = No
     comes. Unreadable files go to `quarantine/register_files` and do not stop the stream.
     """
     spark = files.sparkSession
-    decoded = decode_workbooks(with_digest(dealt_out(files)), REGISTER_EXPORT)
+    decoded = decode_workbooks(with_digest(spread_if_narrow(files, "file_id")), REGISTER_EXPORT)
     lines = UpsertTable(spark, f"{folder}/lines", data_rows(decoded).drop("digest").schema)
     quarantine = UpsertTable(
         spark, f"{folder}/quarantine/register_files", rejected_files(decoded).schema

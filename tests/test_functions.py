@@ -162,12 +162,24 @@ def test_visits_to_next_band_is_the_least_that_suffices(spark):
     check(spark, indicator.visits_to_next_band, cases, "compliant bigint, total bigint")
 
 
+def test_unfit_characters_are_encoded_in_place(spark):
+    cases = {
+        'а/б "в"': "а%2Fб %22в%22",
+        "а%2Fб": "а%252Fб",
+        "100% ~ №1.": "100% ~ №1.",
+        "а~2": "а%7E2",
+        "..": "%2E.",
+        "_а_": "%5Fа_",
+    }
+    check(spark, file_safe, cases)
+
+
 def test_file_safe_names_stay_distinct_and_usable(spark):
-    awkward = ["а/б", "а:б", "а-б", "..", "_а", "", "я" * 200, "я" * 201]
+    awkward = ["а/б", "а:б", "а-б", "а\nб", "а\tб", "..", "_а", "", "я" * 200, "я" * 201]
     inputs = frame(spark, "name string", [(name,) for name in awkward])
     safe = [row[0] for row in inputs.select(file_safe(F.col("name"))).collect()]
     assert len(set(safe)) == len(awkward) and "а-б" in safe
-    assert all(re.fullmatch(r"[^._/:][^/:]{0,60}", name) for name in safe)
+    assert all(re.fullmatch(r"[^._/:][^/:\n\t]{0,60}", name) for name in safe)
 
 
 @pytest.mark.parametrize(
