@@ -16,6 +16,9 @@ from rxtally.sinks.versions import Versions
 _HASHED_FEATURES = 2**16
 _MAX_ITERATIONS = 30
 
+# Every task sends back a whole gradient in every iteration, so it should have enough rows.
+_EXAMPLES_PER_TASK = 25_000
+
 # The precision of a normal prior on each coefficient; it keeps rare values near the average.
 _PRIOR_PRECISION = 4.0
 
@@ -32,14 +35,16 @@ def train(examples: DataFrame, label: str, features: Sequence[str], out_dir: str
     labelled = examples.select(*features, F.col(label).cast("double").alias("label"))
     # One featureless example of each outcome: with nothing to learn from, the answer is a half.
     smoothed = append_row(append_row(labelled, label=0.0), label=1.0)
+    size = smoothed.count()
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LogisticRegression(
-        maxIter=_MAX_ITERATIONS, regParam=_PRIOR_PRECISION / smoothed.count(), standardization=False
+        maxIter=_MAX_ITERATIONS, regParam=_PRIOR_PRECISION / size, standardization=False
     )
     with Versions(examples.sparkSession, f"{out_dir}/model").publish() as path:
-        Pipeline(stages=[hasher, regression]).fit(smoothed).save(path)
+        packed = smoothed.coalesce(1 + size // _EXAMPLES_PER_TASK)
+        Pipeline(stages=[hasher, regression]).fit(packed).save(path)
     return path
 
 

@@ -10,7 +10,8 @@ from rxtally.session import shuffle_width
 # "First" always means first as exported: the position of the file, then of the row in it.
 READ_ORDER = ("src_seq", "src_row")
 
-_SALTS_PER_TASK = 8
+# Salts are hashed to tasks, so it takes many per task to load the tasks evenly.
+_SALTS_PER_TASK = 32
 
 
 def first_rows(

@@ -15,7 +15,7 @@ from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.tables import store_by
 from rxtally.sources.manifest import current_manifest
 from rxtally.sources.tables import BOOKING_ROWS, CABINETS, REGISTER_ROWS
-from rxtally.storage import output_folder
+from rxtally.storage import cached, output_folder
 
 # How an export request spells its first and last day.
 REQUEST_DAY_FORMAT = "%d.%m.%Y"
@@ -42,9 +42,10 @@ def extract_week_bookings(
     cabinets = CABINETS.read(spark, data_dir)
     rows = booking_extract(BOOKING_ROWS.read(spark, data_dir), cabinets, today)
     folder = output_folder(spark, out_dir, "extract_week_bookings")
-    # A week is a sliver of the feed, so it is gathered into few files. Spark splits a busy cabinet.
-    gathered = rows.hint("rebalance", "cabinet")
-    return store_by(gathered, folder, "booking_extract", "cabinet", READ_ORDER)
+    # A week is a sliver of the feed, so it is gathered into few files; ranges split a busy cabinet.
+    with cached(rows):
+        gathered = rows.repartitionByRange("cabinet", *READ_ORDER)
+        return store_by(gathered, folder, "booking_extract", "cabinet", READ_ORDER)
 
 
 def extract_week_prescriptions(

@@ -53,7 +53,7 @@ class UpsertTable:
 
     def batches(self) -> list[int]:
         """The batches taken so far, ascending."""
-        return self._changes.finished()
+        return list(self._changes.finished)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it was stored before. Batch numbers must ascend."""
@@ -83,7 +83,7 @@ class UpsertTable:
         return _read_all(self.spark, stored, paths)
 
     def _paths(self, before: float) -> list[str]:
-        base = max((number for number in self._snapshots.finished() if number < before), default=-1)
+        base = max((number for number in self._snapshots.finished if number < before), default=-1)
         changes = [self._changes.path(batch) for batch in self.batches() if base < batch < before]
         return changes if base < 0 else [self._snapshots.path(base), *changes]
 

@@ -1,49 +1,47 @@
 """All-or-nothing output on plain file storage."""
 
 import re
+from bisect import insort
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import SparkSession
 
-from rxtally.storage import child_names, write_marker
+from rxtally.storage import child_names, exists, write_marker
 
 
 class Versions:
     """Numbered sub-folders of `root`. One counts once the marker `v<number>.done` is beside it.
 
     A finished version is never changed or removed, so a reader cannot meet a mix of two runs.
-    Superseded versions are left to the storage's retention policy. There is one writer at a time.
+    Superseded versions are left to the storage's retention policy. There is one writer at a time,
+    so `finished`, the ascending numbers of the complete versions, is listed only once.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        markers = (re.fullmatch(r"v(\d+)\.done", name) for name in child_names(spark, root))
+        self.finished = sorted(int(marker[1]) for marker in markers if marker)
 
     def path(self, number: int) -> str:
         """The folder of a version."""
         return f"{self.root}/v{number:06d}"
 
-    def finished(self) -> list[int]:
-        """The numbers of the complete versions, ascending."""
-        return self._numbers(r"v(\d+)\.done")
-
     def current(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        numbers = self.finished()
-        return self.path(numbers[-1]) if numbers else None
+        return self.path(self.finished[-1]) if self.finished else None
 
     def finish(self, number: int) -> None:
         """Declare a version complete."""
         write_marker(self.spark, f"{self.path(number)}.done")
+        insort(self.finished, number)
 
     @contextmanager
     def publish(self) -> Iterator[str]:
         """An unused folder, which becomes the current version if the block ends without error."""
-        number = max(self._numbers(r"v(\d+)(?:\.done)?"), default=0) + 1
+        later = count(max(self.finished, default=0) + 1)
+        number = next(number for number in later if not exists(self.spark, self.path(number)))
         yield self.path(number)
         self.finish(number)
-
-    def _numbers(self, pattern: str) -> list[int]:
-        matches = (re.fullmatch(pattern, name) for name in child_names(self.spark, self.root))
-        return sorted(int(match[1]) for match in matches if match)

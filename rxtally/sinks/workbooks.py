@@ -32,8 +32,14 @@ ROWS_PER_SHEET = 1_048_575
 # The sub-folder of an output that holds the files themselves.
 WORKBOOKS = "workbooks"
 
+# The widest column that a spreadsheet program accepts.
 _WIDEST_COLUMN = 255
-_HUGE_SHEET_CHARACTERS = 250_000_000
+
+# Bounds for a sheet's XML: the markup around a cell, the growth of an escaped byte, and the size
+# from which a zip file needs its 64-bit form.
+_CELL_MARKUP_BYTES = 80
+_ESCAPE_BYTES = 7
+_PLAIN_ZIP_BYTES = 2_000_000_000
 
 # Markup characters become entities. Characters that XML would reject or alter become `_xHHHH_`, and
 # so does the underscore of any text that looks like such an escape. Most texts need none of this.
@@ -111,8 +117,12 @@ def save_workbooks(sheets: DataFrame, folder: str) -> DataFrame:
 def _openings(placed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Line 1 of every file: column widths and headers, and the file's entry in the index."""
     widths = F.array(*(fitted_width(F.col(name), header) for name, header in headers.items()))
+    text_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in headers)))
+    most_bytes = F.sum(text_bytes * _ESCAPE_BYTES + len(headers) * _CELL_MARKUP_BYTES)
     files = placed.groupBy("title", "part").agg(
-        F.count("position").alias("row_count"), widths.alias("widths")
+        F.count("position").alias("row_count"),
+        widths.alias("widths"),
+        (most_bytes > _PLAIN_ZIP_BYTES).alias("is_huge"),
     )
     column = '<col min="%1$d" max="%1$d" width="%2$d" customWidth="1"/>'
     columns = F.transform(
@@ -125,11 +135,9 @@ def _openings(placed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
     after_columns = F.lit(f'</cols><sheetData><row r="1">{header_cells}</row>')
     suffix = F.when(F.col("part") > 1, F.concat(F.lit("~"), "part"))
-    row_width = F.aggregate("widths", F.lit(0), lambda total, width: total + width)
     return files.withColumns(
         {
             "file": F.concat_ws("", "title", suffix, F.lit(".xlsx")),
-            "is_huge": F.col("row_count") * row_width > _HUGE_SHEET_CHARACTERS,
             "line": F.lit(1),
             "xml": F.concat(F.lit("<cols>"), F.array_join(columns, ""), after_columns),
         }
@@ -157,6 +165,7 @@ def _cell_body(field: StructField) -> str:
 
 
 def _one_file_per_task(sheets: DataFrame) -> DataFrame:
+    """Give each file a partition of its own. Spark never merges partitions chosen by id."""
     # One row per report and department, however many files each of them fills.
     parts = dict(sheets.where(F.isnotnull("file")).groupBy("title").count().collect())
     if not parts:

@@ -1,7 +1,7 @@
 """Plain SQL statements of the queries, for checking their results with DuckDB.
 
 Each `<result>.sql` file lies beside the code that computes the same result. A file may select
-from the input tables and from any other file by name.
+from the input tables and from any other file by name. All of them assume the default run date.
 """
 
 import re

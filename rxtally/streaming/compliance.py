@@ -53,7 +53,7 @@ def keep_weekly_summary(
         publish()
 
     last_published = summary.current()
-    run_stream(as_evidence(booking_rows, register_rows), apply, folder, every)
+    run_stream(as_evidence(booking_rows, register_rows), apply, folder, every, precompute=False)
     if summary.current() == last_published:
         # No rows came, but days may have finished since the last run.
         publish()

@@ -10,31 +10,43 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.storage import cached
+from rxtally.storage import scratch_folder
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def run_stream(
-    updates: DataFrame, apply: Callable[[int, DataFrame], None], folder: str, every: str | None
+    updates: DataFrame,
+    apply: Callable[[int, DataFrame], None],
+    folder: str,
+    every: str | None,
+    precompute: bool = True,
 ) -> None:
     """Pass each micro-batch's number and updated rows to `apply`.
 
     Without `every` the call returns once all that has arrived is processed; with an interval such
     as "1 minute" it keeps running. Progress is kept in `<folder>/checkpoint`. After a stop Spark
     repeats the unfinished batch under the same number, which `apply` must tolerate.
+
+    Each batch is first computed into a scratch table. That updates the stream's state exactly once,
+    whether `apply` reads the rows many times or not at all. A stateless stream whose rows are used
+    once needs no `precompute`.
     """
+    spark = updates.sparkSession
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            # State is saved only if the batch is computed in full, even when `apply` skips it.
-            rows.write.format("noop").mode("append").save()
+        if not precompute:
             apply(batch, rows)
+            return
+        with scratch_folder(spark) as scratch:
+            rows.write.parquet(f"{scratch}/batch")
+            apply(batch, spark.read.schema(rows.schema).parquet(f"{scratch}/batch"))
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -42,7 +54,7 @@ def run_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    with _state_on_disk(updates.sparkSession):
+    with _state_on_disk(spark):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -29,7 +29,7 @@ def test_upsert_table_applies_each_batch_once_across_snapshots(spark, out_dir):
     with stopped_before_finishing("changes"):
         table.upsert(4, frame(spark, schema, [(-1, 99)]))
 
-    assert Versions(spark, f"{out_dir}/snapshots").finished() == [2]
+    assert Versions(spark, f"{out_dir}/snapshots").finished == [2]
     assert_same_rows(table.read(), [(-1, 3), (0, 0), (1, 1), (2, 2), (3, 3)])
     assert_same_rows(table.read(before=2), [(-1, 1), (0, 0), (1, 1)])
 

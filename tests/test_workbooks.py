@@ -5,9 +5,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.workbooks import column_letters, render_sheets, save_workbooks
+from rxtally.sinks.xlsx import write_workbook
 from rxtally.sources.landing import read_files
 from rxtally.sources.workbooks import (
     BOOKING_EXPORT,
@@ -151,3 +153,29 @@ def test_a_failed_attempt_leaves_the_earlier_file_alone(tmp_path):
     with pytest.raises(OSError):
         folder.put("report", fail_midway)
     assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"report": b"whole"}
+
+
+def test_tasks_that_die_midway_leave_the_same_files_as_a_clean_run(spark, tmp_path, monkeypatch):
+    def die_at_first_attempt(fragments, is_huge, stream):
+        if TaskContext.get().attemptNumber() == 0:
+            stream.write(b"half")
+            (tmp_path / "died").touch()
+            raise OSError("stopped on purpose")
+        write_workbook(fragments, is_huge, stream)
+
+    def files_of(run: str) -> dict[str, bytes]:
+        rows = [("лист", position, position) for position in range(1, 8)]
+        assert write(spark, str(tmp_path / run), "n bigint", rows, rows_per_sheet=3).count() == 3
+        return {file.name: file.read_bytes() for file in (tmp_path / run / "workbooks").iterdir()}
+
+    clean = files_of("clean")
+    monkeypatch.setattr("rxtally.sinks.workbooks.write_workbook", die_at_first_attempt)
+    assert files_of("troubled") == clean and (tmp_path / "died").exists()
+
+
+def test_a_sheet_in_the_64_bit_zip_form_reads_back(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("rxtally.sinks.workbooks._PLAIN_ZIP_BYTES", 0)
+    write(spark, out_dir, "text string", [("лист", 1, "а")])
+    file = Path(out_dir, "workbooks/лист.xlsx")
+    assert zipfile.ZipFile(file).infolist()[-1].extract_version == zipfile.ZIP64_VERSION
+    assert read_cells(file.read_bytes())[2] == {"A": "а"}
