@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         with Versions(result.sparkSession, workbook).publish() as folder:
             write_as_workbook(result, folder, job.__name__)
     else:
-        result.show(show, truncate=False)
+        result.orderBy(result.columns).show(show, truncate=False)
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:

@@ -1,30 +1,24 @@
 """Expressions that fit data into files and sheets."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spare characters added to the longest text of a spreadsheet column.
 WIDTH_MARGIN = 5
 
-# What a file name cannot hold, with the character to percent-encode: a percent sign that looks like
-# an escape, the mark of a continuation file, the two that hide a file from Spark, and those
-# that some file system refuses.
-_UNFIT = {
-    r"%(?=\p{XDigit}{2})": "%",
-    r"~(?=\p{XDigit}+\z)": "~",
-    r"^\.": ".",
-    r"^_": "_",
-    **{re.escape(character): character for character in '\\/:*?"<>|'},
-}
+# Characters that some file system refuses.
+_REFUSED = '\\/:*?"<>|'
+
+# Characters that mislead only in some places: a percent sign that looks like an escape, the mark of
+# a continuation file, and the two that hide a file from Spark.
+_MISLEADING = {"%": r"%(?=\p{XDigit}{2})", "~": r"~(?=\p{XDigit}+\z)", ".": r"^\.", "_": "^_"}
 
 # File systems allow 255 bytes; the rest is left for the title of a report.
 _MAX_NAME_BYTES = 150
 _SHORTENED_LENGTH = 32
 
-# Nearly all names look like this and need no further look.
-_PLAIN = r"^[А-яЁёA-Za-z0-9 -]{1,75}\z"
+# Nearly every name is short and has no misleading character, which one cheap test can tell.
+_ORDINARY = r"^[^%~._\p{Cntrl}]{1,37}\z"
 
 
 def fitted_width(values: Column, header: str) -> Column:
@@ -34,14 +28,28 @@ def fitted_width(values: Column, header: str) -> Column:
 
 
 def file_safe(name: Column) -> Column:
-    """`name` made fit for a file or folder, such that distinct names stay apart.
+    """`name` made fit for a file or folder by percent-encoding, so distinct names stay apart.
 
     A name that is empty, too long or has control characters is cut short and gets a digest.
     """
     encoded = name
-    for pattern, character in _UNFIT.items():
-        encoded = F.regexp_replace(encoded, pattern, f"%{ord(character):02X}")
+    for character, place in _MISLEADING.items():
+        encoded = F.regexp_replace(encoded, place, _escape(character))
+    encoded = _without_refused(encoded)
     is_usable = F.octet_length(encoded).between(1, _MAX_NAME_BYTES) & ~name.rlike(r"\p{Cntrl}")
     readable = F.regexp_replace(name, r"[^\p{L}\p{N} ]", "-").substr(1, _SHORTENED_LENGTH)
-    digested = F.concat(readable, F.lit("~"), F.sha2(name, 256).substr(1, 16))
-    return F.when(name.rlike(_PLAIN), name).when(is_usable, encoded).otherwise(digested)
+    return (
+        F.when(name.rlike(_ORDINARY), _without_refused(name))
+        .when(is_usable, encoded)
+        .otherwise(F.concat(readable, F.lit("~"), F.sha2(name, 256).substr(1, 16)))
+    )
+
+
+def _without_refused(name: Column) -> Column:
+    for character in _REFUSED:
+        name = F.replace(name, F.lit(character), F.lit(_escape(character)))
+    return name
+
+
+def _escape(character: str) -> str:
+    return f"%{ord(character):02X}"

@@ -41,18 +41,6 @@ _CELL_MARKUP_BYTES = 80
 _ESCAPE_BYTES = 7
 _PLAIN_ZIP_BYTES = 2_000_000_000
 
-# Markup characters become entities. Characters that XML would reject or alter become `_xHHHH_`, and
-# so does the underscore of any text that looks like such an escape. Most texts need none of this.
-_ESCAPED_TEXT = r"""
-    CASE WHEN NOT $text RLIKE r'[&<>_\x00-\x1F\x{FFFE}\x{FFFF}]' THEN $text
-    ELSE array_join(transform(
-        split(regexp_replace($text, r'_(?=x\p{XDigit}{4})', '_x005F_'), ''),
-        c -> CASE WHEN c = '&' THEN '&amp;' WHEN c = '<' THEN '&lt;' WHEN c = '>' THEN '&gt;'
-                  WHEN c RLIKE r'[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]'
-                      THEN format_string('_x%04X_', ascii(c))
-                  ELSE c END), '')
-    END"""
-
 
 def column_letters(index: int) -> str:
     """A for 0, Z for 25, AA for 26."""
@@ -160,7 +148,9 @@ def _cell_body(field: StructField) -> str:
         return f"""'" s="{DATE_STYLE}"><v>' || datediff({value}, DATE '{SERIAL_EPOCH}') || '</v>'"""
     if isinstance(field.dataType, NumericType):
         return f"""'"><v>' || if(abs(double({value})) < double('inf'), {value}, NULL) || '</v>'"""
-    text = _ESCAPED_TEXT.replace("$text", f"string({value})")
+    text = f"string({value})"
+    for character in "&<>":
+        text = f"replace({text}, '{character}', '{escape(character)}')"
     return f"""'" t="inlineStr"><is><t>' || {text} || '</t></is>'"""
 
 
@@ -186,6 +176,6 @@ def _save_file(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     yield first.take([0])
 
 
-def _joined(texts: pa.Array) -> pa.Buffer:
+def _joined(texts: pa.Array) -> bytes:
     as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts)
-    return pc.binary_join(as_one_list, pa.scalar("", texts.type))[0].as_buffer()
+    return pc.binary_join(as_one_list, pa.scalar("", texts.type))[0].as_buffer().to_pybytes()

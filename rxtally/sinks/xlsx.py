@@ -1,7 +1,8 @@
 """The task-side half of writing workbooks: zipping rows that Spark has already rendered."""
 
+import re
 import zipfile
-from collections.abc import Buffer, Iterable
+from collections.abc import Iterable
 from typing import BinaryIO
 
 # The index of the cell style that shows a serial as yyyy-mm-dd.
@@ -49,8 +50,16 @@ _FIXED_PARTS = {
     ),
 }
 
+# What is written as `_xHHHH_`: the underscore of any text that looks like such an escape, then the
+# characters that XML would reject or alter. Three simple patterns scan much faster than one.
+_NEEDS_ESCAPE = (
+    re.compile(rb"_(?=x[0-9A-Fa-f]{4})"),
+    re.compile(rb"[\x00-\x08\x0b-\x1f]"),
+    re.compile(rb"\xef\xbf[\xbe\xbf]"),
+)
 
-def write_workbook(fragments: Iterable[Buffer], is_huge: bool, stream: BinaryIO) -> None:
+
+def write_workbook(fragments: Iterable[bytes], is_huge: bool, stream: BinaryIO) -> None:
     """Stream a sheet's XML into a workbook. The same fragments always give the same bytes.
 
     A sheet of over 2 GB needs the 64-bit zip format, which must be chosen before writing starts.
@@ -62,5 +71,11 @@ def write_workbook(fragments: Iterable[Buffer], is_huge: bool, stream: BinaryIO)
         with archive.open(_SHEET, "w", force_zip64=is_huge) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}" xml:space="preserve">'.encode())
             for fragment in fragments:
-                sheet.write(fragment)
+                sheet.write(_escaped(fragment))
             sheet.write(b"</sheetData></worksheet>")
+
+
+def _escaped(fragment: bytes) -> bytes:
+    for pattern in _NEEDS_ESCAPE:
+        fragment = pattern.sub(lambda match: b"_x%04X_" % ord(match[0].decode()), fragment)
+    return fragment

@@ -3,9 +3,11 @@
 A downloader puts the workbooks under `files/` and describes them in the Parquet table
 `download_log`: `file`, the path below `files/`; `file_id`, the download order; and whose export it
 is. A folder filled by hand needs no log. Its files are taken in path order, and registers lie at
-`<department>/<unit>.xlsx` or `<department>/<unit>/<any name>`.
+`<department>/<unit>.xlsx` or `<department>/<unit>/<any name>`, with any character that a path
+cannot hold percent-encoded. Spark does not see names that start with `_` or `.`.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -77,6 +79,11 @@ def _log_from_paths(spark: SparkSession, folder: str) -> DataFrame:
     depth = urlsplit(qualified(spark, folder), allow_fragments=False).path.count("/") + 1
     paths = (unquote(urlsplit(uri).path) for uri in read_files(spark, folder).inputFiles())
     names = sorted(path.split("/", depth)[depth] for path in paths)
-    listing = spark.createDataFrame(list(enumerate(names, 1)), "file_id bigint, file string")
-    owners = F.split(F.regexp_replace("file", r"(?i)\.xlsx$", ""), "/")
-    return listing.withColumns({"department": F.get(owners, 0), "unit": F.get(owners, 1)})
+    entries = [(file_id, name, *_owner_of(name)) for file_id, name in enumerate(names, 1)]
+    schema = "file_id bigint, file string, department string, unit string"
+    return spark.createDataFrame(entries, schema)
+
+
+def _owner_of(file: str) -> tuple[str | None, str | None]:
+    steps = [unquote(step) for step in re.sub(r"(?i)\.xlsx$", "", file).split("/")]
+    return (steps[0], steps[1]) if len(steps) > 1 else (None, None)

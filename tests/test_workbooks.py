@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.workbooks import column_letters, render_sheets, save_workbooks
 from rxtally.sinks.xlsx import write_workbook
-from rxtally.sources.landing import read_files
+from rxtally.sources.landing import read_files, read_landing
 from rxtally.sources.workbooks import (
     BOOKING_EXPORT,
     REGISTER_EXPORT,
@@ -91,6 +91,17 @@ def test_a_damaged_file_gives_a_reason_and_no_rows(spark):
     assert_same_rows(explained.select("file_id", "content"), enumerate(damaged, len(readable)))
 
 
+def test_a_folder_filled_by_hand_tells_whose_files_they_are(spark, tmp_path):
+    names = ["loose.xlsx", "Север/ОСП 1.XLSX", "Юг%2FВосток/100% + 1/реестр"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(name.encode())
+    owners = [(None, None), ("Север", "ОСП 1"), ("Юг/Восток", "100% + 1")]
+    expected = [(n + 1, name, *owners[n], name.encode()) for n, name in enumerate(names)]
+    landed = read_landing(spark, str(tmp_path))
+    assert_same_rows(landed.select("file_id", "file", "department", "unit", "content"), expected)
+
+
 def write(spark, folder, schema: str, rows, titles=("лист",), **options):
     table = frame(spark, f"title string, position bigint, {schema}", rows)
     headers = {name: name.upper() for name in table.columns[2:]}
