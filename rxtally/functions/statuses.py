@@ -31,8 +31,3 @@ def is_no_show(status: Column, day: Column, today: date, absent: str = ABSENT) -
 def is_valid(status: Column) -> Column:
     """Whether a mark vouches for a visit on its own, whatever the day."""
     return ~is_void(status) & (status != ABSENT)
-
-
-def is_active(status: Column, day: Column, today: date) -> Column:
-    """Whether a booking counts: it has a valid mark, or it is still to come."""
-    return ~is_void(status) & ~is_no_show(status, day, today)

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from rxtally.functions.indicator import unit_percent
 from rxtally.functions.names import card_number, insurance_number, loose_name
-from rxtally.functions.statuses import is_active
 from rxtally.models.classifier import score, train
 from rxtally.models.name_match import NAME_FEATURES, judged_pairs, with_name_features
-from rxtally.operators.bookings import PATIENT_DAY
+from rxtally.operators.bookings import PATIENT_DAY, active_bookings
 from rxtally.operators.frames import broadcast_if_small, stack, with_costly_columns
-from rxtally.operators.grouping import first_rows
+from rxtally.operators.grouping import READ_ORDER, first_rows
+from rxtally.operators.matching import flag_compliant
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.similarity import close_pairs
 from rxtally.rules import DEFAULT_RUN_DATE
@@ -71,32 +71,7 @@ def restate_by_person(feeds: Reconciliation, links: DataFrame) -> DataFrame:
     the booking that vouched for it is somebody else's. Where the links say nothing, the verdict by
     name stands, so every visit is counted.
     """
-    owners = links.select(_PAIR)
-    active_cards = _card_days(feeds).where(is_active(F.col("status"), F.col("day"), feeds.today))
-    diaries = (
-        owners.join(active_cards, "card", "left")
-        .groupBy("person")
-        .agg(F.collect_set("day").alias("own_days"))
-    )
-    vouchers = (
-        feeds.active.select(*PATIENT_DAY, _card_or_none().alias("card"))
-        .join(owners.toDF("card", "owner"), "card", "left")
-        .select(*PATIENT_DAY, "owner", F.lit(True).alias("by_name"))
-    )
-    # Visits without a number get a key of their own, so that they do not meet in one task.
-    person = F.coalesce(insurance_number("insurance_id"), F.concat_ws("/", "src_seq", "src_row"))
-    visits = (
-        feeds.finished_visits.join(vouchers, PATIENT_DAY, "left")
-        .groupBy(
-            person.alias("person"),
-            "day",
-            "unit",
-            F.isnotnull("by_name").alias("by_name"),
-            (F.col("owner") != insurance_number("insurance_id")).alias("is_anothers"),
-        )
-        .count()
-        .join(diaries, "person", "left")
-    )
+    visits = _visits_with_links(feeds, links.select(_PAIR))
     by_name = F.col("by_name")
     has_own_booking = F.array_contains("own_days", F.col("day")).eqNullSafe(True)
     by_person = has_own_booking | (by_name & ~F.col("is_anothers").eqNullSafe(True))
@@ -139,9 +114,41 @@ def _name() -> Column:
     return loose_name("patient_raw").alias("name")
 
 
-def _card_or_none() -> Column:
-    """The card, or a key of the booking's own that matches no card and crowds no task."""
-    return F.coalesce(card_number("patient_raw"), F.concat_ws("/", "src_seq", "src_row"))
+def _visits_with_links(feeds: Reconciliation, owners: DataFrame) -> DataFrame:
+    """A `count` of visits per person and day, with their verdict `by_name`.
+
+    `own_days` are the active days of the person's cards, and `is_anothers` tells whether the
+    booking matched by name is on a card of somebody else.
+    """
+    active_cards = active_bookings(_card_days(feeds), feeds.today)
+    diaries = (
+        owners.join(active_cards, "card", "left")
+        .groupBy("person")
+        .agg(F.collect_set("day").alias("own_days"))
+    )
+    vouchers = (
+        feeds.active.select(*PATIENT_DAY, _or_own_key(card_number("patient_raw")).alias("card"))
+        .join(owners.toDF("card", "owner"), "card", "left")
+        .drop("card")
+    )
+    person = insurance_number("insurance_id")
+    return (
+        flag_compliant(feeds.finished_visits, vouchers, "owner")
+        .groupBy(
+            _or_own_key(person).alias("person"),
+            "day",
+            "unit",
+            F.col("compliant").alias("by_name"),
+            (F.col("owner") != person).alias("is_anothers"),
+        )
+        .count()
+        .join(diaries, "person", "left")
+    )
+
+
+def _or_own_key(number: Column) -> Column:
+    """Rows without a number get keys that match nothing and, unlike nulls, crowd no task."""
+    return F.coalesce(number, F.concat_ws("/", *READ_ORDER))
 
 
 def _card_days(feeds: Reconciliation) -> DataFrame:

@@ -22,6 +22,11 @@ def names_a_booking() -> Column:
     return reduce(and_, map(F.isnotnull, BOOKING_KEY))
 
 
+def rejected_corrections(corrections: DataFrame) -> DataFrame:
+    """The corrections that cannot be applied, with the `reason`."""
+    return corrections.where(~names_a_booking()).withColumn("reason", F.lit("no_booking_named"))
+
+
 def winning_change(*details: str) -> Column:
     """Aggregate: the precedence and `details` of the correction that wins."""
     return F.max(F.struct(*PRECEDENCE, *details))

@@ -13,6 +13,7 @@ from rxtally.operators.corrections import (
     as_correctable,
     merge_corrections,
     names_a_booking,
+    rejected_corrections,
 )
 from rxtally.operators.frames import stack
 from rxtally.operators.grouping import READ_ORDER, first_rows
@@ -37,8 +38,7 @@ def upsert_corrections(booking_rows: DataFrame, corrections: DataFrame, out_dir:
     if versions.current() is None:
         with versions.publish() as folder:
             exported.write.parquet(folder)
-    rejected = corrections.where(~names_a_booking()).withColumn("reason", F.lit("no_booking_named"))
-    store(rejected, out_dir, "quarantine/corrections")
+    store(rejected_corrections(corrections), out_dir, "quarantine/corrections")
     stored = spark.read.schema(exported.schema).parquet(versions.current())
     with versions.publish() as folder:
         merge_corrections(stored, corrections).write.parquet(folder)

@@ -27,6 +27,16 @@ def newest(*keys: str) -> Merge:
     return merge
 
 
+def summed(*keys: str) -> Merge:
+    """The merge in which a batch adds its counts to those stored under the same keys."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        counts = rows.drop(*keys, "batch").columns
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+    return merge
+
+
 class UpsertTable:
     """A table that takes numbered batches of changes, each exactly once and all or nothing.
 
@@ -40,12 +50,12 @@ class UpsertTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType | str,
+        schema: str,
         merge: Merge | None = None,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ) -> None:
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.merge = merge
         self.batches_per_snapshot = batches_per_snapshot
         self._changes = Versions(spark, f"{folder}/changes")

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from rxtally.functions.dates import hour_start, is_off_schedule
 from rxtally.operators.bookings import PATIENT_DAY, first_bookings, usable_bookings
-from rxtally.operators.corrections import BOOKING_KEY, PRECEDENCE, names_a_booking, winning_change
+from rxtally.operators.corrections import (
+    BOOKING_KEY,
+    PRECEDENCE,
+    names_a_booking,
+    rejected_corrections,
+)
 from rxtally.operators.grouping import READ_ORDER
 from rxtally.rules import VOID_STATUSES
-from rxtally.sinks.upserts import UpsertTable, newest
 from rxtally.sources.tables import BOOKING_CORRECTIONS, BOOKING_ROWS
 from rxtally.storage import output_folder
+from rxtally.streaming import tables
 from rxtally.streaming.runner import first_arrivals, run_stream
 
 
@@ -18,9 +23,7 @@ def keep_first_bookings(rows: DataFrame, folder: str, every: str | None = None)
     """Maintain `<folder>/first_bookings`: each patient's first row of a day, and rows `seen`."""
     bookings = usable_bookings(rows).select(*PATIENT_DAY, *READ_ORDER, "cabinet", "status")
     updates = first_bookings(bookings, seen=F.count("*"))
-    table = UpsertTable(
-        rows.sparkSession, f"{folder}/first_bookings", updates.schema, newest(*PATIENT_DAY)
-    )
+    table = tables.FIRST_BOOKINGS.open(rows.sparkSession, folder)
     run_stream(updates, table.upsert, folder, every)
     return table.read()
 
@@ -34,14 +37,13 @@ def keep_latest_statuses(
     """
     spark = corrections.sparkSession
     fresh = first_arrivals(corrections, [*PRECEDENCE, "site", *BOOKING_KEY, "status"])
-    schema = _latest_statuses(fresh.withColumn("changes", F.lit(1))).schema
-    statuses = UpsertTable(spark, f"{folder}/latest_statuses", schema, _latest_statuses)
-    quarantine = UpsertTable(spark, f"{folder}/quarantine/corrections", fresh.schema)
+    statuses = tables.LATEST_STATUSES.open(spark, folder)
+    quarantine = tables.REJECTED_CORRECTIONS.open(spark, folder)
 
     def apply(batch: int, rows: DataFrame) -> None:
-        quarantine.upsert(batch, rows.where(~names_a_booking()))
+        quarantine.upsert(batch, rejected_corrections(rows))
         accepted = rows.where(names_a_booking()).withColumn("changes", F.lit(1))
-        statuses.upsert(batch, _latest_statuses(accepted))
+        statuses.upsert(batch, statuses.merge(accepted))
 
     run_stream(fresh, apply, folder, every)
     return statuses.read()
@@ -58,10 +60,8 @@ def keep_hourly_load(rows: DataFrame, folder: str, every: str | None = None) ->
     fresh = first_arrivals(scheduled, ["cabinet", "patient", "slot_ts"]).select(
         "cabinet", hour_start(F.col("slot_ts")).alias("hour_start"), F.lit(1).alias("bookings")
     )
-    table = UpsertTable(
-        rows.sparkSession, f"{folder}/hourly_load", _sum_hours(fresh).schema, _sum_hours
-    )
-    run_stream(fresh, lambda batch, new: table.upsert(batch, _sum_hours(new)), folder, every)
+    table = tables.HOURLY_LOAD.open(rows.sparkSession, folder)
+    run_stream(fresh, lambda batch, new: table.upsert(batch, table.merge(new)), folder, every)
     return table.read()
 
 
@@ -87,15 +87,3 @@ def stream_cabinet_hourly_load(
     """Track each cabinet's scheduled load per hour of slot time as bookings arrive."""
     folder = output_folder(spark, out_dir, "stream_cabinet_hourly_load")
     return keep_hourly_load(BOOKING_ROWS.stream(spark, data_dir), folder, every)
-
-
-def _latest_statuses(rows: DataFrame) -> DataFrame:
-    winner = winning_change("status")
-    return rows.groupBy(BOOKING_KEY).agg(
-        *(winner[name].alias(name) for name in ("status", *PRECEDENCE)),
-        F.sum("changes").alias("changes"),
-    )
-
-
-def _sum_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("cabinet", "hour_start").agg(F.sum("bookings").alias("bookings"))

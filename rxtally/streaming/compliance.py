@@ -16,15 +16,12 @@ from rxtally.operators.prescriptions import finished, usable_lines
 from rxtally.operators.summaries import add_up_counts, with_unit_percent
 from rxtally.plans.upkeep.ledger import ComplianceLedger, as_evidence
 from rxtally.rules import ABSENT, DEFAULT_RUN_DATE
-from rxtally.sinks.upserts import UpsertTable, newest
 from rxtally.sinks.versions import Versions
 from rxtally.sources.tables import BOOKING_CORRECTIONS, BOOKING_ROWS, REGISTER_ROWS
 from rxtally.storage import output_folder
+from rxtally.streaming import tables
 from rxtally.streaming.runner import run_stream
 
-_ALERT_KEY = [*PATIENT_DAY, "cabinet", "department"]
-_ITEM_KEY = ["department", *PATIENT_DAY]
-
 
 def keep_weekly_summary(
     booking_rows: DataFrame,
@@ -83,9 +80,7 @@ def keep_attendance_alerts(
         F.collect_set("mark").alias("marks"), F.collect_set("department").alias("departments")
     )
     updates = days.where((F.size("marks") > 0) & (F.size("departments") > 0))
-    table = UpsertTable(
-        booking_rows.sparkSession, f"{folder}/alerts", _alerts(updates).schema, newest(*_ALERT_KEY)
-    )
+    table = tables.ALERTS.open(booking_rows.sparkSession, folder)
 
     def apply(batch: int, changed_days: DataFrame) -> None:
         stored = table.read(before=batch, keys=changed_days.select(PATIENT_DAY))
@@ -109,23 +104,20 @@ def keep_worklist(
     """
     spark = booking_rows.sparkSession
     bookings = active_bookings(usable_bookings(stack(booking_rows, corrections)), today)
-    lines = usable_lines(register_rows).select(*_ITEM_KEY, "landed_at")
+    lines = usable_lines(register_rows).select(*tables.ITEM_KEY, "landed_at")
     updates = (
         stack(lines, bookings.select(PATIENT_DAY))
-        .groupBy(_ITEM_KEY)
+        .groupBy(tables.ITEM_KEY)
         .agg(F.count("*").alias("line_count"), F.min("landed_at").alias("opened_at"))
     )
-    items = UpsertTable(spark, f"{folder}/open_items", updates.schema, _still_open)
-    booked = UpsertTable(
-        spark, f"{folder}/booked_days", updates.select(PATIENT_DAY).schema, newest(*PATIENT_DAY)
-    )
+    items, booked = tables.OPEN_ITEMS.open(spark, folder), tables.BOOKED_DAYS.open(spark, folder)
 
     def apply(batch: int, changed: DataFrame) -> None:
         marked = changed.where(F.isnull("department")).select(PATIENT_DAY)
         prescribed = changed.where(F.isnotnull("department"))
         booked.upsert(batch, marked)
         covered = booked.read(keys=prescribed.select(PATIENT_DAY))
-        closed = items.read(before=batch, keys=marked).select(_ITEM_KEY)
+        closed = items.read(before=batch, keys=marked).select(tables.ITEM_KEY)
         items.upsert(batch, stack(closed, prescribed.join(covered, PATIENT_DAY, "left_anti")))
 
     run_stream(updates, apply, folder, every)
@@ -178,8 +170,3 @@ def _alerts(days: DataFrame) -> DataFrame:
         .agg(F.first("departments").alias("departments"), F.min("slot_ts").alias("slot_ts"))
         .select(*PATIENT_DAY, "cabinet", F.explode("departments").alias("department"), "slot_ts")
     )
-
-
-def _still_open(items: DataFrame) -> DataFrame:
-    """A row that holds only its key removes the item."""
-    return newest(*_ITEM_KEY)(items).where(F.isnotnull("line_count"))

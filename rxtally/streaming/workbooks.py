@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.operators.frames import broadcast_if_small, spread_if_narrow
-from rxtally.sinks.upserts import UpsertTable, newest
 from rxtally.sources.manifest import UNIT_KEY
 from rxtally.sources.tables import REGISTER_WORKBOOKS
 from rxtally.sources.workbooks import (
@@ -16,15 +15,9 @@ from rxtally.sources.workbooks import (
     with_digest,
 )
 from rxtally.storage import output_folder
+from rxtally.streaming import tables
 from rxtally.streaming.runner import run_stream
 
-_COPY_KEY = [*UNIT_KEY, "digest"]
-_LOADED_SCHEMA = "department string, unit string, digest string, file_id bigint"
-_ACCOUNT_SCHEMA = (
-    "department string, unit string, file_count bigint, broken_files bigint, repeat_files bigint, "
-    "line_count bigint"
-)
-
 
 def keep_loading_registers(files: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Append the lines of each distinct workbook to `<folder>/lines`; return the units' account.
@@ -34,19 +27,16 @@ def keep_loading_registers(files: DataFrame, folder: str, every: str | None = No
     """
     spark = files.sparkSession
     decoded = decode_workbooks(with_digest(spread_if_narrow(files, "file_id")), REGISTER_EXPORT)
-    lines = UpsertTable(spark, f"{folder}/lines", data_rows(decoded).drop("digest").schema)
-    quarantine = UpsertTable(
-        spark, f"{folder}/quarantine/register_files", rejected_files(decoded).schema
-    )
-    loaded = UpsertTable(spark, f"{folder}/loaded_files", _LOADED_SCHEMA, newest(*_COPY_KEY))
-    account = UpsertTable(spark, f"{folder}/account", _ACCOUNT_SCHEMA, _sum_account)
+    lines, loaded = tables.LOADED_LINES.open(spark, folder), tables.LOADED_FILES.open(spark, folder)
+    quarantine = tables.REJECTED_FILES.open(spark, folder)
+    account = tables.UNIT_ACCOUNT.open(spark, folder)
 
     def apply(batch: int, records: DataFrame) -> None:
         outcomes = file_outcomes(records)
         readable = outcomes.where(F.isnull("error"))
-        first_copies = readable.groupBy(_COPY_KEY).agg(F.min("file_id").alias("file_id"))
-        known = loaded.read(before=batch, keys=first_copies.select(_COPY_KEY))
-        loaded.upsert(batch, first_copies.join(known, _COPY_KEY, "left_anti"))
+        first_copies = readable.groupBy(tables.COPY_KEY).agg(F.min("file_id").alias("file_id"))
+        known = loaded.read(before=batch, keys=first_copies.select(tables.COPY_KEY))
+        loaded.upsert(batch, first_copies.join(known, tables.COPY_KEY, "left_anti"))
         is_new = F.lit(True).alias("is_new")
         new_files = broadcast_if_small(loaded.changes(batch).select("file_id", is_new))
         lines.upsert(batch, data_rows(records).join(new_files, "file_id", "left_semi"))
@@ -72,8 +62,3 @@ def _account_of(outcomes: DataFrame) -> DataFrame:
         F.count_if(F.isnull("error") & F.isnull("is_new")).alias("repeat_files"),
         F.sum(F.when(F.col("is_new"), F.col("data_rows")).otherwise(0)).alias("line_count"),
     )
-
-
-def _sum_account(batches: DataFrame) -> DataFrame:
-    counts = batches.drop(*UNIT_KEY, "batch").columns
-    return batches.groupBy(UNIT_KEY).agg(*(F.sum(name).alias(name) for name in counts))

@@ -1,12 +1,15 @@
 """Streams give the batch result however rows are cut into batches, and across stops."""
 
+import os
 import random
+import time
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from rxtally.catalog import catalog
+from rxtally.streaming import tables
 from rxtally.streaming.workbooks import stream_workbook_ingest
 from tests.support.faults import stopped_before_finishing
 from tests.support.messy import messy_tables
@@ -34,12 +37,12 @@ ACCOUNT = """
 
 def run_in_three_deliveries(spark, name: str, last_table: str, inbox: Path, out_dir: str):
     """Deliver the messy tables in shuffled thirds, and stop the stream during the second."""
-    tables, job = messy_tables(), catalog()[name]
-    for rows in tables.values():
+    inputs, job = messy_tables(), catalog()[name]
+    for rows in inputs.values():
         random.Random(name).shuffle(rows)
 
     def deliver(third: int):
-        for table, rows in tables.items():
+        for table, rows in inputs.items():
             add_file(inbox, table, rows[third::3])
         return job(spark, str(inbox), out_dir=out_dir)
 
@@ -49,10 +52,6 @@ def run_in_three_deliveries(spark, name: str, last_table: str, inbox: Path, out_
     return deliver(2)
 
 
-def all_batches(spark, folder: str):
-    return spark.read.parquet(f"{folder}/changes/v*[0-9]")
-
-
 @pytest.mark.parametrize("name", LAST_TABLE)
 def test_stream_equals_batch(spark, messy, tmp_path, out_dir, name):
     result = run_in_three_deliveries(spark, name, LAST_TABLE[name], tmp_path / "inbox", out_dir)
@@ -67,8 +66,8 @@ def test_workbooks_are_loaded_exactly_once(spark, messy, tmp_path, out_dir):
     assert_same_rows(account, expected)
     _, broken, repeats, lines = (sum(column) for column in list(zip(*expected))[2:])
     assert broken and repeats
-    assert all_batches(spark, f"{out_dir}/lines").count() == lines
-    assert all_batches(spark, f"{out_dir}/quarantine/register_files").count() == broken
+    assert tables.LOADED_LINES.open(spark, out_dir).read().count() == lines
+    assert tables.REJECTED_FILES.open(spark, out_dir).read().count() == broken
 
 
 def test_workbook_account_of_a_whole_night(spark, hospital):
@@ -82,24 +81,36 @@ def test_rejected_corrections_are_quarantined_once(spark, messy, out_dir):
         """SELECT DISTINCT correction_id FROM booking_corrections
            WHERE cabinet IS NULL OR patient_raw IS NULL OR slot_raw IS NULL"""
     )
-    quarantine = all_batches(spark, f"{out_dir}/quarantine/corrections")
+    quarantine = tables.REJECTED_CORRECTIONS.open(spark, out_dir).read()
     assert_same_rows(quarantine.select("correction_id"), expected)
 
 
 def test_an_alert_is_stored_once_however_often_its_rows_come(spark, tmp_path, out_dir):
     # The patient is made up.
-    for src_seq, time in enumerate(["9:00", "10:00"]):
-        mark = [("101", "1 Аа Бб Вв", f"26.03.2024 {time}", "Неявка")]
+    for src_seq, hour in enumerate(["9:00", "10:00"]):
+        mark = [("101", "1 Аа Бб Вв", f"26.03.2024 {hour}", "Неявка")]
         marks = in_read_order("cabinet patient_raw slot_raw status", mark, src_seq=src_seq)
         line = [("Аа Бб Вв", "26.03.2024")]
         lines = in_read_order("patient_raw issued_raw", line, src_seq=src_seq)
         add_file(tmp_path, "booking_rows", marks)
         add_file(tmp_path, "register_rows", lines)
         catalog()["stream_unmarked_attendance"](spark, str(tmp_path), out_dir=out_dir)
-    assert all_batches(spark, f"{out_dir}/alerts").count() == 1
+    alerts = tables.ALERTS.open(spark, out_dir)
+    assert [alerts.changes(batch).count() for batch in alerts.batches()] == [1, 0]
 
 
 @pytest.mark.parametrize("name", ["stream_unit_compliance", "stream_unmarked_attendance"])
 def test_a_restart_on_a_later_day_takes_in_the_days_finished_since(spark, messy, out_dir, name):
     catalog()[name](spark, messy, date(2024, 3, 26), out_dir)
     assert_same_rows(catalog()[name](spark, messy, out_dir=out_dir), Checker(messy).result(name))
+
+
+def test_a_file_with_an_old_timestamp_is_still_read(spark, tmp_path, out_dir):
+    rows, job = messy_tables()["booking_rows"], catalog()["stream_first_bookings"]
+    add_file(tmp_path, "booking_rows", rows[::2])
+    job(spark, str(tmp_path), out_dir)
+    add_file(tmp_path, "booking_rows", rows[1::2])
+    a_month_ago = time.time() - 30 * 86400
+    os.utime(tmp_path / "booking_rows.parquet/part-1.parquet", (a_month_ago, a_month_ago))
+    expected = job(spark, str(tmp_path))
+    assert_same_rows(job(spark, str(tmp_path), out_dir), expected)
