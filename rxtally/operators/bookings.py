@@ -25,7 +25,7 @@ def drop_subtotal_rows(rows: DataFrame, markers: Sequence[str] = SUBTOTAL_MARKER
 def parse_bookings(rows: DataFrame) -> DataFrame:
     """Add `patient`, `slot_ts` and `day`, each null where the text does not give one."""
     parsed = with_costly_columns(
-        rows, patient=booking_patient("patient_raw"), slot_ts=parse_timestamp("slot_raw")
+        rows, slot_ts=parse_timestamp("slot_raw"), patient=booking_patient("patient_raw")
     )
     return parsed.withColumn("day", F.col("slot_ts").cast("date"))
 

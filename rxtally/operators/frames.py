@@ -56,11 +56,13 @@ def spread_if_narrow(scan: DataFrame, key: str) -> DataFrame:
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns so that each is evaluated once per row.
+    """Add columns so that each is evaluated at most once per row.
 
     Spark pushes a filter below a projection by copying the projected expression into it, so a
-    parsed date would be parsed again for every condition on it. Passing the values through a
-    one-element generator keeps those filters above; filters on other columns still reach the scan.
+    parsed date would be parsed again for every condition on it. Passing a value through a
+    one-element generator keeps its filters above it. Filters on other columns still move down, so
+    a row that fails on an earlier column never pays for a later one.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return rows

@@ -17,7 +17,7 @@ VISIT_KEY = ["patient", "day", "department", "issued_raw"]
 def parse_lines(rows: DataFrame) -> DataFrame:
     """Add `patient` and `day`, each null where the text does not give one."""
     return with_costly_columns(
-        rows, patient=register_patient("patient_raw"), day=parse_day("issued_raw")
+        rows, day=parse_day("issued_raw"), patient=register_patient("patient_raw")
     )
 
 

@@ -57,9 +57,7 @@ class ComplianceLedger:
         # Files hold narrow ranges of days, so that a later recount skips the others.
         by_day = _first_evidence(evidence).repartitionByRange("day", "patient")
         self.evidence.upsert(batch, by_day.sortWithinPartitions("day"))
-        # One value per calendar day, however large the batch.
-        days = [row.day for row in self.evidence.changes(batch).select("day").distinct().collect()]
-        touched = self.evidence.read().where(F.col("day").isin(days))
+        touched = self.evidence.read().where(_is_day_of(self.evidence.changes(batch)))
         is_booking = F.isnull("department")
         marks = touched.where(is_booking).select(*PATIENT_DAY, F.col("is_valid").alias("compliant"))
         verdicts = touched.where(~is_booking).join(marks, PATIENT_DAY, "left")
@@ -115,5 +113,12 @@ def _first_evidence(evidence: DataFrame) -> DataFrame:
     return first_rows(evidence, VISIT_KEY)
 
 
+def _is_day_of(rows: DataFrame) -> Column:
+    """A filter that reaches the scan. It lists calendar days, so it is short for any batch."""
+    # The days travel as text, because Spark cannot take a Python date before the year 1000.
+    days = rows.select("day").distinct().select(F.col("day").cast("string")).collect()
+    return F.col("day").isin([F.lit(text).cast("date") for (text,) in days])
+
+
 def _cutoff_of(batch: int) -> Column:
     return F.to_timestamp_ntz(F.lit(f"{batch:014d}"), F.lit("yyyyMMddHHmmss"))

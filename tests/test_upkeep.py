@@ -15,7 +15,14 @@ from rxtally.sinks.upserts import UpsertTable, newest
 from rxtally.sinks.versions import Versions
 from rxtally.sources.tables import BOOKING_CORRECTIONS, BOOKING_ROWS, REGISTER_ROWS
 from tests.support.faults import data_files, stopped_before_finishing
-from tests.support.tables import Checker, assert_same_rows, frame, rows_of
+from tests.support.tables import (
+    Checker,
+    assert_same_rows,
+    frame,
+    in_read_order,
+    rows_of,
+    write_tables,
+)
 from tests.support.workbooks import with_decoded_workbooks
 
 
@@ -161,3 +168,10 @@ def test_ledger_survives_a_stop_and_recounts_only_touched_days(spark, messy, out
     assert counts.counts.changes(20250101000000).agg(F.min("day")).first()[0] >= date(2024, 3, 19)
     expected = Checker(messy).result("incremental_unit_day_counts")
     assert_same_rows(finished(counts.counts.read(), DEFAULT_RUN_DATE), expected)
+
+
+def test_ledger_takes_any_mistyped_year(spark, tmp_path):
+    # The patient is made up.
+    lines = in_read_order("patient_raw issued_raw", [("Аа Бб Вв", "05.03.0224")])
+    counts = ledger.incremental_unit_day_counts(spark, write_tables(tmp_path, register_rows=lines))
+    assert_same_rows(counts, [("ОСП 1", date(224, 3, 5), 1, 0)])
