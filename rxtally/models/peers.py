@@ -97,8 +97,8 @@ def _assign(profiles: DataFrame, groups: int) -> DataFrame:
     )
 
     def run(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        means = KMeans(k=groups, seed=seed, initMode=_STARTS[seed], tol=1e-12, maxIter=300)
-        model = means.setPredictionCol("peer_group").fit(points)
+        means = KMeans(k=groups, tol=1e-12, maxIter=300, predictionCol="peer_group")
+        model = means.setParams(seed=seed, initMode=_STARTS[seed], initSteps=groups).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         # Rounding keeps the order in which tasks finish from deciding between equal results.
         return (groups - used, float(f"{model.summary.trainingCost:.9g}")), model

@@ -207,6 +207,15 @@ def test_peer_groups_are_a_settled_clustering(spark, data_dir):
     assert_same_rows(again, result["peer_group"].items())
 
 
+@pytest.mark.parametrize("profiles", [1, 5])
+def test_rare_profiles_get_their_own_groups_among_many_equal_ones(spark, profiles):
+    habits = [*range(profiles), *[0] * 200]
+    lines = [(str(doctor), str(drug)) for doctor, drug in enumerate(habits)]
+    grouped = peers.group_doctors(frame(spark, "doctor string, drug string", lines), min_lines=1)
+    expected = [(group, 0.0) for group in range(profiles)]
+    assert_same_rows(grouped.select("peer_group", "distance").distinct(), expected)
+
+
 def made_up_town(pick: random.Random) -> tuple[dict, dict[str, str]]:
     """Tables about invented people, and the true owner of each card.
 
