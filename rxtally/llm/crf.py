@@ -16,6 +16,7 @@ from rxtally.llm.arrays import portions, reduce_rows
 
 _SCORE_LIMIT = 30.0
 _TOKENS_PER_STEP = 20_000
+_TOKENS_PER_PASS = 250_000
 _LEARNING_RATE = 0.7
 
 
@@ -35,7 +36,7 @@ class ChainCRF:
         model = cls(np.zeros(size), np.log((tags.sum() + 0.01) / (len(tags) + 100)))
         gradient, squares = np.zeros(size), np.full(size, 0.1)
         shared_squares = np.full(2, 100.0)
-        for tokens, local in [*_steps(bounds)] * epochs:
+        for tokens, local in [*_steps(bounds, _TOKENS_PER_STEP)] * epochs:
             used, truth = features[:, tokens], tags[tokens]
             inside, with_next = model.marginals(used, local)
             spaced = np.insert(truth, local, False)
@@ -65,18 +66,16 @@ class ChainCRF:
         total = 1 + forward + following + both
         return ((forward + both) / total)[odds > 0], (both / total)[odds > 0]
 
-    def expected_inside(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The expected number of inside tokens of each text."""
-        sums = (
-            reduce_rows(np.add, self.marginals(features[:, tokens], local)[0], local)
-            for tokens, local in _steps(bounds)
-        )
-        return np.concatenate([np.zeros(0), *sums])
+    def inside(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The first of the `marginals`, for any number of texts in bounded memory."""
+        steps = _steps(bounds, _TOKENS_PER_PASS)
+        parts = (self.marginals(features[:, tokens], local)[0] for tokens, local in steps)
+        return np.concatenate([np.zeros(0), *parts])
 
 
-def _steps(bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def _steps(bounds: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
     """A few whole texts at a time: their tokens, and their bounds among those."""
-    for texts in portions(np.diff(bounds), _TOKENS_PER_STEP):
+    for texts in portions(np.diff(bounds), size):
         local = bounds[texts.start : texts.stop + 1]
         yield slice(local[0], local[-1]), local - local[0]
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import as_structs, lists_by_owner, reduce_rows, starts_run
+from rxtally.llm.arrays import as_structs, lists_by_owner, reduce_rows
 from rxtally.llm.columns import map_texts, with_fields
 from rxtally.llm.crf import ChainCRF
 from rxtally.llm.sampling import training_sample
@@ -29,9 +29,9 @@ _SCORES = (
 # A word's features: its first so many bytes, and the whole word.
 _PREFIXES = (3, 4, 5, 6, 7, 8, None)
 _FEATURE_BITS = 18
-_EPOCHS = 4
-# A cue multiplies the odds of a toxic label by about this much, and one feature in so many is one.
-_CUE_ODDS, _FEATURES_PER_CUE = 50, 2000
+_EPOCHS = 3
+# A cue multiplies the odds of a toxic label by about this much.
+_CUE_ODDS = 50
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,9 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The columns of `score_toxicity` for some texts."""
         words = Words(texts, NOT_ALPHANUMERIC)
-        inside, _ = self.tagger.marginals(_features(words), words.bounds)
+        inside = self.tagger.inside(_features(words), words.bounds)
         expected = reduce_rows(np.add, inside, words.bounds)
-        score = _sigmoid(_evidence(expected, words.counts()) @ self.calibration)
+        score = _sigmoid(_evidence(inside, words.bounds) @ self.calibration)
         score[words.counts() == 0] = 0
         first, end = words.runs(inside >= 0.5)
         start, stop = words.character_spans(first, end)
@@ -74,24 +74,14 @@ def fit_toxicity(
     known = labels.select(columns).where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
     classes = [known.where(F.col("toxic") == label) for label in (0, 1)]
     sample = training_sample(docs.select("doc_id", "text"), classes, sample_rows, sample_bytes)
-    sample = _without_near_copies(sample)
-    words = Words(sample["text"].combine_chunks(), NOT_ALPHANUMERIC)
-    is_toxic = sample["toxic"].to_numpy() == 1
-    tags = _tags_from_cues(words, is_toxic)
-    if "spans" in sample.column_names:
-        _apply_annotations(tags, words, sample["spans"].to_pylist())
-    features = _features(words)
-    tagger = ChainCRF.fit(features, words.bounds, tags, len(_PREFIXES) << _FEATURE_BITS, _EPOCHS)
-    toxic_share = known.agg(F.avg("toxic")).first()[0] or 0.0
-    evidence = _evidence(tagger.expected_inside(features, words.bounds), words.counts())
-    return ToxicityModel(tagger, _calibrate(evidence, is_toxic, toxic_share))
+    return _fit(_without_near_copies(sample), known.agg(F.avg("toxic")).first()[0] or 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Tag every word of each whole `text`, without a shuffle. Adds:
 
     - `toxic_words`, the expected number of toxic words: the sum of the marginals;
-    - `score` from 0 to 1, from that number and the length, and `predicted`, 1 from a score of 0.5;
+    - `score` from 0 to 1, from the marginals and the length, and `predicted`, 1 from a score of 0.5;
     - `spans`, the code point ranges of the runs of words that are more likely toxic than not.
 
     A text without words, null included, scores 0. Repeated rows get equal results. Other columns
@@ -100,6 +90,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, map_texts(model.score, "text", _SCORES))
 
 
+def _fit(sample: pa.Table, toxic_share: float) -> ToxicityModel:
+    words = Words(sample["text"].combine_chunks(), NOT_ALPHANUMERIC)
+    is_toxic = sample["toxic"].to_numpy() == 1
+    tags = _tags_from_cues(words, is_toxic)
+    if "spans" in sample.column_names:
+        _apply_annotations(tags, words, sample["spans"].to_pylist())
+    features = _features(words)
+    tagger = ChainCRF.fit(features, words.bounds, tags, len(_PREFIXES) << _FEATURE_BITS, _EPOCHS)
+    evidence = _evidence(tagger.inside(features, words.bounds), words.bounds)
+    return ToxicityModel(tagger, _calibrate(evidence, is_toxic, toxic_share))
+
+
 def _features(words: Words) -> np.ndarray:
     features = np.empty((len(_PREFIXES), len(words)), np.int32)
     for kind, prefix in enumerate(_PREFIXES):
@@ -119,18 +121,21 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
 
 
 def _tags_from_cues(words: Words, is_toxic: np.ndarray) -> np.ndarray:
+    """A feature is a cue if that is likelier than chance by more than the number of features."""
     owners = words.owners()
     in_toxic_text = is_toxic[owners]
-    chance = (in_toxic_text.sum() + 1) / (len(words) + 2)
+    _, once_per_text = np.unique(words.hashes() ^ owners.astype(np.uint64), return_index=True)
+    is_hit = in_toxic_text[once_per_text]
+    chance = (is_hit.sum() + 1) / (len(is_hit) + 2)
     if_cue = _CUE_ODDS * chance / (_CUE_ODDS * chance + 1 - chance)
-    weight = np.log(np.where(in_toxic_text, if_cue / chance, (1 - if_cue) / (1 - chance)))
+    weights = np.log(np.where(is_hit, if_cue / chance, (1 - if_cue) / (1 - chance)))
     has_cue = np.zeros(len(words), bool)
     for prefix in _PREFIXES:
         feature = pa.array(words.hashes(prefix)).dictionary_encode().indices.to_numpy()
-        order = np.sort(feature.astype(np.int64) << 32 | np.arange(len(words))) & 0xFFFFFFFF
-        once_per_text = order[starts_run(feature[order], owners[order])]
-        log_ratio = np.bincount(feature[once_per_text], weight[once_per_text])
-        has_cue |= (log_ratio > np.log(_FEATURES_PER_CUE))[feature]
+        log_ratio = np.bincount(feature[once_per_text], weights)
+        # A harmless word may begin like an insult, so its own record overrules a shorter cue.
+        has_cue &= (log_ratio > 0)[feature]
+        has_cue |= (log_ratio > np.log1p(len(log_ratio)))[feature]
     return has_cue & in_toxic_text
 
 
@@ -143,9 +148,13 @@ def _apply_annotations(tags: np.ndarray, words: Words, annotations: list[list[di
                 tags[text] |= (starts[text] < span["end"]) & (ends[text] > span["start"])
 
 
-def _evidence(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A constant, then how many words are toxic and how long the text is, both on a log scale."""
-    return np.column_stack([np.ones(len(lengths)), np.log(expected + 0.1), np.log1p(lengths / 300)])
+def _evidence(inside: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text: a constant, then its sum of squared marginals and its length, on a log scale.
+
+    Squaring keeps the faint suspicion against every word of a long text from adding up.
+    """
+    toxic, lengths = reduce_rows(np.add, inside**2, bounds), np.diff(bounds)
+    return np.column_stack([np.ones(len(lengths)), np.log(toxic + 0.1), np.log1p(lengths / 300)])
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
