@@ -24,8 +24,12 @@ from rxtally.llm.columns import text_portions, with_fields
 # one that holds most of its code points, the earlier one on a tie.
 RULES = ("first", "last", "majority")
 
-# How byte-level vocabularies of the GPT-2 family cut a text before merging.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level vocabularies of the GPT-2 family cut a text before merging. Runs of white space are
+# matched in strides, because the matcher's stack cannot hold a step for each of a million spaces.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{256})*\s{1,256}(?!\S)|\s+"
+)
 
 _COUNTS = (
     "n_tokens bigint, n_unattributed bigint, section_tokens array<struct<"
