@@ -8,7 +8,7 @@ from itertools import count
 
 from pyspark.sql import SparkSession
 
-from rxtally.storage import child_names, exists, write_marker
+from rxtally.storage import child_names, exists, removed_on_failure, write_marker
 
 
 class Versions:
@@ -40,8 +40,9 @@ class Versions:
 
     @contextmanager
     def publish(self) -> Iterator[str]:
-        """An unused folder, which becomes the current version if the block ends without error."""
+        """An unused folder, which becomes the current version. A failed block leaves nothing."""
         later = count(max(self.finished, default=0) + 1)
         number = next(number for number in later if not exists(self.spark, self.path(number)))
-        yield self.path(number)
-        self.finish(number)
+        with removed_on_failure(self.spark, self.path(number)):
+            yield self.path(number)
+            self.finish(number)

@@ -48,8 +48,8 @@ class Table:
         """The rows as a stream: first the files that are there, then those added later."""
         # A file stream takes a folder or a pattern. Braces make a pattern, which fits a file too.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
-        # By default Spark would ignore a late file whose timestamp is over a week old.
-        reader = spark.readStream.schema(self.schema).option("maxFileAge", "3650d")
+        # Spark would ignore a late file dated a week before the newest; copies can be dated 1970.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "365000d")
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

@@ -1,5 +1,7 @@
 """Folders on shared storage: where jobs keep their outputs and intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which
+    is removed when the program ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -19,6 +22,7 @@ def shared_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rxtally-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -59,6 +63,19 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
+@contextmanager
+def removed_on_failure(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Let a block create `folder`, which must not be there yet, and take it back if it fails."""
+    filesystem, path = _locate(spark, folder)
+    if filesystem.exists(path):
+        raise FileExistsError(folder)
+    try:
+        yield
+    except BaseException:
+        filesystem.delete(path, True)
+        raise
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, path = _locate(spark, location)
