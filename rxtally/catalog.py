@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,15 +12,20 @@ _PACKAGES = ("rxtally.plans", "rxtally.streaming", "rxtally.models")
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the query packages that starts with `(spark, data_dir)`."""
+    """The queries of all modules in the query packages."""
     found = {}
     for package in map(importlib.import_module, _PACKAGES):
         for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(info.name)).items()
-            found |= {name: member for name, member in members if _is_query(member, info.name)}
+            found |= queries_of(importlib.import_module(info.name))
     return found
 
 
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a module that starts with `(spark, data_dir)`."""
+    members = vars(module).items()
+    return {name: member for name, member in members if _is_query(member, module.__name__)}
+
+
 def _is_query(member: object, module: str) -> bool:
     return (
         inspect.isfunction(member)

@@ -3,17 +3,20 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from rxtally.catalog import catalog
+from rxtally.plans.jobs.loading import sweep_bookings
 from rxtally.plans.jobs.nightly import run_from_landing
 from rxtally.session import build_session
 from rxtally.sinks.versions import Versions
 from rxtally.sinks.workbooks import write_as_workbook
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # How each parameter of a job is given on the command line.
 _ARGUMENTS = {
     "data_dir": {"help": "folder with the input tables"},
@@ -29,23 +32,25 @@ _ARGUMENTS = {
     "batches": {"type": int, "help": "number of batches to load in"},
     "horizon_days": {"type": int, "help": "number of days to forecast"},
     "rows_per_sheet": {"type": int, "help": "data rows after which a further workbook starts"},
+    "tokenizer_dir": {"help": "folder with the vocabulary files (default: $TOKENIZER_DIR)"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, with that job's own parameters and description."""
     parser = argparse.ArgumentParser(prog="rxtally", description="Run one job or query.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted({"run_from_landing": run_from_landing, **catalog()}.items()):
+    on_folders = {job.__name__: job for job in (run_from_landing, sweep_bookings)}
+    for name, job in sorted((jobs or on_folders | catalog()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the chosen job, then save or show its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, table, workbook, show = map(arguments.pop, ("job", "parquet", "xlsx", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rxtally").setLevel(logging.INFO)

@@ -22,12 +22,15 @@ class Form:
     title: str
     headers: Mapping[str, str]
     per_department: bool = False
+    number_columns: tuple[str, ...] = ()
 
     @property
     def layout(self) -> SheetLayout:
         """How to read the workbook back."""
         columns = {name: column_letters(index) for index, name in enumerate(self.headers)}
-        return SheetLayout(columns, banner_rows=1, keep_blank_rows=True)
+        return SheetLayout(
+            columns, banner_rows=1, number_columns=self.number_columns, keep_blank_rows=True
+        )
 
     def dated_title(self, today: date) -> Column:
         """The file name, without its extension, that a row belongs under."""
@@ -66,6 +69,7 @@ MERGED_REGISTER = Form(
         "quantity": "Количество",
     },
     per_department=True,
+    number_columns=("quantity",),
 )
 MISSING_BOOKING = Form(
     "report_missing_booking",

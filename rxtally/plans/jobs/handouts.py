@@ -12,13 +12,14 @@ from rxtally.operators.ordering import with_position
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.scope import of_listed_departments
 from rxtally.plans.jobs.forms import MERGED_REGISTER, MISSING_BOOKING, Form
+from rxtally.plans.jobs.loading import in_staged_order, stage_registers
 from rxtally.plans.reconciliation.reports import missing_bookings
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.versions import Versions
 from rxtally.sinks.workbooks import ROWS_PER_SHEET, WORKBOOKS, save_workbooks
-from rxtally.sources.landing import read_files
+from rxtally.sources.landing import read_files, restored_landing
 from rxtally.sources.manifest import current_manifest, listed_departments
-from rxtally.sources.tables import REGISTER_ROWS
+from rxtally.sources.tables import REGISTER_ROWS, REGISTER_WORKBOOKS
 from rxtally.sources.workbooks import SheetLayout, data_rows_or_fail, decode_workbooks
 from rxtally.storage import output_folder
 
@@ -57,6 +58,23 @@ def read_handouts(index: DataFrame, folder: str, layout: SheetLayout) -> DataFra
     return rows.select("department", position, *layout.columns)
 
 
+def merge_registers(
+    spark: SparkSession,
+    landing: str,
+    manifest: DataFrame,
+    out_dir: str,
+    rows_per_sheet: int = ROWS_PER_SHEET,
+) -> DataFrame:
+    """Stage a landing folder of registers, and publish each department's lines as one workbook.
+
+    The workbooks are a new version of `<out_dir>/merged_register`. Returns their rows, read back.
+    """
+    staged = in_staged_order(stage_registers(spark, landing, manifest, out_dir))
+    versions = Versions(spark, f"{out_dir}/{MERGED_REGISTER.name}")
+    index = hand_out(MERGED_REGISTER, staged, manifest, date.today(), versions, rows_per_sheet)
+    return read_handouts(index, versions.current(), MERGED_REGISTER.layout)
+
+
 def read_merged_registers(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """Register rows from a folder of `<department>.xlsx` files and their continuations.
 
@@ -119,6 +137,19 @@ def staged_workbook_round_trip(
     return read_handouts(index, versions.current(), MERGED_REGISTER.layout.only(*ANALYSED_COLUMNS))
 
 
+def merge_department_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rows_per_sheet: int = ROWS_PER_SHEET,
+) -> DataFrame:
+    """Land the archived register workbooks as files and merge them into one per department."""
+    folder = output_folder(spark, out_dir, "merge_department_workbooks")
+    manifest = current_manifest(spark, data_dir)
+    with restored_landing(REGISTER_WORKBOOKS.read(spark, data_dir)) as landing:
+        return merge_registers(spark, landing, manifest, folder, rows_per_sheet)
+
+
 def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spreadsheet width that each text column of each department's register needs."""
     return text_column_widths(REGISTER_ROWS.read(spark, data_dir), MERGED_REGISTER)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxtally.operators.bookings import first_bookings, usable_bookings
 from rxtally.operators.scope import with_unit_seq
 from rxtally.sinks.tables import store, store_by
 from rxtally.sources.landing import read_landing, restored_landing
@@ -28,15 +29,40 @@ from rxtally.storage import cached, output_folder
 STAGED_ORDER = ("unit_seq", "file_id", "src_row")
 
 
+def decode_bookings(spark: SparkSession, landing: str) -> DataFrame:
+    """Decode the cabinet workbooks of a landing folder. Sub-folders, such as `old`, are ignored."""
+    files = read_landing(spark, landing, sub_folders=False)
+    known = [name for name in ("file_id", "file", "landed_at", "content") if name in files.columns]
+    return decode_workbooks(files.select(known), BOOKING_EXPORT)
+
+
 def load_bookings(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
     """Replace `<out_dir>/bookings` with the rows of every workbook in a landing folder.
 
     Nothing is cleaned yet. Unreadable files are kept in `quarantine/booking_files`.
     """
-    files = read_landing(spark, landing).select("file_id", "file", "content")
-    with cached(decode_workbooks(files, BOOKING_EXPORT)) as decoded:
-        store(rejected_files(decoded), out_dir, "quarantine/booking_files")
-        return store(data_rows(decoded).drop("file"), out_dir, "bookings")
+    with cached(decode_bookings(spark, landing)) as decoded:
+        return _store_bookings(decoded, out_dir).drop("file")
+
+
+def sweep_bookings(spark: SparkSession, booking_landing: str, out_dir: str) -> DataFrame:
+    """Load a hand-filled folder of booking exports, and tell what each file contributed.
+
+    Besides what `load_bookings` stores, `<out_dir>/booking_files` lists each file's `position` in
+    the read order, its `data_rows`, and its `kept_rows`, which are a patient's first of their day.
+    Both are null for a file that is no readable workbook.
+    """
+    with cached(decode_bookings(spark, booking_landing)) as decoded:
+        rows = _store_bookings(decoded, out_dir).withColumnRenamed("file_id", "src_seq")
+        firsts = first_bookings(usable_bookings(rows))
+        kept = firsts.groupBy(F.col("src_seq").alias("file_id")).count()
+        account = file_outcomes(decoded).join(kept, "file_id", "left").select(
+            F.col("file").alias("file_name"),
+            F.col("file_id").alias("position"),
+            "data_rows",
+            F.when(F.isnull("error"), F.coalesce("count", F.lit(0))).alias("kept_rows"),
+        )
+        return store(account, out_dir, "booking_files")
 
 
 def decode_registers(files: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -70,6 +96,11 @@ def stage_registers(
         return store_by(lines, out_dir, "staged_register", "department", STAGED_ORDER)
 
 
+def in_staged_order(staged: DataFrame) -> DataFrame:
+    """Staged lines with a `src_seq`, so that their read order is `STAGED_ORDER`."""
+    return staged.withColumn("src_seq", F.struct("unit_seq", "file_id"))
+
+
 def ingest_booking_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -92,3 +123,8 @@ def read_org_manifest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The current manifest's departments and units, numbered in document order."""
     path = export_manifest(spark, data_dir, output_folder(spark, out_dir, "read_org_manifest"))
     return read_manifest_file(spark, path).drop("unit_seq")
+
+
+def _store_bookings(decoded: DataFrame, out_dir: str) -> DataFrame:
+    store(rejected_files(decoded), out_dir, "quarantine/booking_files")
+    return store(data_rows(decoded).drop("landed_at"), out_dir, "bookings")

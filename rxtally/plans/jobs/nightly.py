@@ -14,13 +14,14 @@ from rxtally.operators.prescriptions import VISIT_KEY, screen_lines
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.scope import of_listed_departments
 from rxtally.plans.jobs import forms
-from rxtally.plans.jobs.handouts import read_merged_registers
-from rxtally.plans.jobs.loading import load_bookings, stage_registers
+from rxtally.plans.jobs.handouts import hand_out, read_merged_registers
+from rxtally.plans.jobs.loading import in_staged_order, load_bookings, stage_registers
 from rxtally.plans.reconciliation import reports
 from rxtally.rules import DEFAULT_RUN_DATE
+from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.tables import report_dropped_rows, store, store_by
 from rxtally.sinks.versions import Versions
-from rxtally.sinks.workbooks import save_workbooks
+from rxtally.sinks.workbooks import WORKBOOKS, save_workbooks
 from rxtally.sources.landing import restored_landing
 from rxtally.sources.manifest import (
     current_manifest,
@@ -34,7 +35,7 @@ from rxtally.sources.tables import (
     REGISTER_ROWS,
     REGISTER_WORKBOOKS,
 )
-from rxtally.storage import checkpointed, output_folder
+from rxtally.storage import checkpointed, output_folder, qualified
 
 _CELLS = ("c1", "c2", "c3", "c4")
 
@@ -72,6 +73,7 @@ def publish_reports(feeds: Reconciliation, manifest: DataFrame, out_dir: str) ->
     A version holds the `workbooks`, their `index`, the counts of `dropped_rows`, and the table
     `printed_rows`, which is returned: `report`, `department`, `position` and cells `c1` to `c4`.
     It becomes current only when all of that is written, and never holds a file of another run.
+    The dashboard's workbook is then also put at `<out_dir>/dashboard`, a path that never changes.
     """
     departments = listed_departments(manifest)
     with Versions(manifest.sparkSession, f"{out_dir}/reports").publish() as folder:
@@ -87,6 +89,7 @@ def publish_reports(feeds: Reconciliation, manifest: DataFrame, out_dir: str) ->
             for draft in drafts
         )
         save_workbooks(stack(*sheets), folder)
+    _update_dashboard(manifest.sparkSession, folder, out_dir)
     return printed
 
 
@@ -101,9 +104,9 @@ def run_from_landing(
 ) -> DataFrame:
     """Load two landing folders, stage the register, and publish the reports from those tables.
 
-    With `merged_registers` the second folder holds one ready-merged workbook per department instead
-    of the units' exports. Each stage replaces its own output, so a run that stopped anywhere is
-    simply started again.
+    Each department's staged lines are also published as a workbook, in `<out_dir>/merged_register`.
+    With `merged_registers` the second folder holds such workbooks instead of the units' exports.
+    Each stage replaces its own output, so a run that stopped anywhere is simply started again.
     """
     manifest = read_manifest_file(spark, manifest_path)
     loaded = load_bookings(spark, booking_landing, out_dir)
@@ -112,8 +115,9 @@ def run_from_landing(
         merged = read_merged_registers(spark, register_landing, manifest)
         register = store_by(merged, out_dir, "staged_register", "department", READ_ORDER)
     else:
-        staged = stage_registers(spark, register_landing, manifest, out_dir)
-        register = staged.withColumn("src_seq", F.struct("unit_seq", "file_id"))
+        register = in_staged_order(stage_registers(spark, register_landing, manifest, out_dir))
+        versions = Versions(spark, f"{out_dir}/{forms.MERGED_REGISTER.name}")
+        hand_out(forms.MERGED_REGISTER, register, manifest, today, versions)
     return publish_reports(Reconciliation(bookings, register, today), manifest, out_dir)
 
 
@@ -141,6 +145,13 @@ def workbooks_to_reports_run(
         return run_from_landing(spark, bookings, registers, manifest_path, today, folder)
 
 
+def _update_dashboard(spark: SparkSession, version: str, out_dir: str) -> None:
+    """Copy the workbook, which has a row per division, over the last one in a single step."""
+    name = f"{forms.DASHBOARD.title}.xlsx"
+    content = TaskFolder(qualified(spark, version)).get(f"{WORKBOOKS}/{name}")
+    TaskFolder(qualified(spark, out_dir)).put(f"dashboard/{name}", lambda file: file.write(content))
+
+
 def _reduce_feeds(feeds: Reconciliation, folder: str) -> tuple[DataFrame, DataFrame]:
     """Visits and kept bookings. One scan of each feed serves all reports and the dropped rows."""
     shared = (*READ_ORDER, *PATIENT_DAY, "reason", "row_count")

@@ -1,4 +1,4 @@
-"""Writing single files from inside tasks."""
+"""Listing, reading and writing single files from inside tasks."""
 
 import posixpath
 import re
@@ -7,7 +7,7 @@ from collections.abc import Callable
 from typing import BinaryIO
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
 # Hadoop's names for schemes that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -21,6 +21,19 @@ class TaskFolder:
         uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}"
         self.filesystem, self.path = FileSystem.from_uri(uri)
 
+    def names(self, recursive: bool) -> list[str]:
+        """The relative paths of the folder's files, whatever they are called."""
+        found = self.filesystem.get_file_info(FileSelector(self.path, recursive=recursive))
+        return [posixpath.relpath(entry.path, self.path) for entry in found if entry.is_file]
+
+    def get(self, name: str) -> bytes | None:
+        """A file's bytes, or None if it is not there."""
+        try:
+            with self.filesystem.open_input_file(f"{self.path}/{name}") as file:
+                return file.read()
+        except FileNotFoundError:
+            return None
+
     def put(self, name: str, write: Callable[[BinaryIO], object]) -> None:
         """Create a file that appears complete or not at all, however often a task is tried."""
         target = f"{self.path}/{name}"

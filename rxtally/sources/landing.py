@@ -4,20 +4,23 @@ A downloader puts the workbooks under `files/` and describes them in the Parquet
 `download_log`: `file`, the path below `files/`; `file_id`, the download order; and whose export it
 is. A folder filled by hand needs no log. Its files are taken in path order, and registers lie at
 `<department>/<unit>.xlsx` or `<department>/<unit>/<any name>`, with any character that a path
-cannot hold percent-encoded. Spark does not see names that start with `_` or `.`.
+cannot hold percent-encoded.
+
+Only paths are dealt out. Each file is opened by the task that decodes it, so no workbook is ever
+shuffled, and names that Spark's own listing hides, such as `_copy.xlsx`, are read like any other.
 """
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from rxtally.session import shuffle_width
+from rxtally.operators.frames import one_row
+from rxtally.operators.ordering import with_position
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.tables import store
 from rxtally.storage import create_folder, exists, qualified, scratch_folder
@@ -25,13 +28,18 @@ from rxtally.storage import create_folder, exists, qualified, scratch_folder
 _FILES = "files"
 _LOG = "download_log"
 _SHARDS = 32
+_FILES_PER_TASK = 200
+_FILES_PER_BATCH = 8
+
 
+def read_landing(spark: SparkSession, folder: str, sub_folders: bool = True) -> DataFrame:
+    """One row per download: what is known about it, and its `content`, null if missing or empty.
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per download: what is known about it, and its `content`."""
-    if exists(spark, f"{folder}/{_LOG}"):
+    Without `sub_folders`, only the files directly in a hand-filled folder are taken.
+    """
+    if exists(spark, f"{folder}/{_LOG}") and exists(spark, f"{folder}/{_FILES}"):
         return _with_content(spark.read.parquet(f"{folder}/{_LOG}"), f"{folder}/{_FILES}")
-    return _with_content(_log_from_paths(spark, folder), folder)
+    return _with_content(_log_from_paths(spark, folder, sub_folders), folder)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,11 +55,16 @@ def restored_landing(archive: DataFrame) -> Iterator[str]:
     shard = F.pmod(F.xxhash64("file_id"), F.lit(_SHARDS))
     named = archive.withColumn("file", F.format_string("%02d/%d.xlsx", shard, "file_id"))
     with scratch_folder(archive.sparkSession) as folder:
-        unpack = partial(_unpack, create_folder(archive.sparkSession, f"{folder}/{_FILES}"))
-        store(named.mapInArrow(unpack, named.drop("content").schema), folder, _LOG)
+        store(unpacked(named, f"{folder}/{_FILES}"), folder, _LOG)
         yield folder
 
 
+def unpacked(files: DataFrame, folder: str) -> DataFrame:
+    """The rows without their `content`, which is written to its `file` as they are computed."""
+    unpack = partial(_unpack, create_folder(files.sparkSession, folder))
+    return files.mapInArrow(unpack, files.drop("content").schema)
+
+
 def _unpack(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     target = TaskFolder(folder)
     for batch in batches:
@@ -61,29 +74,38 @@ def _unpack(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _with_content(log: DataFrame, folder: str) -> DataFrame:
-    """Add the bytes of each logged `file`; null if it is missing or empty.
+    spark, files = log.sparkSession, log.count()
+    tasks = max(min(files, spark.sparkContext.defaultParallelism), files // _FILES_PER_TASK, 1)
+    schema = StructType([*log.schema, StructField("content", BinaryType())])
+    dealt = log.repartition(tasks, "file")
+    return dealt.mapInArrow(partial(_open, qualified(spark, folder)), schema)
 
-    Spark's scan skips empty files, so the log leads the join. Shuffling the compressed files costs
-    little next to decoding them.
-    """
-    spark = log.sparkSession
-    found = read_files(spark, folder)
-    tasks = max(1, min(found.rdd.getNumPartitions(), shuffle_width(spark)))
-    return log.repartition(tasks, "file").join(
-        found.repartition(tasks, "file").hint("merge"), "file", "left"
-    )
-
-
-def _log_from_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Stand in for a missing log with the names that Spark lists anyway to plan its scan."""
-    depth = urlsplit(qualified(spark, folder), allow_fragments=False).path.count("/") + 1
-    paths = (unquote(urlsplit(uri).path) for uri in read_files(spark, folder).inputFiles())
-    names = sorted(path.split("/", depth)[depth] for path in paths)
-    entries = [(file_id, name, *_owner_of(name)) for file_id, name in enumerate(names, 1)]
-    schema = "file_id bigint, file string, department string, unit string"
-    return spark.createDataFrame(entries, schema)
-
-
-def _owner_of(file: str) -> tuple[str | None, str | None]:
-    steps = [unquote(step) for step in re.sub(r"(?i)\.xlsx$", "", file).split("/")]
-    return (steps[0], steps[1]) if len(steps) > 1 else (None, None)
+
+def _open(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    source = TaskFolder(folder)
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            entries = batch.slice(start, _FILES_PER_BATCH)
+            contents = [source.get(name) or None for name in entries["file"].to_pylist()]
+            yield entries.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _log_from_paths(spark: SparkSession, folder: str, sub_folders: bool) -> DataFrame:
+    """Stand in for a missing log with a listing of the folder."""
+    location = qualified(spark, folder)
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = TaskFolder(location).names(sub_folders)
+        yield pa.record_batch({"file": pa.array(names, pa.string())})
+
+    listed = one_row(spark, F.lit(0)).mapInArrow(listing, "file string")
+    files = with_position(listed, [], ["file"], "file_id")
+    steps = F.transform(F.split(F.regexp_replace("file", r"(?i)\.xlsx$", ""), "/"), _unquoted)
+    owner = F.when(F.size(steps) > 1, steps)
+    return files.select("file_id", "file", owner[0].alias("department"), owner[1].alias("unit"))
+
+
+def _unquoted(step: Column) -> Column:
+    """Undo percent-encoding. A plus, and a percent sign that starts no code, stay as they are."""
+    literal = F.regexp_replace(step, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(literal, F.lit("+"), F.lit("%2B")))

@@ -21,7 +21,13 @@ from tests.support.tables import (
     rows_of,
     write_tables,
 )
-from tests.support.workbooks import read_cells, read_widths, with_decoded_workbooks
+from tests.support.workbooks import (
+    BOOKING_SHEET,
+    export,
+    read_cells,
+    read_widths,
+    with_decoded_workbooks,
+)
 
 LISTED_ONLY = "department IN (SELECT department FROM read_org_manifest)"
 
@@ -134,9 +140,12 @@ def test_a_stopped_run_keeps_the_old_reports_and_a_rerun_replaces_them(spark, me
 
     handouts.publish_department_workbooks(spark, messy, date(2024, 3, 27), out_dir)
     yesterdays = current_files()
+    foreign = Path(out_dir, "report_missing_booking/own.xlsx")
+    foreign.write_bytes(b"not the job's")
     with stopped_before_finishing("report_missing_booking"):
         handouts.publish_department_workbooks(spark, messy, out_dir=out_dir)
     assert current_files() == yesterdays
+    assert {file.name for file in Path(out_dir).rglob("*.xlsx")} == {*yesterdays, "own.xlsx"}
 
     described = handouts.publish_department_workbooks(spark, messy, out_dir=out_dir)
     written = [
@@ -145,6 +154,37 @@ def test_a_stopped_run_keeps_the_old_reports_and_a_rerun_replaces_them(spark, me
     ]
     assert_same_rows(described.drop("department"), written)
     assert not current_files().keys() & yesterdays.keys()
+    left = {path.name for path in foreign.parent.iterdir() if not path.name.startswith(".")}
+    assert left == {"v000001", "v000001.done", "v000002", "v000002.done", "own.xlsx"}
+    assert foreign.read_bytes() == b"not the job's"
+
+
+def test_downloads_are_merged_into_department_workbooks(spark, data_dir):
+    expected = with_decoded_workbooks(Checker(data_dir)).select(
+        """SELECT department,
+                  row_number() OVER (PARTITION BY department ORDER BY unit_seq, file_id, src_row),
+                  * EXCLUDE (department, unit_seq, file_id, src_row)
+           FROM staged"""
+    )
+    merged = handouts.merge_department_workbooks(spark, data_dir, rows_per_sheet=100)
+    assert_same_rows(merged, expected)
+
+
+def test_a_booking_folder_is_read_flat_whatever_the_names(spark, tmp_path, out_dir):
+    # The patient is made up.
+    booking = export(BOOKING_SHEET, [("А", "101", "1 Аа Бб Вв", "26.03.2024", "Явка")] * 2)
+    names = ["a.xlsx", "_b.xlsx", ".c.xlsx", "Копия [4]", "old/e.xlsx"]
+    (tmp_path / "in/old").mkdir(parents=True)
+    for name, content in {**dict.fromkeys(names, booking), "empty": b""}.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    expected = [
+        (".c.xlsx", 1, 2, 1),
+        ("_b.xlsx", 2, 2, 0),
+        ("a.xlsx", 3, 2, 0),
+        ("empty", 4, None, None),
+        ("Копия [4]", 5, 2, 0),
+    ]
+    assert_same_rows(loading.sweep_bookings(spark, str(tmp_path / "in"), out_dir), expected)
 
 
 def test_cleaning_accounts_for_what_it_drops(spark, messy, out_dir):

@@ -157,6 +157,13 @@ def test_workbooks_to_workbooks_from_the_command_line(spark, landed, out_dir, ca
     assert read_widths(dashboard) == [len("Ленинградская 9") + 5, len(DASHBOARD[-1][1]) + 5]
     quarantine = spark.read.parquet(f"{out_dir}/quarantine/booking_files")
     assert_same_rows(quarantine.select("file"), [("empty.xlsx",)])
+    assert Path(out_dir, "dashboard/agg_22.xlsx").read_bytes() == dashboard
+    merged = Path(out_dir, "merged_register/v000001/workbooks/Юг.xlsx").read_bytes()
+    header, *lines = read_cells(merged).values()
+    assert (len(header), header["A"], header["J"]) == (10, "Отделение", "Количество")
+    in_staged_order = [("ЦАОП Онкология", number) for number in ("001", "004", "005")]
+    in_staged_order.append(("Ленинградская Терапия", "003"))
+    assert [(line["A"], line["E"]) for line in lines] == in_staged_order
 
 
 def test_reports_from_merged_registers(spark, week, landed, out_dir, tmp_path):
