@@ -43,31 +43,42 @@ def as_correctable(booking_rows: DataFrame) -> DataFrame:
     )
 
 
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """Each corrected booking with the `change` that wins."""
+    accepted = corrections.where(names_a_booking()).groupBy(BOOKING_KEY)
+    return accepted.agg(winning_change("status", "site", "landed_at").alias("change"))
+
+
+def newer_corrections(corrections: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The winning corrections that would change the `as_correctable` rows of their booking."""
+    applied = _applied(bookings).groupBy(BOOKING_KEY).agg(winning_change().alias("applied"))
+    offered = winning_corrections(corrections).select(*BOOKING_KEY, "change.*")
+    is_newer = F.isnull("applied") | (F.struct(*PRECEDENCE) > F.col("applied"))
+    return offered.join(applied, BOOKING_KEY, "left").where(is_newer).drop("applied")
+
+
 def merge_corrections(bookings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Update the marks of `as_correctable` rows, and add corrected bookings that have no row.
 
-    A row keeps a newer correction than the one offered, so corrections may be merged in any
-    portions, in any order and more than once. Added rows have no read order.
+    The corrections that the rows already hold compete with those offered. So corrections and rows
+    may be merged in any portions, in any order and more than once: a row that is exported late
+    takes its booking's correction, and the place of a row added for it. Added rows have no read
+    order.
     """
-    winners = (
-        corrections.where(names_a_booking())
-        .groupBy(BOOKING_KEY)
-        .agg(winning_change("status", "site", "landed_at").alias("change"))
-    )
+    winners = winning_corrections(stack(corrections, _applied(bookings)))
     # One booking can be listed any number of times, so its copies are salted. Pairing each winner
     # with the salts that really occur also reveals the winners that match nothing.
-    salted = with_salt(bookings, *READ_ORDER)
+    salted = with_salt(bookings.where(F.isnotnull("src_seq")), *READ_ORDER)
     salts = salted.select(*BOOKING_KEY, "salt").distinct()
     changes = checkpointed(winners.join(salts, BOOKING_KEY, "left"))
-
-    offered = F.struct(*(F.col("change")[name].alias(name) for name in PRECEDENCE))
-    applies = offered > F.struct(*PRECEDENCE)
-    taken_when = dict.fromkeys(("status", *PRECEDENCE), applies)
-    taken_when |= dict.fromkeys(("site", "landed_at"), applies & F.isnull("src_seq"))
     updates = {
-        name: F.when(condition, F.col("change")[name]).otherwise(F.col(name))
-        for name, condition in taken_when.items()
+        name: F.when(F.isnotnull("change"), F.col("change")[name]).otherwise(F.col(name))
+        for name in ("status", *PRECEDENCE)
     }
     updated = salted.join(changes, [*BOOKING_KEY, "salt"], "left").withColumns(updates)
     added = changes.where(F.isnull("salt")).select(*BOOKING_KEY, "change.*")
     return stack(updated.select(bookings.columns), added)
+
+
+def _applied(bookings: DataFrame) -> DataFrame:
+    return bookings.where(F.isnotnull("correction_id"))

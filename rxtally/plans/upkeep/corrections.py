@@ -5,44 +5,53 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxtally.functions.dates import parse_day
 from rxtally.functions.indicator import unit_percent
 from rxtally.functions.statuses import is_valid
+from rxtally.operators.arrivals import unseen_rows
 from rxtally.operators.bookings import PATIENT_DAY, past_no_shows, usable_bookings
 from rxtally.operators.corrections import (
     BOOKING_KEY,
     as_correctable,
     merge_corrections,
     names_a_booking,
+    newer_corrections,
     rejected_corrections,
 )
-from rxtally.operators.frames import stack
+from rxtally.operators.frames import broadcast_if_small, stack
 from rxtally.operators.grouping import READ_ORDER, first_rows
 from rxtally.operators.matching import prescribed_days
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.series import collapse_runs
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.tables import store
-from rxtally.sinks.versions import Versions
+from rxtally.sinks.upserts import UpsertTable
 from rxtally.sources.tables import BOOKING_CORRECTIONS, BOOKING_ROWS
-from rxtally.storage import output_folder
+from rxtally.storage import checkpointed, output_folder
 
 
 def upsert_corrections(booking_rows: DataFrame, corrections: DataFrame, out_dir: str) -> DataFrame:
-    """Merge corrections into `<out_dir>/corrected_bookings`, which starts as `booking_rows`.
+    """Merge new booking rows and corrections into `<out_dir>/corrected_bookings`, and return it.
 
-    Each merge is a new version, so a stop leaves the old table or the new one. Corrections that
-    name no booking go to `quarantine/corrections`.
+    The table is filed by the week of the slot, and only weeks with a new row or a new winning
+    correction are rewritten. They change in one step, so a stop leaves the old table or the new
+    one. Corrections that name no booking go to `quarantine/corrections`.
     """
-    spark, exported = booking_rows.sparkSession, as_correctable(booking_rows)
-    versions = Versions(spark, f"{out_dir}/corrected_bookings")
-    if versions.current() is None:
-        with versions.publish() as folder:
-            exported.write.parquet(folder)
+    spark, new_rows = booking_rows.sparkSession, as_correctable(booking_rows)
+    folder = f"{out_dir}/corrected_bookings"
+    table = UpsertTable(spark, folder, new_rows.schema, day=parse_day("slot_raw"))
     store(rejected_corrections(corrections), out_dir, "quarantine/corrections")
-    stored = spark.read.schema(exported.schema).parquet(versions.current())
-    with versions.publish() as folder:
-        merge_corrections(stored, corrections).write.parquet(folder)
-    return spark.read.schema(exported.schema).parquet(folder)
+    weeks = []
+    if table.next_batch():
+        new_rows = checkpointed(unseen_rows(new_rows, table.read()))
+        corrected = table.read(weeks=table.weeks_of(corrections))
+        corrections = checkpointed(newer_corrections(corrections, corrected))
+        weeks = table.weeks_of(stack(new_rows, corrections))
+        if not weeks:
+            return table.read()
+    touched = stack(table.read(weeks=weeks), new_rows)
+    table.replace_weeks(weeks, merge_corrections(touched, corrections))
+    return table.read()
 
 
 def status_versions(booking_rows: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -55,8 +64,8 @@ def status_versions(booking_rows: DataFrame, corrections: DataFrame) -> DataFram
     changes = accepted.groupBy(*BOOKING_KEY, F.col("changed_at").alias("valid_from")).agg(
         F.max_by("status", "correction_id").alias("status")
     )
-    corrected = accepted.select(BOOKING_KEY).distinct()
-    exported = first_rows(booking_rows, BOOKING_KEY).join(corrected, BOOKING_KEY)
+    corrected = broadcast_if_small(accepted.select(BOOKING_KEY).distinct())
+    exported = first_rows(booking_rows.join(corrected, BOOKING_KEY, "left_semi"), BOOKING_KEY)
     timeline = stack(changes, exported.select(*BOOKING_KEY, "status"))
     return collapse_runs(timeline, BOOKING_KEY, "valid_from", "status").select(
         *BOOKING_KEY,

@@ -1,12 +1,12 @@
 """Counts per unit and day that are revised as exports land, instead of being recomputed."""
 
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.functions.statuses import is_valid
+from rxtally.operators.arrivals import EXPORT_SCHEMA, exports_of, of_exports
 from rxtally.operators.bookings import PATIENT_DAY, usable_bookings
 from rxtally.operators.frames import stack
 from rxtally.operators.grouping import READ_ORDER, first_rows
@@ -15,7 +15,7 @@ from rxtally.operators.summaries import count_compliance
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.upserts import UpsertTable, newest
 from rxtally.sources.tables import BOOKING_ROWS, REGISTER_ROWS
-from rxtally.storage import output_folder
+from rxtally.storage import checkpointed, output_folder
 
 _EVIDENCE_SCHEMA = (
     "patient string, day date, department string, issued_raw string, src_seq bigint, "
@@ -23,9 +23,6 @@ _EVIDENCE_SCHEMA = (
 )
 _COUNTS_SCHEMA = "unit string, day date, total bigint, compliant bigint"
 
-# A batch is numbered by its cutoff, so the table's own record tells where to resume.
-_BATCH_NUMBER = "%Y%m%d%H%M%S"
-
 
 def as_evidence(booking_rows: DataFrame, register_rows: DataFrame) -> DataFrame:
     """What the verdicts depend on, from both feeds. Bookings are the rows without a department."""
@@ -39,56 +36,58 @@ def as_evidence(booking_rows: DataFrame, register_rows: DataFrame) -> DataFrame:
 class ComplianceLedger:
     """Stored counts per unit and day, with the evidence needed to revise them.
 
-    `evidence` holds the first line of each visit and the first booking of each patient's day.
+    `evidence` holds, by week, the first line of each visit and first booking of each patient's day.
     `counts` judges every day as if it were over, so it does not depend on the run date; readers
-    leave out the days that are not.
+    leave out the days that are not. `loaded` lists the exports taken in.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.evidence = UpsertTable(spark, f"{folder}/evidence", _EVIDENCE_SCHEMA, _first_evidence)
+        self.evidence = UpsertTable(
+            spark, f"{folder}/evidence", _EVIDENCE_SCHEMA, _first_evidence, "day"
+        )
         self.counts = UpsertTable(spark, f"{folder}/unit_day_counts", _COUNTS_SCHEMA, newest("day"))
+        self.loaded = UpsertTable(
+            spark, f"{folder}/loaded", f"feed string, {EXPORT_SCHEMA}", newest("feed", "export")
+        )
 
     def merge(self, batch: int, evidence: DataFrame) -> None:
         """Take a batch of `as_evidence` and recount its days. A repeated batch changes nothing.
 
         Whole days are recounted because a late row can displace the one kept so far, which may
-        change a verdict or move a visit to another unit.
+        change a verdict or move a visit to another unit. Days that a stopped run left uncounted are
+        recounted with them.
         """
-        # Files hold narrow ranges of days, so that a later recount skips the others.
-        by_day = _first_evidence(evidence).repartitionByRange("day", "patient")
-        self.evidence.upsert(batch, by_day.sortWithinPartitions("day"))
-        touched = self.evidence.read().where(_is_day_of(self.evidence.changes(batch)))
+        self.evidence.upsert(batch, _first_evidence(evidence))
+        uncounted = (n for n in self.evidence.batches() if n >= self.counts.next_batch())
+        days = self.evidence.changes(*uncounted).select("day").distinct()
+        touched = self.evidence.read(keys=days)
         is_booking = F.isnull("department")
         marks = touched.where(is_booking).select(*PATIENT_DAY, F.col("is_valid").alias("compliant"))
         verdicts = touched.where(~is_booking).join(marks, PATIENT_DAY, "left")
         self.counts.upsert(batch, count_compliance(verdicts, "unit", "day"))
 
 
-def load_until(
-    ledger: ComplianceLedger, booking_rows: DataFrame, register_rows: DataFrame, cutoff: datetime
+def load_new_exports(
+    ledger: ComplianceLedger, booking_rows: DataFrame, register_rows: DataFrame, batches: int
 ) -> None:
-    """Merge the rows that landed since the last finished batch and before `cutoff`.
+    """Merge every export that is new or has grown, in up to `batches` equal spans of landing time.
 
-    The cutoff is a whole second, and no more rows may land before it afterwards.
+    A batch's exports are recorded last. Merging rows again does no harm, so a stop loses nothing.
     """
-    batch, done = int(cutoff.strftime(_BATCH_NUMBER)), ledger.counts.batches()
-    if done and batch <= done[-1]:
-        return
-    is_new = F.col("landed_at") < _cutoff_of(batch)
-    if done:
-        is_new &= F.col("landed_at") >= _cutoff_of(done[-1])
-    ledger.merge(batch, as_evidence(booking_rows.where(is_new), register_rows.where(is_new)))
-
-
-def even_cutoffs(feeds: Sequence[DataFrame], batches: int) -> list[datetime]:
-    """Cutoffs that split the feeds' landing times into equal spans, the last just after the end."""
-    landings = stack(*(rows.select("landed_at") for rows in feeds))
-    first, last = landings.agg(F.min("landed_at"), F.max("landed_at")).first()
+    feeds = {"booking": booking_rows, "register": register_rows}
+    offered = (exports_of(feeds[name]).select(F.lit(name).alias("feed"), "*") for name in feeds)
+    new = checkpointed(stack(*offered).subtract(ledger.loaded.read()))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    landed = F.coalesce(F.timestamp_diff("SECOND", epoch, F.col("export.landed_at")), F.lit(0))
+    first, last = new.agg(F.min(landed), F.max(landed)).first()
     if first is None:
-        return []
-    end = last.replace(microsecond=0) + timedelta(seconds=1)
-    step = timedelta(seconds=max((end - first).total_seconds() // batches, 1))
-    return [end - step * remaining for remaining in reversed(range(batches))]
+        return
+    span = F.floor((landed - first) * batches / (last - first + 1))
+    for (number,) in sorted(new.select(span).distinct().collect()):
+        batch, exports = ledger.evidence.next_batch(), new.where(span == number)
+        rows = (of_exports(feeds[name], exports.where(F.col("feed") == name)) for name in feeds)
+        ledger.merge(batch, as_evidence(*rows))
+        ledger.loaded.upsert(batch, exports)
 
 
 def incremental_unit_day_counts(
@@ -100,25 +99,13 @@ def incremental_unit_day_counts(
 ) -> DataFrame:
     """Bring the stored counts per unit and day up to date, in batches by landing time.
 
-    A later run on the same `out_dir` loads only what has landed since.
+    A later run on the same `out_dir` loads only the exports that have come since, however late.
     """
     feeds = BOOKING_ROWS.read(spark, data_dir), REGISTER_ROWS.read(spark, data_dir)
     ledger = ComplianceLedger(spark, output_folder(spark, out_dir, "incremental_unit_day_counts"))
-    for cutoff in even_cutoffs(feeds, batches):
-        load_until(ledger, *feeds, cutoff)
+    load_new_exports(ledger, *feeds, batches)
     return finished(ledger.counts.read(), today)
 
 
 def _first_evidence(evidence: DataFrame) -> DataFrame:
     return first_rows(evidence, VISIT_KEY)
-
-
-def _is_day_of(rows: DataFrame) -> Column:
-    """A filter that reaches the scan. It lists calendar days, so it is short for any batch."""
-    # The days travel as text, because Spark cannot take a Python date before the year 1000.
-    days = rows.select("day").distinct().select(F.col("day").cast("string")).collect()
-    return F.col("day").isin([F.lit(text).cast("date") for (text,) in days])
-
-
-def _cutoff_of(batch: int) -> Column:
-    return F.to_timestamp_ntz(F.lit(f"{batch:014d}"), F.lit("yyyyMMddHHmmss"))

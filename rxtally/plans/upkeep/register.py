@@ -5,63 +5,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.functions.dates import parse_day, week_start
-from rxtally.operators.frames import broadcast_if_small, spread_if_narrow, stack
-from rxtally.operators.grouping import READ_ORDER, first_rows, with_group_min
+from rxtally.operators.frames import broadcast_if_small, spread_if_narrow
+from rxtally.operators.grouping import READ_ORDER, first_rows
 from rxtally.operators.prescriptions import parse_lines
 from rxtally.operators.scope import in_extract_window
-from rxtally.periods import extract_window, monday_of
 from rxtally.plans.jobs.loading import STAGED_ORDER, decode_registers, staged_lines
 from rxtally.rules import DEFAULT_RUN_DATE
-from rxtally.sinks.tables import store
-from rxtally.sinks.upserts import WeeklyTable
 from rxtally.sources.manifest import UNIT_KEY, current_manifest
 from rxtally.sources.tables import REGISTER_ROWS, REGISTER_WORKBOOKS
-from rxtally.sources.workbooks import (
-    REGISTER_EXPORT,
-    data_rows,
-    file_outcomes,
-    rejected_files,
-    with_digest,
-)
-from rxtally.storage import cached, checkpointed, output_folder
+from rxtally.storage import checkpointed
 
 _PRESCRIPTION_KEY = [*UNIT_KEY, "rx_number"]
 
 
-def reload_week(
-    register_rows: DataFrame, files: DataFrame, manifest: DataFrame, today: date, out_dir: str
-) -> DataFrame:
-    """Replace the week so far in `<out_dir>/register`, which starts as `register_rows`.
-
-    Only units with fresh lines are replaced, so a failed download deletes nothing. Files that
-    could not be used are kept in `quarantine/register_files`.
-    """
-    archive = _as_stored(register_rows, "archive", "src_seq")
-    table = WeeklyTable(archive.sparkSession, f"{out_dir}/register", archive.schema)
-    table.create_if_missing(archive)
-    window = extract_window(today)
-    digested = with_digest(spread_if_narrow(files, "file_id"))
-    with cached(decode_registers(digested, manifest)) as decoded:
-        store(rejected_files(decoded), out_dir, "quarantine/register_files")
-        lines = in_extract_window(_lines_of_first_copies(decoded), "issued_raw", today)
-        fresh = _as_stored(lines, "fresh", "file_id")
-        refreshed = _units_of(fresh).withColumn("is_refreshed", F.lit(True))
-        is_replaced = F.col("is_refreshed") & parse_day("issued_raw").isin(window.days())
-        for week in sorted({monday_of(day) for day in window}):
-            stored = table.read().where(F.col("week") == week).join(refreshed, UNIT_KEY, "left")
-            kept = stored.where(~is_replaced.eqNullSafe(True)).drop("is_refreshed")
-            table.replace_week(week, stack(fresh.where(F.col("week") == week), kept))
-    return table.read()
-
-
 def changed_prescriptions(stored: DataFrame, staged: DataFrame, today: date) -> DataFrame:
     """This week's prescriptions that were `added`, `removed` or `amended` in the staged register.
 
     Units without staged lines are not compared: their download failed, nothing was annulled.
     """
     new = checkpointed(_first_per_number(staged, STAGED_ORDER, today, "new"))
-    old = _first_per_number(stored.join(_units_of(new), UNIT_KEY), READ_ORDER, today, "old")
+    units = broadcast_if_small(new.select(UNIT_KEY).distinct())
+    old = _first_per_number(stored.join(units, UNIT_KEY), READ_ORDER, today, "old")
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("amended")
     values = (
         F.col(side)[name].alias(f"{side}_{name}")
@@ -75,24 +39,6 @@ def changed_prescriptions(stored: DataFrame, staged: DataFrame, today: date) ->
     )
 
 
-def reload_register_week(
-    spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE, out_dir: str | None = None
-) -> DataFrame:
-    """Put tonight's export in place of the stored week, and return the resulting register.
-
-    `origin` tells whether `source_id` is an archived file's `src_seq` or a download's `file_id`.
-    """
-    register = reload_week(
-        REGISTER_ROWS.read(spark, data_dir),
-        REGISTER_WORKBOOKS.read(spark, data_dir),
-        current_manifest(spark, data_dir),
-        today,
-        output_folder(spark, out_dir, "reload_register_week"),
-    )
-    line = ("rx_number", "issued_raw", "patient_raw", "drug", "quantity")
-    return register.select("origin", "source_id", "src_row", *UNIT_KEY, *line)
-
-
 def register_export_diff(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -103,28 +49,6 @@ def register_export_diff(
     return changed_prescriptions(REGISTER_ROWS.read(spark, data_dir), staged_lines(decoded), today)
 
 
-def _units_of(lines: DataFrame) -> DataFrame:
-    return broadcast_if_small(lines.select(UNIT_KEY).distinct())
-
-
-def _as_stored(lines: DataFrame, origin: str, source_id: str) -> DataFrame:
-    return lines.select(
-        F.lit(origin).alias("origin"),
-        F.col(source_id).alias("source_id"),
-        "src_row",
-        *UNIT_KEY,
-        *REGISTER_EXPORT.columns,
-        "landed_at",
-        week_start(parse_day("issued_raw")).alias("week"),
-    )
-
-
-def _lines_of_first_copies(decoded: DataFrame) -> DataFrame:
-    files = with_group_min(file_outcomes(decoded), [*UNIT_KEY, "digest"], "file_id", "first_copy")
-    repeats = files.where("file_id != first_copy").select("file_id")
-    return data_rows(decoded).join(broadcast_if_small(repeats), "file_id", "left_anti")
-
-
 def _first_per_number(rows: DataFrame, order: tuple[str, ...], today: date, side: str) -> DataFrame:
     numbered = rows.where(F.isnotnull("rx_number"))
     lines = parse_lines(in_extract_window(numbered, "issued_raw", today))

@@ -1,21 +1,25 @@
 """Tables that are updated in portions, on plain Parquet."""
 
-from collections.abc import Callable
-from datetime import date
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from math import inf
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rxtally.operators.frames import broadcast_if_small, no_rows, stack
+from rxtally.functions.dates import week_start
+from rxtally.operators.frames import broadcast_if_small, no_rows
 from rxtally.sinks.versions import Versions
-from rxtally.storage import child_names
+from rxtally.storage import child_names, create_folder
 
 Merge = Callable[[DataFrame], DataFrame]
 
 BATCHES_PER_SNAPSHOT = 16
 
+_WEEK = "week="
+_UNDATED = "undated"
+
 
 def newest(*keys: str) -> Merge:
     """The merge in which a batch replaces all that earlier batches stored under the same keys."""
@@ -44,102 +48,122 @@ class UpsertTable:
     get the batches combined by `merge`, which sees their number in the column `batch`; without a
     `merge` the table is append-only. Every so often the merged rows are kept as a snapshot, so that
     a reader never has more than a few batches to combine.
+
+    With `day`, rows are filed under the week of that expression, which must follow from the keys of
+    `merge`. Weeks are then read, compacted and replaced one by one. Otherwise all rows are one
+    week.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
+        schema: StructType | str,
         merge: Merge | None = None,
+        day: Column | str | None = None,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ) -> None:
         self.spark = spark
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.merge = merge
+        self.day = day
         self.batches_per_snapshot = batches_per_snapshot
         self._changes = Versions(spark, f"{folder}/changes")
         self._snapshots = Versions(spark, f"{folder}/snapshots")
+        self._listed_weeks: dict[str, list[str]] = {}
 
     def batches(self) -> list[int]:
         """The batches taken so far, ascending."""
         return list(self._changes.finished)
 
+    def next_batch(self) -> int:
+        """The least number that comes after all that is stored."""
+        return max(self._changes.finished + self._snapshots.finished, default=-1) + 1
+
+    def weeks_of(self, rows: DataFrame) -> list[str]:
+        """The weeks that rows belong to. The calendar keeps this short for any number of rows."""
+        if self.day is None:
+            return [_UNDATED]
+        return [week for (week,) in rows.select(self._week()).distinct().collect()]
+
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it was stored before. Batch numbers must ascend."""
         if batch in self.batches():
             return
         self._write(self._changes, batch, rows)
-        if self.merge and len(self._paths(inf)) > self.batches_per_snapshot:
-            self._write(self._snapshots, batch, self.read())
+        folders = self._folders(inf) if self.merge else {}
+        if crowded := [week for week in folders if len(folders[week]) > self.batches_per_snapshot]:
+            self._write(self._snapshots, batch, self.read(weeks=crowded), crowded)
 
-    def read(self, before: float = inf, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch.
+    def replace_weeks(self, weeks: Collection[str], rows: DataFrame) -> None:
+        """Make `rows`, which must lie in `weeks`, all that those weeks hold, in one step."""
+        self._write(self._snapshots, self.next_batch(), rows, weeks)
 
-        With `keys`, which holds values of some key columns, only their rows are read. They are
-        picked before the merge, so a small batch does not shuffle a large table.
+    def read(
+        self,
+        before: float = inf,
+        keys: DataFrame | None = None,
+        weeks: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The table or some `weeks` of it, as it stands or as it stood before a batch.
+
+        With `keys`, which holds values of some key columns and gives their `day`, only their rows
+        are read. They are picked before the merge, so a small batch does not shuffle a large table.
         """
-        rows = self._scan(self._paths(before))
-        if keys is not None:
+        folders = self._folders(before)
+        if keys is not None and folders:
+            weeks = self.weeks_of(keys)
+        wanted = list(folders) if weeks is None else weeks
+        rows = self._scan([path for week in wanted for path in folders[week]])
+        if keys is not None and folders:
             rows = rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
         return (self.merge(rows) if self.merge else rows).select(self.schema.names)
 
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that one batch stored."""
-        return self._scan([self._changes.path(batch)]).drop("batch")
+    def changes(self, *batches: int) -> DataFrame:
+        """The rows that some batches stored."""
+        versions = map(self._changes.path, batches)
+        paths = [f"{path}/{_WEEK}{week}" for path in versions for week in self._weeks_in(path)]
+        return self._scan(paths).drop("batch")
+
+    def _week(self) -> Column:
+        dated = [] if self.day is None else [week_start(self.day).cast("string")]
+        return F.coalesce(*dated, F.lit(_UNDATED)).alias("week")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         stored = StructType([*self.schema.fields, StructField("batch", LongType())])
-        return _read_all(self.spark, stored, paths)
-
-    def _paths(self, before: float) -> list[str]:
-        base = max((number for number in self._snapshots.finished if number < before), default=-1)
-        changes = [self._changes.path(batch) for batch in self.batches() if base < batch < before]
-        return changes if base < 0 else [self._snapshots.path(base), *changes]
-
-    def _write(self, versions: Versions, batch: int, rows: DataFrame) -> None:
-        numbered = rows.select(*self.schema.names, F.lit(batch).cast("long").alias("batch"))
-        numbered.write.mode("overwrite").parquet(versions.path(batch))
+        reader = self.spark.read.schema(stored)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, stored)
+
+    def _folders(self, before: float) -> dict[str, list[str]]:
+        """For each week, its last snapshot and the changes since."""
+        folders = defaultdict(list)
+        written = [(number, False) for number in self._changes.finished if number < before]
+        written += [(number, True) for number in self._snapshots.finished if number < before]
+        for number, is_snapshot in sorted(written):
+            version = (self._snapshots if is_snapshot else self._changes).path(number)
+            for week in self._weeks_in(version):
+                earlier = [] if is_snapshot else folders[week]
+                folders[week] = [*earlier, f"{version}/{_WEEK}{week}"]
+        return folders
+
+    def _weeks_in(self, version: str) -> list[str]:
+        if version not in self._listed_weeks:
+            names = (name for name in child_names(self.spark, version) if name.startswith(_WEEK))
+            self._listed_weeks[version] = [name.removeprefix(_WEEK) for name in names]
+        return self._listed_weeks[version]
+
+    def _write(
+        self, versions: Versions, batch: int, rows: DataFrame, weeks: Collection[str] = ()
+    ) -> None:
+        number = F.lit(batch).cast("long").alias("batch")
+        filed = rows.select(*self.schema.names, number, self._week())
+        if self.day is not None:
+            # Spark gathers small weeks and splits large ones. In day order, scans can skip days.
+            filed = filed.hint("rebalance", "week").sortWithinPartitions("week", self.day)
+        filed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            versions.path(batch), partitionBy="week"
+        )
+        for week in weeks:
+            # A week that is left without rows must still supersede its earlier contents.
+            create_folder(self.spark, f"{versions.path(batch)}/{_WEEK}{week}")
         versions.finish(batch)
-
-
-class WeeklyTable:
-    """A table partitioned by `week`, in which one week is replaced without touching the others.
-
-    A replacement is written next to the rows that it is computed from and then takes their place
-    in one step, so a stop loses nothing.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
-        self.spark = spark
-        self.schema = schema
-        self._first_load = Versions(spark, f"{folder}/first_load")
-        self._reloads = f"{folder}/reloads"
-
-    def create_if_missing(self, rows: DataFrame) -> None:
-        """Store the table's first contents, unless an earlier run has."""
-        if self._first_load.current() is None:
-            with self._first_load.publish() as folder:
-                rows.write.partitionBy("week").parquet(folder)
-
-    def replace_week(self, week: date, rows: DataFrame) -> None:
-        """Make `rows` the whole contents of the week that starts on `week`."""
-        with self._versions_of(str(week)).publish() as folder:
-            rows.write.parquet(folder)
-
-    def read(self) -> DataFrame:
-        """All rows. A filter on `week` skips the other weeks' data."""
-        names = child_names(self.spark, self._reloads)
-        folders = {date.fromisoformat(name): self._versions_of(name).current() for name in names}
-        reloaded = {week: folder for week, folder in folders.items() if folder}
-        first_load = self.spark.read.schema(self.schema).parquet(self._first_load.current())
-        is_current = F.isnull("week") | ~F.col("week").isin(list(reloaded))
-        replacements = _read_all(self.spark, self.schema, list(reloaded.values()))
-        return stack(replacements, first_load.where(is_current))
-
-    def _versions_of(self, week: str) -> Versions:
-        return Versions(self.spark, f"{self._reloads}/{week}")
-
-
-def _read_all(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)

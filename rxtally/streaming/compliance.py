@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from rxtally.functions.dates import week_start
 from rxtally.operators.bookings import PATIENT_DAY, active_bookings, usable_bookings
 from rxtally.operators.frames import stack
-from rxtally.operators.prescriptions import finished, usable_lines
+from rxtally.operators.prescriptions import finished, unfinished, usable_lines
 from rxtally.operators.summaries import add_up_counts, with_unit_percent
 from rxtally.plans.upkeep.ledger import ComplianceLedger, as_evidence
 from rxtally.rules import ABSENT, DEFAULT_RUN_DATE
 from rxtally.sinks.versions import Versions
 from rxtally.sources.tables import BOOKING_CORRECTIONS, BOOKING_ROWS, REGISTER_ROWS
-from rxtally.storage import output_folder
+from rxtally.storage import cached, output_folder
 from rxtally.streaming import tables
 from rxtally.streaming.runner import run_stream
 
@@ -66,28 +66,38 @@ def keep_attendance_alerts(
 ) -> DataFrame:
     """Maintain `<folder>/alerts`: absent marks met by a prescription, by cabinet and department.
 
-    An alert is stored once, and written again only if a mark with an earlier slot turns up. It is
-    due once its day is over; the table also holds those that are not due yet, so that a restart on
-    a later day misses none. The due ones are returned.
+    An alert is stored once its day is over, and again only if a mark with an earlier slot turns
+    up. Until then it waits in `pending_alerts`, from where a restart on a later day takes it. The
+    stream's state is one slot per patient, day and cabinet, and one row per prescribing department.
     """
     marks = usable_bookings(booking_rows.where(F.col("status") == ABSENT).dropna(subset="cabinet"))
-    sightings = stack(
-        marks.select(*PATIENT_DAY, F.struct("cabinet", "slot_ts").alias("mark")),
+    halves = stack(
+        marks.select(*PATIENT_DAY, "cabinet", "slot_ts"),
         usable_lines(register_rows).select(*PATIENT_DAY, "department"),
     )
-    # The sets cannot outgrow the organisation and one day's schedule, however many rows repeat.
-    days = sightings.groupBy(PATIENT_DAY).agg(
-        F.collect_set("mark").alias("marks"), F.collect_set("department").alias("departments")
+    alerts, pending, sightings = (
+        table.open(booking_rows.sparkSession, folder)
+        for table in (tables.ALERTS, tables.PENDING_ALERTS, tables.SIGHTINGS)
     )
-    updates = days.where((F.size("marks") > 0) & (F.size("departments") > 0))
-    table = tables.ALERTS.open(booking_rows.sparkSession, folder)
 
-    def apply(batch: int, changed_days: DataFrame) -> None:
-        stored = table.read(before=batch, keys=changed_days.select(PATIENT_DAY))
-        table.upsert(batch, _alerts(changed_days).join(stored, stored.columns, "left_anti"))
+    def store_due(found: DataFrame) -> None:
+        due = finished(found, today)
+        stored = alerts.read(keys=due.select(PATIENT_DAY)).withColumnRenamed("slot_ts", "stored")
+        is_news = F.isnull("stored") | (F.col("slot_ts") < F.col("stored"))
+        news = due.join(stored, tables.ALERT_KEY, "left").where(is_news)
+        alerts.upsert(alerts.next_batch(), news)
 
-    run_stream(updates, apply, folder, every)
-    return finished(table.read(), today)
+    def apply(batch: int, changed: DataFrame) -> None:
+        earlier = sightings.read(before=batch, keys=changed.select(PATIENT_DAY))
+        sightings.upsert(batch, changed)
+        with cached(_alerts(sightings.merge(stack(earlier, changed)))) as found:
+            pending.upsert(batch, unfinished(found, today))
+            store_due(found)
+
+    if not finished(pending.read(), today).isEmpty():
+        store_due(pending.read())
+    run_stream(sightings.merge(halves), apply, folder, every)
+    return finished(alerts.read(), today)
 
 
 def keep_worklist(
@@ -163,10 +173,7 @@ def stream_missing_booking_worklist(
     return keep_worklist(*(table.stream(spark, data_dir) for table in tables), today, folder, every)
 
 
-def _alerts(days: DataFrame) -> DataFrame:
-    return (
-        days.select(*PATIENT_DAY, "departments", F.inline("marks"))
-        .groupBy(*PATIENT_DAY, "cabinet")
-        .agg(F.first("departments").alias("departments"), F.min("slot_ts").alias("slot_ts"))
-        .select(*PATIENT_DAY, "cabinet", F.explode("departments").alias("department"), "slot_ts")
-    )
+def _alerts(sightings: DataFrame) -> DataFrame:
+    marks = sightings.where(F.isnull("department")).drop("department")
+    prescribed = sightings.where(F.isnotnull("department")).select(*PATIENT_DAY, "department")
+    return marks.join(prescribed, PATIENT_DAY)

@@ -1,6 +1,6 @@
 """The tables that the streams maintain. Any session can open and read one while its stream runs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +10,23 @@ from rxtally.operators.corrections import BOOKING_KEY, PRECEDENCE, winning_chang
 from rxtally.sinks.upserts import Merge, UpsertTable, newest, summed
 from rxtally.sources.manifest import UNIT_KEY
 
+ALERT_KEY = [*PATIENT_DAY, "cabinet", "department"]
 ITEM_KEY = ["department", *PATIENT_DAY]
 COPY_KEY = [*UNIT_KEY, "digest"]
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Where a table lies in its stream's folder, what it holds, and how its batches combine."""
+    """Where a table lies in its stream's folder, and the arguments of its `UpsertTable`."""
 
     name: str
     schema: str
     merge: Merge | None = None
+    day: str | None = None
 
     def open(self, spark: SparkSession, folder: str) -> UpsertTable:
         """The table with the batches that are complete at this moment."""
-        return UpsertTable(spark, f"{folder}/{self.name}", self.schema, self.merge)
+        return UpsertTable(spark, f"{folder}/{self.name}", self.schema, self.merge, self.day)
 
 
 def _latest_statuses(rows: DataFrame) -> DataFrame:
@@ -35,6 +37,10 @@ def _latest_statuses(rows: DataFrame) -> DataFrame:
     )
 
 
+def _earliest_slots(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(ALERT_KEY).agg(F.min("slot_ts").alias("slot_ts"))
+
+
 def _still_open(items: DataFrame) -> DataFrame:
     """A row that holds only its key removes the item."""
     return newest(*ITEM_KEY)(items).where(F.isnotnull("line_count"))
@@ -45,6 +51,7 @@ FIRST_BOOKINGS = LiveTable(
     "patient string, day date, src_seq bigint, src_row bigint, cabinet string, status string, "
     "seen bigint",
     newest(*PATIENT_DAY),
+    "day",
 )
 HOURLY_LOAD = LiveTable(
     "hourly_load",
@@ -65,14 +72,19 @@ REJECTED_CORRECTIONS = LiveTable(
 ALERTS = LiveTable(
     "alerts",
     "patient string, day date, cabinet string, department string, slot_ts timestamp_ntz",
-    newest(*PATIENT_DAY, "cabinet", "department"),
+    _earliest_slots,
+    "day",
 )
+PENDING_ALERTS = replace(ALERTS, name="pending_alerts")
+# The halves of alerts: a mark has no department, and a prescription no cabinet or slot.
+SIGHTINGS = replace(ALERTS, name="sightings")
 OPEN_ITEMS = LiveTable(
     "open_items",
     "department string, patient string, day date, line_count bigint, opened_at timestamp_ntz",
     _still_open,
+    "day",
 )
-BOOKED_DAYS = LiveTable("booked_days", "patient string, day date", newest(*PATIENT_DAY))
+BOOKED_DAYS = LiveTable("booked_days", "patient string, day date", newest(*PATIENT_DAY), "day")
 LOADED_FILES = LiveTable(
     "loaded_files",
     "department string, unit string, digest string, file_id bigint",

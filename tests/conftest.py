@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rxtally.session import build_session
+from tests.support.clinic import Clinic
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def hospital() -> str:
     """A quarter of a realistic hospital's exports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folder sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -54,6 +57,12 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def clinic(spark: SparkSession, tmp_path) -> Clinic:
+    """Empty feeds, for a test to fill by hand."""
+    return Clinic(spark, tmp_path / "clinic")
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     """A job's output folder. Its name has a space and Cyrillic letters, as real ones do."""

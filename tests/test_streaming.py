@@ -3,7 +3,7 @@
 import os
 import random
 import time
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -105,6 +105,21 @@ def test_a_restart_on_a_later_day_takes_in_the_days_finished_since(spark, messy,
     assert_same_rows(catalog()[name](spark, messy, out_dir=out_dir), Checker(messy).result(name))
 
 
+def test_only_due_alerts_are_stored(spark, clinic, out_dir):
+    def stored_after_run_on(today: date) -> list[datetime]:
+        result = clinic.run("stream_unmarked_attendance", today=today, out_dir=out_dir).toArrow()
+        assert_same_rows(tables.ALERTS.open(spark, out_dir).read(), result)
+        return sorted(result["slot_ts"].to_pylist())
+
+    clinic.prescribe("А", "26.03.2024", "27.03.2024")
+    for slot in ("26.03.2024 9:00", "27.03.2024 11:00", "27.03.2024 10:00"):
+        clinic.book("А", slot, "Неявка")
+    first, second = datetime(2024, 3, 26, 9), datetime(2024, 3, 27, 10)
+    assert stored_after_run_on(date(2024, 3, 27)) == [first]
+    assert stored_after_run_on(date(2024, 3, 28)) == [first, second]
+    assert tables.SIGHTINGS.open(spark, out_dir).changes(0).count() == 4
+
+
 def test_a_file_with_an_old_timestamp_is_still_read(spark, tmp_path, out_dir):
     rows, job = messy_tables()["booking_rows"], catalog()["stream_first_bookings"]
     add_file(tmp_path, "booking_rows", rows[::2])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxtally.operators.prescriptions import finished
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.periods import Span
-from rxtally.plans.upkeep import backfill, corrections, ledger, register
+from rxtally.plans.upkeep import backfill, corrections, history, ledger, register
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.upserts import UpsertTable, newest
 from rxtally.sinks.versions import Versions
@@ -41,6 +41,21 @@ def test_upsert_table_applies_each_batch_once_across_snapshots(spark, out_dir):
     assert_same_rows(table.read(before=2), [(-1, 1), (0, 0), (1, 1)])
 
 
+def test_a_batch_reads_and_compacts_only_its_own_week(spark, out_dir):
+    schema, old, new = "day date, value int", date(2024, 3, 5), date(2024, 3, 12)
+    table = UpsertTable(spark, out_dir, schema, newest("day"), "day", batches_per_snapshot=2)
+    for batch in range(5):
+        table.upsert(batch, frame(spark, schema, [(new, batch)] + [(old, batch)] * (batch < 3)))
+
+    snapshots = {Path(file).parts[-3:-1] for file in data_files(f"{out_dir}/snapshots")}
+    assert {week for version, week in snapshots if version == "v000004"} == {"week=2024-03-11"}
+    one_day = table.read(keys=frame(spark, "day date", [(new,)]))
+    assert [Path(file).parent.name for file in one_day.inputFiles()] == ["week=2024-03-11"]
+    assert_same_rows(table.read(), [(old, 2), (new, 4)])
+    table.replace_weeks(["2024-03-04"], frame(spark, schema, []))
+    assert_same_rows(table.read(), [(new, 4)])
+
+
 def test_corrections_may_be_merged_in_any_portions(spark, messy, out_dir):
     expected = Checker(messy).result("upsert_booking_corrections")
     rows, changes = BOOKING_ROWS.read(spark, messy), BOOKING_CORRECTIONS.read(spark, messy)
@@ -48,8 +63,7 @@ def test_corrections_may_be_merged_in_any_portions(spark, messy, out_dir):
     first_half = rows_of(corrections.upsert_corrections(rows, changes.where(is_odd), out_dir))
     with stopped_before_finishing("corrected_bookings"):
         corrections.upsert_corrections(rows, changes.where(~is_odd), out_dir)
-    current = Versions(spark, f"{out_dir}/corrected_bookings").current()
-    assert_same_rows(spark.read.parquet(current), first_half)
+    assert_same_rows(corrections.upsert_corrections(rows, changes.limit(0), out_dir), first_half)
 
     for portion in (changes.where(~is_odd), changes):
         merged = corrections.upsert_corrections(rows, portion, out_dir)
@@ -100,17 +114,53 @@ RELOADED = """
 
 def test_the_week_is_reloaded_without_rewriting_others(spark, data_dir, out_dir):
     expected = with_both_registers(data_dir, "2024-03-25", "2024-03-28").select(RELOADED)
-    with stopped_before_finishing("reloads"):
-        register.reload_register_week(spark, data_dir, out_dir=out_dir)
-    archive = data_files(Path(out_dir, "register/first_load"))
+    with stopped_before_finishing("snapshots"):
+        history.reload_register_week(spark, data_dir, out_dir=out_dir)
+    archive = data_files(Path(out_dir, "register"))
+    for _ in range(2):
+        assert_same_rows(history.reload_register_week(spark, data_dir, out_dir=out_dir), expected)
+    stored = data_files(Path(out_dir, "register"))
+    assert archive.items() < stored.items()
+    assert {Path(file).parent.name for file in stored.keys() - archive} == {"week=2024-03-25"}
+
+
+def test_both_feeds_are_refreshed_from_the_downloads(spark, data_dir, out_dir):
+    before = Checker(data_dir).result("incremental_unit_day_counts")
+    checker = with_both_registers(data_dir, "2024-03-25", "2024-03-28")
+    checker.replace(
+        "register_rows",
+        f"""SELECT l.* EXCLUDE (src_seq, day),
+                   dense_rank() OVER (ORDER BY origin, unit_seq, source_id) AS src_seq
+            FROM lines l SEMI JOIN ({RELOADED}) USING (origin, source_id, src_row)""",
+    )
+    checker.replace(
+        "booking_rows",
+        """FROM booking_rows UNION ALL BY NAME
+           SELECT *, file_id + 5e18::BIGINT AS src_seq FROM booking_sheets""",
+    )
+    checker.with_results("readable_dates").replace(
+        "booking_rows",
+        """SELECT b.* FROM booking_rows b
+           LEFT JOIN readable_dates ON date_text = slot_raw AND cabinet IS NOT NULL
+                                   AND day BETWEEN '2024-03-25' AND '2024-03-28'
+           QUALIFY (file_id IS NOT NULL) = (day IS NOT NULL AND
+               bool_or(file_id IS NOT NULL AND day IS NOT NULL) OVER (PARTITION BY cabinet))""",
+    )
+    checker.connection.register("old_counts", before)
+    checker.connection.register("new_counts", checker.result("incremental_unit_day_counts"))
+    expected = checker.select(
+        """SELECT unit, day, ifnull(o.total, 0), ifnull(o.compliant, 0),
+                  ifnull(n.total, 0), ifnull(n.compliant, 0)
+           FROM old_counts o FULL JOIN new_counts n USING (unit, day)"""
+    )
+    assert any(row[2:4] != row[4:] for row in expected)
     for _ in range(2):
-        assert_same_rows(register.reload_register_week(spark, data_dir, out_dir=out_dir), expected)
-    assert data_files(Path(out_dir, "register/first_load")) == archive
+        assert_same_rows(history.refresh_history_run(spark, data_dir, out_dir=out_dir), expected)
 
 
 def test_a_monday_reloads_two_weeks(spark, messy):
     expected = with_both_registers(messy, "2024-03-18", "2024-03-25").select(RELOADED)
-    assert_same_rows(register.reload_register_week(spark, messy, date(2024, 3, 25)), expected)
+    assert_same_rows(history.reload_register_week(spark, messy, date(2024, 3, 25)), expected)
 
 
 def test_export_diff(spark, data_dir):
@@ -154,20 +204,25 @@ def test_backfill_resumes_and_redoes_only_what_it_is_told(spark, messy, out_dir)
 
 
 def test_ledger_survives_a_stop_and_recounts_only_touched_days(spark, messy, out_dir):
-    feeds = BOOKING_ROWS.read(spark, messy), REGISTER_ROWS.read(spark, messy)
-    counts = ledger.ComplianceLedger(spark, out_dir)
-    ledger.load_until(counts, *feeds, datetime(2024, 3, 1))
+    def load_until(cutoff: datetime) -> ledger.ComplianceLedger:
+        feeds = BOOKING_ROWS.read(spark, messy), REGISTER_ROWS.read(spark, messy)
+        landed = (rows.where(f"landed_at < '{cutoff}'") for rows in feeds)
+        counts = ledger.ComplianceLedger(spark, out_dir)
+        ledger.load_new_exports(counts, *landed, batches=1)
+        return counts
+
+    load_until(datetime(2024, 3, 1))
     with stopped_before_finishing("unit_day_counts"):
-        ledger.load_until(counts, *feeds, datetime(2024, 3, 20))
+        load_until(datetime(2024, 3, 20))
     for cutoff in (datetime(2024, 3, 10), datetime(2024, 3, 28), datetime(2025, 1, 1)):
-        ledger.load_until(counts, *feeds, cutoff)
+        counts = load_until(cutoff).counts
     stored = data_files(out_dir)
-    ledger.load_until(counts, *feeds, datetime(2024, 3, 28))
+    load_until(datetime(2025, 1, 1))
 
     assert data_files(out_dir) == stored
-    assert counts.counts.changes(20250101000000).agg(F.min("day")).first()[0] >= date(2024, 3, 19)
+    assert counts.changes(counts.batches()[-1]).agg(F.min("day")).first()[0] >= date(2024, 3, 19)
     expected = Checker(messy).result("incremental_unit_day_counts")
-    assert_same_rows(finished(counts.counts.read(), DEFAULT_RUN_DATE), expected)
+    assert_same_rows(finished(counts.read(), DEFAULT_RUN_DATE), expected)
 
 
 def test_ledger_takes_any_mistyped_year(spark, tmp_path):
