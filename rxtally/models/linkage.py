@@ -11,6 +11,7 @@ odds in the manner of Fellegi and Sunter (1969) from three kinds of evidence:
 The last two are calibrated on anchors: pairs whose name nobody else bears in either feed.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,10 +21,17 @@ from rxtally.functions.indicator import unit_percent
 from rxtally.functions.names import card_number, insurance_number, loose_name
 from rxtally.models.classifier import score, train
 from rxtally.models.name_match import NAME_FEATURES, judged_pairs, with_name_features
-from rxtally.operators.bookings import PATIENT_DAY, active_bookings
-from rxtally.operators.frames import broadcast_if_small, stack, with_costly_columns
+from rxtally.operators.bookings import (
+    PATIENT_DAY,
+    active_bookings,
+    drop_subtotal_rows,
+    first_bookings,
+    parse_bookings,
+)
+from rxtally.operators.frames import broadcast_if_small, stack
 from rxtally.operators.grouping import READ_ORDER, first_rows
 from rxtally.operators.matching import flag_compliant
+from rxtally.operators.prescriptions import VISIT_KEY, finished
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.similarity import close_pairs
 from rxtally.rules import DEFAULT_RUN_DATE
@@ -32,63 +40,127 @@ from rxtally.sources.tables import NAME_REVIEWS
 from rxtally.storage import checkpointed, output_folder
 
 _PAIR = ["card", "person"]
+_NAMES = ["card_name", "person_name"]
+_BLOCK = ["block", "day"]
 
 # Anchors that a unit and cabinet need before their affinity counts for much.
 _AFFINITY_PRIOR = 2.0
 
 
-def link_cards(feeds: Reconciliation, reviews: DataFrame, out_dir: str) -> DataFrame:
-    """Replace `<out_dir>/card_links`: each card whose owner is more likely than not, with evidence.
+@dataclass(frozen=True)
+class Sightings:
+    """Both feeds, each parsed once and reduced to all that linking and restating need.
 
-    A card has one owner, so its candidates compete with each other and with "none of them". A
-    person may own several cards.
+    `bookings` has the first row per card, patient and day, any of which may be null. `visits` has
+    the first line of each visit per `person`, the insurance number, or null.
+    """
+
+    bookings: DataFrame
+    visits: DataFrame
+    today: date
+
+    @classmethod
+    def of(cls, feeds: Reconciliation) -> "Sightings":
+        """Reduce the feeds into shared storage."""
+        line = (*READ_ORDER, loose_name("patient_raw").alias("name"))
+        carded = drop_subtotal_rows(feeds.booking_rows)
+        carded = carded.withColumn("card", card_number("patient_raw"))
+        bookings = first_rows(parse_bookings(carded), ["card", *PATIENT_DAY])
+        insured = feeds.lines.withColumn("person", insurance_number("insurance_id"))
+        visits = first_rows(insured, ["person", *VISIT_KEY])
+        return cls(
+            checkpointed(bookings.select("card", *PATIENT_DAY, *line, "cabinet", "status")),
+            checkpointed(visits.select("person", *VISIT_KEY, *line, "unit")),
+            feeds.today,
+        )
+
+    def card_days(self) -> DataFrame:
+        """Each card's first usable booking of a day."""
+        return first_rows(self.bookings.dropna(subset=["card", *PATIENT_DAY]), ["card", "day"])
+
+    def person_days(self) -> DataFrame:
+        """Each person's first line of a day."""
+        return first_rows(self.visits.dropna(subset="person"), ["person", "day"])
+
+
+def link_cards(seen: Sightings, reviews: DataFrame, out_dir: str) -> DataFrame:
+    """Replace `<out_dir>/card_links`: every card, its `outcome` and its best candidate's evidence.
+
+    A card has one owner, so its candidates compete with each other and with "none of them". It is
+    `linked` to a `person` who is more likely than not; a person may own several cards. Otherwise
+    its candidates are `unlikely`, or nothing tells it apart among `namesakes`, or it has
+    `no_candidate` or `no_usable_booking`.
     """
     decided = checkpointed(judged_pairs(reviews).where(F.isnotnull("same_person")))
     name_model = train(decided, "same_person", NAME_FEATURES, out_dir)
-    cards = checkpointed(_card_days(feeds).select("card", "day", _name(), "cabinet"))
-    persons = checkpointed(_person_days(feeds.lines).select("person", "day", _name(), "unit"))
-    pairs = _with_name_odds(_nominate(cards, persons), name_model)
-    pairs = checkpointed(_with_habits(pairs, cards, persons))
-    weighed = _with_cabinet_odds(_with_day_odds(pairs, persons.select("day").distinct().count()))
-
-    card, log_odds = Window.partitionBy("card"), F.col("log_odds")
-    # Odds are scaled by the card's best so that a long run of shared days cannot overflow them.
-    odds, odds_of_none = F.exp(log_odds - F.col("best")), F.exp(-F.col("best"))
-    links = (
-        weighed.withColumn("log_odds", F.expr("name_odds + day_odds + cabinet_odds"))
-        .withColumn("best", F.greatest(F.max(log_odds).over(card), F.lit(0.0)))
-        .withColumn("probability", odds / (odds_of_none + F.sum(odds).over(card)))
-        .where(F.col("probability") > 0.5)
-        .select(*_PAIR, "card_name", "person_name", "booked_days", "shared_days", "probability")
+    cards = checkpointed(_habits(seen.card_days(), "card", "cabinet"))
+    persons = checkpointed(_habits(seen.person_days(), "person", "unit"))
+    nominations, among_namesakes = _nominate(cards, persons)
+    pairs = checkpointed(_with_habits(_with_name_odds(nominations, name_model), cards, persons))
+    calendar_days = persons.select(F.explode("diary.day")).distinct().count()
+    best = _best_candidates(_with_cabinet_odds(_with_day_odds(pairs, calendar_days)))
+
+    is_usable = F.isnotnull("patient") & F.isnotnull("day")
+    usable = seen.bookings.select("card", is_usable.alias("is_usable"))
+    facts = stack(usable.dropna(), among_namesakes.withColumn("has_namesakes", F.lit(True)))
+    facts = facts.groupBy("card").agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
+    is_linked = F.col("probability") > 0.5
+    outcome = (
+        F.when(is_linked, "linked")
+        .when(F.isnotnull("probability"), "unlikely")
+        .when(F.col("has_namesakes"), "namesakes")
+        .when(F.col("is_usable"), "no_candidate")
+        .otherwise("no_usable_booking")
+    )
+    links = facts.join(best, "card", "left").select(
+        "card",
+        outcome.alias("outcome"),
+        F.when(is_linked, F.col("person")).alias("person"),
+        *best.drop(*_PAIR).columns,
     )
     return store(links, out_dir, "card_links")
 
 
-def restate_by_person(feeds: Reconciliation, links: DataFrame) -> DataFrame:
-    """Each unit's indicator by person, beside the one by name.
+def restate_by_person(seen: Sightings, links: DataFrame) -> DataFrame:
+    """Each unit's visits and indicator by person, beside those by name.
 
-    A visit is `gained` if one of its person's cards has an active booking that day, and `lost` if
-    the booking that vouched for it is somebody else's. Where the links say nothing, the verdict by
-    name stands, so every visit is counted.
+    By person, namesakes have visits of their own and a person's spellings share one. A visit none
+    of whose lines has a number goes by its name. It is `gained` if one of its person's cards has an
+    active booking that day, and `lost` if the booking that vouched for it is somebody else's. Where
+    the links say nothing, the verdict by name stands.
     """
-    visits = _visits_with_links(feeds, links.select(_PAIR))
-    by_name = F.col("by_name")
+    owners = links.select(_PAIR).dropna()
+    kept = first_bookings(seen.bookings.dropna(subset=PATIENT_DAY))
+    vouchers = active_bookings(kept, seen.today).select(*PATIENT_DAY, _or_own_key("card"))
+    vouchers = vouchers.join(owners.toDF("card", "owner"), "card", "left")
+    judged = checkpointed(flag_compliant(finished(seen.visits, seen.today), vouchers, "owner"))
+    named = first_rows(judged, VISIT_KEY, numbers=F.count("person"))
+    personal_key = ["person", "day", "department", "issued_raw"]
+    numbered = first_rows(judged.dropna(subset="person"), personal_key)
+    personal = stack(numbered, named.where("numbers = 0"))
+
+    own_bookings = owners.join(active_bookings(seen.card_days(), seen.today), "card", "left")
+    diaries = own_bookings.groupBy("person").agg(F.collect_set("day").alias("own_days"))
+    is_anothers = (F.col("owner") != F.col("person")).eqNullSafe(True).alias("is_anothers")
+    personal = personal.select(_or_own_key("person"), "unit", "day", "compliant", is_anothers)
+    by_name = F.col("compliant")
     has_own_booking = F.array_contains("own_days", F.col("day")).eqNullSafe(True)
-    by_person = has_own_booking | (by_name & ~F.col("is_anothers").eqNullSafe(True))
-    counts = {
-        "total": F.lit(True),
-        "linked": F.isnotnull("own_days"),
-        "compliant_by_name": by_name,
-        "compliant_by_person": by_person,
-        "gained": by_person & ~by_name,
-        "lost": by_name & ~by_person,
-    }
-    units = visits.groupBy("unit").agg(
-        *(F.sum(F.col("count") * holds.cast("int")).alias(name) for name, holds in counts.items())
+    by_person = has_own_booking | (by_name & ~F.col("is_anothers"))
+    units = stack(
+        _tally(named, total_by_name=F.lit(True), compliant_by_name=by_name),
+        _tally(
+            personal.join(diaries, "person", "left"),
+            total_by_person=F.lit(True),
+            compliant_by_person=by_person,
+            linked=F.isnotnull("own_days"),
+            gained=by_person & ~by_name,
+            lost=by_name & ~by_person,
+        ),
     )
+    units = units.fillna(0).groupBy("unit").agg(*(F.sum(n).alias(n) for n in units.columns[1:]))
     return units.withColumns(
         {
-            f"pct_{basis}": unit_percent(F.col(f"compliant_{basis}"), F.col("total"))
+            f"pct_{basis}": unit_percent(F.col(f"compliant_{basis}"), F.col(f"total_{basis}"))
             for basis in ("by_name", "by_person")
         }
     )
@@ -97,107 +169,105 @@ def restate_by_person(feeds: Reconciliation, links: DataFrame) -> DataFrame:
 def patient_card_links(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
-    """The insured person behind each booking card, with the probability of the link."""
-    feeds, reviews = Reconciliation.load(spark, data_dir, today), NAME_REVIEWS.read(spark, data_dir)
-    return link_cards(feeds, reviews, output_folder(spark, out_dir, "patient_card_links"))
+    """The insured person behind each booking card, or the reason why none could be named."""
+    seen = Sightings.of(Reconciliation.load(spark, data_dir, today))
+    folder = output_folder(spark, out_dir, "patient_card_links")
+    return link_cards(seen, NAME_REVIEWS.read(spark, data_dir), folder)
 
 
 def probabilistic_patient_linkage(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Link cards to insured persons, and restate each unit's indicator by person, not by name."""
-    links = patient_card_links(spark, data_dir, today, out_dir)
-    return restate_by_person(Reconciliation.load(spark, data_dir, today), links)
+    seen = Sightings.of(Reconciliation.load(spark, data_dir, today))
+    folder = output_folder(spark, out_dir, "probabilistic_patient_linkage")
+    return restate_by_person(seen, link_cards(seen, NAME_REVIEWS.read(spark, data_dir), folder))
 
 
-def _name() -> Column:
-    return loose_name("patient_raw").alias("name")
+def _tally(visits: DataFrame, **conditions: Column) -> DataFrame:
+    counts = (F.count_if(holds).alias(name) for name, holds in conditions.items())
+    return visits.groupBy("unit").agg(*counts)
 
 
-def _visits_with_links(feeds: Reconciliation, owners: DataFrame) -> DataFrame:
-    """A `count` of visits per person and day, with their verdict `by_name`.
-
-    `own_days` are the active days of the person's cards, and `is_anothers` tells whether the
-    booking matched by name is on a card of somebody else.
-    """
-    active_cards = active_bookings(_card_days(feeds), feeds.today)
-    diaries = (
-        owners.join(active_cards, "card", "left")
-        .groupBy("person")
-        .agg(F.collect_set("day").alias("own_days"))
-    )
-    vouchers = (
-        feeds.active.select(*PATIENT_DAY, _or_own_key(card_number("patient_raw")).alias("card"))
-        .join(owners.toDF("card", "owner"), "card", "left")
-        .drop("card")
-    )
-    person = insurance_number("insurance_id")
-    return (
-        flag_compliant(feeds.finished_visits, vouchers, "owner")
-        .groupBy(
-            _or_own_key(person).alias("person"),
-            "day",
-            "unit",
-            F.col("compliant").alias("by_name"),
-            (F.col("owner") != person).alias("is_anothers"),
-        )
-        .count()
-        .join(diaries, "person", "left")
-    )
-
-
-def _or_own_key(number: Column) -> Column:
+def _or_own_key(number: str) -> Column:
     """Rows without a number get keys that match nothing and, unlike nulls, crowd no task."""
-    return F.coalesce(number, F.concat_ws("/", *READ_ORDER))
+    return F.coalesce(number, F.concat_ws("/", *READ_ORDER)).alias(number)
 
 
-def _card_days(feeds: Reconciliation) -> DataFrame:
-    carded = with_costly_columns(feeds.bookings, card=card_number("patient_raw"))
-    return first_rows(carded.dropna(subset="card"), ["card", "day"])
+def _habits(days: DataFrame, role: str, place: str) -> DataFrame:
+    """Each card or person with its usual place and its `diary`, which has a name for each day."""
+    diary = F.collect_list(F.struct("day", "name")).alias("diary")
+    return days.groupBy(role).agg(diary, F.mode(place, deterministic=True).alias(place))
 
 
-def _person_days(lines: DataFrame) -> DataFrame:
-    insured = with_costly_columns(lines, person=insurance_number("insurance_id"))
-    return first_rows(insured.dropna(subset="person"), ["person", "day"])
+def _sole(role: str) -> list[Column]:
+    """Aggregate: the group's one card or person, null if there are several, and their name."""
+    name = F.min(F.when(F.isnotnull(role), F.col("name"))).alias(f"{role}_name")
+    return [F.when(F.min(role) == F.max(role), F.min(role)).alias(role), name]
 
 
-def _sole_bearers(sightings: DataFrame, *key: Column | str) -> DataFrame:
-    """Per key, its `card` and its `person` with their names; null for none or several.
+def _nominate(cards: DataFrame, persons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs with the spellings that brought them together, and the cards among namesakes.
 
-    A key that several cards or persons share tells nothing about who is who. They are told apart
-    by the days on which they come alone, so namesakes never have to be paired with one another.
+    A block is a name, whole or without its patronymic, on one day. A card also joins the blocks of
+    names that its own could be a typo of. A block with one person offers that person to each of its
+    cards. A block with several is split by further evidence, so namesakes are never paired in full.
     """
+    card_days, person_days = (
+        side.select("*", F.inline("diary")).where("name != ''") for side in (cards, persons)
+    )
+    anchors = stack(card_days, person_days).groupBy("name").agg(*_sole("card"), *_sole("person"))
+    anchors = checkpointed(anchors.dropna().withColumn("is_anchor", F.lit(True)))
+    forms = F.explode(F.array_distinct(F.array("name", F.substring_index("name", " ", 2))))
+    respelled = card_days.join(_typos(card_days, person_days), ["day", "name"])
+    card_blocks = stack(card_days.withColumn("block", forms), respelled)
+    card_blocks = card_blocks.select(*_BLOCK, "card", F.col("name").alias("card_name"))
+    person_blocks = person_days.withColumn("block", forms)
+    sole_persons = person_blocks.groupBy(_BLOCK).agg(*_sole("person"))
+    offers = checkpointed(card_blocks.join(sole_persons, _BLOCK))
+
+    crowded = offers.where(F.isnull("person")).drop("person", "person_name")
+    rivals = person_blocks.join(broadcast_if_small(crowded.select(_BLOCK).distinct()), _BLOCK)
+    served = anchors.join(cards, "card").join(persons, "person").groupBy("unit")
+    usual_cabinets = served.agg(F.mode("cabinet", deterministic=True).alias("cabinet"))
+    rivals = rivals.join(broadcast_if_small(usual_cabinets), "unit", "left")
+    nominations = (
+        stack(anchors, offers, _split_by_clues(crowded.join(cards, "card"), rivals))
+        .dropna(subset=_PAIR)
+        .groupBy(*_PAIR, *_NAMES)
+        .agg((F.count("is_anchor") > 0).alias("is_anchor"))
+    )
+    return nominations, crowded.select("card")
 
-    def sole(role: str) -> list[Column]:
-        name = F.min(F.when(F.isnotnull(role), F.col("name")))
-        only = F.when(F.min(role) == F.max(role), F.min(role))
-        return [only.alias(role), name.alias(f"{role}_name")]
 
-    return sightings.groupBy(*key).agg(*sole("card"), *sole("person"))
+def _typos(card_days: DataFrame, person_days: DataFrame) -> DataFrame:
+    """For a `name` that only cards bear on a `day`, each close `block` that only persons bear."""
+    bearers = stack(card_days, person_days).groupBy("day", F.col("name").alias("text"))
+    bearers = bearers.agg(F.count("card").alias("cards"), F.count("person").alias("persons"))
+    unmatched = bearers.where("cards = 0 OR persons = 0")
+    unmatched = unmatched.selectExpr("day", "text", "cards = 0 AS is_left")
+    return close_pairs(unmatched, ["day"]).selectExpr("day", "right AS name", "left AS block")
 
 
-def _nominate(cards: DataFrame, persons: DataFrame) -> DataFrame:
-    """Candidate pairs with the spellings that brought them together."""
-    sightings = stack(cards, persons).where(F.col("name") != "")
-    same_day = checkpointed(_sole_bearers(sightings, "name", "day"))
-    lone_cards = same_day.where(F.isnull("person_name")).select("day", "card", "card_name")
-    lone_persons = same_day.where(F.isnull("card_name")).select("day", "person", "person_name")
-    unmatched = same_day.where(F.isnull("card_name") | F.isnull("person_name")).select(
-        "day", F.col("name").alias("text"), F.isnull("card_name").alias("is_left")
-    )
-    mistyped = (
-        close_pairs(unmatched, ["day"])
-        .withColumnsRenamed({"left": "person_name", "right": "card_name"})
-        .join(lone_cards, ["day", "card_name"])
-        .join(lone_persons, ["day", "person_name"])
-    )
-    without_patronymic = _sole_bearers(sightings, F.substring_index("name", " ", 2), "day")
-    anchors = _sole_bearers(sightings, "name").withColumn("is_anchor", F.lit(True))
+def _split_by_clues(cards: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Offer each card the rivals who alone in their block share another day or its cabinet."""
+    clues = F.explode(F.array_append(F.col("diary.day").cast("array<string>"), F.col("cabinet")))
+    singled_out = rivals.withColumn("clue", clues).groupBy(*_BLOCK, "clue").agg(*_sole("person"))
+    offers = cards.withColumn("clue", clues).join(singled_out.dropna(), [*_BLOCK, "clue"])
+    return offers.select(*_PAIR, *_NAMES)
+
+
+def _best_candidates(weighed: DataFrame) -> DataFrame:
+    card, log_odds = Window.partitionBy("card"), F.col("log_odds")
+    # Odds are scaled by the card's best so that a long run of shared days cannot overflow them.
+    odds, odds_of_none = F.exp(log_odds - F.col("best")), F.exp(-F.col("best"))
     return (
-        stack(anchors, same_day, mistyped, without_patronymic)
-        .dropna(subset=_PAIR)
-        .groupBy(*_PAIR, "card_name", "person_name")
-        .agg((F.count("is_anchor") > 0).alias("is_anchor"))
+        weighed.withColumn("log_odds", F.expr("name_odds + day_odds + cabinet_odds"))
+        .withColumn("best", F.greatest(F.max(log_odds).over(card), F.lit(0.0)))
+        .withColumn("probability", odds / (odds_of_none + F.sum(odds).over(card)))
+        .withColumn("place", F.row_number().over(card.orderBy(log_odds.desc(), "person")))
+        .where("place = 1")
+        .select(*_PAIR, *_NAMES, "booked_days", "shared_days", "probability")
     )
 
 
@@ -218,20 +288,15 @@ def _with_name_odds(nominations: DataFrame, name_model: str) -> DataFrame:
 
 
 def _with_habits(pairs: DataFrame, cards: DataFrame, persons: DataFrame) -> DataFrame:
-    """Add both sides' counts of days and their usual place. A side has one row per day."""
-
-    def habits(days: DataFrame, role: str, place: str) -> DataFrame:
-        usual_place = F.mode(place, deterministic=True).alias(place)
-        return days.groupBy(role).agg(F.collect_list("day").alias(f"{role}_days"), usual_place)
-
+    """Add both sides' counts of days and their usual place."""
     counts = {
         "booked_days": F.size("card_days"),
         "prescribed_days": F.size("person_days"),
         "shared_days": F.size(F.array_intersect("card_days", "person_days")),
     }
     return (
-        pairs.join(habits(cards, "card", "cabinet"), "card")
-        .join(habits(persons, "person", "unit"), "person")
+        pairs.join(cards.selectExpr("card", "cabinet", "diary.day AS card_days"), "card")
+        .join(persons.selectExpr("person", "unit", "diary.day AS person_days"), "person")
         .withColumns(counts)
         .drop("card_days", "person_days")
     )

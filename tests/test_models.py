@@ -220,7 +220,7 @@ def made_up_town(pick: random.Random) -> tuple[dict, dict[str, str]]:
     """Tables about invented people, and the true owner of each card.
 
     Every fifth card is misspelt throughout, every seventh lacks the patronymic, and the last twenty
-    people are namesakes of the first twenty, in a department of their own so that no visits merge.
+    people are namesakes of the first twenty.
     """
 
     def word() -> str:
@@ -237,7 +237,7 @@ def made_up_town(pick: random.Random) -> tuple[dict, dict[str, str]]:
         written = name.rpartition(" ")[0] if person % 7 == 0 else written
         for visit, offset in enumerate(pick.sample(range(80), 5)):
             day = str(date(2024, 1, 1) + timedelta(offset))
-            lines.append((str(person > 130), f"ОСП {person % 3}", day, owners[str(person)], name))
+            lines.append((f"ОСП {person % 3}", day, owners[str(person)], name))
             if visit:
                 bookings.append((str(person % 3), f"{person} {written}, 1950", day, "Явка"))
     verdicts = [
@@ -253,9 +253,7 @@ def made_up_town(pick: random.Random) -> tuple[dict, dict[str, str]]:
     ]
     tables = {
         "booking_rows": in_read_order("cabinet patient_raw slot_raw status", bookings),
-        "register_rows": in_read_order(
-            "department unit issued_raw insurance_id patient_raw", lines
-        ),
+        "register_rows": in_read_order("unit issued_raw insurance_id patient_raw", lines),
         "name_reviews": [(n, *verdict, datetime(2024, 2, 1)) for n, verdict in enumerate(verdicts)],
     }
     return tables, owners
@@ -267,14 +265,58 @@ def test_linkage_finds_the_owners_of_misspelt_and_namesake_cards(spark, tmp_path
     totals = linkage.probabilistic_patient_linkage(spark, town, out_dir=out_dir).toPandas().sum()
     links = spark.read.parquet(f"{out_dir}/card_links").select("card", "person")
     assert_same_rows(links, owners.items())
-    assert (totals["total"], totals["compliant_by_person"]) == (750, 600)
+    assert (totals["total_by_person"], totals["compliant_by_person"]) == (750, 600)
     assert totals["compliant_by_name"] < 450 and totals["lost"] > 0
 
 
+def test_namesakes_who_never_come_alone_are_told_apart_and_counted_apart(spark, tmp_path, out_dir):
+    tables, _ = made_up_town(random.Random(6))
+    # Each namesake's two days are shared, but with different others. The last two are inseparable.
+    days_of = {901: (1, 2), 902: (2, 3), 903: (1, 3), 904: (5,), 905: (5,)}
+    lines = [
+        (f"{day}.1.2024", f"{card:011d}", "Аа Бб Вв") for card in days_of for day in days_of[card]
+    ]
+    bookings = [
+        (f"{card} Аа Бб Вв", f"{day}.1.2024") for card in (902, 903, 904) for day in days_of[card]
+    ]
+    bookings += [("906 Гг Дд Ее", "5.1.2024"), ("907 Гг Дд Ее", "вчера")]
+    respelled = [("7.1.2024", f"{908:011d}", name) for name in ("Ёж Дд Ее", "Еж Дд Ее")]
+    respelled += [("7.1.2024", None, name) for name in ("Еж Дд Ее", "Уж Дд Ее")]
+    columns = "issued_raw insurance_id patient_raw"
+    tables["register_rows"] += in_read_order(columns, lines, src_seq=2, unit="namesakes")
+    tables["register_rows"] += in_read_order(columns, respelled, src_seq=3, unit="respelled")
+    tables["booking_rows"] += in_read_order(
+        "patient_raw slot_raw", bookings, src_seq=2, status="Явка"
+    )
+    town = write_tables(tmp_path, **tables)
+    units = linkage.probabilistic_patient_linkage(spark, town, out_dir=out_dir)
+
+    links = spark.read.parquet(f"{out_dir}/card_links").where("int(card) > 900")
+    unlinked = {"904": "namesakes", "906": "no_candidate", "907": "no_usable_booking"}
+    expected = [(str(card), "linked", f"{card:011d}") for card in (902, 903)]
+    expected += [(card, reason, None) for card, reason in unlinked.items()]
+    assert_same_rows(links.select("card", "outcome", "person"), expected)
+    counts = [
+        f"{count}_by_{basis}" for basis in ("name", "person") for count in ("total", "compliant")
+    ]
+    restated = units.where("unit NOT LIKE 'ОСП%'").select("unit", *counts)
+    assert_same_rows(restated, [("namesakes", 4, 4, 8, 6), ("respelled", 3, 0, 2, 0)])
+
+
+def test_links_agree_with_the_desk_checks_that_they_never_saw(spark, hospital):
+    links = linkage.patient_card_links(spark, hospital).toPandas()
+    checks = pd.read_parquet(f"{hospital}/card_checks.parquet")
+    checks["number"] = checks["insurance_id"].str.replace("[^0-9]", "", regex=True)
+    checks = checks[checks["number"].str.fullmatch("(?!0{11})[0-9]{11}", na=False)]
+    checked = checks.merge(links[links["outcome"] != "no_usable_booking"], on="card")
+    linked = checked[checked["outcome"] == "linked"]
+    assert (linked["person"] == linked["number"]).mean() >= 0.95
+    assert len(linked) >= 0.85 * len(checked)
+
+
 def test_linkage_counts_every_visit(spark, messy):
-    result = linkage.probabilistic_patient_linkage(spark, messy)
-    balanced = result.where("compliant_by_person = compliant_by_name + gained - lost")
+    result = linkage.probabilistic_patient_linkage(spark, messy).where("total_by_name > 0")
     assert_same_rows(
-        balanced.select("unit", "total", "compliant_by_name", "pct_by_name"),
+        result.select("unit", "total_by_name", "compliant_by_name", "pct_by_name"),
         rows_of(Checker(messy).result("report_unit_compliance")),
     )
