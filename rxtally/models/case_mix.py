@@ -30,6 +30,9 @@ _MAX_STEPS = 100
 _LONGEST_STEP = 2.0
 _TOLERANCE = 1e-6
 
+# Each unit and category has a coefficient, and all coefficients are held in one place.
+_MAX_LEVELS = 100_000
+
 
 def adjust_for_case_mix(verdicts: DataFrame) -> DataFrame:
     """Each unit's `raw_rate`, and the `adjusted_rate` it would have on everybody's visits."""
@@ -68,10 +71,11 @@ def _numbered_cells(verdicts: DataFrame) -> tuple[DataFrame, int]:
     category = F.coalesce(F.concat(F.lit("="), "category_code"), F.lit("")).alias("category")
     weekday = iso_weekday("day").alias("weekday")
     cells = checkpointed(count_compliance(verdicts, "unit", category, weekday))
-    # One name per coefficient: the size of the model, not of the data.
-    levels = cells.agg(*(F.collect_set(name).alias(name) for name in ("unit", "category"))).first()
     term_count = _FIRST_UNIT_TERM
-    for name, values in levels.asDict().items():
+    for name in ("unit", "category"):
+        values = [value for (value,) in cells.select(name).distinct().head(_MAX_LEVELS + 1)]
+        if len(values) > _MAX_LEVELS:
+            raise ValueError(f"With over {_MAX_LEVELS} values, the {name} column cannot be a code")
         numbers = np.arange(term_count, term_count + len(values), dtype=np.int32)
         terms = pa.table({name: pa.array(sorted(values), pa.string()), f"{name}_term": numbers})
         cells = cells.join(cells.sparkSession.createDataFrame(terms), name)

@@ -1,5 +1,6 @@
 """Training, saving and checking the yes-or-no models."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,8 +14,13 @@ from rxtally.operators.frames import append_row
 from rxtally.sinks.tables import store
 from rxtally.sinks.versions import Versions
 
+log = logging.getLogger(__name__)
+
 _HASHED_FEATURES = 2**16
-_MAX_ITERATIONS = 30
+
+# Training ends once the loss falls by less than this share, or else after so many iterations.
+_TOLERANCE = 1e-4
+_MAX_ITERATIONS = 100
 
 # Every task sends back a whole gradient in every iteration, so it should have enough rows.
 _EXAMPLES_PER_TASK = 25_000
@@ -40,11 +46,17 @@ def train(examples: DataFrame, label: str, features: Sequence[str], out_dir: str
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LogisticRegression(
-        maxIter=_MAX_ITERATIONS, regParam=_PRIOR_PRECISION / size, standardization=False
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+        regParam=_PRIOR_PRECISION / size,
+        standardization=False,
     )
     with Versions(examples.sparkSession, f"{out_dir}/model").publish() as path:
         packed = smoothed.coalesce(1 + size // _EXAMPLES_PER_TASK)
-        Pipeline(stages=[hasher, regression]).fit(packed).save(path)
+        model = Pipeline(stages=[hasher, regression]).fit(packed)
+        model.save(path)
+    if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        log.warning("The model in %s was still improving when training ended", path)
     return path
 
 

@@ -1,27 +1,31 @@
 """Grouping doctors by what they prescribe."""
 
-from concurrent.futures import ThreadPoolExecutor
+import logging
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxtally.operators.frames import broadcast_if_small
+from rxtally.operators.ordering import with_position
 from rxtally.operators.prescriptions import usable_lines
 from rxtally.sources.tables import REGISTER_ROWS
 from rxtally.storage import checkpointed
 
+log = logging.getLogger(__name__)
+
 # k-means draws its start per partition, so the layout depends on the data alone, not the cluster.
 _DOCTORS_PER_PARTITION = 50_000
 _MIN_PARTITIONS = 8
 
-# One run often wastes a group on a single unusual doctor, so the best of several is kept. Random
-# starts rarely pick such a doctor; spread-out starts find rare profiles among many equal ones.
+# A run may waste a group on a single unusual doctor, so it is restarted until the groups leave at
+# most this share of the doctors' spread. Random starts rarely pick such a doctor; spread-out starts
+# find rare profiles among many equal ones.
+_GOOD_ENOUGH = 0.8
 _STARTS = ("random", "k-means||") * 4
-_PARALLEL_RUNS = 4
+_MAX_ITERATIONS = 300
 
 
 def group_doctors(lines: DataFrame, groups: int = 5, min_lines: int = 30) -> DataFrame:
@@ -64,9 +68,8 @@ def _profiles(lines: DataFrame, min_lines: int) -> DataFrame:
             F.sum("count").alias("lines")
         )
     )
-    # The formulary is the model's dimension: k-means holds one number per drug and group anyway.
-    drugs = counts.agg(F.sort_array(F.collect_set("drug")).alias("drugs"))
-    formulary = drugs.select(F.posexplode("drugs").alias("drug_index", "drug"))
+    drugs = with_position(counts.select("drug").distinct(), [], ["drug"])
+    formulary = drugs.select("drug", (F.col("position") - 1).cast("int").alias("drug_index"))
     entry = F.struct("drug_index", "lines")
     profile = F.transform(
         F.sort_array("entries"),
@@ -95,20 +98,29 @@ def _assign(profiles: DataFrame, groups: int) -> DataFrame:
         .sortWithinPartitions("doctor")
         .withColumn("features", _sparse_vector(F.col("profile"), last_drug + 1))
     )
-
-    def run(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        means = KMeans(k=groups, tol=1e-12, maxIter=300, predictionCol="peer_group")
-        model = means.setParams(seed=seed, initMode=_STARTS[seed], initSteps=groups).fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
+    good_cost, runs = _GOOD_ENOUGH * _spread(profiles, doctors), []
+    for seed, start in enumerate(_STARTS):
+        means = KMeans(k=groups, tol=1e-12, maxIter=_MAX_ITERATIONS, predictionCol="peer_group")
+        model = means.setParams(seed=seed, initMode=start, initSteps=groups).fit(points)
+        unused = groups - sum(size > 0 for size in model.summary.clusterSizes)
+        is_unsettled = model.summary.numIter == _MAX_ITERATIONS
         # Rounding keeps the order in which tasks finish from deciding between equal results.
-        return (groups - used, float(f"{model.summary.trainingCost:.9g}")), model
-
-    with ThreadPoolExecutor(_PARALLEL_RUNS) as pool:
-        in_thread = inheritable_thread_target(points.sparkSession)(run)
-        _, best = min(pool.map(in_thread, range(len(_STARTS))), key=lambda result: result[0])
+        runs.append(((unused, is_unsettled, float(f"{model.summary.trainingCost:.9g}")), model))
+        if runs[-1][0] <= (0, False, good_cost):
+            break
+    (_, is_unsettled, _), best = min(runs, key=lambda run: run[0])
+    if is_unsettled:
+        log.warning("Doctors were still changing groups after %d iterations", _MAX_ITERATIONS)
     return best.transform(points).drop("features")
 
 
+def _spread(profiles: DataFrame, doctors: int) -> float:
+    """The squared distances of all profiles from their overall mean, added up."""
+    of_drug = F.sum(F.col("share") ** 2) - F.sum("share") ** 2 / doctors
+    drugs = profiles.select(F.inline("profile")).groupBy("drug_index").agg(of_drug.alias("spread"))
+    return drugs.agg(F.sum("spread")).first()[0]
+
+
 def _sparse_vector(profile: Column, size: int) -> Column:
     """No function builds a sparse vector from arrays, but Spark can read one from its JSON form."""
     vector = F.struct(

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.operators.bookings import PATIENT_DAY
+from rxtally.operators.grouping import READ_ORDER, with_group_facts
+from rxtally.storage import checkpointed
 
 
 def flag_compliant(visits: DataFrame, active: DataFrame, *details: str) -> DataFrame:
@@ -46,8 +48,18 @@ def unmatched_days(lines: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
-def with_adjacent_days(rows: DataFrame, events: DataFrame, *details: str) -> DataFrame:
-    """An as-of join in both directions, per patient and by day.
+def with_adjacent_bookings(visits: DataFrame, active: DataFrame, *details: str) -> DataFrame:
+    """`with_adjacent_days` for visits, of which one name can have any number on one day.
+
+    Each patient's day is looked up once, and its visits are salted for the join back.
+    """
+    visits = checkpointed(visits)
+    days = with_adjacent_days(visits.select(PATIENT_DAY).distinct(), active, *details)
+    return with_group_facts(visits, days, PATIENT_DAY, READ_ORDER)
+
+
+def with_adjacent_days(days: DataFrame, events: DataFrame, *details: str) -> DataFrame:
+    """An as-of join in both directions, for a table with one row per patient and day.
 
     Adds `same_day`, which tells whether the patient has an event on the row's day, and `earlier`
     and `later`: the `day` and `details` of the nearest event on either side, or null.
@@ -62,4 +74,4 @@ def with_adjacent_days(rows: DataFrame, events: DataFrame, *details: str) -> Dat
         "earlier": F.array_max(F.filter("diary", lambda event: event["day"] < day)),
         "later": F.array_min(F.filter("diary", lambda event: event["day"] > day)),
     }
-    return rows.join(diaries, "patient", "left").withColumns(adjacent).drop("diary")
+    return days.join(diaries, "patient", "left").withColumns(adjacent).drop("diary")

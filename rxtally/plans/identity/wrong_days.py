@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxtally.operators.bookings import PATIENT_DAY
 from rxtally.operators.grouping import READ_ORDER
-from rxtally.operators.matching import unmatched_days, with_adjacent_days
+from rxtally.operators.matching import unmatched_days, with_adjacent_bookings, with_adjacent_days
 from rxtally.operators.prescriptions import finished, unfinished
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.rules import DEFAULT_RUN_DATE
@@ -15,7 +15,8 @@ from rxtally.rules import DEFAULT_RUN_DATE
 
 def booked_on_other_days(feeds: Reconciliation) -> DataFrame:
     """Visits from today on whose patient has active bookings, but none on the visit's day."""
-    visits = with_adjacent_days(unfinished(feeds.visits, feeds.today), feeds.active)
+    visits = feeds.visits.select(*READ_ORDER, "department", "unit", *PATIENT_DAY)
+    visits = with_adjacent_bookings(unfinished(visits, feeds.today), feeds.active)
     has_other_day = F.isnotnull("earlier") | F.isnotnull("later")
     return visits.where(~F.col("same_day") & has_other_day).select(
         *READ_ORDER,
@@ -29,7 +30,8 @@ def booked_on_other_days(feeds: Reconciliation) -> DataFrame:
 
 def closest_bookings(feeds: Reconciliation) -> DataFrame:
     """Each non-compliant visit with its patient's closest active booking; of two, the earlier."""
-    visits = with_adjacent_days(feeds.finished_visits, feeds.active, "cabinet")
+    visits = feeds.finished_visits.select(*READ_ORDER, "unit", *PATIENT_DAY)
+    visits = with_adjacent_bookings(visits, feeds.active, "cabinet")
     later_is_closer = F.datediff("later.day", "day") < F.datediff("day", "earlier.day")
     closest = F.coalesce(F.when(later_is_closer, F.col("later")), "earlier", "later")
     return visits.where(~F.col("same_day")).select(

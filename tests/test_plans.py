@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from rxtally.catalog import catalog
 from rxtally.operators.frames import broadcast_if_small
+from rxtally.plans.jobs.loading import decode_bookings
 from rxtally.plans.reconciliation.reports import report_unit_compliance
+from rxtally.sources.landing import restored_landing
+from rxtally.sources.tables import BOOKING_WORKBOOKS
 
 REPORTS = sorted(name for name in catalog() if name.startswith("report_"))
 
@@ -50,3 +53,17 @@ def test_only_a_small_table_is_broadcast(spark):
     for max_rows, is_broadcast in ((10, True), (9, False)):
         joined = spark.range(1000).join(broadcast_if_small(facts, max_rows), "id")
         assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, 10)
+
+
+def test_no_exchange_carries_the_bytes_of_a_workbook(spark, hospital):
+    with restored_landing(BOOKING_WORKBOOKS.read(spark, hospital)) as landing:
+        decoding, dealt = plan_of(decode_bookings(spark, landing)).split("Exchange")
+    assert "content" in decoding and "content" not in dealt
+
+
+def test_one_name_with_thousands_of_visits_spreads_over_the_tasks(clinic):
+    clinic.prescribe("А", *(f"26.03.2024 9:{n // 60:02d}:{n % 60:02d}" for n in range(3000)))
+    clinic.book("А", "25.03.2024")
+    per_task = clinic.run("nearest_active_booking").groupBy(F.spark_partition_id()).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == 3000 and most < 750
