@@ -9,10 +9,11 @@ from rxtally.functions.names import insurance_number
 from rxtally.functions.sketches import distinct_sketch
 from rxtally.functions.statuses import is_valid, is_void
 from rxtally.operators.bookings import PATIENT_DAY, usable_bookings
-from rxtally.operators.frames import stack, with_costly_columns
+from rxtally.operators.frames import broadcast_if_small, stack, with_costly_columns
 from rxtally.operators.prescriptions import parse_lines, usable_lines
 from rxtally.rules import ABSENT, VOID_STATUSES
 from rxtally.sources.tables import BOOKING_ROWS, REGISTER_ROWS
+from rxtally.storage import checkpointed
 
 # The register columns in which a dominant value points to a placeholder.
 WATCHED_COLUMNS = ("patient_raw", "insurance_id", "doctor", "drug")
@@ -23,7 +24,10 @@ DOMINANT_ONE_IN = 500
 
 def reused_numbers(register_rows: DataFrame) -> DataFrame:
     """Prescription numbers on several lines. A `version` is a distinct patient, day and drug."""
-    lines = parse_lines(register_rows.where(F.isnotnull("rx_number")))
+    # Few numbers repeat, so those are found from that one column before any line is parsed.
+    numbered = register_rows.where(F.isnotnull("rx_number"))
+    repeated = checkpointed(numbered.groupBy("rx_number").count().where("count > 1").drop("count"))
+    lines = parse_lines(numbered.join(broadcast_if_small(repeated), "rx_number", "left_semi"))
     version = F.struct("patient", "day", F.upper("drug"))
     numbers = lines.groupBy("rx_number").agg(
         F.count("*").alias("line_count"),
@@ -31,7 +35,7 @@ def reused_numbers(register_rows: DataFrame) -> DataFrame:
         F.count_distinct(version).alias("versions"),
     )
     kind = F.when(F.col("versions") == 1, "double_entry").otherwise("conflict")
-    return numbers.where(F.col("line_count") > 1).withColumn("kind", kind)
+    return numbers.withColumn("kind", kind)
 
 
 def names_with_several_numbers(lines: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.operators.bookings import first_bookings, screen_bookings, usable_bookings, with_state
-from rxtally.operators.grouping import READ_ORDER
-from rxtally.operators.prescriptions import screen_lines, usable_lines, visits_of
+from rxtally.operators.grouping import READ_ORDER, first_rows_and_losses
+from rxtally.operators.prescriptions import VISIT_KEY, screen_lines
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.tables import report_dropped_rows, store
 from rxtally.sources.tables import BOOKING_ROWS, REGISTER_ROWS
-from rxtally.storage import output_folder
+from rxtally.storage import checkpointed, output_folder
 
 _VISIT = (*READ_ORDER, "department", "unit", "patient", "day")
 
@@ -20,15 +20,15 @@ _VISIT = (*READ_ORDER, "department", "unit", "patient", "day")
 def clean_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every booking that has a patient and a readable time, repeats included.
 
-    What was dropped, and why, is counted in `<out_dir>/dropped_rows`.
+    All rows are parsed once, into `<out_dir>/screened_bookings`. What was dropped, and why, is
+    counted in `dropped_rows`.
     """
-    rows = BOOKING_ROWS.read(spark, data_dir)
+    columns = (*READ_ORDER, "site", "cabinet", "patient", "slot_ts", "day", "status")
     folder = output_folder(spark, out_dir, "clean_bookings")
-    screened = screen_bookings(rows).withColumn("row_count", F.lit(1))
-    report_dropped_rows({"booking": screened}, folder)
-    return usable_bookings(rows).select(
-        *READ_ORDER, "site", "cabinet", "patient", "slot_ts", "day", "status"
-    )
+    parsed = screen_bookings(BOOKING_ROWS.read(spark, data_dir)).select(*columns, "reason")
+    screened = store(parsed, folder, "screened_bookings")
+    report_dropped_rows({"booking": screened.withColumn("row_count", F.lit(1))}, folder)
+    return screened.where(F.isnull("reason")).select(*columns)
 
 
 def booking_states(spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -46,12 +46,12 @@ def prescription_visits(
 
     What was dropped, and why, is counted in `<out_dir>/dropped_rows`.
     """
-    rows = REGISTER_ROWS.read(spark, data_dir)
-    folder = output_folder(spark, out_dir, "prescription_visits")
-    screened = screen_lines(rows).withColumn("row_count", F.lit(1))
-    report_dropped_rows({"register": screened}, folder)
-    visits = visits_of(usable_lines(rows), line_count=F.count("*"))
-    return visits.select(*_VISIT, "insurance_id", "doctor", "category_code", "line_count")
+    columns = (*_VISIT, "insurance_id", "doctor", "category_code")
+    reduced = first_rows_and_losses(screen_lines(REGISTER_ROWS.read(spark, data_dir)), VISIT_KEY)
+    reduced = checkpointed(reduced.select(*columns, "reason", "row_count"))
+    report_dropped_rows({"register": reduced}, output_folder(spark, out_dir, "prescription_visits"))
+    visits = reduced.where(F.isnull("reason"))
+    return visits.select(*columns, F.col("row_count").alias("line_count"))
 
 
 def visit_compliance(
