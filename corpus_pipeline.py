@@ -51,9 +51,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored in the shared folder and read again."""
-    folder = output_folder(spark, None, "corpus_pipeline")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is stored under its name and read again."""
+    folder = output_folder(spark, out_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), folder, name)
