@@ -7,7 +7,7 @@ end marker, each with a loss flag. All of that is Spark SQL, and stays one row p
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain, groupby
@@ -42,8 +42,9 @@ class Role:
 class ChatTemplate:
     """A chat format.
 
-    Inside texts, `escape` is doubled and the n-th of `controls` becomes `escape` and the digit n, so
-    no text can forge a marker. A role that `roles` lacks is written between the parts of `other_role`.
+    Inside texts, `escape` is doubled and the n-th of `controls` becomes `escape` and the digit n,
+    so no text can forge a marker. A role that `roles` lacks is written between the parts of
+    `other_role`.
     """
 
     roles: Mapping[str, Role]
@@ -59,14 +60,15 @@ class ChatTemplate:
         if len(self.escape) != 1 or self.escape.isdigit() or len(self.controls) > 10:
             raise ValueError("A template has one escape character and at most ten control strings")
         if any(not text or self.escape in text or text[0].isdigit() for text in self.controls):
-            raise ValueError("A control string cannot be empty, hold the escape or start with a digit")
+            raise ValueError("A control string is empty, holds the escape or starts with a digit")
         if not all(marker.startswith(self.controls) for marker in (*headers, *closers)):
             raise ValueError("Every marker must start with a control string")
-        if any(closer.startswith(closer[at:]) for closer in closers for at in range(1, len(closer))):
+        if any(end.startswith(end[at:]) for end in closers for at in range(1, len(end))):
             raise ValueError("A closing marker cannot end as it begins")
         if sum(one.startswith(other) for one in headers for other in headers) > len(headers):
             raise ValueError("No header may begin with another")
-        if not {state for role in self.roles.values() for state in role.follows} <= {START, *self.roles}:
+        followed = {state for role in self.roles.values() for state in role.follows}
+        if not followed <= {START, *self.roles}:
             raise ValueError("A role can only follow START or another role")
 
     def escaped(self, text: Column) -> Column:
@@ -135,10 +137,12 @@ def format_turns(
 
     No row is dropped, whatever it violates. A null text is empty, and a null role is an unknown one
     with an empty name. Null turn numbers come last, and ties go by role and then text. Rows without
-    a `conv_id` are one conversation. Other columns are kept, unless they have one of the added names.
+    a `conv_id` are one conversation. Other columns are kept, unless they have one of the added
+    names.
     """
     stretch = F.struct("conv_id", F.expr(f"turn div {stretch_turns}").alias("number"))
-    rows = turns.select(stretch.alias("stretch"), "turn", "role", "text", F.struct("*").alias("row"))
+    whole_row = F.struct("*").alias("row")
+    rows = turns.select(stretch.alias("stretch"), "turn", "role", "text", whole_row)
     in_stretch = Window.partitionBy("stretch").orderBy("turn", "role", "text")
     place = F.row_number().over(in_stretch)
     state = F.when(place == 1, F.col("entry_state")).otherwise(F.lag("role").over(in_stretch))
@@ -175,8 +179,8 @@ def training_examples(formatted: DataFrame, max_turns: int = 256) -> DataFrame:
 def read_back(formatted: DataFrame, template: ChatTemplate = HEADING_TEMPLATE) -> DataFrame:
     """Parse the formatted text again and digest it, to show that it holds what it should.
 
-    Per conversation: `n_turns`; `turns_sha256`, of each turn's role and text with a line break after
-    either; `loss_chars` and `loss_sha256`, of the unescaped text under the loss mask;
+    Per conversation: `n_turns`; `turns_sha256`, of each turn's role and text with a line break
+    after either; `loss_chars` and `loss_sha256`, of the unescaped text under the loss mask;
     `formatted_chars`; and `n_violations`. A digest is sequential, so the turns of a conversation
     stream through one task, a batch at a time.
     """
@@ -216,16 +220,17 @@ def _violation(template: ChatTemplate) -> Column:
 def _segments(template: ChatTemplate) -> Column:
     opening, closing = map(F.lit, template.other_role)
     other_header = F.concat(opening, template.escaped(F.col("role")), closing)
+    header = _by_role(template, lambda role: F.lit(role.header))
     has_loss = _by_role(template, lambda role: F.lit(role.has_loss)).eqNullSafe(True)
     segments = (
-        (F.coalesce(_by_role(template, lambda role: F.lit(role.header)), other_header), F.lit(False)),
+        (F.coalesce(header, other_header), F.lit(False)),
         (template.escaped(F.col("text")), has_loss),
         (F.lit(template.end_of_turn), has_loss & template.end_has_loss),
     )
     return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in segments))
 
 
-def _by_role(template: ChatTemplate, value) -> Column:
+def _by_role(template: ChatTemplate, value: Callable[[Role], Column]) -> Column:
     """`value` of the row's role, or null if the template does not know it."""
     cases = (F.when(F.col("role") == name, value(role)) for name, role in template.roles.items())
     return F.coalesce(*cases)

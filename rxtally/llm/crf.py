@@ -12,7 +12,7 @@ from math import isqrt
 
 import numpy as np
 
-from rxtally.llm.arrays import portions, reduce_rows
+from rxtally.llm.arrays import portions
 
 _SCORE_LIMIT = 30.0
 _TOKENS_PER_STEP = 20_000
@@ -55,7 +55,7 @@ class ChainCRF:
         return model
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward: how likely each token is inside, and it and the next one both are."""
+        """By forward-backward: how likely each token is inside, alone and along with the next."""
         scores = sum((self.weights.take(row) for row in features), np.float64(self.bias))
         # A token that cannot be inside cuts the chain between two texts.
         odds = np.insert(np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT)), bounds[1:], 0)

@@ -76,9 +76,10 @@ class FMIndex:
     def search(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search for phrases, given as ranges of `symbols`. Negative symbols match nothing.
+        """Backward search for phrases, given as ranges of `symbols`. Negative ones match nothing.
 
-        Returns for each phrase the first of the sorted suffixes that begin with it, and their number.
+        Returns for each phrase the first of the sorted suffixes that begin with it, and their
+        number.
         """
         rows = np.tile([[0], [self._first_rows[-1]]], len(starts))
         alive = np.arange(len(starts))

@@ -17,7 +17,9 @@ _BLOCK_TAGS = frozenset(
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main "
     "menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed head hr img input link meta source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed head hr img input link meta source track wbr".split()
+)
 _UNSHOWN_TAGS = "iframe noscript script style svg template textarea title".split()
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -132,7 +134,9 @@ class _BlockReader:
         while is_block and stack[stack[-1].block_level].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self._pop_to(stack[-1].block_level)
         parent = stack[-1]
-        names, is_hidden = _names(attributes) if attributes and tag not in ("html", "body") else ((), False)
+        # The classes of the whole page say nothing about its parts.
+        is_part = attributes and tag not in ("html", "body")
+        names, is_hidden = _names(attributes) if is_part else ([], False)
         path = parent.path
         for name in (f"<{tag}", *names):
             path |= 1 << zlib.crc32(name.encode()) % PATH_BITS

@@ -37,7 +37,7 @@ _STEPS_PER_BIT = 32
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model per language, its usual cross-entropy, and the margin beyond which a text is foreign."""
+    """Each language's model and usual cross-entropy, and the margin at which texts are foreign."""
 
     languages: list[str]
     models: list[list[Level]]
@@ -85,7 +85,8 @@ def fit_languages(
     """
     # Copies of a text fall on the same side, so that none vouches for another.
     is_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    labelled = docs.select(F.col("lang").cast("string"), "text", is_aside.alias("is_aside")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
+    labelled = labelled.withColumn("is_aside", is_aside)
     counted = labelled.mapInArrow(_count_grams, "lang string, is_aside boolean, gram long, n long")
     scopes = F.when(F.col("is_aside"), F.lit(["all"])).otherwise(F.lit(["all", "rest"]))
     counts = counted.withColumn("scope", F.explode(scopes)).groupBy("scope", "lang", "gram")
@@ -142,9 +143,11 @@ def _collect_models(counts: DataFrame, max_grams: int) -> dict[str, LanguageMode
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
     room = max_grams // max(sum(row.scope == "all" for row in levels), 1)
     cuts = [(*key, _least_band(bands, room)) for *key, bands in levels]
-    cuts = counts.sparkSession.createDataFrame(cuts, "scope string, lang string, order int, cut int")
+    schema = "scope string, lang string, order int, cut int"
+    cuts = counts.sparkSession.createDataFrame(cuts, schema)
     kept = banded.join(F.broadcast(cuts), level).where("band >= cut")
-    grams = kept.select(*level, "gram", "count", "total").toArrow().to_pandas(strings_to_categorical=True)
+    grams = kept.select(*level, "gram", "count", "total").toArrow()
+    grams = grams.to_pandas(strings_to_categorical=True)
     rows_of = grams.groupby(level, observed=True).indices
     found = {"all": defaultdict(list), "rest": defaultdict(list)}
     for scope, lang, order, bands in sorted(levels):
@@ -166,7 +169,9 @@ def _least_band(bands: dict[int, int], room: int) -> int:
     return 0
 
 
-def _calibrated(models: LanguageModels, trials: DataFrame, false_rejections: float) -> LanguageModels:
+def _calibrated(
+    models: LanguageModels, trials: DataFrame, false_rejections: float
+) -> LanguageModels:
     """Set each language's usual entropy to its median, and the margin to a quantile of the excess.
 
     Only a histogram of the trials is collected. A language without any trial rejects nothing.

@@ -5,6 +5,7 @@ parts. These pages add the usual furniture of sites in random arrangements, with
 so the labeller also learns what length, links and position say about a block.
 """
 
+from collections.abc import Callable
 from html import escape
 from random import Random
 from string import ascii_lowercase
@@ -37,7 +38,8 @@ class Typesetter:
         if random.random() < 0.5:
             inner = random.randint(1, len(centre))
             centre[:inner] = [self._part(centre[:inner], "main", CONTENT_WORDS)]
-        parts = self._some(0.55, self._notice, self._masthead, self._menu, self._advert, self._sidebar)
+        above = self._notice, self._masthead, self._menu, self._advert, self._sidebar
+        parts = self._some(0.55, *above)
         parts += [*centre, *self._some(0.8, self._footer), *self._some(0.15, self._notice)]
         for _ in range(random.choice([0, 0, 1, 2])):
             parts = [self._plain(parts)]
@@ -67,7 +69,8 @@ class Typesetter:
         return self._named(parts, "article", ARTICLE_WORDS) if is_named else self._plain(parts)
 
     def _listing(self, has_links: bool) -> Fragment:
-        tags = self._random.choice([("li", "ul"), ("li", "ol"), ("dd", "dl"), ("td", "tr", "table")])
+        nestings = [("li", "ul"), ("li", "ol"), ("dd", "dl"), ("td", "tr", "table")]
+        tags = self._random.choice(nestings)
         parts = [self._leaf(tags[0], 12, has_links, is_main=True) for _ in self._times(4)]
         for tag in tags[1:]:
             parts = [_wrap(tag, parts)]
@@ -85,7 +88,8 @@ class Typesetter:
 
     def _masthead(self) -> Fragment:
         title = self._leaf(self._random.choice(["h1", "div"]), 4, self._random.random() < 0.5)
-        return self._part([title, *self._some(0.4, lambda: self._leaf("p", 10), self._menu)], "header")
+        below = self._some(0.4, lambda: self._leaf("p", 10), self._menu)
+        return self._part([title, *below], "header")
 
     def _notice(self) -> Fragment:
         button = self._some(0.5, lambda: self._leaf("button", 2))
@@ -122,7 +126,8 @@ class Typesetter:
 
     def _paragraph(self, tag: str, is_main: bool = False) -> Fragment:
         link = f" <a>{self._words(4)}</a>" if self._random.random() < 0.2 else ""
-        return Fragment(f"<{tag}>{escape(self._random.choice(self._texts))}{link}</{tag}>", [is_main])
+        text = escape(self._random.choice(self._texts))
+        return Fragment(f"<{tag}>{text}{link}</{tag}>", [is_main])
 
     def _leaf(self, tag: str, words: int, is_link: bool = False, is_main: bool = False) -> Fragment:
         text = f"<a>{self._words(words)}</a>" if is_link else self._words(words)
@@ -141,13 +146,14 @@ class Typesetter:
     def _named(self, parts: list[Fragment], tag: str | None, names: frozenset[str]) -> Fragment:
         if tag and self._random.random() < 0.5:
             return _wrap(tag, parts)
-        return _wrap(self._random.choice(["div", "section"]), parts, self._random.choice(sorted(names)))
+        tag = self._random.choice(["div", "section"])
+        return _wrap(tag, parts, self._random.choice(sorted(names)))
 
     def _plain(self, parts: list[Fragment]) -> Fragment:
         meaningless = "".join(self._random.choices(ascii_lowercase, k=self._random.choice([0, 7])))
         return _wrap(self._random.choice(["div", "div", "div", "section"]), parts, meaningless)
 
-    def _some(self, chance: float, *makers) -> list[Fragment]:
+    def _some(self, chance: float, *makers: Callable[[], Fragment]) -> list[Fragment]:
         return [make() for make in makers if self._random.random() < chance]
 
     def _times(self, most: int) -> range:
@@ -157,4 +163,5 @@ class Typesetter:
 def _wrap(tag: str, parts: list[Fragment], name: str = "") -> Fragment:
     inner = "".join(part.html for part in parts)
     labels = [label for part in parts for label in part.labels]
-    return Fragment(f'<{tag} class="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>", labels)
+    attribute = f' class="{name}"' if name else ""
+    return Fragment(f"<{tag}{attribute}>{inner}</{tag}>", labels)

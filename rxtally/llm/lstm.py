@@ -11,6 +11,7 @@ import numpy as np
 
 from rxtally.llm.arrays import bounds_of, ranges
 
+_SEQUENCES_PER_STEP = 32
 _LEARNING_RATE = 0.03
 _WEIGHT_DECAY = 0.02
 
@@ -46,14 +47,12 @@ class BiLSTM:
         """The log-odds of a yes for each element."""
         return self._forward(inputs, bounds).logits
 
-    def fit(
-        self, inputs: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int, batch: int = 32
-    ) -> None:
+    def fit(self, inputs: np.ndarray, bounds: np.ndarray, labels: np.ndarray, steps: int) -> None:
         """Adam on random batches of sequences. A label is 1, 0, or NaN where it is unknown."""
         random, lengths = np.random.default_rng(0), np.diff(bounds)
         moments = {name: np.zeros((2, *w.shape), w.dtype) for name, w in self.weights.items()}
         for step in range(1, steps + 1):
-            chosen = random.integers(len(lengths), size=batch)
+            chosen = random.integers(len(lengths), size=_SEQUENCES_PER_STEP)
             rows = ranges(bounds[chosen], lengths[chosen])
             rate = _LEARNING_RATE * min(1, step / 10, 2 * (1 - step / (steps + 1)))
             gradients = self.gradients(inputs[rows], bounds_of(lengths[chosen]), labels[rows])

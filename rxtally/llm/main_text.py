@@ -1,8 +1,8 @@
 """The main text of web pages, by a bidirectional LSTM that labels each page's sequence of leaves.
 
 See Leonhardt, Anand and Khosla, "Boilerplate Removal using a Neural Sequence Labeling Model", 2020.
-No hand labels are needed. The labeller learns from sampled pages whose markup names their parts, and
-from those pages' texts set in other layouts. It then decides about every block of every page.
+No hand labels are needed. The labeller learns from sampled pages whose markup names their parts,
+and from those pages' texts set in other layouts. It then decides about every block of every page.
 """
 
 import zlib
@@ -53,7 +53,7 @@ class BlockLabeller:
         vectors, bounds = block_vectors(pages)
         is_main = self.network.logits(vectors, bounds) > 0
         texts = [
-            "\n".join(block.text for block in compress(blocks, is_main[start : start + len(blocks)]))
+            "\n".join(block.text for block in compress(blocks, is_main[start:]))
             for blocks, start in zip(pages, bounds.tolist())
         ]
         kept = reduce_rows(np.add, is_main, bounds)
@@ -89,8 +89,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
       white space as single spaces; a `<br>` ends a block;
     - `n_blocks` and `n_kept`, the page's blocks and those among them that are main text.
 
-    A null or empty page has an empty text. Broken markup is read as far as it goes. Repeated rows get
-    equal results. Other columns are kept, unless they have one of the added names.
+    A null or empty page has an empty text. Broken markup is read as far as it goes. Repeated rows
+    get equal results. Other columns are kept, unless they have one of the added names.
     """
     return with_fields(pages, map_texts(labeller.extract, "html", _MAIN_TEXT, _PORTION_BYTES))
 
@@ -115,7 +115,7 @@ def block_vectors(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shapes(blocks: list[Block], bounds: np.ndarray) -> np.ndarray:
-    """Length, links, the steps in the tree to either neighbour, and the siblings' share of prose."""
+    """Length, links, the steps in the tree to either neighbour, and siblings' share of prose."""
     facts = [
         (len(b.text), b.link_share, b.text[-1] in ".!?。", b.depth, b.shared_depth, b.parent)
         for b in blocks

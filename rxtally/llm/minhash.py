@@ -6,8 +6,8 @@
    postings, rarest first, but the last `least_collisions - 1`. Postings of common passages fall
    outside most prefixes, and a document with too few shared postings is dropped altogether.
 3. Posting lists with the same first document are merged into a *canopy*. A task takes a canopy,
-   counts collisions among documents whose prefixes meet, skips those already connected, and confirms
-   the rest on their full sets. It returns a spanning forest, never all pairs.
+   counts collisions among documents whose prefixes meet, skips those already connected, and
+   confirms the rest on their full sets. It returns a spanning forest, never all pairs.
 4. A canopy too large for a task is dealt into parts that each get its most typical document. Only
    *strays*, which that leaves unconnected to it, are then compared with the other parts. So a group
    of near copies costs time in proportion to its size, and still no link is lost.
@@ -83,7 +83,8 @@ def near_duplicate_groups(
     """Group `docs` (integer `doc_id`, `text`) that are linked directly or through others.
 
     Words are parted by ASCII white space, with A to Z in lower case. Returns a row per input row:
-    `doc_id`, `n_shingles`, `component_id` (the group's least id) and `kept` (whether that is its own).
+    `doc_id`, `n_shingles`, `component_id` (the group's least id) and `kept` (whether that is its
+    own).
 
     A text shorter than a shingle is one shingle. A text without words, null included, links with
     nothing, and neither does a row without an id; both are kept. Rows that share a `doc_id` are one
@@ -95,7 +96,9 @@ def near_duplicate_groups(
         sketches = store(with_fields(texts, sketch).drop("text"), folder, "sketches")
         can_link = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
         folded = sketches.where(can_link).groupBy("digest", "n_shingles")
-        folded = folded.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        folded = folded.agg(
+            F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
+        )
         distinct = store(folded, folder, "distinct")
         members = store(_canopy_members(distinct, similarity, folder), folder, "members")
         links = _confirmed_links(members, texts, similarity, tile_documents, folder)
@@ -124,7 +127,8 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     high, low = sets.digests().view(np.int64).T
     signatures = sets.signatures(similarity.coordinates).view(np.int64)
     signature = as_lists(signatures.ravel(), np.arange(len(texts) + 1) * similarity.coordinates)
-    return as_structs(n_shingles=sets.sizes, digest=as_structs(high=high, low=low), signature=signature)
+    digest = as_structs(high=high, low=low)
+    return as_structs(n_shingles=sets.sizes, digest=digest, signature=signature)
 
 
 def _canopy_members(distinct: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
@@ -199,7 +203,8 @@ class _Overlaps:
         self._marks = np.zeros(len(counts), bool)
 
     def between(self, one: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self._values[self._bounds[one] : self._bounds[one + 1]], self.shared_sizes[others]
+        own = self._values[self._bounds[one] : self._bounds[one + 1]]
+        sizes = self.shared_sizes[others]
         self._marks[own] = True
         is_common = self._marks[self._values[ranges(self._bounds[others], sizes)]]
         self._marks[own] = False

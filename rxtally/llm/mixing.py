@@ -44,7 +44,8 @@ def capped_targets(
     wanted = (source for source, weight in enumerate(weights) if weight)
     for source in sorted(wanted, key=lambda source: caps[source] / weights[source]):
         target = min(caps[source], left * weights[source] / weight_left)
-        targets[source], left, weight_left = float(target), left - target, weight_left - weights[source]
+        targets[source] = float(target)
+        left, weight_left = left - target, weight_left - weights[source]
     return targets
 
 
@@ -90,8 +91,9 @@ class Schedule:
     def counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """How many slots each source fills before a shard, and in it.
 
-        The shards are halved until one is left. Each first half draws its sources from a multinomial,
-        and draws again for whatever exceeds a source's slots, so the totals are met exactly.
+        The shards are halved until one is left. Each first half draws its sources from a
+        multinomial, and draws again for whatever exceeds a source's slots, so the totals are met
+        exactly.
         """
         first, end, counts = 0, self.shards, self.draws
         before = np.zeros_like(counts)
@@ -164,8 +166,8 @@ class Mix:
         own = F.filter("pieces", lambda piece: piece["epoch"] == F.col("epoch"))
         taken = F.aggregate(own["words"], F.lit(0).cast("long"), lambda total, words: total + words)
         spaced_words = F.regexp_extract_all("row.text", F.lit(f"{_WORD}{_SPACE}*"), 0)
-        kept = _using(spaced_words, lambda words: F.transform(own, _with_words_from(words))["words"])
-        cut_text = F.rtrim(F.array_join(F.flatten(kept), ""))
+        kept = _using(spaced_words, lambda words: F.transform(own, _with_words_from(words)))
+        cut_text = F.rtrim(F.array_join(F.flatten(kept["words"]), ""))
         text = F.when(taken == F.col("size"), F.col("row.text")).otherwise(cut_text)
         return epochs.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -190,10 +192,10 @@ def mix_sources(
 ) -> Mix:
     """Mix `docs` (`doc_id`, `source`, `text`) into `share` times as many words as they hold.
 
-    Words are parted by ASCII white space. `weights` maps sources to weights, 0 for any not named, or
-    gives the weights for the list of sources in code point order, null last. Each source gives its
-    `capped_targets` share to the nearest word, so at most its last block and its last slot are short.
-    The result depends on `seed` and the rows, not on their order or partitioning.
+    Words are parted by ASCII white space. `weights` maps sources to weights, 0 for any not named,
+    or gives the weights for the list of sources in code point order, null last. Each source gives
+    its `capped_targets` share to the nearest word, so at most its last block and its last slot are
+    short. The result depends on `seed` and the rows, not on their order or partitioning.
 
     Null is a source like any other; more than `MAX_SOURCES` are refused. A null or empty text has
     size 0 and is never taken. A long text spreads over many blocks. Rows equal in all three columns

@@ -75,10 +75,12 @@ def embedding_duplicates(
         rows = store(once.select("vec_id", "row.*"), folder, "rows")
         folded = rows.where(_can_link()).groupBy("label", "vector")
         folded = folded.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
-        nodes = store(folded.withColumn("space", F.xxhash64("label", F.size("vector"))), folder, "nodes")
+        comparable = folded.withColumn("space", F.xxhash64("label", F.size("vector")))
+        nodes = store(comparable, folder, "nodes")
         graph, recall = _descend(nodes.drop("label"), threshold, descent, folder)
         placed = rows.where(F.isnotnull("vec_id")).join(nodes, ["label", "vector"])
-        found = placed.select("vec_id", "node").join(_outcomes(graph, threshold, descent, folder), "node")
+        outcomes = _outcomes(graph, threshold, descent, folder)
+        found = placed.select("vec_id", "node").join(outcomes, "node")
         component = F.coalesce("root", "vec_id")
         return checkpointed(
             rows.join(found, "vec_id", "left").select(
@@ -168,7 +170,8 @@ def _local_joins(
     """Compare the members of each cell; a larger one in random parts of `cell_size`."""
     for batch in batches:
         space, tree, cell, node, floor, hub, weight = (
-            batch[name].to_numpy() for name in ("space", "tree", "cell", "node", "floor", "hub", "weight")
+            batch[name].to_numpy()
+            for name in ("space", "tree", "cell", "node", "floor", "hub", "weight")
         )
         is_first = starts_run(space, tree, cell * (tree == _GRAPH_CELLS))
         for rows, units in _by_length(batch["vector"]):
@@ -208,7 +211,9 @@ def _worth_proposing(
     return (cosines >= bar[..., None]) & (cosines > floors[..., None]) | is_hub
 
 
-def _merged(graph: DataFrame, proposals: DataFrame, threshold: float, descent: Descent) -> DataFrame:
+def _merged(
+    graph: DataFrame, proposals: DataFrame, threshold: float, descent: Descent
+) -> DataFrame:
     """The graph with the best of the old and the proposed entries in each list."""
     entries = proposals.unionByName(graph.select("node", F.inline("neighbours")))
     distinct = entries.groupBy("node", "neighbour", "copies").agg(F.max("cosine").alias("cosine"))
@@ -242,7 +247,8 @@ def _audit(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
     columns = nodes.select("node", "space", "vector")
     sample = columns.orderBy(F.xxhash64("node")).limit(sample_size).toArrow()
     ids, spaces = sample["node"].to_numpy(), sample["space"].to_numpy()
-    probes = {units.shape[1]: (rows, units) for rows, units in _by_length(sample["vector"].combine_chunks())}
+    groups = _by_length(sample["vector"].combine_chunks())
+    probes = {units.shape[1]: (rows, units) for rows, units in groups}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(ids), np.int64)
@@ -253,7 +259,8 @@ def _audit(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
                     at, sampled = probes.get(units.shape[1], (rows[:0], units[:0]))
                     is_link = sampled @ units.T >= threshold
                     is_link &= spaces[at, None] == block["space"].to_numpy()[rows]
-                    counts[at] += (is_link & (ids[at, None] != block["node"].to_numpy()[rows])).sum(1)
+                    is_link &= ids[at, None] != block["node"].to_numpy()[rows]
+                    counts[at] += is_link.sum(axis=1)
         yield pa.record_batch({"node": ids, "links": counts}).filter(counts > 0)
 
     counted = columns.mapInArrow(count, "node bigint, links bigint")

@@ -34,7 +34,7 @@ def rotating_weights(sources: list[str | None]) -> list[int]:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats the benchmark, with a digest of the items that it repeats."""
+    """How much of each document repeats the benchmark, with a digest of the repeated items."""
     leaks = find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return leaks.select(
         "doc_id",

@@ -32,7 +32,7 @@ class ShingleSets:
         self.values, self.bounds = values[is_new], bounds_of(self.sizes)
 
     def signatures(self, coordinates: int) -> np.ndarray:
-        """Each set's least value under each of `coordinates` permutations of the 64-bit integers."""
+        """Each set's least value under each of so many permutations of the 64-bit integers."""
         factors = _odd_factors(coordinates)
         minima = [reduce_rows(np.minimum, self.values * factor, self.bounds) for factor in factors]
         return np.column_stack(minima)

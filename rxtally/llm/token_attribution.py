@@ -95,7 +95,7 @@ class OffsetEncoder:
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def spans(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start and end of each token in the joined texts' code points, and the tokens per text.
+        """Each token's start and end in the joined texts' code points, and the tokens per text.
 
         A token that holds only some bytes of a code point covers that whole code point.
         """
@@ -112,7 +112,8 @@ def _count(
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     decoded = [text.decode(errors="replace") for text in encoded]
     origins = bounds_of([len(text) for text in decoded])
-    names, starts, ends, bounds = _lines(decoded) if sections is None else _tidied(sections, origins)
+    placed = _lines(decoded) if sections is None else _tidied(sections, origins)
+    names, starts, ends, bounds = placed
     token_starts, token_ends, totals = encoder.spans(decoded)
     inside, crossing = _allocate(token_starts, token_ends, starts, ends, rule)
     origin, counts = origins[owners_of(bounds)], inside + crossing
@@ -127,7 +128,7 @@ def _count(
 
 
 def _lines(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The lines' names, their starts and ends in the joined texts, and the bounds of each text's."""
+    """The lines' names, their starts and ends in the joined texts, and their bounds by text."""
     lengths, counts = [], []
     for text in texts:
         *ended, rest = map(len, text.split("\n"))
@@ -145,7 +146,8 @@ def _tidied(
     bounds = bounds_of(pc.list_value_length(sections).fill_null(0).to_numpy())
     owner = owners_of(bounds)
     origin, length = origins[owner], np.diff(origins)[owner]
-    name, start, end = (pc.struct_field(sections.flatten(), key) for key in ("name", "start", "end"))
+    flat = sections.flatten()
+    name, start, end = (pc.struct_field(flat, key) for key in ("name", "start", "end"))
     starts = origin + start.cast(pa.int64()).fill_null(0).to_numpy().clip(0, length)
     ends = origin + end.cast(pa.int64()).fill_null(int(origins[-1])).to_numpy().clip(0, length)
     order = np.lexsort([starts, owner])
@@ -155,7 +157,11 @@ def _tidied(
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per section, the tokens wholly inside it and the tokens across its edges that it wins."""
     first_inside = np.searchsorted(token_starts, starts)

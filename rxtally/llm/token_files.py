@@ -46,7 +46,8 @@ def write_token_files(
     """Encode each whole `text`, append `end_id`, and publish the ids in `folder`.
 
     The documents are cut by ranges of `doc_id` into shards of about `shard_bytes` of text. One task
-    writes each, a frame at a time, and a file appears only when it is complete. Returns the manifest.
+    writes each, a frame at a time, and a file appears only when it is complete. Returns the
+    manifest.
 
     A null or empty text has only the end id. A text of any length is stored whole, over several
     blocks if need be. Rows that repeat a `doc_id` are all stored, in the order of their texts; null
@@ -80,7 +81,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
         raise FileNotFoundError(f"No token files are published in {folder}")
     manifest = _manifest(spark, version)
     tasks = (manifest.agg(F.max("shard")).first()[0] or 0) + 1
-    schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<bigint>'}"
+    kind = "binary" if packed else "array<bigint>"
+    schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {kind}"
     one_each = manifest.repartitionById(tasks, F.col("shard").cast("int"))
     return one_each.mapInArrow(partial(_read_shards, qualified(spark, version), packed), schema)
 
@@ -92,7 +94,7 @@ def _manifest(spark: SparkSession, version: str) -> DataFrame:
 def _write_shard(
     folder: str, definition: str, end_id: int, frame_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    frames = (batch[part] for batch in batches for part in text_portions(batch["text"], frame_bytes))
+    frames = (rows[part] for rows in batches for part in text_portions(rows["text"], frame_bytes))
     first = next(frames, None)
     if first is None:
         return

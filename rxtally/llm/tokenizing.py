@@ -38,9 +38,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts without special tokens around them, exactly as the library does.
 
-    A vocabulary that marks word ends and ignores case and spacing gives a word the same ids wherever
-    it stands. Each distinct word then goes through the library once and is remembered, which is
-    several times faster. That is tried on a probe text first; any other vocabulary gets whole texts.
+    A vocabulary that marks word ends and ignores case and spacing gives a word the same ids
+    wherever it stands. Each distinct word then goes through the library once and is remembered,
+    which is several times faster. That is tried on a probe text first; any other vocabulary gets
+    whole texts.
     """
 
     def __init__(self, definition: str, remembered_pieces: int = REMEMBERED_PIECES) -> None:
@@ -56,7 +57,8 @@ class TextEncoder:
         word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab() if word_end else {}
         self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self._ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(word_end)]] = True
+        final_ids = [id_ for token, id_ in vocabulary.items() if token.endswith(word_end)]
+        self._ends_word[final_ids] = True
         self.remembers = bool(word_end) and self._pieces_are_exact(added)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,8 +75,8 @@ class TextEncoder:
         mixed = " ".join(f"Ab{one}cD {one}e f{one}{one}. g.{one}" for one in symbols)
         special = " ".join(f"a{token}. {token.upper()} !{token}b" for token in added)
         return all(
-            np.array_equal(self._encode_by_piece([probe.encode()])[0], self._encode_each([probe])[0])
-            for probe in (mixed, special)
+            np.array_equal(self._encode_by_piece([text.encode()])[0], self._encode_each([text])[0])
+            for text in (mixed, special)
         )
 
     def _encode_by_piece(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +92,8 @@ class TextEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(buffer)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
         entries, piece_of = self._entries_of(pieces.dictionary), pieces.indices.to_numpy()
         starts = self._bounds[entries]
         counts = (self._bounds[entries + 1] - starts)[piece_of]
@@ -125,7 +128,8 @@ class TextEncoder:
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        counts = np.fromiter(map(len, ids), np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.uint32), counts
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())

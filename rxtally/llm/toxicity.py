@@ -81,7 +81,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Tag every word of each whole `text`, without a shuffle. Adds:
 
     - `toxic_words`, the expected number of toxic words: the sum of the marginals;
-    - `score` from 0 to 1, from the marginals and the length, and `predicted`, 1 from a score of 0.5;
+    - `score` from 0 to 1, from the marginals and the length, and `predicted`, 1 from a score of
+      0.5;
     - `spans`, the code point ranges of the runs of words that are more likely toxic than not.
 
     A text without words, null included, scores 0. Repeated rows get equal results. Other columns
@@ -115,8 +116,8 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
     labels = sample["toxic"].to_numpy().astype(np.uint64)
     is_first = np.ones(len(sample), bool)
     for minima in ShingleSets(words).signatures(3).T:
-        _, first_of_group, group = np.unique(minima ^ labels, return_index=True, return_inverse=True)
-        is_first &= first_of_group[group] == np.arange(len(sample))
+        _, firsts, group = np.unique(minima ^ labels, return_index=True, return_inverse=True)
+        is_first &= firsts[group] == np.arange(len(sample))
     return sample.filter(is_first)
 
 
@@ -139,7 +140,9 @@ def _tags_from_cues(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     return has_cue & in_toxic_text
 
 
-def _apply_annotations(tags: np.ndarray, words: Words, annotations: list[list[dict] | None]) -> None:
+def _apply_annotations(
+    tags: np.ndarray, words: Words, annotations: list[list[dict] | None]
+) -> None:
     starts, ends = words.character_spans(np.arange(len(words)), np.arange(len(words)) + 1)
     for text, spans in zip(map(slice, words.bounds, words.bounds[1:]), annotations):
         if spans is not None:

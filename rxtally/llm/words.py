@@ -27,7 +27,8 @@ class Words:
     def __init__(self, texts: pa.Array, separators: bytes, fold_case: bool = True) -> None:
         encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
         upper, lower = (ascii_uppercase, ascii_lowercase) if fold_case else ("", "")
-        table = bytes.maketrans(upper.encode() + separators, lower.encode() + b" " * len(separators))
+        spaces = b" " * len(separators)
+        table = bytes.maketrans(upper.encode() + separators, lower.encode() + spaces)
         # Spaces surround every text, and let eight bytes be read from any position in a word.
         self._buffer = b" ".join([b"", *encoded, b" " * 8]).translate(table)
         self._text_starts = bounds_of([len(text) + 1 for text in encoded]) + 1
@@ -60,7 +61,8 @@ class Words:
         lengths = np.minimum(self.lengths, first_bytes) if first_bytes else self.lengths
         eight_bytes = np.ndarray(len(self._buffer) - 7, "<u8", self._buffer, strides=(1,))
         hashes = lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        hashes = scramble(hashes ^ (eight_bytes[self.starts] & _LOW_BYTES.take(lengths, mode="clip")))
+        piece = eight_bytes[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
+        hashes = scramble(hashes ^ piece)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _VECTORISED_BYTES, 8):
             left = lengths[longer] - done
@@ -81,9 +83,10 @@ class Words:
         return np.flatnonzero(first), np.flatnonzero(last) + 1
 
     def character_spans(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each run of words, `first` up to `end`, starts and ends in its text's code points."""
+        """The code points of its text at which each run, `first` up to `end`, starts and ends."""
         trailing = np.flatnonzero(np.frombuffer(self._buffer, np.uint8) >> 6 == 0b10)
         origin = self._text_starts[np.searchsorted(self.bounds, first, "right") - 1]
-        offsets = np.stack([origin, self.starts[first], self.starts[end - 1] + self.lengths[end - 1]])
+        last_byte = self.starts[end - 1] + self.lengths[end - 1]
+        offsets = np.stack([origin, self.starts[first], last_byte])
         origin, start, stop = offsets - np.searchsorted(trailing, offsets)
         return start - origin, stop - origin

@@ -44,7 +44,9 @@ def test_the_index_locates_every_occurrence(body, phrases):
     index, lengths = FMIndex(np.array(text), sample_every=5), np.array(list(map(len, phrases)))
     rows, counts = index.search(np.concatenate(phrases), bounds_of(lengths)[:-1], lengths)
     for phrase, found in zip(phrases, np.split(index.locate(rows, counts), counts.cumsum())):
-        assert sorted(found) == [at for at in range(len(text)) if text[at:][: len(phrase)] == phrase]
+        assert sorted(found) == [
+            at for at in range(len(text)) if text[at:][: len(phrase)] == phrase
+        ]
 
 
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 500, "broadcast_bytes": 0}])
@@ -52,7 +54,9 @@ def test_leaks_equal_a_full_scan(spark, options):
     pick = random.Random(1)
     passages = [words(pick, size) for size in (25, 14, 10, 9, 3)]
     items = [(10 - n, " ".join(passage)) for n, passage in enumerate(passages)]
-    items += [items[0], (11, items[1][1]), (None, "naïve Éclair"), (12, None), (13, "?"), (14, "a a")]
+    items += [
+        items[0], (11, items[1][1]), (None, "naïve Éclair"), (12, None), (13, "?"), (14, "a a")
+    ]
     texts = [*ODD_TEXTS, "a a a a", prose(pick, 30_000) + " " + items[0][1]]
     for _ in range(60):
         passage = pick.choice(passages)

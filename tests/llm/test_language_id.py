@@ -51,7 +51,9 @@ def textbook_entropy(training: list[str], text: str) -> float:
 def rows() -> list[tuple]:
     pick = random.Random(14)
     langs = list(LANGUAGES) * 200
-    return [(n, prose(pick, pick.randint(6, 60), LANGUAGES[lang]), lang) for n, lang in enumerate(langs)]
+    return [
+        (n, prose(pick, pick.randint(6, 60), LANGUAGES[lang]), lang) for n, lang in enumerate(langs)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -98,7 +100,8 @@ def test_odd_long_and_repeated_texts(spark, models):
 
 def test_ties_go_to_the_first_language(spark):
     docs = table(spark, LABELLED, [(0, "ba ko", "zz"), (1, "ba ko", "aa")])
-    assert {row.lang_pred for row in identify_languages(docs, fit_languages(docs)).collect()} == {"aa"}
+    identified = identify_languages(docs, fit_languages(docs))
+    assert {row.lang_pred for row in identified.collect()} == {"aa"}
 
 
 def test_without_languages_everything_is_undetermined(spark):

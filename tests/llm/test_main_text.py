@@ -58,7 +58,7 @@ def test_blocks_of_broken_and_tricky_markup(html, texts):
 
 
 def test_regions_end_with_their_element():
-    html = "<article><p><b>a<p>b<div class=ad>c</div>d <span class=ad>e</span><p hidden>f</article>g"
+    html = "<article><p><b>a<p>b<div class=ad>c</div>d <i class=ad>e</i><p hidden>f</article>g"
     regions = [ARTICLE, ARTICLE, CHROME, ARTICLE, CHROME, UNMARKED]
     assert [block.region for block in leaf_blocks(html)] == regions
 

@@ -14,7 +14,9 @@ STRICT = Similarity(threshold=0.85)
 
 def compared_in_full(texts: list[str | None]) -> list[tuple]:
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split]
+    sets = [
+        {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split
+    ]
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
@@ -26,9 +28,10 @@ def compared_in_full(texts: list[str | None]) -> list[tuple]:
 
 def varied_corpus() -> list[str | None]:
     pick = random.Random(12)
-    base, chain, passage, unique = words(pick, 150), words(pick, 400), prose(pick, 90), words(pick, 104)
+    base, chain, unique = words(pick, 150), words(pick, 400), words(pick, 104)
+    passage = prose(pick, 90)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Ba  KO", "ba\nko", "ba ko li"]
-    # Near copies on both sides of the threshold, exact copies, and a chain whose ends share nothing.
+    # Exact copies, near ones on both sides of the threshold, and a chain whose ends share nothing.
     for edits in [0] * 10 + [1] * 40 + [2, 3, 4] * 12:
         edited = list(base)
         for at in pick.sample(range(len(base)), edits):

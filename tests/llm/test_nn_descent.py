@@ -10,7 +10,9 @@ VECTORS = "vec_id bigint, embedding array<float>, label int"
 THRESHOLD = 0.93
 
 
-def around(random_: np.random.Generator, centre: np.ndarray, count: int, noise: float) -> np.ndarray:
+def around(
+    random_: np.random.Generator, centre: np.ndarray, count: int, noise: float
+) -> np.ndarray:
     scale = noise * np.linalg.norm(centre) / len(centre) ** 0.5
     return centre + random_.normal(0, scale, (count, len(centre)))
 

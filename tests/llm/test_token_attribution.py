@@ -42,9 +42,13 @@ def counted(tokenizer: Tokenizer, text: str, spans: list[tuple], rule: str) -> l
 def test_every_token_goes_where_the_rule_says(spark, ranks, tokenizer, rule):
     pick, rows = random.Random(10), []
     for number in range(120):
-        text = prose(pick, pick.randrange(15), ["the", "ation", "é", "語", "😀", "\n", "<|endoftext|>"])
+        text = prose(
+            pick, pick.randrange(15), ["the", "ation", "é", "語", "😀", "\n", "<|endoftext|>"]
+        )
         cuts = sorted(pick.choices(range(len(text) + 1), k=pick.randrange(25)))
-        rows.append((number, text, [("part", *span) for span in pairwise(cuts) if pick.random() < 0.8]))
+        rows.append(
+            (number, text, [("part", *span) for span in pairwise(cuts) if pick.random() < 0.8])
+        )
     result = attribute_tokens(table(spark, SECTIONED, rows), ranks, F.col("parts"), rule)
     for row in result.collect():
         expected = counted(tokenizer, row.text, [part[1:] for part in row.parts], rule)
@@ -79,5 +83,6 @@ def test_fields_repeats_clashing_columns_and_empty_tables(spark, ranks):
     docs = records.withColumn("text", text)
     one, other = attribute_tokens(docs, ranks, sections).collect()
     assert one == other and (one.n_tokens, one.n_unattributed) == (4, 1)
-    assert [(part.n_tokens, part.n_crossing) for part in one.section_tokens] == [(1, 0), (2, 1), (0, 0)]
+    counts = [(part.n_tokens, part.n_crossing) for part in one.section_tokens]
+    assert counts == [(1, 0), (2, 1), (0, 0)]
     assert attribute_tokens(docs.limit(0), ranks).collect() == []

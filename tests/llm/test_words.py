@@ -38,7 +38,9 @@ def test_shingle_sets_overlap_as_the_real_ones_do(texts):
     sets = ShingleSets(Words(pa.array(texts, pa.string()), WHITE_SPACE), width=2)
     hashed = [set(sets.values[a:b].tolist()) for a, b in zip(sets.bounds, sets.bounds[1:])]
     split = [(text or "").encode().lower().split() for text in texts]
-    real = [{tuple(own[at : at + 2]) for at in range(max(len(own) - 1, bool(own)))} for own in split]
+    real = [
+        {tuple(own[at : at + 2]) for at in range(max(len(own) - 1, bool(own)))} for own in split
+    ]
     assert sets.sizes.tolist() == list(map(len, real))
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 
