@@ -72,7 +72,8 @@ def merge_registers(
     staged = in_staged_order(stage_registers(spark, landing, manifest, out_dir))
     versions = Versions(spark, f"{out_dir}/{MERGED_REGISTER.name}")
     index = hand_out(MERGED_REGISTER, staged, manifest, date.today(), versions, rows_per_sheet)
-    return read_handouts(index, versions.current(), MERGED_REGISTER.layout)
+    # Every line has a unit, so an empty cell there is an empty name.
+    return read_handouts(index, versions.current(), MERGED_REGISTER.layout).fillna({"unit": ""})
 
 
 def read_merged_registers(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:

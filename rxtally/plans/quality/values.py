@@ -94,7 +94,7 @@ def dominant_values(
         .dropna()
         .select("column_name", F.upper("value").alias("value"))
     )
-    candidates = stack(*(_candidates(rows, name, one_in) for name in columns))
+    candidates = _candidates(rows, list(columns), one_in)
     # Each column has at most twice `one_in` candidates.
     marked = cells.join(F.broadcast(candidates), ["column_name", "value"], "left")
     candidate_or_rest = F.when(F.col("is_candidate"), F.col("value")).alias("value")
@@ -148,10 +148,10 @@ def _profile(name: str) -> Column:
     )
 
 
-def _candidates(rows: DataFrame, name: str, one_in: int) -> DataFrame:
-    values = rows.where(F.isnotnull(name)).select(F.upper(name).alias("value"))
-    return values.freqItems(["value"], support=0.5 / one_in).select(
-        F.lit(name).alias("column_name"),
-        F.explode("value_freqItems").alias("value"),
-        F.lit(True).alias("is_candidate"),
+def _candidates(rows: DataFrame, columns: list[str], one_in: int) -> DataFrame:
+    """However many cells are null, they take only one of a column's counters."""
+    values = rows.select(*(F.upper(name).alias(name) for name in columns))
+    lists = values.freqItems(columns, support=0.5 / one_in).toDF(*columns)
+    return lists.unpivot([], columns, "column_name", "values").select(
+        "column_name", F.explode("values").alias("value"), F.lit(True).alias("is_candidate")
     )

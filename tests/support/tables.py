@@ -1,5 +1,7 @@
 """Building small input tables, and comparing results."""
 
+import contextlib
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
@@ -130,6 +132,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Rows) -> None:
     assert (len(got), differing[:3]) == (len(wanted), [])
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        rows.explain(mode)
+    return output.getvalue()
+
+
 def _coarse(value: object) -> object:
     return round(value, 6) if isinstance(value, float) else value
 

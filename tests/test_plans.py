@@ -1,11 +1,8 @@
 """Properties of the physical plans that matter on large inputs."""
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.catalog import catalog
@@ -14,18 +11,13 @@ from rxtally.plans.jobs.loading import decode_bookings
 from rxtally.plans.reconciliation.reports import report_unit_compliance
 from rxtally.sources.landing import restored_landing
 from rxtally.sources.tables import BOOKING_WORKBOOKS
+from tests.support.tables import plan_of
 
 REPORTS = sorted(name for name in catalog() if name.startswith("report_"))
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as output:
-        rows.explain(mode)
-    return output.getvalue()
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm_and_reduce_before_they_shuffle(spark, hospital, name):
     plan = plan_of(catalog()[name](spark, hospital))
