@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +53,8 @@ def find_leaks(
     - `spans`, the code point ranges to remove, merged where occurrences overlap or touch.
 
     A benchmark of up to `broadcast_bytes` travels with the tasks. A larger one is written to the
-    shared folder, from which tasks read it block by block.
+    shared folder, from which tasks read it block by block. It is searched once per shard, so a
+    larger `shard_bytes` then saves time, for some 40 bytes of memory per byte.
 
     Every row is judged alone, so repeated rows get equal results. Null and empty texts have no
     words, on either side. A text longer than `shard_bytes` is indexed whole. An item without an id
@@ -103,9 +103,9 @@ def _item_reader(benchmark: DataFrame, broadcast_bytes: int) -> ItemReader:
 
 def _read_items(location: str) -> Iterator[pa.RecordBatch]:
     folder = TaskFolder(location)
-    for file in folder.filesystem.get_file_info(FileSelector(folder.path)):
-        if file.extension == "parquet":
-            with pq.ParquetFile(file.path, filesystem=folder.filesystem) as items:
+    for name in folder.names(recursive=False):
+        if name.endswith(".parquet"):
+            with pq.ParquetFile(f"{folder.path}/{name}", filesystem=folder.filesystem) as items:
                 yield from items.iter_batches(batch_size=4096)
 
 

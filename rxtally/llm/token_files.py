@@ -59,7 +59,9 @@ def write_token_files(
     cores = spark.sparkContext.defaultParallelism
     # Whole waves of tasks keep every core busy, but a shard should fill a good part of a frame.
     shards = min(-(-total // (shard_bytes * cores)) * cores, 2 * total // frame_bytes) or 1
-    ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    # The start of the text lets Spark split a much-repeated id without sampling whole texts.
+    ranges = rows.repartitionByRange(shards, "doc_id", F.substring("text", 1, 32))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     with Versions(spark, folder).publish() as version:
         write = partial(_write_shard, qualified(spark, version), definition, end_id, frame_bytes)
