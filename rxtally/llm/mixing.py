@@ -223,7 +223,8 @@ def mix_sources(
 
     slot_schema = ", ".join(f"{name} bigint" for name in _SLOT_COLUMNS)
     slots = docs.sparkSession.range(schedule.shards).mapInArrow(fill, slot_schema)
-    pieces = _packed(sized, block_words).join(slots, ["source_no", "block"])
+    # Spark sizes the slots by the few shards that they come from, and would broadcast them.
+    pieces = _packed(sized, block_words).join(slots.hint("merge"), ["source_no", "block"])
     within_slot = F.least("words", F.col("length") - F.col("at"))
     return Mix(docs, sized, pieces.withColumn("words", within_slot).where("words > 0"))
 

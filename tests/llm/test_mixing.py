@@ -1,6 +1,7 @@
 """A mix meets its targets, and its blocks, documents and account tell the same story."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from rxtally.llm.mixing import Schedule, capped_targets, mix_sources, permuted
 from rxtally.llm.queries import rotating_weights
 from tests.llm.support import by_id, table
+from tests.support.tables import plan_of
 
 SCHEMA = "doc_id bigint, source string, text string, size string, row int"
 
@@ -101,6 +103,12 @@ def test_a_mix_does_not_depend_on_the_layout(spark, rows):
     assert by_id(mix_of(table(wider, SCHEMA, rows[::-1]).repartition(5)).usage()) == expected
 
 
+def test_slots_are_never_broadcast(spark, rows):
+    pieces = mix_of(table(spark, SCHEMA, rows)).pieces
+    [block_join] = re.findall(r"(\w+Join) \[source_no\S+ block", plan_of(pieces))
+    assert block_join == "SortMergeJoin"
+
+
 def test_sources_without_a_weight_and_empty_tables_give_nothing(spark, rows):
     only_tiny = mix_sources(table(spark, SCHEMA, rows), {"tiny": 1}, max_epochs=2)
     assert [row.doc_id for row in only_tiny.documents().collect()] == [1, 1]
