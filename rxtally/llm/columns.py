@@ -5,12 +5,24 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import portions
 
 PORTION_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python at most `BATCH_BYTES` at a time, unless the session has its own limit.
+
+    A batch is held several times over outside the heap, and by default it is ten thousand texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slice]:
@@ -31,6 +43,7 @@ def map_texts(
             for portion in text_portions(texts, portion_bytes):
                 yield function(texts[portion])
 
+    limit_batches(SparkSession.active())
     # Otherwise Spark would copy the call into a filter on its result and so make it twice.
     return F.arrow_udf(apply, schema).asNondeterministic()(text)
 

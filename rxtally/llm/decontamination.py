@@ -54,7 +54,7 @@ def find_leaks(
 
     A benchmark of up to `broadcast_bytes` travels with the tasks. A larger one is written to the
     shared folder, from which tasks read it block by block. It is searched once per shard, so a
-    larger `shard_bytes` then saves time, for some 40 bytes of memory per byte.
+    larger `shard_bytes`, up to the size of a batch, then saves time at the cost of memory.
 
     Every row is judged alone, so repeated rows get equal results. Null and empty texts have no
     words, on either side. A text longer than `shard_bytes` is indexed whole. An item without an id

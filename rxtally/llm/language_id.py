@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import as_structs, reduce_rows
-from rxtally.llm.columns import map_texts, text_portions, with_fields
+from rxtally.llm.columns import limit_batches, map_texts, text_portions, with_fields
 from rxtally.llm.kneser_ney import ORDER, CharacterGrams, Level, surprisals, with_lower_orders
 from rxtally.storage import checkpointed
 
@@ -83,6 +83,7 @@ def fit_languages(
     Rows without a language or a letter teach nothing, repeated rows count each time, and other
     columns are ignored. Without any language, every text is undetermined.
     """
+    limit_batches(docs.sparkSession)
     # Copies of a text fall on the same side, so that none vouches for another.
     is_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import as_lists, as_structs, bounds_of, owners_of, reduce_rows, starts_run
-from rxtally.llm.columns import text_portions, with_fields
+from rxtally.llm.columns import limit_batches, text_portions, with_fields
 
 # Which section gets a token that lies in several: the first or the last that it touches, or the
 # one that holds most of its code points, the earlier one on a tie.
@@ -59,6 +59,7 @@ def attribute_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"The rule must be one of {RULES}")
+    limit_batches(docs.sparkSession)
     rank_file = Path(ranks_path).read_bytes()
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import as_lists, bounds_of
-from rxtally.llm.columns import text_portions
+from rxtally.llm.columns import limit_batches, text_portions
 from rxtally.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_block, encode_block
 from rxtally.llm.tokenizing import TextEncoder
 from rxtally.sinks.files import TaskFolder
@@ -54,6 +54,7 @@ def write_token_files(
     ids come first. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = spark.sparkContext.defaultParallelism
