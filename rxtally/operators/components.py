@@ -10,7 +10,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.operators.grouping import with_group_min
 from rxtally.sinks.tables import store
 from rxtally.storage import checkpointed, scratch_folder
 
@@ -26,36 +25,37 @@ def component_roots(links: DataFrame) -> DataFrame:
     with scratch_folder(links.sparkSession) as folder:
         for number in count():
             edges = store(edges.where("high != low").distinct(), folder, f"edges-{number}")
-            if _is_star_forest(edges):
+            # A hub's edges are folded before this shuffle. Once stored, the result joins like any
+            # table, so Spark can split the hub over tasks.
+            nodes = store(_least_neighbours(edges), folder, f"nodes-{number}")
+            if _is_star_forest(nodes):
                 return checkpointed(edges.toDF("node", "root"))
-            edges = steps[number % 2](edges)
+            edges = steps[number % 2](edges, nodes)
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `degree` and its `least` neighbour."""
     ways = (
         F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour"))
         for one, other in (("high", "low"), ("low", "high"))
     )
-    return edges.select(F.inline(F.array(*ways)))
+    nodes = edges.select(F.inline(F.array(*ways))).groupBy("node")
+    return nodes.agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node that it knows."""
-    known = with_group_min(_both_ways(edges), ["node"], "neighbour", "least")
-    return known.where("neighbour > node").select(
-        F.col("neighbour").alias("high"), F.least("least", "node").alias("low")
-    )
+    known = edges.join(nodes, F.col("low") == F.col("node"))
+    return known.select("high", F.least("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    known = with_group_min(edges, ["high"], "low", "least")
+    known = edges.join(nodes, F.col("high") == F.col("node"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return known.select(moved.alias("high"), F.col("least").alias("low"))
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def _is_star_forest(nodes: DataFrame) -> bool:
     """Whether every node is a root or has exactly one edge, which leads to a root."""
-    nodes = _both_ways(edges).groupBy("node")
-    degrees = nodes.agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
-    return degrees.where("least < node AND degree > 1").isEmpty()
+    return nodes.where("least < node AND degree > 1").isEmpty()
