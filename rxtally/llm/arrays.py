@@ -21,7 +21,9 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges, one range after another."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    values = np.repeat(starts - bounds[:-1], lengths)
+    values += np.arange(bounds[-1])
+    return values
 
 
 def reduce_rows(operation: np.ufunc, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Running vectorised Python over a text column, a bounded number of bytes at a time."""
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -25,6 +27,13 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would keep it all."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive whole texts, about `budget` bytes at a time."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, budget)
@@ -42,6 +51,7 @@ def map_texts(
         for texts in batches:
             for portion in text_portions(texts, portion_bytes):
                 yield function(texts[portion])
+        release_memory()
 
     limit_batches(SparkSession.active())
     # Otherwise Spark would copy the call into a filter on its result and so make it twice.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import as_lists, as_structs, bounds_of, owners_of, reduce_rows, starts_run
-from rxtally.llm.columns import limit_batches, text_portions, with_fields
+from rxtally.llm.columns import limit_batches, release_memory, text_portions, with_fields
 
 # Which section gets a token that lies in several: the first or the last that it touches, or the
 # one that holds most of its code points, the earlier one on a tie.
@@ -67,6 +67,7 @@ def attribute_tokens(
         for rows in batches:
             for portion in text_portions(rows.field("text")):
                 yield _count(encoder, rule, *rows[portion].flatten())
+        release_memory()
 
     inputs = F.struct("text", *([] if sections is None else [sections.alias("sections")]))
     return with_fields(docs, F.arrow_udf(count, _COUNTS).asNondeterministic()(inputs))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import as_lists, bounds_of
-from rxtally.llm.columns import limit_batches, text_portions
+from rxtally.llm.columns import limit_batches, release_memory, text_portions
 from rxtally.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_block, encode_block
 from rxtally.llm.tokenizing import TextEncoder
 from rxtally.sinks.files import TaskFolder
@@ -29,7 +29,7 @@ from rxtally.sinks.versions import Versions
 from rxtally.storage import qualified
 
 SHARD_BYTES = 128 << 20
-FRAME_BYTES = 5 << 20
+FRAME_BYTES = 3 << 20
 
 _MAGIC = b"RXTOKENS1"
 _SHARDS = "shard bigint, file string, n_documents bigint, n_tokens bigint"
@@ -101,10 +101,11 @@ def _write_shard(
     first = next(frames, None)
     if first is None:
         return
-    encoder, shard = TextEncoder(definition), TaskContext.get().partitionId()
+    shard = TaskContext.get().partitionId()
     entry = {"shard": shard, "file": f"shard-{shard:07d}.tokens", "n_documents": 0, "n_tokens": 0}
 
     def write(stream: BinaryIO) -> None:
+        encoder = TextEncoder(definition)
         stream.write(_MAGIC)
         for frame in chain([first], frames):
             ids, bounds = encoder.encode(frame["text"])
@@ -113,8 +114,10 @@ def _write_shard(
                 stream.write(len(record).to_bytes(4, "little") + record)
             entry["n_documents"] += len(frame)
             entry["n_tokens"] += len(ids)
+            release_memory()
 
     TaskFolder(folder).put(entry["file"], write)
+    release_memory()
     yield pa.RecordBatch.from_pylist([entry])
 
 
@@ -138,6 +141,7 @@ def _read_shards(
                 start += len(ids)
         if start - entry["start"] != entry["n_tokens"]:
             raise CorruptBlock(f"{entry['file']} does not hold the ids that the manifest lists")
+    release_memory()
 
 
 def _read_frames(stream: BinaryIO) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:

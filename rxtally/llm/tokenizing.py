@@ -13,7 +13,7 @@ from rxtally.llm.arrays import bounds_of, ranges
 from rxtally.llm.columns import text_portions
 from rxtally.llm.words import WHITE_SPACE
 
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 1_000_000
 
 _SPACING = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _FOLDING = _SPACING.translate(bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode()))
@@ -24,7 +24,8 @@ _CUT_BITS = bytes(
     0b0001 if code == 32 else 0b0100 | (code in _MARKS) << 1 | (chr(code) in ascii_letters) << 3
     for code in range(256)
 )
-_WORDS_PER_CALL = 100
+_PIECES_PER_CALL = 5000
+_WORDS_PER_RUN = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -80,25 +81,28 @@ class TextEncoder:
         )
 
     def _encode_by_piece(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        pieces, text_bounds = self._cut(texts)
+        entries, piece_of = self._entries_of(pieces.dictionary), pieces.indices.to_numpy()
+        starts = self._bounds[entries]
+        counts = (self._bounds[entries + 1] - starts)[piece_of]
+        return self._ids[ranges(starts[piece_of], counts)], bounds_of(counts)[text_bounds]
+
+    def _cut(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of all texts, each word with the space before it, and their bounds by text."""
         joined = b" ".join([b"", *texts])
         buffer = joined.translate(_FOLDING)
         if any(token in buffer for token in self._added):
             # Special tokens are matched before the case is folded.
             buffer = joined.translate(_SPACING)
         bits = np.frombuffer(buffer.translate(_CUT_BITS), np.uint8)
-        text_bounds = bounds_of([len(text) + 1 for text in texts])
+        text_starts = bounds_of([len(text) + 1 for text in texts])
         is_cut = np.zeros(len(buffer) + 1, bool)
         is_cut[1:-1] = bits[:-1] >> 2 & bits[1:] != 0
-        is_cut[text_bounds] = True
+        is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(buffer)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-        entries, piece_of = self._entries_of(pieces.dictionary), pieces.indices.to_numpy()
-        starts = self._bounds[entries]
-        counts = (self._bounds[entries + 1] - starts)[piece_of]
-        ids = self._ids[ranges(starts[piece_of], counts)]
-        return ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
+        return pieces.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
     def _entries_of(self, pieces: pa.Array) -> np.ndarray:
         """Where each of some distinct pieces is remembered, once the new ones are added."""
@@ -108,20 +112,26 @@ class TextEncoder:
         entries = np.full(len(pieces), -1)
         entries[place[place >= 0]] = np.flatnonzero(place >= 0)
         new = np.flatnonzero(entries < 0)
-        spellings = np.array(_decoded(pieces.take(new)), object)
-        is_word = np.array([piece[0] == " " and piece[1:].isalpha() for piece in spellings], bool)
-        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
-            ids, counts = encode(spellings[chosen].tolist())
-            entries[new[chosen]] = len(self._pieces) + np.arange(len(counts))
-            self._pieces = pa.concat_arrays([self._pieces, pieces.take(new[chosen])])
-            self._bounds = np.append(self._bounds, len(self._ids) + counts.cumsum())
-            self._ids = np.append(self._ids, ids)
+        ids, counts, added = [self._ids], [], []
+        for some in np.array_split(new, len(new) // _PIECES_PER_CALL + 1):
+            spellings = np.array(_decoded(pieces.take(some)), object)
+            is_word = np.array([text[0] == " " and text[1:].isalpha() for text in spellings], bool)
+            for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
+                own_ids, own_counts = encode(spellings[chosen].tolist())
+                ids.append(own_ids)
+                counts.append(own_counts)
+                added.append(some[chosen])
+        new = np.concatenate(added)
+        entries[new] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.chunked_array([*self._pieces.chunks, pieces.take(new)])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.concatenate(counts).cumsum())
+        self._ids = np.concatenate(ids)
         return entries
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Single words are encoded in runs and told apart again by their word ends."""
-        runs = range(0, len(words), _WORDS_PER_CALL)
-        ids, _ = self._encode_each(["".join(words[at : at + _WORDS_PER_CALL]) for at in runs])
+        runs = range(0, len(words), _WORDS_PER_RUN)
+        ids, _ = self._encode_each(["".join(words[at : at + _WORDS_PER_RUN]) for at in runs])
         counts = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
         return (ids, counts) if len(counts) == len(words) else self._encode_each(words)
 
@@ -132,7 +142,7 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), counts
 
     def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
+        self._pieces = pa.chunked_array([[]], pa.large_binary())
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
 
