@@ -1,6 +1,7 @@
 """Token ids of whole texts from a vocabulary file of the `tokenizers` library."""
 
 import os
+from functools import partial
 from itertools import chain
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, printable
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from rxtally.llm.arrays import bounds_of, ranges
 from rxtally.llm.columns import text_portions
@@ -51,6 +53,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Words of a to z need no normalising, which takes as long as merging them.
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = WhitespaceSplit()
         self._capacity = remembered_pieces
         self._forget()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -60,14 +65,16 @@ class TextEncoder:
         self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         final_ids = [id_ for token, id_ in vocabulary.items() if token.endswith(word_end)]
         self._ends_word[final_ids] = True
-        self.remembers = bool(word_end) and self._pieces_are_exact(added)
+        has_added_words = any(token.isalpha() for token in added)
+        self.remembers = bool(word_end) and not has_added_words and self._pieces_are_exact(added)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's. Null is read as empty."""
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         if self.remembers:
             return self._encode_by_piece(texts.to_pylist())
-        parts = [self._encode_each(_decoded(texts[part])) for part in text_portions(texts, 1 << 18)]
+        portions = text_portions(texts, 1 << 18)
+        parts = [_encode_each(self._tokenizer, _decoded(texts[portion])) for portion in portions]
         ids, counts = map(np.concatenate, zip(*parts))
         return ids, bounds_of(counts)
 
@@ -76,7 +83,9 @@ class TextEncoder:
         mixed = " ".join(f"Ab{one}cD {one}e f{one}{one}. g.{one}" for one in symbols)
         special = " ".join(f"a{token}. {token.upper()} !{token}b" for token in added)
         return all(
-            np.array_equal(self._encode_by_piece([text.encode()])[0], self._encode_each([text])[0])
+            np.array_equal(
+                self._encode_by_piece([text.encode()])[0], _encode_each(self._tokenizer, [text])[0]
+            )
             for text in (mixed, special)
         )
 
@@ -114,9 +123,17 @@ class TextEncoder:
         new = np.flatnonzero(entries < 0)
         ids, counts, added = [self._ids], [], []
         for some in np.array_split(new, len(new) // _PIECES_PER_CALL + 1):
+            is_plain = pc.match_substring_regex(pieces.take(some), "^ [a-z]+$").to_numpy(False)
             spellings = np.array(_decoded(pieces.take(some)), object)
-            is_word = np.array([text[0] == " " and text[1:].isalpha() for text in spellings], bool)
-            for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_each)):
+            is_word = is_plain.copy()
+            is_word[~is_plain] = [
+                text[0] == " " and text[1:].isalpha() for text in spellings[~is_plain]
+            ]
+            for chosen, encode in (
+                (is_plain, partial(self._encode_words, self._merger)),
+                (is_word & ~is_plain, partial(self._encode_words, self._tokenizer)),
+                (~is_word, partial(_encode_each, self._tokenizer)),
+            ):
                 own_ids, own_counts = encode(spellings[chosen].tolist())
                 ids.append(own_ids)
                 counts.append(own_counts)
@@ -128,23 +145,27 @@ class TextEncoder:
         self._ids = np.concatenate(ids)
         return entries
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(
+        self, tokenizer: Tokenizer, words: list[str]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Single words are encoded in runs and told apart again by their word ends."""
         runs = range(0, len(words), _WORDS_PER_RUN)
-        ids, _ = self._encode_each(["".join(words[at : at + _WORDS_PER_RUN]) for at in runs])
+        ids, _ = _encode_each(tokenizer, ["".join(words[at : at + _WORDS_PER_RUN]) for at in runs])
         counts = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
-        return (ids, counts) if len(counts) == len(words) else self._encode_each(words)
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        counts = np.fromiter(map(len, ids), np.int64)
-        return np.fromiter(chain.from_iterable(ids), np.uint32), counts
+        return (ids, counts) if len(counts) == len(words) else _encode_each(tokenizer, words)
 
     def _forget(self) -> None:
         self._pieces = pa.chunked_array([[]], pa.large_binary())
         self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
 
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and how many each has."""
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = [encoding.ids for encoding in encodings]
+    counts = np.fromiter(map(len, ids), np.int64)
+    return np.fromiter(chain.from_iterable(ids), np.uint32), counts
+
+
 def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
