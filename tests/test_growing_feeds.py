@@ -1,10 +1,12 @@
 """A job that is run again after its feeds have grown gives the result of a fresh run."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from rxtally.catalog import catalog
@@ -28,19 +30,33 @@ GROWING_INPUTS = {
 }
 
 
-@pytest.mark.parametrize("name", GROWING_INPUTS)
-def test_each_input_may_lag_and_come_in_a_file_dated_1970(spark, messy, tmp_path, out_dir, name):
-    job, inputs = catalog()[name], messy_tables()
+def grown_and_fresh(spark, name: str, messy: str, folder: Path) -> tuple[pa.Table, pa.Table]:
+    """Run a job on half of its inputs and again as each gets the rest; and once on all of them."""
+    job, inputs, out_dir = catalog()[name], messy_tables(), str(folder / "out")
     first_halves = {table: inputs[table][::2] for table in GROWING_INPUTS[name]}
-    inbox = write_tables(tmp_path / "inbox", **inputs | first_halves)
-    with ThreadPoolExecutor() as pool:
-        fresh_run = pool.submit(lambda: job(spark, messy).toArrow())
-        job(spark, inbox, out_dir=out_dir)
-        for table in GROWING_INPUTS[name]:
-            add_file(inbox, table, inputs[table][1::2])
-            os.utime(Path(inbox, f"{table}.parquet/part-1.parquet"), (0, 0))
-            result = job(spark, inbox, out_dir=out_dir)
-    assert_same_rows(result, fresh_run.result())
+    inbox = write_tables(folder / "inbox", **inputs | first_halves)
+    job(spark, inbox, out_dir=out_dir)
+    for table in GROWING_INPUTS[name]:
+        add_file(inbox, table, inputs[table][1::2])
+        os.utime(Path(inbox, f"{table}.parquet/part-1.parquet"), (0, 0))
+        result = job(spark, inbox, out_dir=out_dir)
+    return result.toArrow(), job(spark, messy).toArrow()
+
+
+@pytest.fixture(scope="module")
+def trials(spark, messy, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The jobs run a few at a time, because one alone leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            name: pool.submit(grown_and_fresh, spark, name, messy, tmp_path_factory.mktemp(name))
+            for name in GROWING_INPUTS
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", GROWING_INPUTS)
+def test_each_input_may_lag_and_come_in_a_file_dated_1970(trials, name):
+    assert_same_rows(*trials[name].result())
 
 
 def test_a_booking_that_landed_long_ago_still_turns_a_visit_compliant(clinic, out_dir):
