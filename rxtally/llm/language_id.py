@@ -143,9 +143,9 @@ def _collect_models(counts: DataFrame, max_grams: int) -> dict[str, LanguageMode
     if len(levels) > most:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
     room = max_grams // max(sum(row.scope == "all" for row in levels), 1)
-    cuts = [(*key, _least_band(bands, room)) for *key, bands in levels]
-    schema = "scope string, lang string, order int, cut int"
-    cuts = counts.sparkSession.createDataFrame(cuts, schema)
+    cuts = [{**row.asDict(), "cut": _least_band(row[-1], room)} for row in levels]
+    kinds = {"scope": pa.string(), "lang": pa.string(), "order": pa.int32(), "cut": pa.int32()}
+    cuts = counts.sparkSession.createDataFrame(pa.Table.from_pylist(cuts, pa.schema(kinds)))
     kept = banded.join(F.broadcast(cuts), level).where("band >= cut")
     grams = kept.select(*level, "gram", "count", "total").toArrow()
     grams = grams.to_pandas(strings_to_categorical=True)
