@@ -23,9 +23,9 @@ TRAINING_VOCABULARY, END_ID = "word_bpe_49k.json", 1
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A corpus table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def rotating_weights(sources: list[str | None]) -> list[int]:

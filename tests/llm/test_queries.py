@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline on whole tables."""
 
+import runpy
 import zlib
 from collections import Counter
 
@@ -41,6 +42,14 @@ def test_query_agrees_with_its_sql(spark, corpus, documents, query):
     assert_same_rows(query(spark, corpus), stated(query.__name__, documents, corpus))
 
 
+def test_the_command_line_lists_the_queries(monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["rxtally.llm", "--help"])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("rxtally.llm", run_name="__main__")
+    listed = capsys.readouterr().out
+    assert "benchmark_leaks" in listed and "read_table" not in listed
+
+
 def test_toxicity_of_held_out_documents(spark, corpus, documents, tmp_path):
     labels = pd.read_parquet(f"{corpus}/labels.parquet")
     is_held_out = labels["doc_id"].map(lambda doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 0)
