@@ -10,18 +10,23 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rxtally.llm.arrays import starts_run
+from rxtally.llm.columns import limit_batches
+
 START = "<start>"
 STRETCH_TURNS = 1024
 
+_TURN_COLUMNS = "position bigint, is_last boolean, output string, learnt string, violates boolean"
 _DIGEST_COLUMNS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_violations bigint"
@@ -127,7 +132,7 @@ def format_turns(
 ) -> DataFrame:
     """Validate and format `turns` (`conv_id`, `turn`, `role`, `text`). Adds to every row:
 
-    - `position`, from 1, in the order of `turn`;
+    - `position`, from 1, in the order of `turn`, and `is_last`;
     - `segments`, the (`text`, `loss`) pieces that make the turn;
     - `violation`: null, or the first that holds of `unknown_role`, `unnumbered`, `repeated_number`,
       `out_of_order` and, for a last turn that may not end a conversation, `unfinished`.
@@ -141,21 +146,25 @@ def format_turns(
     names.
     """
     stretch = F.struct("conv_id", F.expr(f"turn div {stretch_turns}").alias("number"))
-    whole_row = F.struct("*").alias("row")
-    rows = turns.select(stretch.alias("stretch"), "turn", "role", "text", whole_row)
+    # The text is a sort key, so it travels beside its row instead of in it as well.
+    rest = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = turns.select(stretch.alias("stretch"), "turn", "role", "text", rest)
     in_stretch = Window.partitionBy("stretch").orderBy("turn", "role", "text")
     place = F.row_number().over(in_stretch)
     state = F.when(place == 1, F.col("entry_state")).otherwise(F.lag("role").over(in_stretch))
     stepped = rows.join(_stretches(rows), "stretch").withColumns(
         {
             "position": F.col("turns_before") + place,
+            "is_last": F.col("turns_before") + place == F.col("all_turns"),
             "state": state,
             "is_repeat": F.col("turn") == F.lag("turn").over(in_stretch),
         }
     )
     formatted = (
         F.col("row")
+        .withField("text", F.col("text"))
         .withField("position", F.col("position"))
+        .withField("is_last", F.col("is_last"))
         .withField("segments", _segments(template))
         .withField("violation", _violation(template))
     )
@@ -181,13 +190,25 @@ def read_back(formatted: DataFrame, template: ChatTemplate = HEADING_TEMPLATE) -
 
     Per conversation: `n_turns`; `turns_sha256`, of each turn's role and text with a line break
     after either; `loss_chars` and `loss_sha256`, of the unescaped text under the loss mask;
-    `formatted_chars`; and `n_violations`. A digest is sequential, so the turns of a conversation
-    stream through one task, a batch at a time.
+    `formatted_chars`; and `n_violations`. A conversation that lies whole and in order in one batch,
+    as `format_turns` leaves nearly all, is digested there, so its text is not shuffled again. A
+    digest is sequential, so the turns of any other stream through one task, a batch at a time.
     """
-    columns = formatted.select("conv_id", "position", "segments", "violation")
-    ordered = columns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    schema = StructType([columns.schema["conv_id"], *StructType.fromDDL(_DIGEST_COLUMNS)])
-    return ordered.mapInArrow(partial(_digest_all, template, to_arrow_schema(schema)), schema)
+    limit_batches(formatted.sparkSession)
+    learnt = F.filter("segments", lambda segment: segment["loss"])
+    turns = formatted.select(
+        "conv_id",
+        "position",
+        "is_last",
+        F.array_join("segments.text", "").alias("output"),
+        F.array_join(learnt["text"], "").alias("learnt"),
+        F.isnotnull("violation").alias("violates"),
+    )
+    digests = StructType([turns.schema["conv_id"], *StructType.fromDDL(_DIGEST_COLUMNS)])
+    either = StructType([*digests, *StructType.fromDDL(_TURN_COLUMNS)])
+    folded = turns.mapInArrow(partial(_digest_whole, template, to_arrow_schema(either)), either)
+    ordered = folded.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return ordered.mapInArrow(partial(_digest_rest, template, to_arrow_schema(digests)), digests)
 
 
 def _stretches(rows: DataFrame) -> DataFrame:
@@ -213,7 +234,7 @@ def _violation(template: ChatTemplate) -> Column:
         .when(F.isnull("turn"), "unnumbered")
         .when(F.col("is_repeat"), "repeated_number")
         .when(~is_allowed.eqNullSafe(True), "out_of_order")
-        .when((F.col("position") == F.col("all_turns")) & ~may_end, "unfinished")
+        .when(F.col("is_last") & ~may_end, "unfinished")
     )
 
 
@@ -236,29 +257,56 @@ def _by_role(template: ChatTemplate, value: Callable[[Role], Column]) -> Column:
     return F.coalesce(*cases)
 
 
-def _digest_all(
+def _digest_whole(
+    template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A digest in place of each conversation that is whole in its batch. Other turns pass on."""
+    for batch in batches:
+        turns, rows = _rows(batch), []
+        conversation = batch["conv_id"].dictionary_encode("encode").indices.to_numpy()
+        shift = batch["position"].to_numpy() - np.arange(len(batch))
+        cuts = [*np.flatnonzero(starts_run(conversation, shift)).tolist(), len(batch)]
+        for run in (turns[start:end] for start, end in pairwise(cuts)):
+            is_whole = run[0]["position"] == 1 and run[-1]["is_last"]
+            rows += [{"conv_id": run[0]["conv_id"], **_digest(template, run)}] if is_whole else run
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _digest_rest(
     template: ChatTemplate, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    turns = chain.from_iterable(batch.to_pylist() for batch in batches)
-    conversations = groupby(turns, itemgetter("conv_id"))
-    digests = ({"conv_id": conv_id, **_digest(template, own)} for conv_id, own in conversations)
-    for rows in batched(digests, 10_000):
+    """The digest of each conversation, from sorted rows that are either its digest or its turns."""
+
+    def digest(rows: Iterator[dict]) -> dict:
+        first = next(rows)
+        if first["position"] is None:
+            return first
+        return {"conv_id": first["conv_id"], **_digest(template, chain([first], rows))}
+
+    conversations = groupby(chain.from_iterable(map(_rows, batches)), itemgetter("conv_id"))
+    for rows in batched((digest(own) for _, own in conversations), 10_000):
         yield pa.RecordBatch.from_pylist(list(rows), schema)
 
 
-def _digest(template: ChatTemplate, turns: Iterator[dict]) -> dict[str, int | str]:
+def _rows(batch: pa.RecordBatch) -> list[dict]:
+    """Like `to_pylist`, but by way of NumPy where that keeps the values, which is much faster."""
+    names = batch.schema.names
+    columns = (own.to_pylist() if own.null_count else own.to_numpy(False).tolist() for own in batch)
+    return [dict(zip(names, row)) for row in zip(*columns)]
+
+
+def _digest(template: ChatTemplate, turns: Iterable[dict]) -> dict[str, int | str]:
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_violations"], 0)
     turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
 
     def output() -> Iterator[str]:
         for turn in turns:
-            text = "".join(segment["text"] for segment in turn["segments"])
-            learnt = template.unescaped("".join(s["text"] for s in turn["segments"] if s["loss"]))
+            learnt = template.unescaped(turn["learnt"])
             loss_hash.update(learnt.encode())
             counts["loss_chars"] += len(learnt)
-            counts["formatted_chars"] += len(text)
-            counts["n_violations"] += turn["violation"] is not None
-            yield text
+            counts["formatted_chars"] += len(turn["output"])
+            counts["n_violations"] += turn["violates"]
+            yield turn["output"]
 
     for role, text in template.parse(output()):
         turns_hash.update(f"{role}\n{text}\n".encode())
