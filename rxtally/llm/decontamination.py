@@ -4,10 +4,14 @@ Each task cuts its documents into shards and indexes the words of one shard at a
 of the benchmark is searched in that index, so the corpus is read once and never shuffled, and a
 passage that a million documents share costs no more per document than a rare one. Words are
 compared by their spelling, not by a hash, so the result is exact.
+
+The benchmark is cut into words once. Neighbouring windows overlap in a *core* of a few words, which
+is searched first: where a shard lacks the core, it lacks all of those windows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import as_structs, lists_by_owner, ranges
+from rxtally.llm.arrays import as_lists, as_structs, lists_by_owner, ranges
 from rxtally.llm.columns import map_texts, text_portions, with_fields
 from rxtally.llm.fm_index import FMIndex
 from rxtally.llm.words import NOT_ALPHANUMERIC, Words
@@ -31,9 +35,21 @@ _LEAKS = (
     "n_words bigint, n_hit bigint, item_ids array<string>, "
     "spans array<struct<start: bigint, end: bigint>>"
 )
+_BLOCKS = "item_ids array<string>, vocabulary array<binary>, codes array<int>, bounds array<bigint>"
 _END_OF_SHARD, _END_OF_TEXT, _FIRST_WORD = range(3)
+_CORE_WORDS = 4
+_BLOCKS_PER_FILE = 16
+
+BlockReader = Callable[[], Iterable[pa.RecordBatch]]
+
 
-ItemReader = Callable[[], Iterable[pa.RecordBatch]]
+class _Block(NamedTuple):
+    """Some benchmark items. `codes` are their words' places in `vocabulary`, cut by `bounds`."""
+
+    item_ids: pa.Array
+    vocabulary: pa.Array
+    codes: pa.Array
+    bounds: pa.Array
 
 
 def find_leaks(
@@ -80,7 +96,7 @@ def _leaks(
     shard_bytes: int = SHARD_BYTES,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> Column:
-    search = partial(_search_shard, _item_reader(benchmark, broadcast_bytes), window_words)
+    search = partial(_search_shard, _block_reader(benchmark, broadcast_bytes), window_words)
     return map_texts(search, "text", _LEAKS, shard_bytes)
 
 
@@ -91,22 +107,34 @@ def _without(text: Column, spans: Column) -> Column:
     return F.when(text.isNotNull(), F.array_join(kept, ""))
 
 
-def _item_reader(benchmark: DataFrame, broadcast_bytes: int) -> ItemReader:
+def _block_reader(benchmark: DataFrame, broadcast_bytes: int) -> BlockReader:
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.isnotnull("text"))
     row_bytes = F.octet_length(F.concat_ws("", "item_id", "text")) + 8
     if (items.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
-        return partial(iter, items.toArrow().combine_chunks().to_batches())
+        return partial(iter, list(_coded_blocks(items.toArrow().combine_chunks().to_batches())))
     folder = output_folder(items.sparkSession, None, "benchmark")
-    items.write.parquet(folder)
-    return partial(_read_items, qualified(items.sparkSession, folder))
+    writer = items.mapInArrow(_coded_blocks, _BLOCKS).write
+    writer.option("maxRecordsPerFile", _BLOCKS_PER_FILE).parquet(folder)
+    return partial(_read_blocks, qualified(items.sparkSession, folder))
+
+
+def _coded_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items as one row of `_BLOCKS` for each portion of their text."""
+    for items in batches:
+        for portion in text_portions(items["text"]):
+            words = Words(items["text"][portion], NOT_ALPHANUMERIC)
+            coded = words.spellings().cast(pa.binary()).dictionary_encode()
+            parts = items["item_id"][portion], coded.dictionary, coded.indices, words.bounds
+            row = [as_lists(values, np.array([0, len(values)])) for values in parts]
+            yield pa.record_batch(row, _Block._fields)
 
 
-def _read_items(location: str) -> Iterator[pa.RecordBatch]:
+def _read_blocks(location: str) -> Iterator[pa.RecordBatch]:
     folder = TaskFolder(location)
     for name in folder.names(recursive=False):
         if name.endswith(".parquet"):
-            with pq.ParquetFile(f"{folder.path}/{name}", filesystem=folder.filesystem) as items:
-                yield from items.iter_batches(batch_size=4096)
+            with pq.ParquetFile(f"{folder.path}/{name}", filesystem=folder.filesystem) as blocks:
+                yield from blocks.iter_batches(batch_size=1)
 
 
 class _Shard:
@@ -122,11 +150,14 @@ class _Shard:
         self._markers = self.words.bounds[1:] + np.arange(len(texts))
         self._index = FMIndex(np.insert(symbols, len(symbols), _END_OF_SHARD))
 
-    def find(self, items: Words, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def find(self, items: _Block, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word and length of each occurrence, and the (text, item) pairs that match."""
-        known = pc.index_in(items.spellings(), value_set=self._vocabulary)
-        symbols = pc.add(known, _FIRST_WORD).fill_null(-1).to_numpy()
-        item, starts, lengths = _windows(items, window_words)
+        known = pc.index_in(items.vocabulary.cast(pa.large_binary()), value_set=self._vocabulary)
+        symbols = pc.add(known, _FIRST_WORD).fill_null(-1).take(items.codes).to_numpy()
+        item, first, windows, length = _window_groups(items.bounds.to_numpy(), window_words)
+        _, cores = self._index.search(symbols, first + windows - 1, length - windows + 1)
+        windows[cores == 0] = 0
+        item, starts, lengths = item.repeat(windows), ranges(first, windows), length.repeat(windows)
         rows, counts = self._index.search(symbols, starts, lengths)
         # A phrase that several windows share is located once.
         matches = np.column_stack([rows, counts, lengths])[counts > 0]
@@ -139,12 +170,15 @@ class _Shard:
         return first_words, phrases[phrase, 2], _joined(in_texts, in_items)
 
 
-def _windows(items: Words, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The item, first word and length of every window."""
-    sizes = items.counts()
-    counts = np.maximum(sizes - window_words + 1, sizes > 0)
-    item = np.repeat(np.arange(len(sizes)), counts)
-    return item, ranges(items.bounds[:-1], counts), np.minimum(sizes, window_words)[item]
+def _window_groups(bounds: np.ndarray, window_words: int) -> tuple[np.ndarray, ...]:
+    """For each group of windows with a common core: item, first word, windows and their length."""
+    sizes, stride = np.diff(bounds), max(window_words - _CORE_WORDS + 1, 1)
+    windows = np.maximum(sizes - window_words + 1, sizes > 0)
+    groups = -(-windows // stride)
+    item = np.repeat(np.arange(len(sizes)), groups)
+    before = ranges(np.zeros_like(groups), groups) * stride
+    in_group = np.minimum(windows[item] - before, stride)
+    return item, bounds[item] + before, in_group, np.minimum(sizes, window_words)[item]
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -154,16 +188,16 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.unique(np.column_stack(pairs), axis=0)
 
 
-def _search_shard(read_items: ItemReader, window_words: int, texts: pa.Array) -> pa.StructArray:
+def _search_shard(read_blocks: BlockReader, window_words: int, texts: pa.Array) -> pa.StructArray:
     shard = _Shard(texts)
     is_hit = np.zeros(len(shard.words), bool)
     item_ids = [set() for _ in range(len(texts))]
-    for block in read_items():
-        for portion in text_portions(block["text"]):
-            items = Words(block["text"][portion], NOT_ALPHANUMERIC)
+    for blocks in read_blocks():
+        for row in zip(*blocks.columns):
+            items = _Block(*(cell.values for cell in row))
             first_words, lengths, pairs = shard.find(items, window_words)
             is_hit[ranges(first_words, lengths)] = True
-            found_ids = block["item_id"][portion].take(pairs[:, 1]).to_pylist()
+            found_ids = items.item_ids.take(pairs[:, 1]).to_pylist()
             for text, item_id in zip(pairs[:, 0].tolist(), found_ids):
                 item_ids[text].add(item_id)
     first, end = shard.words.runs(is_hit)

@@ -78,16 +78,16 @@ class FMIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Backward search for phrases, given as ranges of `symbols`. Negative ones match nothing.
 
-        Returns for each phrase the first of the sorted suffixes that begin with it, and their
-        number.
+        No phrase may be empty. Returns for each the first of the sorted suffixes that begin with
+        it, and their number.
         """
-        rows = np.tile([[0], [self._first_rows[-1]]], len(starts))
-        alive = np.arange(len(starts))
-        for matched in range(lengths.max(initial=0)):
+        ends, negatives = starts + lengths, bounds_of(symbols < 0)
+        alive = np.flatnonzero(negatives[starts] == negatives[ends])
+        rows = np.zeros((2, len(starts)), np.int64)
+        rows[:, alive] = self._first_rows[symbols[ends[alive] - 1] + [[0], [1]]]
+        for matched in range(1, lengths.max(initial=0)):
             alive = alive[(lengths[alive] > matched) & (rows[0, alive] < rows[1, alive])]
-            symbol = symbols[starts[alive] + lengths[alive] - 1 - matched]
-            rows[:, alive[symbol < 0]] = 0
-            alive, symbol = alive[symbol >= 0], symbol[symbol >= 0]
+            symbol = symbols[ends[alive] - 1 - matched]
             rows[:, alive] = self._first_rows[symbol] + self._preceding.rank(symbol, rows[:, alive])
         return rows[0], rows[1] - rows[0]
 

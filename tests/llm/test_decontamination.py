@@ -71,6 +71,22 @@ def test_leaks_equal_a_full_scan(spark, options):
     assert 10 < sum(n_hit > 0 for _, n_hit, _ in expected) < 60
 
 
+@pytest.mark.parametrize("window_words", [1, 4, 5, 10])
+def test_every_window_of_an_item_is_found_on_its_own(spark, window_words):
+    items = [[f"i{size}w{at}" for at in range(size)] for size in range(1, 27)]
+    windows = [
+        (number, item[at : at + window_words])
+        for number, item in enumerate(items)
+        for at in range(max(len(item) - window_words + 1, 1))
+    ]
+    docs = documents(spark, (" ".join(window) for _, window in windows))
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    # Each text is a shard, so no other window can supply a core.
+    leaks = by_id(find_leaks(docs, benchmark, window_words, shard_bytes=1))
+    expected = [(len(window), [str(number)]) for number, window in windows]
+    assert [(row.n_hit, row.item_ids) for row in leaks] == expected
+
+
 def test_touching_occurrences_are_cut_as_one_span(spark):
     benchmark = table(spark, ITEMS, [(1, "b c"), (2, "c d"), (3, "e")])
     cut = by_id(cut_leaks(documents(spark, ["😀é B, c d e! f e", None, "f"]), benchmark))
