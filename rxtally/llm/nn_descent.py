@@ -10,6 +10,8 @@ their *hub*, the least node that they link to, so a tight group is joined once,
 A list that is saturated with links doubles, up to `max_neighbours`. Iterations end when an audit by
 brute force finds the recall high enough and few links are still being added. Where lists remain
 saturated, the links of that component are counted exactly without listing them.
+
+The graph holds ids only. Vectors are stored once and move only to the cells that compare them.
 """
 
 import logging
@@ -20,11 +22,12 @@ from math import acos, cos
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import as_lists, starts_run
+from rxtally.llm.arrays import as_lists, bounds_of, owners_of, ranges, reduce_rows, starts_run
 from rxtally.llm.tiles import TILE, probe_tiles
+from rxtally.llm.vectors import Metric
 from rxtally.operators.components import component_roots
 from rxtally.operators.frames import broadcast_if_small
 from rxtally.sinks.tables import store
@@ -32,10 +35,13 @@ from rxtally.storage import checkpointed, scratch_folder
 
 log = logging.getLogger(__name__)
 
-_NEIGHBOURS = "array<struct<cosine: double, neighbour: bigint, copies: bigint>>"
-_PROPOSALS = "node bigint, cosine double, neighbour bigint, copies bigint"
-_MEMBER = ("node", "space", "weight", "vector", "floor", "hub")
-_NO_FLOOR = -2.0
+_PROPOSALS = (
+    "node bigint, hub bigint, neighbours array<bigint>, margins array<float>, copies array<bigint>"
+)
+# A list runs from near to far, so its `links` come first. `floor` is the last margin of a full one.
+_GRAPH = f"{_PROPOSALS}, links bigint, floor float"
+_ENTRY = ("neighbours", "margins", "copies")
+_NO_FLOOR = -3.0
 _GRAPH_CELLS = -1
 _CODE_BITS = 48
 _TILE_NODES = 1000
@@ -69,17 +75,23 @@ def embedding_duplicates(
     null or non-finite component. Rows that share an id count once, as their greatest label and
     vector. Among equally near neighbours the lesser id wins. Other columns are ignored.
     """
+    metric = Metric(threshold, vectors.select("embedding").dtypes[0][1] == "array<float>")
     once = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    once = once.agg(F.max(F.struct("label", F.col("embedding").alias("vector"))).alias("row"))
+    once = once.agg(F.max(F.struct("label", "embedding")).alias("row"))
+    packed = metric.packed(F.col("row.embedding")).alias("vector")
     with scratch_folder(vectors.sparkSession) as folder:
-        rows = store(once.select("vec_id", "row.*"), folder, "rows")
-        folded = rows.where(_can_link()).groupBy("label", "vector")
-        folded = folded.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
-        comparable = folded.withColumn("space", F.xxhash64("label", F.size("vector")))
+        rows = store(once.select("vec_id", "row.label", packed), folder, "rows")
+        folded = rows.dropna(subset=["vec_id", "vector"]).where(F.isnotnull("label"))
+        folded = folded.groupBy("label", "vector").agg(
+            F.min("vec_id").alias("node"), F.count("*").alias("weight")
+        )
+        comparable = folded.withColumn("space", F.xxhash64("label", F.length("vector")))
         nodes = store(comparable, folder, "nodes")
-        graph, recall = _descend(nodes.drop("label"), threshold, descent, folder)
-        placed = rows.where(F.isnotnull("vec_id")).join(nodes, ["label", "vector"])
-        outcomes = _outcomes(graph, threshold, descent, folder)
+        graph, recall = _descend(nodes.drop("label"), metric, descent, folder)
+        digest = F.unhex(F.sha2("vector", 256)).alias("digest")
+        originals = nodes.select("node", "label", digest)
+        placed = rows.select("vec_id", "label", digest).join(originals, ["label", "digest"])
+        outcomes = _outcomes(nodes, graph, metric, descent, folder)
         found = placed.select("vec_id", "node").join(outcomes, "node")
         component = F.coalesce("root", "vec_id")
         return checkpointed(
@@ -93,34 +105,24 @@ def embedding_duplicates(
         )
 
 
-def _can_link() -> Column:
-    is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
-    is_zero = F.forall("vector", lambda value: value == 0)
-    return F.isnotnull("vec_id") & F.isnotnull("label") & is_finite & ~is_zero
-
-
-def _links(threshold: float) -> Column:
-    return F.filter("neighbours", lambda entry: entry["cosine"] >= threshold)
+def _of_links(entries: str) -> Column:
+    return F.slice(entries, 1, F.col("links").cast("int"))
 
 
 def _descend(
-    nodes: DataFrame, threshold: float, descent: Descent, folder: str
+    nodes: DataFrame, metric: Metric, descent: Descent, folder: str
 ) -> tuple[DataFrame, float]:
-    """The refined graph and its audited recall."""
-    truth = F.broadcast(store(_audit(nodes, threshold, descent.audit_nodes), folder, "audit"))
-    graph = nodes.withColumns(
-        {"neighbours": F.array().cast(_NEIGHBOURS), "floor": F.lit(_NO_FLOOR), "hub": F.col("node")}
-    )
-    listed, known = F.size(_links(threshold)), 0
+    """The refined graph and its audited recall. A node that met no other has no list."""
+    truth = store(_audit(nodes, metric, descent.audit_nodes), folder, "audit")
+    audited, graph, known = truth.count(), None, 0
     findable = F.when(F.col("true_links") > 0, F.least("true_links", F.lit(descent.max_neighbours)))
-    measures = F.coalesce(F.sum(listed), F.lit(0)), F.coalesce(F.avg(listed / findable), F.lit(1.0))
+    measures = F.sum("links"), F.sum(F.col("links") / findable)
     for iteration in range(descent.max_iterations):
-        cells = _tree_cells(graph, iteration, descent.trees_per_iteration)
-        if iteration:
-            cells = cells.unionByName(_graph_cells(graph, threshold))
-        proposals = _compared(cells, iteration, threshold, descent)
-        graph = store(_merged(graph, proposals, threshold, descent), folder, f"graph-{iteration}")
-        total, recall = graph.join(truth, "node", "left").agg(*measures).first()
+        proposals = _compared(_cells(nodes, graph, iteration, metric, descent), metric, descent)
+        graph = store(_merged(graph, proposals, descent), folder, f"graph-{iteration}")
+        sums = graph.join(F.broadcast(truth), "node", "left").agg(*measures).first()
+        total, found = (value or 0 for value in sums)
+        recall = found / audited if audited else 1.0
         log.info("Iteration %d: %d listed links, audited recall %.4f", iteration, total, recall)
         is_settled = iteration and total - known <= descent.settled_growth * total
         if is_settled and recall >= descent.target_recall:
@@ -131,41 +133,53 @@ def _descend(
     return graph, recall
 
 
-def _tree_cells(graph: DataFrame, iteration: int, trees: int) -> DataFrame:
-    """Each node once per tree, under its path: the sides of a series of random hyperplanes."""
+def _cells(
+    nodes: DataFrame, graph: DataFrame | None, iteration: int, metric: Metric, descent: Descent
+) -> DataFrame:
+    """The members of all cells, sorted. Their ranges are even, however large a cell is."""
+    coded = nodes.withColumn("paths", _tree_paths(metric, iteration, descent.trees_per_iteration))
+    members = coded.select(*nodes.columns, F.posexplode("paths").alias("tree", "cell"))
+    unlisted = {"floor": F.lit(_NO_FLOOR).cast("float"), "hub": F.col("node")}
+    if graph is None:
+        members = members.withColumns(unlisted)
+    else:
+        places = members.select("node", "tree", "cell").unionByName(_graph_cells(graph))
+        members = places.join(nodes, "node").join(graph.select("node", *unlisted), "node", "left")
+        members = members.withColumns({name: F.coalesce(name, unlisted[name]) for name in unlisted})
+    order = "space", "tree", "cell", F.xxhash64("node", "tree", F.lit(iteration))
+    return members.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _tree_paths(metric: Metric, seed: int, trees: int) -> Column:
+    """A node's path in each tree: the sides of a series of random hyperplanes."""
 
     def paths(vectors: pa.Array) -> pa.Array:
         codes = np.zeros((len(vectors), trees), np.int64)
-        for rows, units in _by_length(vectors):
+        for rows, units in metric.units(vectors):
             shape = units.shape[1], trees * _CODE_BITS
-            sides = units @ np.random.default_rng(iteration).standard_normal(shape) > 0
+            sides = units @ np.random.default_rng(seed).standard_normal(shape) > 0
             codes[rows] = sides.reshape(-1, trees, _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
         return as_lists(codes.ravel(), np.arange(len(vectors) + 1) * trees)
 
-    codes = F.arrow_udf(paths, "array<bigint>").asNondeterministic()("vector")
-    coded = graph.select(*_MEMBER, codes.alias("codes"))
-    return coded.select(*_MEMBER, F.posexplode("codes").alias("tree", "cell"))
+    return F.arrow_udf(paths, "array<bigint>").asNondeterministic()("vector")
 
 
-def _graph_cells(graph: DataFrame, threshold: float) -> DataFrame:
-    circle = F.concat(F.array("node", "hub"), "neighbours.neighbour")
+def _graph_cells(graph: DataFrame) -> DataFrame:
+    circle = F.concat(F.array("node", "hub"), "neighbours")
     forward = graph.select(F.col("hub").alias("cell"), F.explode(circle).alias("node"))
     # Both ends list a link, so only the other entries need reversing.
-    entries = graph.select("node", F.inline("neighbours")).where(F.col("cosine") < threshold)
-    members = forward.union(entries.select("neighbour", "node"))
-    per_node = members.distinct().join(graph.select(*_MEMBER), "node")
-    return per_node.withColumn("tree", F.lit(_GRAPH_CELLS))
+    others = F.slice("neighbours", F.col("links").cast("int") + 1, F.size("neighbours"))
+    members = forward.union(graph.select(F.explode(others), "node"))
+    return members.distinct().withColumn("tree", F.lit(_GRAPH_CELLS))
 
 
-def _compared(cells: DataFrame, iteration: int, threshold: float, descent: Descent) -> DataFrame:
-    """Proposals from all cells. Ranges of the sorted members are even, however large a cell is."""
-    order = "space", "tree", "cell", F.xxhash64("node", "tree", F.lit(iteration))
-    ordered = cells.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(partial(_local_joins, threshold, descent), _PROPOSALS)
+def _compared(cells: DataFrame, metric: Metric, descent: Descent) -> DataFrame:
+    """A list of proposals for each member of a cell that has something to gain there."""
+    return cells.mapInArrow(partial(_local_joins, metric, descent), _PROPOSALS)
 
 
 def _local_joins(
-    threshold: float, descent: Descent, batches: Iterator[pa.RecordBatch]
+    metric: Metric, descent: Descent, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Compare the members of each cell; a larger one in random parts of `cell_size`."""
     for batch in batches:
@@ -174,14 +188,16 @@ def _local_joins(
             for name in ("space", "tree", "cell", "node", "floor", "hub", "weight")
         )
         is_first = starts_run(space, tree, cell * (tree == _GRAPH_CELLS))
-        for rows, units in _by_length(batch["vector"]):
+        for rows, units in metric.units(batch["vector"]):
             for members in _equal_cells(is_first[rows], descent.cell_size):
-                cosines, at = units[members] @ units[members].transpose(0, 2, 1), rows[members]
-                worthy = _worth_proposing(cosines, node[at], floor[at], hub[at], threshold, descent)
-                part, one, other = np.nonzero(worthy)
-                one, other = at[part, one], at[part, other]
-                columns = [node[one], cosines[worthy], node[other], weight[other]]
-                yield pa.record_batch(columns, ["node", "cosine", "neighbour", "copies"])
+                margins, at = metric.margins(units[members], units[members]), rows[members]
+                hubs = np.where(margins >= 0, node[at][:, None], hub[at][..., None]).min(axis=2)
+                worthy = _worth_proposing(margins, floor[at], descent)
+                part, _, other = np.nonzero(worthy)
+                entries = node[at[part, other]], margins[worthy], weight[at[part, other]]
+                lengths = worthy.sum(axis=2)
+                lists = _as_rows(node[at].ravel(), hubs.ravel(), lengths.ravel(), entries)
+                yield lists.filter(((lengths > 0) | (hubs < hub[at])).ravel())
 
 
 def _equal_cells(is_first: np.ndarray, cell_size: int) -> Iterator[np.ndarray]:
@@ -192,74 +208,83 @@ def _equal_cells(is_first: np.ndarray, cell_size: int) -> Iterator[np.ndarray]:
     return (starts[sizes == size, None] + np.arange(size) for size in np.unique(sizes[sizes > 1]))
 
 
-def _worth_proposing(
-    cosines: np.ndarray,
-    nodes: np.ndarray,
-    floors: np.ndarray,
-    hubs: np.ndarray,
-    threshold: float,
-    descent: Descent,
-) -> np.ndarray:
-    """For each member: its links and nearest others that beat its list, and any lesser hub."""
-    size = nodes.shape[1]
-    cosines[:, np.arange(size), np.arange(size)] = _NO_FLOOR
-    ranked = np.sort(cosines)
+def _worth_proposing(margins: np.ndarray, floors: np.ndarray, descent: Descent) -> np.ndarray:
+    """For each member: its links and nearest others that beat its list."""
+    size = floors.shape[1]
+    margins[:, np.arange(size), np.arange(size)] = _NO_FLOOR
+    ranked = np.sort(margins)
     near, far = (ranked[..., -min(n, size)] for n in (descent.neighbours, descent.max_neighbours))
-    bar = np.maximum(np.minimum(near, threshold), far)
-    linked = np.where(cosines >= threshold, nodes[:, None, :], hubs[..., None])
-    is_hub = (linked == linked.min(axis=2, keepdims=True)) & (linked < hubs[..., None])
-    return (cosines >= bar[..., None]) & (cosines > floors[..., None]) | is_hub
+    bar = np.maximum(np.minimum(near, 0), far)
+    return (margins >= bar[..., None]) & (margins > floors[..., None])
 
 
-def _merged(
-    graph: DataFrame, proposals: DataFrame, threshold: float, descent: Descent
-) -> DataFrame:
-    """The graph with the best of the old and the proposed entries in each list."""
-    entries = proposals.unionByName(graph.select("node", F.inline("neighbours")))
-    distinct = entries.groupBy("node", "neighbour", "copies").agg(F.max("cosine").alias("cosine"))
-    own = Window.partitionBy("node")
-    is_link = F.col("cosine") >= threshold
-    doublings = F.ceil(F.log2((F.count_if(is_link).over(own) + 1) / descent.neighbours))
-    enlarged = descent.neighbours * F.pow(2, F.greatest(doublings, F.lit(0)))
-    ranked = distinct.withColumns(
-        {
-            "rank": F.row_number().over(own.orderBy(F.desc("cosine"), "neighbour")),
-            "capacity": F.least(enlarged, F.lit(descent.max_neighbours)),
-            "least": F.min(F.when(is_link, F.col("neighbour"))).over(own),
-        }
-    )
-    lists = ranked.where("rank <= capacity").groupBy("node")
-    lists = lists.agg(
-        F.collect_list(F.struct("cosine", "neighbour", "copies")).alias("list"),
-        F.min(F.when(F.col("rank") == F.col("capacity"), F.col("cosine"))).alias("last"),
-        F.min("least").alias("least"),
-    )
-    updates = {
-        "neighbours": F.coalesce("list", "neighbours"),
-        "floor": F.coalesce("last", F.lit(_NO_FLOOR)),
-        "hub": F.least("hub", "least"),
-    }
-    return graph.join(lists, "node", "left").withColumns(updates).select(graph.columns)
+def _as_rows(
+    nodes: np.ndarray, hubs: np.ndarray, lengths: np.ndarray, entries: tuple[np.ndarray, ...]
+) -> pa.RecordBatch:
+    lists = (as_lists(values, bounds_of(lengths)) for values in entries)
+    return pa.record_batch([nodes, hubs, *lists], ["node", "hub", *_ENTRY])
 
 
-def _audit(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
-    """The number of `true_links` of each of `sample_size` nodes, by comparing them with all."""
+def _merged(graph: DataFrame | None, proposals: DataFrame, descent: Descent) -> DataFrame:
+    """The graph with the best of the old and the proposed entries in each list."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last node may go on in the next batch. Only its best entries so far are held back.
+        held = []
+        for batch in batches:
+            earlier = [last.select(batch.schema.names).cast(batch.schema) for last in held]
+            lists = _best_lists(pa.concat_batches([*earlier, batch]), descent)
+            held = [lists[-1:]]
+            yield lists[:-1]
+        yield from held
+
+    lists = proposals if graph is None else proposals.union(graph.select(proposals.columns))
+    return lists.repartition("node").sortWithinPartitions("node").mapInArrow(merge, _GRAPH)
+
+
+def _best_lists(lists: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
+    """One row of the graph for each node, from lists in order of their node."""
+    nodes = lists["node"].to_numpy()
+    firsts = np.flatnonzero(starts_run(nodes))
+    offered = np.add.reduceat(lists["neighbours"].value_lengths().to_numpy(), firsts)
+    owners = owners_of(bounds_of(offered))
+    neighbours, margins, copies = (lists[name].flatten().to_numpy() for name in _ENTRY)
+    by_id = np.lexsort((neighbours, owners))
+    distinct = by_id[starts_run(owners[by_id], neighbours[by_id])]
+    ranked = distinct[np.lexsort((-margins[distinct], owners[distinct]))]
+    bounds = bounds_of(np.bincount(owners[ranked], minlength=len(firsts)))
+    links = reduce_rows(np.add, margins[ranked] >= 0, bounds)
+    doublings = np.ceil(np.log2((links + 1) / descent.neighbours)).clip(0).astype(np.int64)
+    capacities = np.minimum(descent.neighbours << doublings, descent.max_neighbours)
+    lengths = np.minimum(np.diff(bounds), capacities)
+    kept = ranked[ranges(bounds[:-1], lengths)]
+    floors = reduce_rows(np.minimum, margins[kept], bounds_of(lengths))
+    floors[lengths < capacities] = _NO_FLOOR
+    hubs = np.minimum.reduceat(lists["hub"].to_numpy(), firsts)
+    best = _as_rows(nodes[firsts], hubs, lengths, (neighbours[kept], margins[kept], copies[kept]))
+    return best.append_column("links", np.minimum(links, lengths)).append_column("floor", floors)
+
+
+def _audit(nodes: DataFrame, metric: Metric, sample_size: int) -> DataFrame:
+    """Those of `sample_size` nodes that have `true_links`, found by comparing them with all."""
     columns = nodes.select("node", "space", "vector")
     sample = columns.orderBy(F.xxhash64("node")).limit(sample_size).toArrow()
     ids, spaces = sample["node"].to_numpy(), sample["space"].to_numpy()
-    groups = _by_length(sample["vector"].combine_chunks())
-    probes = {units.shape[1]: (rows, units) for rows, units in groups}
+    probes = {
+        space: (rows[spaces[rows] == space], units[spaces[rows] == space])
+        for rows, units in metric.units(sample["vector"].combine_chunks())
+        for space in np.unique(spaces[rows])
+    }
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(ids), np.int64)
         for batch in batches:
-            for start in range(0, len(batch), _TILE_NODES):
-                block = batch.slice(start, _TILE_NODES)
-                for rows, units in _by_length(block["vector"]):
-                    at, sampled = probes.get(units.shape[1], (rows[:0], units[:0]))
-                    is_link = sampled @ units.T >= threshold
-                    is_link &= spaces[at, None] == block["space"].to_numpy()[rows]
-                    is_link &= ids[at, None] != block["node"].to_numpy()[rows]
+            node, space_of = batch["node"].to_numpy(), batch["space"].to_numpy()
+            for space in np.intersect1d(space_of, spaces):
+                (at, sampled), rows = probes[space], np.flatnonzero(space_of == space)
+                for block in np.array_split(rows, -(-len(rows) // _TILE_NODES)):
+                    [(_, units)] = metric.units(batch["vector"].take(block))
+                    is_link = (metric.margins(sampled, units) >= 0) & (ids[at, None] != node[block])
                     counts[at] += is_link.sum(axis=1)
         yield pa.record_batch({"node": ids, "links": counts}).filter(counts > 0)
 
@@ -267,68 +292,67 @@ def _audit(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
     return counted.groupBy("node").agg(F.sum("links").alias("true_links"))
 
 
-def _outcomes(graph: DataFrame, threshold: float, descent: Descent, folder: str) -> DataFrame:
+def _outcomes(
+    nodes: DataFrame, graph: DataFrame, metric: Metric, descent: Descent, folder: str
+) -> DataFrame:
     """Each `node` with its component's `root` and the `n_links` of each of its vectors."""
-    links = _links(threshold)
-    ends = F.array_append(links["neighbour"], F.col("hub"))
-    roots = component_roots(graph.select("node", F.explode(ends)))
-    listed = F.aggregate(links["copies"], F.col("weight") - 1, lambda total, copies: total + copies)
-    is_saturated = F.size(links) >= descent.max_neighbours
-    rooted = graph.join(roots, "node", "left").withColumns(
-        {"root": F.coalesce("root", "node"), "listed": listed, "is_saturated": is_saturated}
+    ends = F.array_append(_of_links("neighbours"), F.col("hub"))
+    linked = graph.where("links > 0")
+    roots = component_roots(linked.select("node", F.explode(ends)))
+    copies = F.aggregate(_of_links("copies"), F.lit(0).cast("long"), lambda total, n: total + n)
+    lists = linked.select("node", "links", "floor", copies.alias("copies"))
+    rooted = nodes.join(lists, "node", "left").join(roots, "node", "left")
+    rooted = rooted.select(
+        "node",
+        "weight",
+        "floor",
+        F.coalesce("root", "node").alias("root"),
+        (F.coalesce("copies", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+        (F.col("links") >= descent.max_neighbours).alias("is_saturated"),
     )
-    rooted = store(rooted.drop("neighbours"), folder, "rooted")
-    counted = rooted.join(_count_in_crowds(rooted, threshold, folder), "node", "left")
-    outcomes = counted.select("node", "root", F.coalesce("counted", "listed").alias("n_links"))
-    return store(outcomes, folder, "outcomes")
+    rooted = store(rooted, folder, "rooted")
+    if not rooted.where("is_saturated").isEmpty():
+        counted = _count_in_crowds(rooted, nodes.select("node", "vector"), metric, folder)
+        rooted = rooted.join(counted, "node", "left")
+        rooted = rooted.withColumn("n_links", F.coalesce("counted", "n_links"))
+        rooted = store(rooted, folder, "recounted")
+    return rooted.select("node", "root", "n_links")
 
 
-def _count_in_crowds(rooted: DataFrame, threshold: float, folder: str) -> DataFrame:
+def _count_in_crowds(
+    rooted: DataFrame, vectors: DataFrame, metric: Metric, folder: str
+) -> DataFrame:
     """Exact link counts for the components in which some list is still saturated.
 
     Nodes within half the threshold's angle of a saturated centre are all linked with each other, by
     the triangle inequality. Only the fringe beyond is compared, with the whole component, in tiles.
     """
     centres = rooted.where("is_saturated").groupBy("root")
-    centres = store(centres.agg(F.max_by("vector", "floor").alias("centre")), folder, "centres")
-    norms = F.sqrt(_dot("vector", "vector") * _dot("centre", "centre"))
-    is_core = _dot("vector", "centre") > norms * (cos(acos(threshold) / 2) + 1e-9)
-    crowds = rooted.join(centres, "root").withColumn("is_core", is_core)
-    crowds = store(crowds.select("root", "node", "weight", "vector", "is_core"), folder, "crowds")
+    centres = centres.agg(F.max_by("node", "floor").alias("node")).join(vectors, "node")
+    centres = store(centres.select("root", F.col("vector").alias("centre")), folder, "centres")
+    is_core = metric.cosine("vector", "centre") > cos(acos(metric.threshold) / 2) + 1e-9
+    crowds = rooted.join(centres, "root", "left_semi").join(vectors, "node").join(centres, "root")
+    crowds = crowds.select("root", "node", "weight", "vector", is_core.alias("is_core"))
+    crowds = store(crowds, folder, "crowds")
     core = crowds.where("is_core")
     core_weights = broadcast_if_small(core.groupBy("root").agg(F.sum("weight").alias("links")))
     tiles = probe_tiles(crowds.where("NOT is_core"), crowds, "root", "node", F.lit(1 / _TILE_NODES))
     with_fringe = tiles.groupBy("root", *TILE).applyInArrow(
-        lambda tile: _count_in_tile(threshold, tile), "node bigint, links bigint"
+        lambda tile: _count_in_tile(metric, tile), "node bigint, links bigint"
     )
     shares = core.join(core_weights, "root").select("node", "links").union(with_fringe)
     return shares.groupBy("node").agg((F.sum("links") - 1).alias("counted"))
 
 
-def _count_in_tile(threshold: float, tile: pa.Table) -> pa.Table:
+def _count_in_tile(metric: Metric, tile: pa.Table) -> pa.Table:
     """The weight that fringe nodes link to in a tile, and that core nodes link to in the fringe."""
-    [(_, units)] = _by_length(tile["vector"].combine_chunks())
+    [(_, units)] = metric.units(tile["vector"].combine_chunks())
     node, weight, is_probe, is_core = (
         tile[name].to_numpy() for name in ("node", "weight", "is_probe", "is_core")
     )
-    is_link = units[is_probe] @ units[~is_probe].T >= threshold
+    is_link = metric.margins(units[is_probe], units[~is_probe]) >= 0
     is_link |= node[is_probe, None] == node[~is_probe]
     links = np.zeros(len(tile), np.int64)
     links[is_probe] = is_link @ weight[~is_probe]
     links[~is_probe] = weight[is_probe] @ is_link * is_core[~is_probe]
     return pa.table({"node": node, "links": links})
-
-
-def _dot(one: str, other: str) -> Column:
-    products = F.zip_with(one, other, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows that hold vectors of one length, and those vectors scaled to unit length."""
-    lengths = vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        values = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
-        values /= np.abs(values).max(axis=1, keepdims=True)
-        yield rows, values / np.linalg.norm(values, axis=1, keepdims=True)

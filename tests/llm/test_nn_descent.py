@@ -75,3 +75,24 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 def test_an_empty_table_has_no_links(spark):
     assert embedding_duplicates(table(spark, VECTORS, []), THRESHOLD).collect() == []
+
+
+def test_the_threshold_is_decided_in_double_precision(spark):
+    cosines = THRESHOLD + 1e-12, THRESHOLD - 1e-12
+    above, below = ([cosine, (1 - cosine**2) ** 0.5] for cosine in cosines)
+    rows = [(0, [1.0, 0.0], 1), (1, above, 1), (2, [1.0, 0.0], 2), (3, below, 2)]
+    vectors = table(spark, VECTORS.replace("float", "double"), rows)
+    found = [row[:3] for row in by_id(embedding_duplicates(vectors, THRESHOLD), "vec_id")]
+    assert found == [(0, 1, 0), (1, 1, 0), (2, 0, 2), (3, 0, 3)]
+
+
+def test_the_proposals_for_a_node_may_span_batches(spark):
+    random_ = np.random.default_rng(19)
+    groups = [around(random_, centre, 3, 0.05) for centre in random_.normal(size=(10, 16))]
+    points, labels = np.vstack(groups).astype(np.float32), np.zeros(30, int)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2000)
+    try:
+        found = descended(spark, points, labels, Descent(trees_per_iteration=16))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert [row[:4] for row in found] == compared_in_full(points, labels)
