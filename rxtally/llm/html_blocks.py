@@ -33,12 +33,12 @@ _IMPLIED_ENDS = {
 }
 # Tags, and words in a class, id or role, by which authors mark the parts of a page.
 CHROME_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-CHROME_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr "
-    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo recommended related replies reply search share side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+CHROME_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer foot footer gdpr header login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup recommended related replies reply "
+    "search share side sidebar signup social subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 CONTENT_WORDS = frozenset("content main".split())
@@ -56,12 +56,16 @@ _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits from its ancestors."""
+    """An open element, with what it inherits from its ancestors.
+
+    An inset is an advert or a hidden element that lies within the running text of a block.
+    """
 
     tag: str
     path: int
     region: int
     is_link: bool
+    is_inset: bool
     block_level: int
     serial: int
 
@@ -82,7 +86,8 @@ class Block(NamedTuple):
 def leaf_blocks(html: str | None) -> list[Block]:
     """A page's blocks in order, with references decoded and white space as single spaces.
 
-    Missing end tags are implied and stray ones ignored, in time linear in the page's length.
+    Missing end tags are implied and stray ones ignored, in time linear in the page's length. The
+    insets of a block follow it as a block of their own, so that they are labelled apart from it.
     """
     reader, position, html = _BlockReader(), 0, html or ""
     while markup := _MARKUP.search(html, position):
@@ -107,13 +112,18 @@ def leaf_blocks(html: str | None) -> list[Block]:
 class _BlockReader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._stack = [Element("", 0, UNMARKED, False, 0, 0)]
+        self._stack = [Element("", 0, UNMARKED, False, False, 0, 0)]
         self._open_tags: Counter[tuple[str, int]] = Counter()
         self._pieces: list[str] = []
-        self._holder = self._stack[0]
+        self._inset_pieces: list[str] = []
+        self._holder = self._inset = self._stack[0]
         self._link_length = self._serial = self._shared_depth = self._lowest = 0
 
     def add_text(self, text: str) -> None:
+        if self._stack[-1].is_inset:
+            self._inset = self._stack[-1]
+            self._inset_pieces.append(unescape(text))
+            return
         if not text or text.isspace():
             if self._pieces:
                 self._pieces.append(text)
@@ -142,8 +152,11 @@ class _BlockReader:
             path |= 1 << zlib.crc32(name.encode()) % PATH_BITS
         region = CHROME if is_hidden else _region(tag, names, parent)
         level = len(stack) if is_block else parent.block_level
+        is_link = parent.is_link or tag == "a"
+        is_apart = parent.is_inset or is_hidden or not ADVERT_WORDS.isdisjoint(names)
+        is_inset = is_apart and not is_block
         self._serial += 1
-        stack.append(Element(tag, path, region, parent.is_link or tag == "a", level, self._serial))
+        stack.append(Element(tag, path, region, is_link, is_inset, level, self._serial))
         self._open_tags[_scope(tag, level)] += 1
 
     def close(self, tag: str) -> None:
@@ -156,15 +169,20 @@ class _BlockReader:
             self._pop_to(level)
 
     def end_block(self) -> None:
-        if not self._pieces:
-            return
-        raw, holder = "".join(self._pieces), self._holder
+        if self._pieces:
+            self._add("".join(self._pieces), self._holder, self._link_length, self._shared_depth)
+            self._pieces, self._link_length = [], 0
+        if self._inset_pieces:
+            raw = " ".join(self._inset_pieces)
+            self._add(raw, self._inset, len(raw) * self._inset.is_link, self._lowest)
+            self._inset_pieces = []
+
+    def _add(self, raw: str, holder: Element, link_length: int, shared_depth: int) -> None:
         if text := " ".join(raw.split()):
-            level, link_share = holder.block_level, min(self._link_length / len(raw), 1)
+            level, link_share = holder.block_level, min(link_length / len(raw), 1)
             tag, parent = self._stack[level].tag, self._stack[max(level - 1, 0)].serial
-            place = holder.path, holder.region, level, min(self._shared_depth, level), parent
+            place = holder.path, holder.region, level, min(shared_depth, level), parent
             self.blocks.append(Block(text, link_share, tag, *place))
-        self._pieces, self._link_length = [], 0
 
     def _pop_to(self, level: int) -> None:
         for element in self._stack[level:]:

@@ -32,6 +32,8 @@ class Typesetter:
     def page(self) -> Fragment:
         """One more random page."""
         random = self._random
+        if random.random() < 0.1:
+            return self._bare_page()
         self._naming = random.choice([1, 1, 1, 0.7, 0, 0])
         centre = [*self._some(0.15, self._menu, self._advert), self._article()]
         centre += self._some(0.4, self._advert, self._comments, self._sidebar, self._form)
@@ -45,6 +47,14 @@ class Typesetter:
             parts = [self._plain(parts)]
         return _wrap("html", [_wrap("body", parts)])
 
+    def _bare_page(self) -> Fragment:
+        """A page without any furniture, whose text is main text however short it is."""
+        tags = (self._random.choice(["p", "p", "div", "h1"]) for _ in self._times(2))
+        parts = [self._leaf(tag, 12, is_main=True) for tag in tags]
+        for tag in self._random.choice([["body"], ["body", "html"], ["div", "body", "html"]]):
+            parts = [_wrap(tag, parts)]
+        return parts[0]
+
     def _article(self) -> Fragment:
         random = self._random
         is_named = random.random() < max(self._naming - 0.2, 0.3)
@@ -64,7 +74,8 @@ class Typesetter:
             parts.append(self._paragraph(paragraph, is_main=True))
         if random.random() < 0.3:
             first = random.randrange(len(parts))
-            parts[first:] = [_wrap(random.choice(["div", "section"]), parts[first:])]
+            for _ in self._times(5 if is_named else 1):
+                parts[first:] = [_wrap(random.choice(["div", "section"]), parts[first:])]
         parts += self._some(0.2, self._inserted)
         return self._named(parts, "article", ARTICLE_WORDS) if is_named else self._plain(parts)
 

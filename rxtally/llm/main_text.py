@@ -86,7 +86,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """Label every block of each whole `html`, without a shuffle. Adds:
 
     - `text`, the main blocks in page order, one per line, with character references decoded and
-      white space as single spaces; a `<br>` ends a block;
+      white space as single spaces; a `<br>` ends a block, and an advert or hidden element within
+      a sentence is labelled apart from it;
     - `n_blocks` and `n_kept`, the page's blocks and those among them that are main text.
 
     A null or empty page has an empty text. Broken markup is read as far as it goes. Repeated rows

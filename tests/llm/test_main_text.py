@@ -51,6 +51,8 @@ def made_up_page(pick: random.Random, layout: str, paragraphs: int = 0) -> tuple
         ("<p>a<b>b</b> <i>c</i>\n\t d<br>e<p>&nbsp;<p>&lt;p&gt; &#233;", ["ab c d", "e", "<p> é"]),
         ("<a title='1>2'>a</a> 1 < 2 </b></div>b<p", ["a 1 < 2", "b"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><svg/>d<script>e", ["a", "b", "c", "d"]),
+        ("<p>a <i class=ad>b<b>c</b></i> d<i hidden>e</i>.<p>f", ["a d.", "b c e", "f"]),
+        ("<pre>a <span class=comment># b</span></pre>", ["a # b"]),
     ],
 )
 def test_blocks_of_broken_and_tricky_markup(html, texts):
@@ -59,7 +61,7 @@ def test_blocks_of_broken_and_tricky_markup(html, texts):
 
 def test_regions_end_with_their_element():
     html = "<article><p><b>a<p>b<div class=ad>c</div>d <i class=ad>e</i><p hidden>f</article>g"
-    regions = [ARTICLE, ARTICLE, CHROME, ARTICLE, CHROME, UNMARKED]
+    regions = [ARTICLE, ARTICLE, CHROME, ARTICLE, CHROME, CHROME, UNMARKED]
     assert [block.region for block in leaf_blocks(html)] == regions
 
 
@@ -110,6 +112,20 @@ def test_unseen_pages_give_their_article(spark, labeller, layout):
     assert exact >= (45 if layout == len(LAYOUTS) - 1 else 50)
 
 
+def test_adverts_and_hidden_text_leave_their_sentence_whole(spark, labeller):
+    html, text = made_up_page(random.Random(9), LAYOUTS[0])
+    insets = "<span class='ad'>ko li</span>", "<span style='display: none'>mu ne</span>"
+    rows = [(n, html.replace(".</p>", f"{inset}.</p>"), 0) for n, inset in enumerate(insets)]
+    extracted = extract_main_text(table(spark, PAGES, rows), labeller).collect()
+    assert [row.text for row in extracted] == [text, text]
+
+
+def test_a_short_page_without_furniture_is_all_main_text(spark, labeller):
+    rows = [(0, "<html><body><p>bako limu nera</p></body></html>", 0), (1, "<p>soti vuza</p>", 0)]
+    extracted = by_id(extract_main_text(table(spark, PAGES, rows), labeller), "page_id")
+    assert [row.text for row in extracted] == ["bako limu nera", "soti vuza"]
+
+
 def test_empty_long_and_repeated_pages(spark, labeller):
     html, text = made_up_page(random.Random(8), LAYOUTS[0], paragraphs=5000)
     rows = [(None, None, 0), (1, "", 0), (2, "<nav><a>ba</a></nav>", 0), (3, html, 0), (3, html, 0)]
