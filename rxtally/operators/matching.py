@@ -19,8 +19,12 @@ def flag_compliant(visits: DataFrame, active: DataFrame, *details: str) -> DataF
 
 
 def without_booking(visits: DataFrame, active: DataFrame) -> DataFrame:
-    """Visits of patients who have no active booking on any day."""
-    return visits.join(active.select("patient").distinct(), "patient", "left_anti")
+    """Visits of patients who have no active booking on any day.
+
+    A name has at most one booking a day, so the bookings are not reduced further. With no aggregate
+    right below the join, Spark can split a name that has very many visits over tasks.
+    """
+    return visits.join(active.select("patient"), "patient", "left_anti")
 
 
 def match_no_shows(no_shows: DataFrame, visits: DataFrame) -> DataFrame:

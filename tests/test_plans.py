@@ -59,3 +59,19 @@ def test_one_name_with_thousands_of_visits_spreads_over_the_tasks(clinic):
     per_task = clinic.run("nearest_active_booking").groupBy(F.spark_partition_id()).count()
     total, most = per_task.agg(F.sum("count"), F.max("count")).first()
     assert total == 3000 and most < 750
+
+
+def test_one_name_with_thousands_of_unbooked_visits_is_split_at_run_time(spark, clinic):
+    clinic.prescribe("А", *(f"28.03.2024 9:{n // 60:02d}:{n % 60:02d}" for n in range(3000)))
+    clinic.prescribe("Б", "28.03.2024")
+    clinic.book("Б", "25.03.2024")
+    clinic.book("Б", "26.03.2024")
+    sizes = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    for name in sizes:
+        spark.conf.set(f"spark.sql.adaptive.{name}", 100)
+    try:
+        per_task = clinic.run("report_missing_booking").rdd.glom().map(len).collect()
+    finally:
+        for name in sizes:
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
+    assert sum(per_task) == 3000 and max(per_task) < 750
