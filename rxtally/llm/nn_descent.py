@@ -9,7 +9,8 @@ their *hub*, the least node that they link to, so a tight group is joined once,
 
 A list that is saturated with links doubles, up to `max_neighbours`. Iterations end when an audit by
 brute force finds the recall high enough and few links are still being added. Where lists remain
-saturated, the links of that component are counted exactly without listing them.
+saturated, the component is a *crowd*. Links within and between crowds are counted exactly without
+listing them, and crowds that turn out to be linked are joined.
 
 The graph holds ids only. Vectors are stored once and move only to the cells that compare them.
 """
@@ -18,7 +19,7 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import acos, cos
+from math import acos
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,8 @@ _NO_FLOOR = -3.0
 _GRAPH_CELLS = -1
 _CODE_BITS = 48
 _TILE_NODES = 1000
+# In radians, more than rounding can move an angle that is taken from its cosine.
+_ANGLE_SLACK = 1e-5
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,8 @@ def embedding_duplicates(
         )
         comparable = folded.withColumn("space", F.xxhash64("label", F.length("vector")))
         nodes = store(comparable, folder, "nodes")
-        graph, recall = _descend(nodes.drop("label"), metric, descent, folder)
+        truth = store(_audit(nodes, metric, descent.audit_nodes), folder, "audit")
+        graph = _descend(nodes.drop("label"), truth, metric, descent, folder)
         digest = F.unhex(F.sha2("vector", 256)).alias("digest")
         originals = nodes.select("node", "label", digest)
         placed = rows.select("vec_id", "label", digest).join(originals, ["label", "digest"])
@@ -100,7 +104,7 @@ def embedding_duplicates(
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
                 component.eqNullSafe(F.col("vec_id")).alias("kept"),
-                F.lit(recall).alias("audited_recall"),
+                F.lit(_audited_recall(outcomes, truth)).alias("audited_recall"),
             )
         )
 
@@ -110,10 +114,9 @@ def _of_links(entries: str) -> Column:
 
 
 def _descend(
-    nodes: DataFrame, metric: Metric, descent: Descent, folder: str
-) -> tuple[DataFrame, float]:
-    """The refined graph and its audited recall. A node that met no other has no list."""
-    truth = store(_audit(nodes, metric, descent.audit_nodes), folder, "audit")
+    nodes: DataFrame, truth: DataFrame, metric: Metric, descent: Descent, folder: str
+) -> DataFrame:
+    """The refined graph. A node that met no other has no list."""
     audited, graph, known = truth.count(), None, 0
     findable = F.when(F.col("true_links") > 0, F.least("true_links", F.lit(descent.max_neighbours)))
     measures = F.sum("links"), F.sum(F.col("links") / findable)
@@ -130,7 +133,7 @@ def _descend(
         known = total
     else:
         log.warning("The neighbour graph did not settle; its audited recall is %.4f", recall)
-    return graph, recall
+    return graph
 
 
 def _cells(
@@ -267,7 +270,7 @@ def _best_lists(lists: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
 
 def _audit(nodes: DataFrame, metric: Metric, sample_size: int) -> DataFrame:
     """Those of `sample_size` nodes that have `true_links`, found by comparing them with all."""
-    columns = nodes.select("node", "space", "vector")
+    columns = nodes.select("node", "space", "weight", "vector")
     sample = columns.orderBy(F.xxhash64("node")).limit(sample_size).toArrow()
     ids, spaces = sample["node"].to_numpy(), sample["space"].to_numpy()
     probes = {
@@ -277,7 +280,7 @@ def _audit(nodes: DataFrame, metric: Metric, sample_size: int) -> DataFrame:
     }
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(ids), np.int64)
+        counts, copies = np.zeros((2, len(ids)), np.int64)
         for batch in batches:
             node, space_of = batch["node"].to_numpy(), batch["space"].to_numpy()
             for space in np.intersect1d(space_of, spaces):
@@ -286,10 +289,18 @@ def _audit(nodes: DataFrame, metric: Metric, sample_size: int) -> DataFrame:
                     [(_, units)] = metric.units(batch["vector"].take(block))
                     is_link = (metric.margins(sampled, units) >= 0) & (ids[at, None] != node[block])
                     counts[at] += is_link.sum(axis=1)
-        yield pa.record_batch({"node": ids, "links": counts}).filter(counts > 0)
+                    copies[at] += is_link @ batch["weight"].to_numpy()[block]
+        yield pa.record_batch({"node": ids, "links": counts, "copies": copies}).filter(counts > 0)
+
+    counted = columns.mapInArrow(count, "node bigint, links bigint, copies bigint").groupBy("node")
+    return counted.agg(F.sum("links").alias("true_links"), F.sum("copies").alias("true_copies"))
+
 
-    counted = columns.mapInArrow(count, "node bigint, links bigint")
-    return counted.groupBy("node").agg(F.sum("links").alias("true_links"))
+def _audited_recall(outcomes: DataFrame, truth: DataFrame) -> float:
+    """The mean share of an audited node's links, its own copies apart, that the result counts."""
+    share = (F.col("n_links") - F.col("weight") + 1) / F.col("true_copies")
+    audited = outcomes.join(broadcast_if_small(truth), "node")
+    return audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
 
 
 def _outcomes(
@@ -304,6 +315,7 @@ def _outcomes(
     rooted = nodes.join(lists, "node", "left").join(roots, "node", "left")
     rooted = rooted.select(
         "node",
+        "space",
         "weight",
         "floor",
         F.coalesce("root", "node").alias("root"),
@@ -312,47 +324,87 @@ def _outcomes(
     )
     rooted = store(rooted, folder, "rooted")
     if not rooted.where("is_saturated").isEmpty():
-        counted = _count_in_crowds(rooted, nodes.select("node", "vector"), metric, folder)
+        shares = _count_in_crowds(rooted, nodes.select("node", "vector"), metric, folder)
+        counted = shares.groupBy("node").agg((F.sum("links") - 1).alias("counted"))
         rooted = rooted.join(counted, "node", "left")
         rooted = rooted.withColumn("n_links", F.coalesce("counted", "n_links"))
+        bridges = shares.where("root != host").select("root", "host")
+        if not bridges.isEmpty():
+            joined = store(component_roots(bridges).toDF("root", "joined"), folder, "joined")
+            rooted = rooted.join(broadcast_if_small(joined), "root", "left")
+            rooted = rooted.withColumn("root", F.coalesce("joined", "root"))
         rooted = store(rooted, folder, "recounted")
-    return rooted.select("node", "root", "n_links")
+    return rooted.select("node", "root", "weight", "n_links")
 
 
 def _count_in_crowds(
     rooted: DataFrame, vectors: DataFrame, metric: Metric, folder: str
 ) -> DataFrame:
-    """Exact link counts for the components in which some list is still saturated.
+    """Shares of the exact `links` from each `node` of the crowd `root` into the crowd `host`.
 
     Nodes within half the threshold's angle of a saturated centre are all linked with each other, by
-    the triangle inequality. Only the fringe beyond is compared, with the whole component, in tiles.
+    the triangle inequality. Only the fringe beyond and visitors from other crowds are compared,
+    with the whole crowd, in tiles. A node's own weight is among its links.
     """
     centres = rooted.where("is_saturated").groupBy("root")
     centres = centres.agg(F.max_by("node", "floor").alias("node")).join(vectors, "node")
     centres = store(centres.select("root", F.col("vector").alias("centre")), folder, "centres")
-    is_core = metric.cosine("vector", "centre") > cos(acos(metric.threshold) / 2) + 1e-9
     crowds = rooted.join(centres, "root", "left_semi").join(vectors, "node").join(centres, "root")
-    crowds = crowds.select("root", "node", "weight", "vector", is_core.alias("is_core"))
-    crowds = store(crowds, folder, "crowds")
-    core = crowds.where("is_core")
-    core_weights = broadcast_if_small(core.groupBy("root").agg(F.sum("weight").alias("links")))
-    tiles = probe_tiles(crowds.where("NOT is_core"), crowds, "root", "node", F.lit(1 / _TILE_NODES))
-    with_fringe = tiles.groupBy("root", *TILE).applyInArrow(
-        lambda tile: _count_in_tile(metric, tile), "node bigint, links bigint"
+    angle = _angle_to_centre(metric).alias("angle")
+    crowds = crowds.select("root", "space", "node", "weight", "vector", angle)
+    is_core = F.col("angle") < acos(metric.threshold) / 2 - _ANGLE_SLACK
+    crowds = store(crowds, folder, "crowds").withColumn("is_core", is_core)
+    members = crowds.drop("space", "angle").withColumn("host", F.col("root"))
+    visitors = _visitors(crowds, centres, metric, folder).select(members.columns)
+    probes = members.where("NOT is_core").union(store(visitors, folder, "visitors"))
+    tiles = probe_tiles(probes, members, "host", "node", F.lit(1 / _TILE_NODES))
+    compared = tiles.groupBy("host", *TILE).applyInArrow(
+        lambda tile: _count_in_tile(metric, tile),
+        "node bigint, root bigint, host bigint, links bigint",
     )
-    shares = core.join(core_weights, "root").select("node", "links").union(with_fringe)
-    return shares.groupBy("node").agg((F.sum("links") - 1).alias("counted"))
+    core = members.where("is_core")
+    core_weights = broadcast_if_small(core.groupBy("root").agg(F.sum("weight").alias("links")))
+    shares = core.join(core_weights, "root").select(compared.columns).union(compared)
+    return store(shares, folder, "shares")
+
+
+def _angle_to_centre(metric: Metric) -> Column:
+    return F.acos(F.greatest(F.least(metric.cosine("vector", "centre"), F.lit(1)), F.lit(-1)))
+
+
+def _visitors(crowds: DataFrame, centres: DataFrame, metric: Metric, folder: str) -> DataFrame:
+    """Each node of a crowd with every lesser crowd, its `host`, that is near enough for a link."""
+    reach = acos(metric.threshold) + _ANGLE_SLACK
+
+    def near_pairs(tile: pa.Table) -> pa.Table:
+        [(_, units)] = metric.units(tile["centre"].combine_chunks())
+        root, radius, is_probe = (tile[name].to_numpy() for name in ("root", "radius", "is_probe"))
+        apart = np.arccos((units[is_probe] @ units[~is_probe].T).clip(-1, 1))
+        is_near = apart <= radius[is_probe, None] + radius[~is_probe] + reach
+        own, other = np.nonzero(is_near & (root[is_probe, None] > root[~is_probe]))
+        return pa.table({"root": root[is_probe][own], "host": root[~is_probe][other]})
+
+    radii = crowds.groupBy("root", "space").agg(F.max("angle").alias("radius"))
+    extents = store(radii.join(centres, "root"), folder, "extents")
+    tiles = probe_tiles(extents, extents, "space", "root", F.lit(1 / _TILE_NODES))
+    pairs = tiles.groupBy("space", *TILE).applyInArrow(near_pairs, "root bigint, host bigint")
+    hosts = extents.select(F.col("root").alias("host"), "centre", "radius")
+    pairs = store(pairs.join(hosts, "host"), folder, "near-crowds")
+    candidates = crowds.join(broadcast_if_small(pairs), "root")
+    return candidates.where(_angle_to_centre(metric) <= F.col("radius") + reach)
 
 
 def _count_in_tile(metric: Metric, tile: pa.Table) -> pa.Table:
-    """The weight that fringe nodes link to in a tile, and that core nodes link to in the fringe."""
+    """The weight that each node links to in a tile. Nodes without a link there are left out."""
     [(_, units)] = metric.units(tile["vector"].combine_chunks())
-    node, weight, is_probe, is_core = (
-        tile[name].to_numpy() for name in ("node", "weight", "is_probe", "is_core")
+    node, root, host, weight, is_probe, is_core = (
+        tile[name].to_numpy() for name in ("node", "root", "host", "weight", "is_probe", "is_core")
     )
     is_link = metric.margins(units[is_probe], units[~is_probe]) >= 0
     is_link |= node[is_probe, None] == node[~is_probe]
     links = np.zeros(len(tile), np.int64)
     links[is_probe] = is_link @ weight[~is_probe]
-    links[~is_probe] = weight[is_probe] @ is_link * is_core[~is_probe]
-    return pa.table({"node": node, "links": links})
+    # A fringe node has counted the links in its own crowd as a probe.
+    is_link &= (root != host)[is_probe, None] | is_core[~is_probe]
+    links[~is_probe] = weight[is_probe] @ is_link
+    return pa.table({"node": node, "root": root, "host": host, "links": links}).filter(links > 0)

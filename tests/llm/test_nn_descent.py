@@ -96,3 +96,13 @@ def test_the_proposals_for_a_node_may_span_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     assert [row[:4] for row in found] == compared_in_full(points, labels)
+
+
+def test_crowds_are_joined_by_a_single_link_between_their_fringes(spark):
+    crowds = [centre + np.linspace(-0.2, 0.2, 100) for centre in (0, 30, 60, 120)]
+    angles = np.radians(np.concatenate([*crowds, [5, 25, 35, 55, 55]]))
+    points = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
+    labels = np.zeros(len(points), int)
+    found = descended(spark, points, labels, Descent())
+    assert [row[:4] for row in found] == compared_in_full(points, labels)
+    assert {row.component_id for row in found} == {0, 300} and found[0].audited_recall == 1
