@@ -8,16 +8,17 @@ cells, which start the graph and lead it out of local optima. Linked nodes pool
 their *hub*, the least node that they link to, so a tight group is joined once, not once per member.
 
 A list that is saturated with links doubles, up to `max_neighbours`. Iterations end when an audit by
-brute force finds the recall high enough and few links are still being added. Where lists remain
-saturated, the component is a *crowd*. Links within and between crowds are counted exactly without
-listing them, and crowds that turn out to be linked are joined.
+brute force finds the recall high enough and few links are still being added, among saturated and
+unsaturated nodes alike. If `max_iterations` do not get there, all pairs are compared. Where lists
+remain saturated, the component is a *crowd*. Links within and between crowds are counted exactly
+without listing them, and crowds that turn out to be linked are joined.
 
 The graph holds ids only. Vectors are stored once and move only to the cells that compare them.
 """
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import acos
 
@@ -62,6 +63,7 @@ class Descent:
     target_recall: float = 0.99
     settled_growth: float = 0.002
     max_iterations: int = 12
+    audit_linked_nodes: int = 200
 
 
 def embedding_duplicates(
@@ -90,7 +92,7 @@ def embedding_duplicates(
         )
         comparable = folded.withColumn("space", F.xxhash64("label", F.length("vector")))
         nodes = store(comparable, folder, "nodes")
-        truth = store(_audit(nodes, metric, descent.audit_nodes), folder, "audit")
+        truth = _audit(nodes.drop("label"), metric, descent, folder)
         graph = _descend(nodes.drop("label"), truth, metric, descent, folder)
         digest = F.unhex(F.sha2("vector", 256)).alias("digest")
         originals = nodes.select("node", "label", digest)
@@ -117,23 +119,34 @@ def _descend(
     nodes: DataFrame, truth: DataFrame, metric: Metric, descent: Descent, folder: str
 ) -> DataFrame:
     """The refined graph. A node that met no other has no list."""
-    audited, graph, known = truth.count(), None, 0
-    findable = F.when(F.col("true_links") > 0, F.least("true_links", F.lit(descent.max_neighbours)))
-    measures = F.sum("links"), F.sum(F.col("links") / findable)
+    graph = None
     for iteration in range(descent.max_iterations):
-        proposals = _compared(_cells(nodes, graph, iteration, metric, descent), metric, descent)
-        graph = store(_merged(graph, proposals, descent), folder, f"graph-{iteration}")
-        sums = graph.join(F.broadcast(truth), "node", "left").agg(*measures).first()
-        total, found = (value or 0 for value in sums)
-        recall = found / audited if audited else 1.0
-        log.info("Iteration %d: %d listed links, audited recall %.4f", iteration, total, recall)
-        is_settled = iteration and total - known <= descent.settled_growth * total
-        if is_settled and recall >= descent.target_recall:
-            break
-        known = total
-    else:
-        log.warning("The neighbour graph did not settle; its audited recall is %.4f", recall)
-    return graph
+        earlier = graph
+        proposals = _compared(_cells(nodes, earlier, iteration, metric, descent), metric, descent)
+        graph = store(_merged(earlier, proposals, descent), folder, f"graph-{iteration}")
+        if earlier is not None and _is_settled(graph, earlier, truth, descent):
+            return graph
+    log.warning("The neighbour graph did not settle, so all pairs of each label are compared")
+    return store(_merged(None, _compared_in_full(nodes, metric, descent), descent), folder, "graph")
+
+
+def _is_settled(graph: DataFrame, earlier: DataFrame, truth: DataFrame, descent: Descent) -> bool:
+    """Whether growth is low and recall high, both for saturated nodes and for the others."""
+    lists = graph.where("links > 0").select("node", "links")
+    known = earlier.where("links > 0").select("node", F.col("links").alias("known"))
+    lists = lists.join(known, "node", "left").join(truth, "node", "full").fillna(0)
+    findable = F.least("true_links", F.lit(descent.max_neighbours))
+    is_saturated = F.greatest("links", "true_links") >= descent.max_neighbours
+    kinds = lists.groupBy(is_saturated.alias("is_saturated")).agg(
+        F.sum(F.col("links") - F.col("known")) / F.greatest(F.sum("links"), F.lit(1)),
+        F.coalesce(F.avg(F.try_divide("links", findable)), F.lit(1.0)),
+    )
+    measures = kinds.toDF("is_saturated", "growth", "recall").collect()
+    log.info("Progress of the neighbour graph: %s", measures)
+    return all(
+        kind.growth <= descent.settled_growth and kind.recall >= descent.target_recall
+        for kind in measures
+    )
 
 
 def _cells(
@@ -181,6 +194,24 @@ def _compared(cells: DataFrame, metric: Metric, descent: Descent) -> DataFrame:
     return cells.mapInArrow(partial(_local_joins, metric, descent), _PROPOSALS)
 
 
+def _compared_in_full(nodes: DataFrame, metric: Metric, descent: Descent) -> DataFrame:
+    """Proposals of links only, from cells in which every two nodes of a space meet."""
+
+    def join(tile: pa.Table) -> pa.Table:
+        whole = replace(descent, cell_size=len(tile))
+        none = np.zeros(0, np.int64)
+        empty = _as_rows(none, none, none, (none, none.astype(np.float32), none))
+        lists = _local_joins(metric, whole, tile.combine_chunks().to_batches())
+        return pa.Table.from_batches([empty, *lists])
+
+    tiles = probe_tiles(nodes, nodes, "space", "node", F.lit(2 / _TILE_NODES))
+    # Both sides are dealt alike, so mirrored tiles are equal and diagonal ones hold nodes twice.
+    tiles = tiles.where("probe_part < member_part OR probe_part = member_part AND is_probe")
+    floor = F.lit(-float(np.finfo(np.float32).tiny)).cast("float")
+    one_cell = {"tree": F.lit(0), "cell": F.lit(0), "floor": floor, "hub": F.col("node")}
+    return tiles.withColumns(one_cell).groupBy("space", *TILE).applyInArrow(join, _PROPOSALS)
+
+
 def _local_joins(
     metric: Metric, descent: Descent, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -268,32 +299,35 @@ def _best_lists(lists: pa.RecordBatch, descent: Descent) -> pa.RecordBatch:
     return best.append_column("links", np.minimum(links, lengths)).append_column("floor", floors)
 
 
-def _audit(nodes: DataFrame, metric: Metric, sample_size: int) -> DataFrame:
-    """Those of `sample_size` nodes that have `true_links`, found by comparing them with all."""
-    columns = nodes.select("node", "space", "weight", "vector")
-    sample = columns.orderBy(F.xxhash64("node")).limit(sample_size).toArrow()
-    ids, spaces = sample["node"].to_numpy(), sample["space"].to_numpy()
-    probes = {
-        space: (rows[spaces[rows] == space], units[spaces[rows] == space])
-        for rows, units in metric.units(sample["vector"].combine_chunks())
-        for space in np.unique(spaces[rows])
-    }
+def _audit(nodes: DataFrame, metric: Metric, descent: Descent, folder: str) -> DataFrame:
+    """The sampled nodes that have `true_links`, of weight `true_copies`, when compared with all.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, copies = np.zeros((2, len(ids)), np.int64)
-        for batch in batches:
-            node, space_of = batch["node"].to_numpy(), batch["space"].to_numpy()
-            for space in np.intersect1d(space_of, spaces):
-                (at, sampled), rows = probes[space], np.flatnonzero(space_of == space)
-                for block in np.array_split(rows, -(-len(rows) // _TILE_NODES)):
-                    [(_, units)] = metric.units(batch["vector"].take(block))
-                    is_link = (metric.margins(sampled, units) >= 0) & (ids[at, None] != node[block])
-                    counts[at] += is_link.sum(axis=1)
-                    copies[at] += is_link @ batch["weight"].to_numpy()[block]
-        yield pa.record_batch({"node": ids, "links": counts, "copies": copies}).filter(counts > 0)
-
-    counted = columns.mapInArrow(count, "node bigint, links bigint, copies bigint").groupBy("node")
-    return counted.agg(F.sum("links").alias("true_links"), F.sum("copies").alias("true_copies"))
+    The sample starts at about `audit_nodes`. It grows until `audit_linked_nodes` of its nodes are
+    linked without being saturated, or until it holds every node.
+    """
+
+    def count(tile: pa.Table) -> pa.Table:
+        [(_, units)] = metric.units(tile["vector"].combine_chunks())
+        node, weight, is_probe = (tile[name].to_numpy() for name in ("node", "weight", "is_probe"))
+        is_link = metric.margins(units[is_probe], units[~is_probe]) >= 0
+        is_link &= node[is_probe, None] != node[~is_probe]
+        links, copies = is_link.sum(axis=1), is_link @ weight[~is_probe]
+        counts = pa.table({"node": node[is_probe], "links": links, "copies": copies})
+        return counts.filter(links > 0)
+
+    total, size = nodes.count(), max(descent.audit_nodes, 1)
+    sums = F.sum("links").alias("true_links"), F.sum("copies").alias("true_copies")
+    while True:
+        sample = nodes.where(F.pmod(F.xxhash64("node", "space"), F.lit(max(total, 1))) < size)
+        tiles = probe_tiles(sample, nodes, "space", "node", F.lit(1 / _TILE_NODES))
+        counted = tiles.groupBy("space", *TILE).applyInArrow(
+            count, "node bigint, links bigint, copies bigint"
+        )
+        truth = store(counted.groupBy("node").agg(*sums), folder, f"audit-{size}")
+        linked = truth.where(F.col("true_links") < descent.max_neighbours).count()
+        if size >= total or linked >= descent.audit_linked_nodes:
+            return truth
+        size = size * 2 * descent.audit_linked_nodes // (linked + 1)
 
 
 def _audited_recall(outcomes: DataFrame, truth: DataFrame) -> float:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from rxtally.llm.nn_descent import Descent, embedding_duplicates
+from rxtally.llm.nn_descent import Descent, _is_settled, embedding_duplicates
 from tests.llm.support import by_id, table
 from tests.support.brute_force import components
 
@@ -106,3 +106,37 @@ def test_crowds_are_joined_by_a_single_link_between_their_fringes(spark):
     found = descended(spark, points, labels, Descent())
     assert [row[:4] for row in found] == compared_in_full(points, labels)
     assert {row.component_id for row in found} == {0, 300} and found[0].audited_recall == 1
+
+
+def rare_pairs(random_: np.random.Generator, count: int, length: int) -> np.ndarray:
+    """Pairs just above the threshold, far from everything else."""
+    planes = np.linalg.qr(random_.normal(size=(count, length, 2))).Q
+    cosine = THRESHOLD + 0.001
+    return np.vstack([planes[..., 0], planes @ [cosine, (1 - cosine**2) ** 0.5]])
+
+
+def test_an_audit_without_links_does_not_end_the_search_for_rare_pairs(spark):
+    random_ = np.random.default_rng(20)
+    points = np.vstack([rare_pairs(random_, 3, 96), random_.normal(size=(3000, 96))])
+    descent = Descent(cell_size=2, trees_per_iteration=1, audit_nodes=5, max_iterations=3)
+    found = descended(spark, points.astype(np.float32), np.zeros(len(points), int), descent)
+    assert [row.n_links for row in found] == [1] * 6 + [0] * 3000
+
+
+def test_a_crowd_does_not_vouch_for_the_other_nodes(spark):
+    crowd = [(node, 64) for node in range(2, 2000)]
+    whole = [(0, 1), (1, 1), *crowd]
+    truth = table(spark, "node bigint, true_links bigint", whole)
+    lacking, full = (table(spark, "node bigint, links bigint", rows) for rows in (crowd, whole))
+    assert not _is_settled(lacking, lacking, truth, Descent())
+    assert not _is_settled(full, lacking, truth, Descent())
+    assert _is_settled(full, full, truth, Descent())
+
+
+def test_a_search_that_does_not_settle_is_finished_exactly(spark):
+    random_ = np.random.default_rng(21)
+    points = np.vstack([rare_pairs(random_, 600, 24), np.ones(24)]).astype(np.float32)
+    labels = np.arange(len(points)) // 1200
+    descent = Descent(cell_size=16, trees_per_iteration=1, max_iterations=1)
+    found = descended(spark, points, labels, descent)
+    assert [row[:4] for row in found] == compared_in_full(points, labels)
