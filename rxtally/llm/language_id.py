@@ -20,7 +20,6 @@ from rxtally.llm.kneser_ney import ORDER, CharacterGrams, Level, surprisals, wit
 from rxtally.storage import checkpointed
 
 UNDETERMINED = "und"
-MAX_GRAMS = 2_000_000
 MAX_LANGUAGES = 1000
 FALSE_REJECTIONS = 0.001
 
@@ -72,13 +71,15 @@ class LanguageModels:
 
 
 def fit_languages(
-    docs: DataFrame, false_rejections: float = FALSE_REJECTIONS, max_grams: int = MAX_GRAMS
+    docs: DataFrame, false_rejections: float = FALSE_REJECTIONS, max_grams: int | None = None
 ) -> LanguageModels:
     """Learn from the whole `text` of every row that has a `lang`.
 
-    At most about `false_rejections` of such texts will be rejected. The models together keep the
-    `max_grams` commonest grams, which bounds what is sent to the tasks; the share of rarer grams
-    goes to the lower orders. More than `MAX_LANGUAGES` languages are refused.
+    At most about `false_rejections` of such texts will be rejected. The models keep every gram, so
+    they grow with the corpus; the caller and each task hold them in memory. To prune them instead,
+    give `max_grams`: each order of each language then keeps at most an even part of that many, its
+    commonest, and the share of rarer grams goes to the lower orders. More than `MAX_LANGUAGES`
+    languages are refused.
 
     Rows without a language or a letter teach nothing, repeated rows count each time, and other
     columns are ignored. Without any language, every text is undetermined.
@@ -132,7 +133,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({**labels, "gram": distinct, "n": counts})
 
 
-def _collect_models(counts: DataFrame, max_grams: int) -> dict[str, LanguageModels]:
+def _collect_models(counts: DataFrame, max_grams: int | None) -> dict[str, LanguageModels]:
     """Models that reject nothing yet, counted over `all` texts and over the `rest`."""
     level = ["scope", "lang", "order"]
     # Band 0 holds the grams counted once, band 1 those counted twice.
@@ -142,11 +143,13 @@ def _collect_models(counts: DataFrame, max_grams: int) -> dict[str, LanguageMode
     levels = banded.groupBy(*level, "band").count().groupBy(level).agg(histogram).head(most + 1)
     if len(levels) > most:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
-    room = max_grams // max(sum(row.scope == "all" for row in levels), 1)
-    cuts = [{**row.asDict(), "cut": _least_band(row[-1], room)} for row in levels]
-    kinds = {"scope": pa.string(), "lang": pa.string(), "order": pa.int32(), "cut": pa.int32()}
-    cuts = counts.sparkSession.createDataFrame(pa.Table.from_pylist(cuts, pa.schema(kinds)))
-    kept = banded.join(F.broadcast(cuts), level).where("band >= cut")
+    kept = banded
+    if max_grams is not None:
+        room = max_grams // max(sum(row.scope == "all" for row in levels), 1)
+        cuts = [{**row.asDict(), "cut": _least_band(row[-1], room)} for row in levels]
+        kinds = {"scope": pa.string(), "lang": pa.string(), "order": pa.int32(), "cut": pa.int32()}
+        cuts = counts.sparkSession.createDataFrame(pa.Table.from_pylist(cuts, pa.schema(kinds)))
+        kept = banded.join(F.broadcast(cuts), level).where("band >= cut")
     grams = kept.select(*level, "gram", "count", "total").toArrow()
     grams = grams.to_pandas(strings_to_categorical=True)
     rows_of = grams.groupby(level, observed=True).indices

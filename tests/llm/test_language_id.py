@@ -80,6 +80,17 @@ def test_held_out_texts_are_identified_and_foreign_ones_rejected(spark, rows, mo
     assert by_id(drop_rejected_documents(docs, models)) == rows[450:]
 
 
+def test_rare_grams_are_kept_however_many_languages_there_are(spark):
+    pick = random.Random(17)
+    # A made-up language rich in rare grams, among many that have one word.
+    training = [prose(pick, 100, "abcdefghijklmnopqrstuvwxyz") for _ in range(40)]
+    rows = [(0, text, "rich") for text in training] + [(0, "жи", f"l{n}") for n in range(150)]
+    models = fit_languages(table(spark, LABELLED, rows))
+    text = training[0][:40]
+    found = identify_languages(documents(spark, [text]), models).first()
+    assert found.cross_entropy == pytest.approx(textbook_entropy(training, text), rel=1e-5)
+
+
 def test_a_pruned_model_is_still_a_distribution(spark, rows):
     pruned = fit_languages(table(spark, LABELLED, rows), max_grams=600)
     for context in ("bak", " ba", "qqq"):
