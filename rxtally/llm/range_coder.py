@@ -23,8 +23,10 @@ LANE_IDS = 512
 _HEADER, _HEADER_BYTES = "<4I", 16
 _WORD_BITS = np.uint64(32)
 _WORD = np.uint64(1 << 32)
+_ROW_BITS = 23
 _WEIGHT_BITS = 8
 _TRACK_RECORDS = 16
+_BITMAP_WORDS = 1 << 20
 
 
 class CorruptBlock(ValueError):
@@ -34,11 +36,11 @@ class CorruptBlock(ValueError):
 class ContextMixer:
     """The distribution of each lane's next symbol: a weighted sum of three predictions.
 
-    Order 0 is the share of each symbol so far. Order 1 is its share after the previous symbol; the
-    commonest symbols have counts of their own, more of them as the block goes on, and the rest pool
-    theirs. The two are blended by the Witten-Bell rule whenever the text seen has doubled. Order 2
-    guesses the symbol that last followed the previous two. Its weight is learnt by expectation
-    maximisation, for each record of hits and misses in the lane's last four steps.
+    Order 0 is the share of each symbol so far. Order 1 is its share after the previous symbol; each
+    symbol has a row of counts, stored as the sorted pairs that were seen. The two are blended by
+    the Witten-Bell rule whenever the text seen has doubled. Order 2 guesses the symbol that last
+    followed the previous two. Its weight is learnt by expectation maximisation, for each record of
+    hits and misses in the lane's last four steps.
 
     Intervals are whole numbers, so every machine decodes alike.
     """
@@ -46,7 +48,7 @@ class ContextMixer:
     def __init__(self, alphabet: int, lanes: int) -> None:
         self._alphabet = alphabet
         self._slot_bits = min(max(alphabet.bit_length() + 4, 12), 22)
-        self.total_bits = np.uint64(self._slot_bits + _WEIGHT_BITS)
+        self.total_bits = np.uint64(_ROW_BITS + _WEIGHT_BITS)
         self._seen = [np.zeros(lanes, np.intp)]
         self._followers = np.zeros(1 << min(lanes.bit_length() + 8, 17), np.int32)
         self._context, self._record = np.zeros((2, lanes), np.intp)
@@ -58,20 +60,27 @@ class ContextMixer:
     def symbols_at(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals contain `targets`."""
         if self._slot_owners is None:
-            symbols = np.arange(self._alphabet, dtype=np.min_scalar_type(self._alphabet))
-            self._slot_owners = np.resize(symbols, len(self._sizes)).repeat(self._sizes)
-        guess_start = self._starts[self._row_start + self._guess] * self._count_weight
+            self._index_intervals()
+        places = self._pairs_before(self._row_start + self._guess)
+        guess_start = self._start_in_row(self._guess, places) * self._count_weight
         targets = targets - np.minimum(np.maximum(targets - guess_start, 0), self._guess_weight)
-        slots = (targets / self._count_weight).astype(np.intp)
-        return self._slot_owners[(self._row << self._slot_bits) + slots]
+        targets = (targets / self._count_weight).astype(np.int64)
+        self._found = places = _places(self._pair_ends, (self._seen[-1] << _ROW_BITS) + targets)
+        # Without the pairs before it, a target lies in order 0 or else belongs to the next pair.
+        targets -= self._pair_bounds[places] - self._row_base
+        slots = ((((targets + 1) << self._slot_bits) - 1) / self._escape).astype(np.intp)
+        owners = self._slot_owners.take(slots, mode="clip")
+        return np.minimum(owners, self._pairs[places] - self._row_start)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's interval. The model then learns and moves on."""
         current, is_hit = symbols.astype(np.intp), symbols == self._guess
         cells, bonus = self._row_start + current, self._guess_weight * is_hit
-        starts = self._starts[cells] * self._count_weight
-        starts += self._guess_weight * (symbols > self._guess)
-        sizes = self._sizes[cells] * self._count_weight + bonus
+        places = self._pairs_before(cells) if self._found is None else self._found
+        starts = self._start_in_row(current, places)
+        ends = self._start_in_row(current + 1, places + (self._pairs[places] == cells))
+        sizes = (ends - starts) * self._count_weight + bonus
+        starts = starts * self._count_weight + self._guess_weight * (symbols > self._guess)
         step = len(self._seen)
         if step % 8 == 0:
             self._reweigh_guesses(bonus * np.int64(255) // sizes)
@@ -84,13 +93,26 @@ class ContextMixer:
         self._predict()
         return starts.astype(np.uint64), sizes.astype(np.uint64)
 
+    def _pairs_before(self, cells: np.ndarray) -> np.ndarray:
+        if self._bitmap is None:
+            return _places(self._pairs, cells)
+        words = cells >> 6
+        later = np.bitwise_count(self._bitmap[words] >> (cells & 63).view(np.uint64))
+        return self._word_ends[words] - later
+
+    def _start_in_row(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What lesser symbols take of each lane's row. Their pairs end before `places`."""
+        overall = self._slot_bounds[symbols] * self._escape >> self._slot_bits
+        return overall + self._pair_bounds[places] - self._row_base
+
     def _predict(self) -> None:
-        self._row = self._rows[self._seen[-1]]
-        self._row_start = self._row * self._alphabet
+        row, self._found = self._seen[-1], None
+        self._row_start = row * self._alphabet
+        self._row_base, self._escape = self._row_bases[row], self._escapes[row]
         self._guess = self._followers[self._context]
         self._guess_weight = self._weights[self._record]
         self._count_weight = (1 << _WEIGHT_BITS) - self._guess_weight
-        self._guess_weight <<= self._slot_bits
+        self._guess_weight <<= _ROW_BITS
 
     def _reweigh_guesses(self, shares: np.ndarray) -> None:
         np.add.at(self._credit, self._record, shares)
@@ -98,21 +120,42 @@ class ContextMixer:
         self._weights = np.maximum(self._credit // self._trials, 1).astype(np.int32)
 
     def _blend_counts(self) -> None:
-        """Share out the slots of each order-1 row, so that every symbol keeps at least one."""
+        """Share out each row between its pairs and order 0, in which every symbol keeps a slot."""
         seen, slots = np.array(self._seen), 1 << self._slot_bits
+        symbols = np.arange(self._alphabet + 1)
         counts = np.bincount(seen[1:].ravel(), minlength=self._alphabet)
-        commonest = np.argsort(-counts, kind="stable")[: 4 * seen.size >> self._slot_bits]
-        self._rows = np.zeros(self._alphabet, np.intp)
-        self._rows[commonest] = np.arange(len(commonest)) + 1
-        cells = (self._rows * self._alphabet)[seen[:-1]] + seen[1:]
-        pairs = np.bincount(cells.ravel(), minlength=(len(commonest) + 1) * self._alphabet)
-        pairs = pairs.reshape(-1, self._alphabet)
-        overall = (counts << 18) // max(counts.sum(), 1) + 1
-        novelty = np.count_nonzero(pairs, axis=1, keepdims=True) + 1
-        blended = ((pairs << 18) + novelty * overall).cumsum(axis=1)
-        ends = blended * (slots - self._alphabet) // blended[:, -1:] + np.arange(self._alphabet) + 1
-        self._sizes = np.diff(ends, prepend=0).ravel().astype(np.int32)
-        self._starts, self._slot_owners = ends.ravel().astype(np.int32) - self._sizes, None
+        overall = bounds_of((counts << 18) // max(counts.sum(), 1) + 1)
+        self._slot_bounds = overall * (slots - self._alphabet) // overall[-1] + symbols
+        pairs, repeats = np.unique(seen[:-1] * self._alphabet + seen[1:], return_counts=True)
+        rows = np.searchsorted(pairs, symbols * self._alphabet)
+        distinct = np.diff(rows)
+        totals = np.diff(bounds_of(repeats)[rows]) + distinct + 1
+        shares = repeats * ((1 << _ROW_BITS) - slots) // totals.repeat(distinct)
+        self._pairs, self._pair_bounds = np.append(pairs, self._alphabet**2), bounds_of(shares)
+        self._row_bases = self._pair_bounds[rows]
+        self._escapes = (1 << _ROW_BITS) - np.diff(self._row_bases)
+        self._slot_owners = self._pair_ends = self._bitmap = None
+        # Where a bit for every possible pair fits, counting bits is faster than searching.
+        if (words := self._alphabet**2 // 64 + 1) <= _BITMAP_WORDS:
+            self._bitmap = np.zeros(words, np.uint64)
+            np.add.at(self._bitmap, pairs >> 6, np.uint64(1) << (pairs & 63).view(np.uint64))
+            self._word_ends = np.bitwise_count(self._bitmap).cumsum(dtype=np.intp)
+
+    def _index_intervals(self) -> None:
+        """For decoding: the symbol of each order-0 slot, and where each pair's interval ends."""
+        symbols = np.arange(self._alphabet, dtype=np.min_scalar_type(self._alphabet))
+        self._slot_owners = symbols.repeat(np.diff(self._slot_bounds))
+        rows, followers = np.divmod(self._pairs[:-1], self._alphabet)
+        overall = self._slot_bounds[followers + 1] * self._escapes[rows] >> self._slot_bits
+        in_row = overall + self._pair_bounds[1:] - self._row_bases[rows]
+        self._pair_ends = (rows << _ROW_BITS) + in_row - 1
+
+
+def _places(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many of `ordered` are less than each value. Searching in order spares the cache."""
+    order, places = np.argsort(values), np.empty(len(values), np.intp)
+    places[order] = np.searchsorted(ordered, values[order])
+    return places
 
 
 def encode_block(ids: np.ndarray) -> bytes:

@@ -1,7 +1,7 @@
 """A corpus as range-coded token ids, in files that follow the order of `doc_id`.
 
 A published version holds the files `shard-<number>.tokens` and the Parquet table `manifest`, which
-lists each file with the number of ids before it. A file starts with `RXTOKENS1` and goes on with
+lists each file with the number of ids before it. A file starts with `RXTOKENS2` and goes on with
 frames of a few megabytes. A frame is an index, the deflated (id is null, doc_id, number of ids)
 triples of some documents as 64-bit integers, and then their ids as blocks of `range_coder`. Each
 index and block is preceded by its length in 32 bits. All numbers are little-endian.
@@ -31,7 +31,7 @@ from rxtally.storage import qualified
 SHARD_BYTES = 128 << 20
 FRAME_BYTES = 5 << 20
 
-_MAGIC = b"RXTOKENS1"
+_MAGIC = b"RXTOKENS2"
 _SHARDS = "shard bigint, file string, n_documents bigint, n_tokens bigint"
 
 

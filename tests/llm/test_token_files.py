@@ -41,6 +41,17 @@ def test_each_order_of_context_saves_bits():
         assert 8 * len(block) / len(ids) < most_bits
 
 
+def test_every_id_of_a_large_alphabet_predicts_its_followers():
+    random_ = np.random.default_rng(2)
+    followers, ids = random_.integers(5000, size=(5000, 8)).tolist(), [0]
+    for choice in random_.integers(8, size=500_000).tolist():
+        ids.append(followers[ids[-1]][choice])
+    block = encode_block(np.array(ids))
+    assert decode_block(block).tolist() == ids
+    # An id costs over 12 bits without its predecessor, and 3 once the followers of that are known.
+    assert 8 * len(block) / len(ids) < 6
+
+
 def test_any_damaged_byte_is_noticed():
     block = encode_block(np.arange(40) % 7)
     for at in range(len(block)):
