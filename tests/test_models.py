@@ -22,6 +22,7 @@ from tests.support.tables import (
     assert_same_rows,
     frame,
     in_read_order,
+    plan_of,
     rows_of,
     write_tables,
 )
@@ -303,6 +304,34 @@ def test_namesakes_who_never_come_alone_are_told_apart_and_counted_apart(spark,
     assert_same_rows(restated, [("namesakes", 4, 4, 8, 6), ("respelled", 3, 0, 2, 0)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_sightings_are_grouped_by_card_and_person_without_a_shuffle(spark, messy):
+    tables = spark.catalog.listTables()
+    seen = linkage.Sightings.of(Reconciliation.load(spark, messy, DEFAULT_RUN_DATE))
+    for days in (seen.card_days(), seen.person_days()):
+        assert "Exchange" not in plan_of(days) and not days.isEmpty()
+    assert spark.catalog.listTables() == tables
+
+
+def test_folding_busy_numbers_early_leaves_the_same_sightings(spark, tmp_path, monkeypatch):
+    days = [f"{n % 5 + 1}.1.2024" for n in range(300)]
+    bookings = [(f"{(7, 0, n)[n % 3]} Аа Бб Вв", day) for n, day in enumerate(days)]
+    lines = [(f"{(7, 0, n)[n % 3]:011d}", "Аа Бб Вв", day) for n, day in enumerate(days)]
+    town = write_tables(
+        tmp_path,
+        booking_rows=in_read_order("patient_raw slot_raw", bookings),
+        register_rows=in_read_order("insurance_id patient_raw issued_raw", lines),
+    )
+    feeds = Reconciliation.load(spark, town, DEFAULT_RUN_DATE)
+    plain = linkage.Sightings.of(feeds)
+    monkeypatch.setattr("rxtally.operators.buckets.ROWS_PER_BUCKET", 50)
+    folded = linkage.Sightings.of(feeds)
+    assert (plain.by_card.busy_keys, folded.by_card.busy_keys) == ([], ["7"])
+    assert plain.bookings.count() == plain.visits.count() == 110
+    assert_same_rows(folded.bookings, rows_of(plain.bookings))
+    assert_same_rows(folded.visits, rows_of(plain.visits))
+
+
 def test_links_agree_with_the_desk_checks_that_they_never_saw(spark, hospital):
     links = linkage.patient_card_links(spark, hospital).toPandas()
     checks = pd.read_parquet(f"{hospital}/card_checks.parquet")
