@@ -5,10 +5,14 @@ unchanged in any close text, at a predictable place (Li, Deng, Wang and Feng, "P
 Texts that share such a piece form a block. Names are repetitive, so a block such as "ends in this
 patronymic" can still be crowded. Its members are close only if they remain so without the shared
 piece, so the same cut is applied to what is left of them, until every block is small.
+
+Every cut multiplies the rows. Spark therefore cuts only blocks that are too large for a task, and
+the task makes the remaining cuts in memory, where they cost no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +22,19 @@ from rxtally.storage import checkpointed
 # A block with more pairs is cut again. The number affects the cost, never the result.
 PAIRS_PER_BLOCK = 4096
 
+# A block with more texts is cut before it is handed to a task. This too affects only the cost.
+TEXTS_PER_TASK = 400_000
+
+# Texts, each with what the cuts so far have left of it.
+_Members = list[tuple[str, str]]
+
 
 def close_pairs(
     texts: DataFrame,
     by: Sequence[str] = (),
     max_edits: int = 2,
     pairs_per_block: int = PAIRS_PER_BLOCK,
+    texts_per_task: int = TEXTS_PER_TASK,
 ) -> DataFrame:
     """Every `left` and `right` text with equal `by` within `max_edits`, and their `distance`.
 
@@ -34,21 +45,18 @@ def close_pairs(
     surpluses = F.when(F.col("is_left"), F.array(F.lit(0))).otherwise(
         F.sequence(F.lit(-max_edits), F.lit(max_edits))
     )
-    pending = checkpointed(texts).select(
-        "*",
-        F.xxhash64(F.lit(0), *by).alias("block"),
-        F.col("text").alias("rest"),
-        F.explode(surpluses).alias("surplus"),
+    members = checkpointed(texts).select(
+        "*", F.col("text").alias("rest"), F.explode(surpluses).alias("surplus")
     )
+    members = members.withColumn("block", F.xxhash64(F.length("rest") - F.col("surplus"), *by))
     settled = []
     while True:
-        members = _cut(pending, max_edits)
-        crowded = checkpointed(_crowded_blocks(members, max_edits, pairs_per_block))
+        crowded = checkpointed(_crowded_blocks(members, max_edits, texts_per_task))
         if crowded.isEmpty():
-            return _verified_pairs(stack(*settled, members), by, max_edits)
-        crowded = broadcast_if_small(crowded)
-        settled.append(members.join(crowded, "block", "left_anti"))
-        pending = checkpointed(members.join(crowded, "block", "left_semi"))
+            return _verified_pairs(stack(*settled, members), by, max_edits, pairs_per_block)
+        settled.append(members.join(broadcast_if_small(crowded), "block", "left_anti"))
+        pending = members.join(broadcast_if_small(crowded.where("has_pairs")), "block", "left_semi")
+        members = _cut(checkpointed(pending), max_edits)
 
 
 def _cut(members: DataFrame, max_edits: int) -> DataFrame:
@@ -76,21 +84,68 @@ def _cut(members: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _crowded_blocks(members: DataFrame, max_edits: int, pairs_per_block: int) -> DataFrame:
+def _crowded_blocks(members: DataFrame, max_edits: int, texts_per_task: int) -> DataFrame:
+    """Blocks too large for a task that can be cut, or dropped because they have only one side."""
     is_left = F.col("is_left")
     sizes = members.groupBy("block").agg(
-        (F.count_if(is_left).cast("double") * F.count_if(~is_left)).alias("pairs"),
+        (F.count("*") > texts_per_task).alias("is_large"),
+        (F.bool_or(is_left) & F.bool_or(~is_left)).alias("has_pairs"),
         F.bool_or(is_left & (F.length("rest") > max_edits)).alias("can_be_cut"),
     )
-    return sizes.where((F.col("pairs") > pairs_per_block) & F.col("can_be_cut")).select("block")
+    return sizes.where("is_large AND (can_be_cut OR NOT has_pairs)").select("block", "has_pairs")
 
 
-def _verified_pairs(members: DataFrame, by: Sequence[str], max_edits: int) -> DataFrame:
-    left = members.where("is_left").select("block", *by, F.col("text").alias("left"))
-    right = members.where("NOT is_left").select("block", *by, F.col("text").alias("right"))
+def _verified_pairs(
+    members: DataFrame, by: Sequence[str], max_edits: int, pairs_per_block: int
+) -> DataFrame:
+    def cut_up(block: pa.Table) -> pa.Table:
+        lefts, rights = [], []
+        columns = block.select(["is_left", "text", "rest"]).to_pydict()
+        for is_left, text, rest in zip(*columns.values()):
+            (lefts if is_left else rights).append((text, text if rest is None else rest))
+        small = list(_small_blocks(lefts, rights, max_edits, pairs_per_block))
+        keys = [pa.repeat(block[key][0], len(small)) for key in by]
+        sides = [pa.array([each[side] for each in small], pa.list_(pa.string())) for side in (0, 1)]
+        return pa.table([*keys, *sides], [*by, "left", "right"])
+
+    texts = F.lit(None).cast("array<string>")
+    schema = members.select(*by, texts.alias("left"), texts.alias("right")).schema
+    length = (F.length("rest") - F.col("surplus")).alias("left_length")
+    rest = F.nullif("rest", "text").alias("rest")
     return (
-        left.join(right, ["block", *by])
+        members.select("block", *by, length, "is_left", "text", rest)
+        .groupBy("block", *by, "left_length")
+        .applyInArrow(cut_up, schema)
+        .withColumn("left", F.explode("left"))
+        .withColumn("right", F.explode("right"))
         .select(*by, "left", "right", F.levenshtein("left", "right", max_edits).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
     )
+
+
+def _small_blocks(
+    lefts: _Members, rights: _Members, max_edits: int, pairs_per_block: int
+) -> Iterator[tuple[list[str], list[str]]]:
+    """The left and right texts of the blocks that repeated cuts, as in `_cut`, make of one."""
+    if not (lefts and rights):
+        return
+    length = len(lefts[0][1])
+    if len(lefts) * len(rights) <= pairs_per_block or length <= max_edits:
+        yield [text for text, _ in lefts], [text for text, _ in rights]
+        return
+    for piece in range(max_edits + 1):
+        start, end = (n * length // (max_edits + 1) for n in (piece, piece + 1))
+        blocks: dict[str, tuple[_Members, _Members]] = {}
+        for text, rest in lefts:
+            block = blocks.setdefault(rest[start:end], ([], []))
+            block[0].append((text, rest[:start] + rest[end:]))
+        for shift in range(-min(piece, start), piece + 1):
+            low, high = start + shift, end + shift
+            for text, rest in rights:
+                if abs(len(rest) - length - shift) > max_edits - piece or high > len(rest):
+                    continue
+                if block := blocks.get(rest[low:high]):
+                    block[1].append((text, rest[:low] + rest[high:]))
+        for block in blocks.values():
+            yield from _small_blocks(*block, max_edits, pairs_per_block)

@@ -18,6 +18,7 @@ from rxtally.operators.similarity import close_pairs
 from rxtally.plans.identity.wrong_days import pair_nearby_days
 from rxtally.rules import DEFAULT_RUN_DATE
 from tests.support import brute_force
+from tests.support.costs import stages_run
 from tests.support.tables import assert_same_rows, frame
 
 
@@ -113,6 +114,23 @@ def test_close_pairs_misses_nothing_however_often_blocks_are_cut(spark, max_edit
     assert_same_rows(close_pairs(table, ["part"], max_edits, pairs_per_block), expected)
 
 
+def test_close_pairs_cuts_blocks_that_are_too_large_for_a_task(spark):
+    pick = random.Random(8)
+    lefts, rights = ({"".join(pick.choices("abcd", k=n)) for _ in range(40)} for n in (6, 7))
+    rows = [(text, True) for text in lefts] + [(text, False) for text in rights]
+    pairs = [(a, b, brute_force.edit_distance(a, b)) for a in lefts for b in rights]
+    found = close_pairs(frame(spark, "text string, is_left boolean", rows), texts_per_task=30)
+    assert_same_rows(found, [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_cutting_crowded_blocks_adds_nothing_to_the_shuffle(spark):
+    pick = random.Random(9)
+    rows = [("".join(pick.choices("abcdefgh", k=12)) + " alike", n % 2 == 0) for n in range(600)]
+    with stages_run(spark) as stages:
+        close_pairs(frame(spark, "text string, is_left boolean", rows)).collect()
+    assert len(rows) < sum(stage.shuffleWriteRecords() for stage in stages) < 4 * len(rows)
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     pick = random.Random(4)
     chain = list(pairwise(pick.sample(range(300), 300)))
