@@ -11,7 +11,7 @@ from rxtally.operators.grouping import READ_ORDER, first_rows_and_losses
 from rxtally.operators.prescriptions import VISIT_KEY, screen_lines
 from rxtally.operators.reconciliation import Reconciliation
 from rxtally.rules import DEFAULT_RUN_DATE
-from rxtally.sinks.tables import store
+from rxtally.sinks.tables import store_split
 from rxtally.sources.tables import BOOKING_ROWS, REGISTER_ROWS
 from rxtally.storage import output_folder
 
@@ -28,7 +28,7 @@ def set_aside_faults(screened: DataFrame, feed: str, date_text: str, out_dir: st
         .when(reason == "subtotal", "subtotal")
         .otherwise("quarantined")
     )
-    stored = store(screened.withColumn("outcome", outcome), out_dir, feed, ["outcome"])
+    stored = store_split(screened.withColumn("outcome", outcome), out_dir, feed, "outcome", kinds=3)
     bad_value = F.when(reason == "short_name", F.col("patient_raw")).when(
         reason == "bad_date", F.col(date_text)
     )

@@ -11,6 +11,8 @@ from rxtally.operators.frames import stack
 
 log = logging.getLogger(__name__)
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def store(rows: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table with `rows`. A run that stops midway is put right by running it again."""
@@ -20,6 +22,21 @@ def store(rows: DataFrame, folder: str, table: str, partition_by: Sequence[str]
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def store_split(rows: DataFrame, folder: str, table: str, kind: str, kinds: int) -> DataFrame:
+    """Replace a table that has a sub-folder for each of the few `kinds` of value in a column.
+
+    A task keeps a file of each kind open. Left to itself, Spark would sort all the task's rows.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES)
+    # Spark falls back to sorting as soon as the limit is reached.
+    settings.set(_OPEN_FILES, max(kinds + 1, int(before)))
+    try:
+        return store(rows, folder, table, [kind])
+    finally:
+        settings.set(_OPEN_FILES, before)
+
+
 def store_by(
     rows: DataFrame, folder: str, table: str, owner: str, order: Sequence[str]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from rxtally.plans.quality.deliveries import audit_workbook_downloads
 from rxtally.plans.reconciliation.detail import clean_bookings, prescription_visits
 from rxtally.sinks.versions import Versions
 from rxtally.sources.tables import BOOKING_ROWS, SchemaMismatch
+from tests.support.costs import stages_run
 from tests.support.faults import stopped_before_finishing
 from tests.support.tables import (
     Checker,
@@ -208,6 +209,14 @@ def test_quarantine_keeps_every_row_whole(spark, messy, out_dir):
         assert stored.where("(outcome = 'accepted') != (reason IS NULL)").isEmpty()
 
 
+def test_quarantine_holds_no_rows_in_memory(spark, messy, out_dir):
+    open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    with stages_run(spark) as stages:
+        quarantine_bad_rows(spark, messy, out_dir)
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0, 0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
+
+
 def test_a_changed_feed_layout_is_refused(spark, tmp_path):
     without_site = BOOKING_ROWS.schema.replace("site string, ", "")
     changed = without_site.replace("status string", "status int")
