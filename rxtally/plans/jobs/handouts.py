@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxtally.functions.layout import file_safe, fitted_width
@@ -20,8 +20,8 @@ from rxtally.sinks.workbooks import ROWS_PER_SHEET, WORKBOOKS, save_workbooks
 from rxtally.sources.landing import read_files, restored_landing
 from rxtally.sources.manifest import current_manifest, listed_departments
 from rxtally.sources.tables import REGISTER_ROWS, REGISTER_WORKBOOKS
-from rxtally.sources.workbooks import SheetLayout, data_rows_or_fail, decode_workbooks
-from rxtally.storage import output_folder
+from rxtally.sources.workbooks import SheetLayout, data_rows_or_fail, decode_stored_workbooks
+from rxtally.storage import output_folder, qualified
 
 # The columns of the merged register that the reconciliation needs.
 ANALYSED_COLUMNS = ("unit", "issued_raw", "insurance_id", "patient_raw")
@@ -52,8 +52,9 @@ def read_handouts(index: DataFrame, folder: str, layout: SheetLayout) -> DataFra
     # The index has one row per million lines of a department.
     rows_so_far = F.sum("row_count").over(Window.partitionBy("department").orderBy("part"))
     shift = (rows_so_far - F.col("row_count") - layout.banner_rows).alias("shift")
-    written = read_files(index.sparkSession, f"{folder}/{WORKBOOKS}")
-    rows = _decode_due(written, index.select("file", "department", shift), "file", layout)
+    due = index.select("file", "department", shift)
+    written = _list_files(index.sparkSession, f"{folder}/{WORKBOOKS}", file=F.col("file"))
+    rows = _decode_due(f"{folder}/{WORKBOOKS}", written, due, "file", layout)
     position = (F.col("src_row") + F.col("shift")).alias("position")
     return rows.select("department", position, *layout.columns)
 
@@ -84,11 +85,10 @@ def read_merged_registers(spark: SparkSession, folder: str, manifest: DataFrame)
     """
     stem = F.regexp_replace("file", r"(~\d{1,9})?\.xlsx$", "")
     part = F.regexp_extract("file", r"~(\d{1,9})\.xlsx$", 1).try_cast("long")
-    found = read_files(spark, folder).select(
-        stem.alias("stem"), F.coalesce(part, F.lit(1)).alias("src_seq"), "content"
-    )
     due = listed_departments(manifest).withColumn("stem", file_safe(F.col("department")))
-    return _decode_due(found, due, "stem", MERGED_REGISTER.layout.only(*ANALYSED_COLUMNS))
+    layout = MERGED_REGISTER.layout.only(*ANALYSED_COLUMNS)
+    found = _list_files(spark, folder, stem=stem, src_seq=F.coalesce(part, F.lit(1)))
+    return _decode_due(folder, found, due, "stem", layout)
 
 
 def text_column_widths(rows: DataFrame, form: Form) -> DataFrame:
@@ -156,9 +156,18 @@ def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_column_widths(REGISTER_ROWS.read(spark, data_dir), MERGED_REGISTER)
 
 
-def _decode_due(found: DataFrame, due: DataFrame, key: str, layout: SheetLayout) -> DataFrame:
+def _list_files(spark: SparkSession, folder: str, **columns: Column) -> DataFrame:
+    """Each file's `path`, and `columns` made from its name. The content is left unread."""
+    named = (value.alias(name) for name, value in columns.items())
+    return read_files(spark, folder).select(*named, F.col("file").alias("path"))
+
+
+def _decode_due(
+    folder: str, found: DataFrame, due: DataFrame, key: str, layout: SheetLayout
+) -> DataFrame:
     """The rows of the files that are due from a `department`; one that is not there is an error."""
     present = found.join(broadcast_if_small(due), key)
     absent = due.join(found.select(key), key, "left_anti")
-    decoded = decode_workbooks(stack(present, absent).drop(key), layout)
+    files = stack(present, absent).drop(key)
+    decoded = decode_stored_workbooks(files, qualified(found.sparkSession, folder), layout)
     return data_rows_or_fail(decoded, "department")

@@ -26,10 +26,14 @@ class TaskFolder:
         found = self.filesystem.get_file_info(FileSelector(self.path, recursive=recursive))
         return [posixpath.relpath(entry.path, self.path) for entry in found if entry.is_file]
 
+    def open(self, name: str) -> BinaryIO:
+        """A file, to be read piece by piece."""
+        return self.filesystem.open_input_file(f"{self.path}/{name}")
+
     def get(self, name: str) -> bytes | None:
         """A file's bytes, or None if it is not there."""
         try:
-            with self.filesystem.open_input_file(f"{self.path}/{name}") as file:
+            with self.open(name) as file:
                 return file.read()
         except FileNotFoundError:
             return None

@@ -1,10 +1,13 @@
 """Turning a DataFrame of downloaded workbooks into typed rows."""
 
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from io import BufferedReader, BytesIO
 from itertools import batched
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +17,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxtally.functions.dates import serial_to_text
+from rxtally.sinks.files import TaskFolder
 from rxtally.sources.xlsx import DAMAGE, Row, sheet_rows
 
 _ROWS_PER_BATCH = 10_000
+_BUFFER_BYTES = 2**20
+_MISSING = "unreadable: empty or missing"
 _OUTCOME = ("data_rows", "error", "content")
 _DECODED = pa.schema(
     {
@@ -85,12 +91,17 @@ def decode_workbooks(
     them apart. A file gives no rows if it cannot be read to its end, or if `refusal` names a reason
     not to open it.
     """
-    carried = files.drop("content").schema
-    schema = StructType(carried.fields + from_arrow_schema(_DECODED).fields)
     screened = files.withColumn("refusal", F.lit(refusal).cast("string"))
-    decoded = screened.mapInArrow(partial(_decode_batches, layout), schema)
-    values = (_typed(layout, name, index).alias(name) for index, name in enumerate(layout.columns))
-    return decoded.select(*carried.names, "src_row", F.struct(*values).alias("cells"), *_OUTCOME)
+    return _decode_each(screened, layout, ["content", "refusal"], partial(_decode_content, layout))
+
+
+def decode_stored_workbooks(files: DataFrame, folder: str, layout: SheetLayout) -> DataFrame:
+    """Like `decode_workbooks`, for files given by their `path` below a fully qualified folder.
+
+    A file is streamed from where it lies, so a task's memory does not follow its size. A null path
+    stands for a missing file.
+    """
+    return _decode_each(files, layout, ["path"], partial(_decode_path, layout, folder))
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
@@ -125,30 +136,67 @@ def _typed(layout: SheetLayout, name: str, index: int) -> Column:
     return F.coalesce(serial_to_text(number), text) if name in layout.date_columns else text
 
 
+def _decode_each(
+    files: DataFrame, layout: SheetLayout, inputs: list[str], decode: Callable
+) -> DataFrame:
+    carried = files.drop(*inputs).schema
+    schema = StructType(carried.fields + from_arrow_schema(_DECODED).fields)
+    decoded = files.mapInArrow(partial(_decode_batches, inputs, decode), schema)
+    values = (_typed(layout, name, index).alias(name) for index, name in enumerate(layout.columns))
+    return decoded.select(*carried.names, "src_row", F.struct(*values).alias("cells"), *_OUTCOME)
+
+
 def _decode_batches(
-    layout: SheetLayout, batches: Iterator[pa.RecordBatch]
+    inputs: list[str], decode: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        carried = batch.drop_columns(["content", "refusal"])
+        carried = batch.drop_columns(inputs)
         names = carried.schema.names + _DECODED.names
-        for index, (content, refusal) in enumerate(zip(batch["content"], batch["refusal"])):
-            for records in _decode_file(layout, content.as_py(), refusal.as_py()):
+        for index in range(len(batch)):
+            for records in decode(*(batch[name][index].as_py() for name in inputs)):
                 repeated = carried.take(np.full(len(records), index))
                 yield pa.record_batch([*repeated.columns, *records.columns], names)
 
 
-def _decode_file(
+def _decode_content(
     layout: SheetLayout, content: bytes | None, refusal: str | None
-) -> list[pa.RecordBatch]:
-    """A file's rows and outcome, held back until its end. A sheet has at most a million rows."""
+) -> Iterator[pa.RecordBatch]:
     if refusal or not content:
-        return [_outcome(error=refusal or "unreadable: empty or missing", content=content)]
-    try:
-        rows = _between_banner_and_footer(layout, sheet_rows(content, layout.columns.values()))
-        batches = [_as_batch(chunk) for chunk in batched(rows, _ROWS_PER_BATCH)]
-    except DAMAGE as error:
-        return [_outcome(error=f"unreadable: {error!r}", content=content)]
-    return [*batches, _outcome(data_rows=sum(map(len, batches)))]
+        yield _outcome(error=refusal or _MISSING, content=content)
+    else:
+        yield from _decode_file(layout, BytesIO(content), content)
+
+
+def _decode_path(layout: SheetLayout, folder: str, path: str | None) -> Iterator[pa.RecordBatch]:
+    if path is None:
+        yield _outcome(error=_MISSING)
+    else:
+        with BufferedReader(TaskFolder(folder).open(path), _BUFFER_BYTES) as workbook:
+            yield from _decode_file(layout, workbook)
+
+
+def _decode_file(
+    layout: SheetLayout, workbook: BinaryIO, content: bytes | None = None
+) -> Iterator[pa.RecordBatch]:
+    """A file's rows and outcome. Rows wait for its end, in a temporary file if there are many."""
+    rows = _between_banner_and_footer(layout, sheet_rows(workbook, layout.columns.values()))
+    chunks, count = batched(rows, _ROWS_PER_BATCH), 0
+    with SpooledTemporaryFile(_BUFFER_BYTES) as waiting:
+        with pa.ipc.new_stream(waiting, _DECODED) as writer:
+            while True:
+                # Only reading is guarded: a full disk is no damage to the workbook.
+                try:
+                    chunk = next(chunks, None)
+                except DAMAGE as error:
+                    yield _outcome(error=f"unreadable: {error!r}", content=content)
+                    return
+                if chunk is None:
+                    break
+                writer.write_batch(_as_batch(chunk))
+                count += len(chunk)
+        waiting.seek(0)
+        yield from pa.ipc.open_stream(waiting)
+    yield _outcome(data_rows=count)
 
 
 def _between_banner_and_footer(layout: SheetLayout, rows: Iterator[Row]) -> Iterator[Row]:

@@ -1,12 +1,15 @@
 """Reading and writing workbooks. Damaged files and odd cells are made up for these tests."""
 
+import re
 import zipfile
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from rxtally.plans.jobs.handouts import staged_workbook_round_trip
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.workbooks import column_letters, render_sheets, save_workbooks
 from rxtally.sinks.xlsx import write_workbook
@@ -15,12 +18,13 @@ from rxtally.sources.workbooks import (
     BOOKING_EXPORT,
     REGISTER_EXPORT,
     SheetLayout,
+    _decode_content,
     data_rows,
     decode_workbooks,
     file_outcomes,
     rejected_files,
 )
-from tests.support.tables import assert_same_rows, frame
+from tests.support.tables import assert_same_rows, frame, plan_of
 from tests.support.workbooks import (
     BOOKING_SHEET,
     REGISTER_SHEET,
@@ -91,6 +95,25 @@ def test_a_damaged_file_gives_a_reason_and_no_rows(spark):
     assert_same_rows(explained.select("file_id", "content"), enumerate(damaged, len(readable)))
 
 
+def test_a_long_sheet_does_not_wait_in_memory(monkeypatch):
+    monkeypatch.setattr("rxtally.sources.workbooks._ROWS_PER_BATCH", 100)
+    layout = SheetLayout({"text": "A"}, banner_rows=0)
+    rows = "".join(row_xml(number, {"A": "a" * 1000}) for number in range(1, 10_001))
+    before, most, numbers = pa.total_allocated_bytes(), 0, []
+    for batch in _decode_content(layout, workbook(rows), None):
+        most = max(most, pa.total_allocated_bytes() - before)
+        numbers += batch["src_row"].to_pylist()
+    assert numbers == [*range(1, 10_001), None] and most < 1_000_000
+    (outcome,) = _decode_content(layout, workbook(rows + "<row>"), None)
+    assert outcome["error"][0].as_py().startswith("unreadable")
+
+
+def test_published_workbooks_are_not_loaded_whole(spark, messy, out_dir):
+    read_back = staged_workbook_round_trip(spark, messy, out_dir=out_dir)
+    scans = re.findall("ReadSchema: (.*)", plan_of(read_back, "formatted"))
+    assert scans and not any("content" in scan for scan in scans)
+
+
 def test_a_folder_filled_by_hand_tells_whose_files_they_are(spark, tmp_path):
     names = ["loose.xlsx", "Север/ОСП 1.XLSX", "Юг%2FВосток/100% + 1/реестр"]
     for name in names:
