staged_workbook_round_trip: write sheets without sorting their lines

Symptom: A workbook's task held its whole sheet in memory, so a large department spilled to disk.
Evidence: All rendered XML was shuffled to one task per file and sorted there, although it was already in order: 403 MB in one task for 419,000 of a sheet's 1,048,575 lines.
Fix: Tasks save their runs of consecutive lines as scratch files; only the list of runs is shuffled and sorted, and the workbook's task streams them into the zip file.
Effect: at 1 GB of input CPU 2230 -> 2140 s, shuffle 6.00 -> 2.21 GB, spill 2.82 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 973 -> 352 MB; at 6 GB of input CPU 12533 -> 11379 s, shuffle 35.99 -> 13.25 GB, spill 19.85 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 43 -> 41 s, peak JVM execution memory of a task 973 -> 403 MB; with hot keys, at 1 GB of input CPU 2230 -> 2351 s, shuffle 5.91 -> 2.17 GB, spill 2.78 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 43 -> 52 s, peak JVM execution memory of a task 1007 -> 352 MB.

@@ -1,21 +1,24 @@
 """Writing DataFrames as workbooks.
 
-Spark renders the rows as XML, measures the columns and sorts each file's rows; a task then only
-streams them into a zip file. A table longer than a sheet continues in further files, so no task
-handles more than one sheet's worth of rows.
+Spark renders the rows as XML and measures the columns. Each task saves its runs of consecutive
+lines as pieces in a scratch folder; one task per file then streams that file's pieces, in order,
+into a zip file. Only the list of pieces is shuffled and sorted, so no task holds a sheet. A table
+longer than a sheet continues in further files.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, groupby, pairwise
 from string import ascii_uppercase
+from typing import BinaryIO
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StringType, StructField, StructType
 
 from rxtally.functions.dates import SERIAL_EPOCH
 from rxtally.functions.layout import file_safe, fitted_width
@@ -24,7 +27,7 @@ from rxtally.operators.ordering import with_position
 from rxtally.sinks.files import TaskFolder
 from rxtally.sinks.tables import store
 from rxtally.sinks.xlsx import DATE_STYLE, write_workbook
-from rxtally.storage import create_folder
+from rxtally.storage import checkpointed, create_folder, qualified, scratch_folder
 
 # A sheet has 1,048,576 rows, and the first holds the headers.
 ROWS_PER_SHEET = 1_048_575
@@ -94,12 +97,17 @@ def save_workbooks(sheets: DataFrame, folder: str) -> DataFrame:
     """Write rendered sheets to `<folder>/workbooks` and describe them in `<folder>/index`.
 
     Returns the index: each `file` with its `title`, `part` from 1, `row_count` and column `widths`.
+    Lines in any order give the same files, but every break in their order costs a piece, so a long
+    table should come as `with_position` leaves it.
     """
     spark = sheets.sparkSession
-    ordered = _one_file_per_task(sheets).sortWithinPartitions("line")
-    save = partial(_save_file, create_folder(spark, f"{folder}/{WORKBOOKS}"))
-    written = ordered.mapInArrow(save, ordered.schema)
-    return store(written.select("file", "title", "part", "row_count", "widths"), folder, "index")
+    with scratch_folder(spark) as scratch:
+        pieces = qualified(spark, scratch)
+        ordered = _one_file_per_task(_in_pieces(sheets, pieces)).sortWithinPartitions("line")
+        save = partial(_save_file, pieces, create_folder(spark, f"{folder}/{WORKBOOKS}"))
+        written = ordered.mapInArrow(save, ordered.schema)
+        index = written.select("file", "title", "part", "row_count", "widths")
+        return store(index, folder, "index")
 
 
 def _openings(placed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -154,6 +162,44 @@ def _cell_body(field: StructField) -> str:
     return f"""'" t="inlineStr"><is><t>' || {text} || '</t></is>'"""
 
 
+def _in_pieces(sheets: DataFrame, folder: str) -> DataFrame:
+    """Save the XML in `folder`. Of each run its first row remains, with the name of its `piece`."""
+    # Neighbouring rows agree in this exactly when they are consecutive lines of one file.
+    run = F.concat_ws("/", "title", "part", F.col("line") - F.monotonically_increasing_id())
+    schema = StructType([*sheets.drop("xml").schema, StructField("piece", StringType())])
+    saved = sheets.withColumn("run", run).mapInArrow(partial(_save_pieces, folder), schema)
+    return checkpointed(saved)
+
+
+def _save_pieces(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    target = TaskFolder(folder)
+    for _, run in groupby(_cut_between_runs(batches), lambda lines: lines["run"][0].as_py()):
+        first, name = next(run), uuid.uuid4().hex
+        texts = (lines.select(["xml"]) for lines in chain([first], run))
+        target.put(name, partial(_write_piece, texts, first.select(["xml"]).schema))
+        yield first.drop_columns(["xml", "run"]).take([0]).append_column("piece", pa.array([name]))
+
+
+def _cut_between_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["run"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
+def _write_piece(batches: Iterable[pa.RecordBatch], schema: pa.Schema, stream: BinaryIO) -> None:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(stream, schema, options=options) as writer:
+        for batch in batches:
+            writer.write_batch(batch)
+
+
+def _read_pieces(folder: str, names: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    source = TaskFolder(folder)
+    for name in names:
+        with source.open(name) as piece:
+            yield from pa.ipc.open_stream(piece)
+
+
 def _one_file_per_task(sheets: DataFrame) -> DataFrame:
     """Give each file a partition of its own. Spark never merges partitions chosen by id."""
     # One row per report and department, however many files each of them fills.
@@ -165,12 +211,15 @@ def _one_file_per_task(sheets: DataFrame) -> DataFrame:
     return sheets.repartitionById(files_before[-1], (first_task + F.col("part") - 1).cast("int"))
 
 
-def _save_file(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's lines as one workbook, and hand back its opening line once it is in place."""
+def _save_file(
+    pieces: str, folder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Join a task's pieces into one workbook, and hand back its opening once it is in place."""
     first = next(batches, None)
     if first is None:
         return
-    fragments = (_joined(batch["xml"]) for batch in chain([first], batches))
+    names = (name for batch in chain([first], batches) for name in batch["piece"].to_pylist())
+    fragments = (_joined(batch["xml"]) for batch in _read_pieces(pieces, names))
     write = partial(write_workbook, fragments, first["is_huge"][0].as_py())
     TaskFolder(folder).put(first["file"][0].as_py(), write)
     yield first.take([0])

@@ -1,5 +1,6 @@
 """Reading and writing workbooks. Damaged files and odd cells are made up for these tests."""
 
+import random
 import re
 import zipfile
 from datetime import date
@@ -24,6 +25,8 @@ from rxtally.sources.workbooks import (
     file_outcomes,
     rejected_files,
 )
+from rxtally.storage import shared_root
+from tests.support.costs import stages_run
 from tests.support.tables import assert_same_rows, frame, plan_of
 from tests.support.workbooks import (
     BOOKING_SHEET,
@@ -171,6 +174,40 @@ def test_long_tables_continue_in_further_files(spark, out_dir):
     assert read_cells(files["пустой"].read_bytes()) == {1: {"A": "N"}}
 
 
+def test_the_lines_of_a_sheet_are_not_shuffled(spark, out_dir):
+    rows = [("лист", position, position) for position in range(1, 30_001)]
+    with stages_run(spark) as stages:
+        index = write(spark, out_dir, "n bigint", rows)
+    assert_same_rows(index.select("row_count"), [(len(rows),)])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(rows) / 100
+    assert not list(Path(shared_root(spark)).glob("rxtally/scratch-*"))
+
+
+def test_lines_in_any_order_give_the_same_files(spark, tmp_path):
+    def files_of(run: str, rows) -> dict[str, bytes]:
+        write(spark, str(tmp_path / run), "text string", rows, ["а", "б"], rows_per_sheet=40)
+        return {file.name: file.read_bytes() for file in (tmp_path / run / "workbooks").iterdir()}
+
+    rows = [(title, n, f"{title}{n}" if n % 7 else None) for title in "аб" for n in range(1, 101)]
+    ordered = files_of("ordered", rows)
+    assert len(ordered) == 6
+    assert files_of("shuffled", random.Random(1).sample(rows, len(rows))) == ordered
+    # The positions count on from row to row, while the titles take turns.
+    woven = sorted(rows, key=lambda row: ((row[1] + (row[0] == "а")) % 2, row[1]))
+    assert files_of("woven", woven) == ordered
+
+
+def test_repeated_and_blank_lines_come_back_in_read_order(clinic):
+    clinic.list_units(Север=["ОСП 1"], Юг=[])
+    for src_row, patient in ((3, "В"), (1, None), (2, ""), (3, "В"), (None, " =А")):
+        clinic.add("register_rows", src_row=src_row, patient_raw=patient)
+    for department in ("Запад", None):
+        clinic.add("register_rows", department=department)
+    result = clinic.run("staged_workbook_round_trip", rows_per_sheet=2)
+    expected = [("Север", *line) for line in enumerate([" =А", None, None, "В", "В"], 1)]
+    assert_same_rows(result.select("department", "position", "patient_raw"), expected)
+
+
 def test_columns_go_on_after_z(spark, out_dir):
     assert [column_letters(index) for index in (25, 26, 701, 702)] == ["Z", "AA", "ZZ", "AAA"]
     write(spark, out_dir, ", ".join(f"c{n} int" for n in range(28)), [("лист", 1, *range(28))])
