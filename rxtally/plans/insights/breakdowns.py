compliance_drilldown: count distinct patients without copying each visit

Symptom: Tasks kept a hash entry per patient and subtotal, which outgrows memory and spills as the register grows.
Evidence: The cube copied every visit eight times for its distinct count: 889,000 visits became 6.4 million held and shuffled rows (235 MB), with 138 MB in one task.
Fix: Fold visits per patient and day, mark each patient's first row per subtotal with windows, and cube only the small table of sums. The counts stay exact.
Effect: at 1 GB of input CPU 925 -> 661 s, shuffle 4.17 -> 2.04 GB, spill 1.97 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1208 -> 537 MB; at 6 GB of input CPU 3306 -> 2248 s, shuffle 27.70 -> 12.38 GB, spill 0.40 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 879 -> 526 s, shuffle 4.72 -> 2.30 GB, spill 2.04 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1242 -> 571 MB.

@@ -1,6 +1,8 @@
 """The indicator cut by doctor, category, weekday and drug, and a sample to check by hand."""
 
 from datetime import date
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from rxtally.operators.grouping import READ_ORDER, with_group_facts
 from rxtally.operators.matching import flag_compliant
 from rxtally.operators.prescriptions import finished
 from rxtally.operators.reconciliation import Reconciliation
+from rxtally.operators.summaries import count_compliance
 from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.tables import store
 from rxtally.storage import checkpointed, output_folder
@@ -45,20 +48,26 @@ def rank_doctors(verdicts: DataFrame) -> DataFrame:
 
 
 def compliance_cube(verdicts: DataFrame) -> DataFrame:
-    """Visits and exact distinct patients for every subset of division, category and weekday."""
+    """Visits and exact distinct patients for every subset of division, category and weekday.
+
+    A distinct count in the cube would hold every patient once per subtotal. Marks on each patient's
+    first row of a subtotal simply add up, so only the sums per cell go through the cube.
+    """
     dimensions = {
         "division": division_of("unit"),
         "category_code": F.coalesce("category_code", F.lit(NO_CATEGORY)),
         "weekday": iso_weekday("day").cast("string"),
     }
+    # Verdicts arrive dealt out by patient and day, so this folds a busy name without a shuffle.
+    daily = count_compliance(verdicts.withColumns(dimensions), *PATIENT_DAY, *dimensions)
+    marks = [f"first_{grouping_id}" for grouping_id in range(2 ** len(dimensions))]
+    visits = [F.sum(name).alias(name) for name in ("total", "compliant")]
+    firsts = (F.count_if(name).alias(name) for name in marks)
+    cells = _with_first_marks(daily, list(dimensions)).groupBy(*dimensions).agg(*visits, *firsts)
+    patients = F.array(*map(F.sum, marks))[F.grouping_id().cast("int")]
     return (
-        verdicts.withColumns(dimensions)
-        .cube(*dimensions)
-        .agg(
-            F.count("*").alias("total"),
-            F.count_if("compliant").alias("compliant"),
-            F.count_distinct("patient").alias("patients"),
-        )
+        cells.cube(*dimensions)
+        .agg(*visits, patients.alias("patients"))
         .fillna(ALL)
         .withColumn("rate", F.col("compliant") / F.col("total"))
     )
@@ -162,3 +171,22 @@ def approx_distinct_patients(
 def audit_sample(spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A repeatable random sample of twenty visits per unit and verdict, for checking by hand."""
     return sample_strata(Reconciliation.load(spark, data_dir, today).verdicts)
+
+
+def _with_first_marks(rows: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Add `first_<grouping_id>` for each subset of three dimensions, as a cube numbers them.
+
+    It marks one of a patient's rows per combination of the subset's values. Every subset opens a
+    rotation of the three, in which its equal rows are neighbours, so three orderings serve all.
+    """
+    for turn in range(len(dimensions)):
+        order = dimensions[turn:] + dimensions[:turn]
+        own_rows = Window.partitionBy("patient").orderBy(*order)
+        changes = (~F.col(name).eqNullSafe(F.lag(name).over(own_rows)) for name in order)
+        firsts = accumulate(changes, or_, initial=F.row_number().over(own_rows) == 1)
+        marks = {}
+        for kept, is_first in enumerate(firsts):
+            grouping_id = sum(2 ** dimensions[::-1].index(name) for name in order[kept:])
+            marks[f"first_{grouping_id}"] = F.isnotnull("patient") & is_first
+        rows = rows.withColumns(marks)
+    return rows

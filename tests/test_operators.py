@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from rxtally.operators.reconciliation import Reconciliation
 from rxtally.operators.series import collapse_runs
 from rxtally.operators.similarity import close_pairs
 from rxtally.plans.identity.wrong_days import pair_nearby_days
+from rxtally.plans.insights.breakdowns import ALL, NO_CATEGORY, compliance_cube
 from rxtally.rules import DEFAULT_RUN_DATE
 from tests.support import brute_force
 from tests.support.costs import stages_run
@@ -29,6 +30,30 @@ def test_first_rows_keeps_a_row_whole_even_where_it_is_null(spark):
     assert_same_rows(kept, [(*rows[1], 2), (*rows[2], 1)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_subtotals_count_each_named_patient_once(spark):
+    pick = random.Random(5)
+    divisions = {"ОСП 1": "ОСП 1", "ОСП 1 Терапия": "ОСП 1", "ЦАОП": "ЦАОП", None: "0"}
+    patients = [None, "", *["А"] * 20, *map(str, range(80))]
+    days = [None, *(date(2024, 3, day) for day in range(1, 15))]
+    values = patients, days, list(divisions), [None, "", "010", "10", ALL], [True, False]
+    rows = [tuple(map(pick.choice, values)) for _ in range(400)] * 2
+    groups = defaultdict(list)
+    for patient, day, unit, category, compliant in rows:
+        shown = NO_CATEGORY if category is None else category
+        cell = divisions[unit], shown, str(day.isoweekday()) if day else ALL
+        for key in product(*((value, None) for value in cell)):
+            groups[key].append((patient, compliant))
+    expected = []
+    for key, visits in groups.items():
+        names, verdicts = zip(*visits)
+        counts = len(visits), sum(verdicts), len(set(names) - {None}), sum(verdicts) / len(visits)
+        expected.append((*(ALL if value is None else value for value in key), *counts))
+    schema = "patient string, day date, unit string, category_code string, compliant boolean"
+    assert_same_rows(compliance_cube(frame(spark, schema, rows)), expected)
+    assert compliance_cube(frame(spark, schema, [])).isEmpty()
+
+
 def test_status_filters_split_the_bookings_exactly(spark, messy):
     feeds = Reconciliation.load(spark, messy, DEFAULT_RUN_DATE)
     kept, today = feeds.kept_bookings, feeds.today

@@ -11,6 +11,7 @@ from rxtally.plans.jobs.loading import decode_bookings
 from rxtally.plans.reconciliation.reports import report_unit_compliance
 from rxtally.sources.landing import restored_landing
 from rxtally.sources.tables import BOOKING_WORKBOOKS
+from tests.support.costs import stages_run
 from tests.support.tables import plan_of
 
 REPORTS = sorted(name for name in catalog() if name.startswith("report_"))
@@ -53,6 +54,24 @@ def test_no_exchange_carries_the_bytes_of_a_workbook(spark, hospital):
     assert "content" in decoding and "content" not in dealt
 
 
+def test_the_drilldown_does_not_shuffle_a_visit_once_per_subtotal(spark, clinic):
+    clinic.visits("26.03.2024", 500, 500)
+    with stages_run(spark) as stages:
+        cube = clinic.run("compliance_drilldown").collect()
+    assert [(row.total, row.compliant, row.patients) for row in cube] == [(1000, 500, 1000)] * 8
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 1000
+
+
+def test_the_drilldown_folds_a_busy_name_before_gathering_it(spark, clinic):
+    clinic.prescribe("А", *(f"26.03.2024 9:{n // 60:02d}:{n % 60:02d}" for n in range(3000)))
+    clinic.book("А", "25.03.2024")
+    with stages_run(spark) as stages:
+        cube = clinic.run("compliance_drilldown").collect()
+    assert [(row.total, row.patients) for row in cube] == [(3000, 1)] * 8
+    # The name's rows move to become visits and to meet their bookings, and no further.
+    assert sum(stage.shuffleWriteRecords() > 100 for stage in stages) == 2
+
+
 def test_one_name_with_thousands_of_visits_spreads_over_the_tasks(clinic):
     clinic.prescribe("А", *(f"26.03.2024 9:{n // 60:02d}:{n % 60:02d}" for n in range(3000)))
     clinic.book("А", "25.03.2024")
