@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.functions.dates import parse_day
+from rxtally.functions.dates import parse_day, week_start
 from rxtally.operators.arrivals import unseen_rows
 from rxtally.operators.frames import broadcast_if_small, spread_if_narrow, stack
 from rxtally.operators.grouping import with_group_min
@@ -22,7 +22,7 @@ from rxtally.sources.landing import read_landing, restored_landing
 from rxtally.sources.manifest import UNIT_KEY, current_manifest
 from rxtally.sources.tables import BOOKING_WORKBOOKS, REGISTER_ROWS, REGISTER_WORKBOOKS
 from rxtally.sources.workbooks import data_rows, file_outcomes, rejected_files, with_digest
-from rxtally.storage import cached, output_folder
+from rxtally.storage import cached, checkpointed, exists, output_folder
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,11 @@ class StoredFeed:
     date_text: str
     owners: list[str]
 
+    def table(self, rows: DataFrame, out_dir: str) -> UpsertTable:
+        """The feed's table in a history, with the columns of `rows`."""
+        day = parse_day(self.date_text)
+        return UpsertTable(rows.sparkSession, f"{out_dir}/{self.name}", rows.schema, day=day)
+
     def refresh(self, archive: DataFrame, fresh: DataFrame, today: date, out_dir: str) -> DataFrame:
         """Add the unseen archive rows, put `fresh` in place of the week so far, and return all.
 
@@ -45,14 +50,14 @@ class StoredFeed:
         """
         archive = _marked(archive, "archive")
         day = parse_day(self.date_text)
-        table = UpsertTable(archive.sparkSession, f"{out_dir}/{self.name}", archive.schema, day=day)
+        table = self.table(archive, out_dir)
         unseen = unseen_rows(archive, _archived(table.read())) if table.next_batch() else archive
         table.upsert(table.next_batch(), unseen)
 
         window = extract_window(today)
         fresh = in_extract_window(fresh, self.date_text, today).dropna(subset=self.owners)
         refreshed = fresh.select(*self.owners, F.lit(True).alias("is_refreshed")).distinct()
-        weeks = {str(monday_of(day)) for day in window}
+        weeks = _refreshed_weeks(today)
         stored = table.read(weeks=weeks).join(broadcast_if_small(refreshed), self.owners, "left")
         is_covered = (F.col("is_refreshed") & day.isin(window.days())).eqNullSafe(True)
         stored = stored.withColumn("is_replaced", F.col("is_replaced") | is_covered)
@@ -126,24 +131,53 @@ def reload_register_week(
 def refresh_history_run(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
-    """Fold tonight's downloads into the history, and show how that moves each unit's counts."""
+    """Fold tonight's downloads into the history, and show how that moves each unit's counts.
+
+    A history that this run begins equals the archive outside the refreshed weeks, so only those are
+    counted twice. An older one may differ from the archive on any day.
+    """
     before = Reconciliation.load(spark, data_dir, today)
     manifest = current_manifest(spark, data_dir)
     folder = output_folder(spark, out_dir, "refresh_history_run")
+    feeds = STORED_BOOKINGS, STORED_REGISTER
+    is_new = not any(exists(spark, f"{folder}/{feed.name}") for feed in feeds)
     with (
         restored_landing(BOOKING_WORKBOOKS.read(spark, data_dir)) as bookings,
         restored_landing(REGISTER_WORKBOOKS.read(spark, data_dir)) as registers,
     ):
         after = refresh_history(before, bookings, registers, manifest, folder)
+    new = checkpointed(_unit_day_counts(after))
+    old = _counts_at_first_load(before, new, folder) if is_new else _unit_day_counts(before)
     old, new = (
-        count_compliance(feeds.verdicts, "unit", "day").withColumnsRenamed(
-            {count: f"{count}_{side}" for count in ("total", "compliant")}
-        )
-        for side, feeds in (("before", before), ("after", after))
+        counts.withColumnsRenamed({count: f"{count}_{side}" for count in ("total", "compliant")})
+        for side, counts in (("before", old), ("after", new))
     )
     return old.join(new, ["unit", "day"], "full").fillna(0)
 
 
+def _unit_day_counts(feeds: Reconciliation) -> DataFrame:
+    return count_compliance(feeds.verdicts, "unit", "day")
+
+
+def _counts_at_first_load(archive: Reconciliation, refreshed: DataFrame, out_dir: str) -> DataFrame:
+    """The archive's counts, from those of a history that was begun with it and `refreshed` once.
+
+    The history's first batch is the archive filed by week, so no other week is opened.
+    """
+    weeks = _refreshed_weeks(archive.today)
+    as_loaded = Reconciliation(
+        STORED_BOOKINGS.table(archive.booking_rows, out_dir).read(before=1, weeks=weeks),
+        STORED_REGISTER.table(archive.register_rows, out_dir).read(before=1, weeks=weeks),
+        archive.today,
+    )
+    unchanged = refreshed.where(~week_start("day").cast("string").isin(*weeks))
+    return stack(unchanged, _unit_day_counts(as_loaded))
+
+
+def _refreshed_weeks(today: date) -> set[str]:
+    return {str(monday_of(day)) for day in extract_window(today)}
+
+
 def _marked(rows: DataFrame, origin: str) -> DataFrame:
     return rows.withColumns({"origin": F.lit(origin), "is_replaced": F.lit(False)})
 

@@ -14,6 +14,8 @@ from rxtally.rules import DEFAULT_RUN_DATE
 from rxtally.sinks.upserts import UpsertTable, newest
 from rxtally.sinks.versions import Versions
 from rxtally.sources.tables import BOOKING_CORRECTIONS, BOOKING_ROWS, REGISTER_ROWS
+from tests.support.clinic import Clinic
+from tests.support.costs import stages_run
 from tests.support.faults import data_files, stopped_before_finishing
 from tests.support.tables import (
     Checker,
@@ -158,6 +160,46 @@ def test_both_feeds_are_refreshed_from_the_downloads(spark, data_dir, out_dir):
         assert_same_rows(history.refresh_history_run(spark, data_dir, out_dir=out_dir), expected)
 
 
+def test_a_new_history_counts_its_earlier_weeks_once(spark, clinic):
+    clinic.list_units(Север=["ОСП 1"])
+    clinic.visits("05.03.2024", 500, 500)
+    clinic.visits("26.03.2024", 1, 1)
+    with stages_run(spark) as stages:
+        counts = rows_of(clinic.run("refresh_history_run"))
+    assert counts == [
+        ("ОСП 1", date(2024, 3, 5), 1000, 500, 1000, 500),
+        ("ОСП 1", date(2024, 3, 26), 2, 1, 2, 1),
+    ]
+    # The 1,500 early rows are read once to be stored and once to be counted.
+    assert sum(stage.inputRecords() for stage in stages) < 2 * 1500 + 100
+
+
+def test_odd_rows_count_alike_in_a_new_and_an_older_history(clinic, out_dir):
+    clinic.list_units(Север=["ОСП 1"])
+    days = date(224, 3, 5), date(2024, 3, 17), date(2024, 3, 18), date(2024, 3, 24)
+    for number, day in enumerate(days):
+        clinic.prescribe("А", str(day), str(day), src_seq=2, src_row=number)
+        clinic.prescribe("Б", str(day), unit=None)
+        clinic.book("А", str(day), cabinet=None)
+    clinic.prescribe("В", "25.03.2024", "вчера", "", None)
+    clinic.add("register_rows", issued_raw="19.03.2024")
+    counts = [("ОСП 1", 1, 1, 1, 1), (None, 1, 0, 0, 0), (None, 0, 0, 1, 0)]
+    expected = [(unit, day, *sides) for unit, *sides in counts for day in days]
+    for _ in range(2):
+        result = clinic.run("refresh_history_run", today=date(2024, 3, 25), out_dir=out_dir)
+        assert_same_rows(result, expected)
+
+
+def test_an_older_history_keeps_days_that_the_archive_has_lost(spark, clinic, tmp_path, out_dir):
+    later = Clinic(spark, tmp_path / "later")
+    for archive, day, src_seq in ((clinic, "05.03.2024", 1), (later, "12.03.2024", 2)):
+        archive.list_units(Север=["ОСП 1"])
+        archive.prescribe("А", day, src_seq=src_seq)
+        result = archive.run("refresh_history_run", out_dir=out_dir)
+    expected = [("ОСП 1", date(2024, 3, 5), 0, 0, 1, 0), ("ОСП 1", date(2024, 3, 12), 1, 0, 1, 0)]
+    assert_same_rows(result, expected)
+
+
 def test_a_monday_reloads_two_weeks(spark, messy):
     expected = with_both_registers(messy, "2024-03-18", "2024-03-25").select(RELOADED)
     assert_same_rows(history.reload_register_week(spark, messy, date(2024, 3, 25)), expected)
